@@ -37,4 +37,4 @@ def day_of_week(time: str) -> Column:
 
 def minutes_between(start: str, end: str) -> Column:
     """The minutes from one time to another, with fractions."""
-    return F.expr(f"CAST(CAST({end} - {start} AS DECIMAL(19, 6)) AS DOUBLE) / 60")
+    return F.expr(f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND) / 6e7")

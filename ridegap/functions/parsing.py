@@ -63,6 +63,11 @@ def service_date(text: Column) -> Column:
     return F.when(text.rlike(_SERVICE_DATE), dashed.try_cast("date"))
 
 
+def unescape_path(part: Column) -> Column:
+    """A file or folder name from a URI path, which is how Spark reports where a row came from."""
+    return F.when(part.contains("%"), F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))).otherwise(part)
+
+
 def namespaced_id(feed: Column, bare_id: Column) -> Column:
     """An id that is unique across feeds. A null id stays null."""
     return F.concat(feed, F.lit(ID_SEPARATOR), bare_id)

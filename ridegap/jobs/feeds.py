@@ -56,10 +56,17 @@ def merge_route_zones(
         by delivering it without any trip or shape.
     :param buckets: the number of parts in a new table. A run rewrites only those of its feeds.
     """
-    polygons = shapes.on_routes(index.join_lines_zones(shapes.shape_segments(shape_rows), SHAPE), shapes.shape_owner(trips))
+    met = index.join_lines_zones(shapes.shape_segments(shape_rows), SHAPE)
+    pairs = coverage.route_zone_pairs(shapes.on_routes(met, shapes.shape_owner(trips)))
     names = trips.select("gtfs_source").union(shape_rows.select("gtfs_source"))
     if delivered is not None:
         names = names.union(delivered.select("gtfs_source"))
     table = StoredTable(trips.sparkSession, store_dir, by_hash("gtfs_source", buckets))
-    table.replace_groups(coverage.route_zone_pairs(polygons), materialize(names.distinct(), "feeds"))
+    table.replace_groups(pairs, materialize(names.distinct(), "feeds"))
     return table.read()
+
+
+def merge_feed_folders(spark: SparkSession, feed_dirs: Sequence[str], index: ZoneIndex, store_dir: str) -> DataFrame:
+    """:func:`merge_route_zones` for the folders of republished feeds."""
+    folders = FeedFolders(spark, feed_dirs)
+    return merge_route_zones(folders.table("trips"), folders.table("shapes"), index, store_dir, folders.names())

@@ -4,13 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ridegap import defaults
+from ridegap.jobs.candidates import StoredResults
 from ridegap.jobs.reporting import log, report_totals
 from ridegap.operators import coverage, gaps, layers
+from ridegap.sources.boundaries import scan_zone_map
 from ridegap.sources.geojson import write_geojson_layers
 from ridegap.study import Study
 from ridegap.workspace import materialize
 
 
+def describe_polygons(
+    polygons: DataFrame, demand: DataFrame, route_counts: DataFrame, stations: DataFrame | None
+) -> DataFrame:
+    """Each polygon's centre, trips and ``status``, stored for the layers to share.
+
+    The status comes from coverage alone, so a covered zone without trips is not drawn as a gap.
+    """
+    zones = layers.attach_demand_to_zones(layers.polygon_centers(polygons), demand)
+    if stations is None:
+        zones = gaps.classify_by_bus(zones, route_counts, "location_id")
+    else:
+        zones = gaps.classify_zones(zones, route_counts, stations, "location_id")
+    return materialize(zones.withColumnsRenamed({"bus_coverage": "status", "transit_status": "status"}), "map-zones")
+
+
 def draw(
     polygons: DataFrame,
     demand: DataFrame,
@@ -19,18 +37,8 @@ def draw(
     origin_id: int,
     output_dir: str,
 ) -> DataFrame:
-    """Write and return the layers for a study's results. Without ``stations`` the map shows buses only.
-
-    A zone's class comes from its coverage, so a covered zone without trips is not drawn as a gap.
-    """
-    zones = layers.attach_demand_to_zones(layers.polygon_centers(polygons), demand)
-    counts = coverage.routes_per_zone(routes)
-    if stations is None:
-        zones = gaps.classify_by_bus(zones, counts, "location_id").withColumnRenamed("bus_coverage", "status")
-    else:
-        zones = gaps.classify_zones(zones, counts, stations, "location_id").withColumnRenamed("transit_status", "status")
-    zones = materialize(zones, "map-zones")
-
+    """Write and return the layers for a study's results. Without ``stations`` the map shows buses only."""
+    zones = describe_polygons(polygons, demand, coverage.routes_per_zone(routes), stations)
     totals = report_totals(
         zones,
         "map",
@@ -48,6 +56,19 @@ def draw(
 
 def publish(study: Study, output_dir: str, with_subway: bool = True) -> DataFrame:
     """:func:`draw` straight from a study's inputs."""
-    routes = materialize(coverage.attach_route_names(study.origin_routes, study.inputs.gtfs("routes")), "routes")
+    routes = materialize(study.named_origin_routes, "routes")
     stations = study.station_coverage if with_subway else None
     return draw(study.polygons, study.demand, routes, stations, study.origin_id, output_dir)
+
+
+def run(
+    results: StoredResults,
+    zones_path: str,
+    output_dir: str,
+    origin_id: int = defaults.ORIGIN_ID,
+    zones_srid: int | None = None,
+) -> DataFrame:
+    """:func:`draw` from stored results and a boundary file."""
+    polygons = scan_zone_map(results.spark, zones_path, zones_srid)
+    stations = None if results.stations_path is None else results.stations
+    return draw(polygons, results.demand, results.routes, stations, origin_id, output_dir)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import math
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from ridegap.jobs.reporting import log, report_totals
 from ridegap.models import forecast, gravity
 from ridegap.models.factors import FactorModel
 from ridegap.models.rides import RideTask
-from ridegap.operators.quantiles import Quantile, exact_quantiles
+from ridegap.operators.sketches import estimate_medians
 from ridegap.study import Study
 from ridegap.workspace import materialize
 
@@ -25,7 +24,7 @@ def train_and_score(task: RideTask, test_from: datetime.date, model_dir: str) ->
     """
     cutoff = F.lit(test_from).cast("timestamp_ntz")
     training = task.rides.filter(F.col("pickup_datetime") < cutoff)
-    median = exact_quantiles(training, [], {"median": Quantile(task.label, Fraction(1, 2))}).first().median
+    median = estimate_medians(training, median=task.label).first().median
     if median is None:
         log.warning("there are no rides before %s to learn from", test_from)
     baseline = median if median is not None and math.isfinite(median) else 1.0
@@ -33,12 +32,10 @@ def train_and_score(task: RideTask, test_from: datetime.date, model_dir: str) ->
 
     model = FactorModel.load(task.rides.sparkSession, model_dir)
     scored = model.predict(task.rides.filter(F.col("pickup_datetime") >= cutoff), task.prediction)
-    report_totals(
-        scored,
-        f"median absolute error of {task.prediction}",
-        model=f"percentile_approx(abs({task.label} - {task.prediction}), 0.5)",
-        baseline=f"percentile_approx(abs({task.label} - {baseline}D), 0.5)",
-    )
+    errors = estimate_medians(
+        scored, model=f"abs({task.label} - {task.prediction})", baseline=f"abs({task.label} - {baseline}D)"
+    ).first()
+    log.info("median absolute error of %s: model=%s, baseline=%s", task.prediction, errors.model, errors.baseline)
     return scored.select(*task.shown, task.prediction)
 
 

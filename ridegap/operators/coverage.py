@@ -139,9 +139,9 @@ def passing_and_stopping(
     )
 
 
-def station_counts(station_zones: DataFrame) -> DataFrame:
+def station_counts(station_polygons: DataFrame) -> DataFrame:
     """``station_count`` per zone. A station counts once for each polygon that holds it."""
-    return station_zones.groupBy("location_id").agg(F.sum(F.size("objectids")).alias("station_count"))
+    return station_polygons.groupBy("location_id").agg(F.count("*").alias("station_count"))
 
 
 def complete_zone_counts(lookup: DataFrame, counts: DataFrame) -> DataFrame:

@@ -94,20 +94,21 @@ def demand_and_supply(trips: DataFrame, routes: DataFrame, hours: DataFrame, dir
     )
 
 
-def zone_calls(calls: DataFrame, stop_zones: DataFrame) -> DataFrame:
-    """The distinct zones and seconds at which each trip calls."""
-    return calls.join(stop_zones, STOP).select(*TRIP, "location_id", "second").distinct()
-
-
-def bus_travel_times(calls: DataFrame, origin_id: int) -> DataFrame:
+def bus_travel_times(calls: DataFrame, stop_zones: DataFrame, origin_id: int) -> DataFrame:
     """Per zone, the bus trips that reach it from the origin and their mean shortest ride.
 
-    ``calls`` are :func:`zone_calls`, so the clock and the map bound the rows of one trip.
+    Only trips that call at the origin are followed. Their calls are reduced to distinct zones and
+    seconds, so the map and the clock bound the rows of one trip.
     """
+    zones = materialize(stop_zones.select(*STOP, "location_id"), "stop-zones")
+    at_origin = calls.join(zones.filter(F.col("location_id") == origin_id), STOP, "left_semi")
+    serving = calls.join(materialize(at_origin.select(*TRIP).distinct(), "origin-trips"), TRIP, "left_semi")
+    visits = serving.join(zones, STOP).select(*TRIP, "location_id", "second").distinct()
+
     earlier = Window.partitionBy(*TRIP).orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
     left_origin = F.max(F.when(F.col("location_id") == origin_id, F.col("second"))).over(earlier)
     return (
-        calls.withColumn("ride_seconds", F.col("second") - left_origin)
+        visits.withColumn("ride_seconds", F.col("second") - left_origin)
         .filter("ride_seconds IS NOT NULL")
         .groupBy(*TRIP, "location_id")
         .agg(F.min("ride_seconds").alias("ride_seconds"))
@@ -143,13 +144,14 @@ def ride_counts(routes: DataFrame, origin_id: int) -> DataFrame:
     return least_costs(_starting_at(routes, origin_id, 0), ride).withColumnRenamed("cost", "ride_count")
 
 
-def zone_connections(calls: DataFrame) -> DataFrame:
+def zone_connections(calls: DataFrame, stop_zones: DataFrame) -> DataFrame:
     """Rides between zones: ``location_id, departs, to_location_id, arrives``.
 
     Changing takes no time, so staying on a bus is the same as boarding it again and trips need
     not be told apart. The map and the clock bound this table, whatever the number of feeds.
     """
-    moments = calls.groupBy(*TRIP, "second").agg(F.collect_set("location_id").alias("location_ids"))
+    placed = calls.join(materialize(stop_zones.select(*STOP, "location_id"), "stop-zones"), STOP)
+    moments = placed.groupBy(*TRIP, "second").agg(F.collect_set("location_id").alias("location_ids"))
     onward = Window.partitionBy(*TRIP).orderBy("second")
     moment = F.struct("second", "location_ids")
     return (
@@ -163,9 +165,10 @@ def zone_connections(calls: DataFrame) -> DataFrame:
     )
 
 
-def earliest_arrivals(calls: DataFrame, origin_id: int, start_second: int) -> DataFrame:
+def earliest_arrivals(calls: DataFrame, stop_zones: DataFrame, origin_id: int, start_second: int) -> DataFrame:
     """When a rider who sets out from the origin can first be in each zone, with any number of changes."""
-    connections = materialize(zone_connections(calls.filter(F.col("second") >= start_second)), "connections")
+    still_to_come = calls.filter(F.col("second") >= start_second)
+    connections = materialize(zone_connections(still_to_come, stop_zones), "connections")
 
     def ride(frontier: DataFrame) -> DataFrame:
         caught = connections.join(frontier, "location_id").filter("departs >= cost")
@@ -181,8 +184,9 @@ def stop_networks(
 ) -> DataFrame:
     """Each stop's network: the stops joined to it by shared trips and by short walks."""
     stops, walks = proximity.group_by_reach(materialize(points.select(*STOP, "x", "y"), "stops"), interchange_ft)
+    stops = materialize(stops.drop("x", "y"), "stop-nodes")
 
-    visits = stop_times.join(stops, STOP).select(*TRIP, "node").distinct()
+    visits = stop_times.join(stops, STOP).select(*TRIP, "node")
     hubs = visits.groupBy(*TRIP).agg(F.min("node").alias("target"))
     rides = visits.join(hubs, TRIP).selectExpr("node AS source", "target")
 

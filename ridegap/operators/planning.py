@@ -15,6 +15,7 @@ from ridegap.functions.geometry import distance
 from ridegap.operators import proximity
 from ridegap.operators.graph import attach_component
 from ridegap.operators.keys import STOP, TRIP
+from ridegap.operators.sketches import estimate_medians
 from ridegap.operators.zones import border_links
 from ridegap.workspace import materialize
 
@@ -74,19 +75,18 @@ def select_stop_sites(gap_zones: DataFrame, max_sites: int = 10, reach_ft: float
 
 
 def scheduled_speed(calls: DataFrame, stop_points: DataFrame) -> float:
-    """The typical speed of buses in feet per minute, as the crow flies from call to call.
+    """The typical speed of buses in feet per minute, as the crow flies from first to last call.
 
-    It is the median over trips, so a misplaced stop or a wrong time does not sway it.
+    It is the median over trips, so a loop, a misplaced stop or a wrong time does not sway it.
     """
-    moments = calls.join(stop_points, STOP).groupBy(*TRIP, "second").agg(F.min("x").alias("x"), F.min("y").alias("y"))
-    onward = Window.partitionBy(*TRIP).orderBy("second")
-    speeds = (
-        moments.withColumn("next", F.lead(F.struct("x", "y", "second")).over(onward))
-        .groupBy(*TRIP)
-        .agg((F.sum(distance("x", "y", "next.x", "next.y")) / F.expr("sum(next.second - second) / 60")).alias("speed"))
-    )
-    by_whole_feet = speeds.filter("speed >= 1").groupBy(F.rint("speed").alias("speed")).count()
-    return by_whole_feet.agg(F.expr("percentile(speed, 0.5, count)")).first()[0] or FALLBACK_FEET_PER_MIN
+    call = F.struct("second", "stop_id")
+    runs = calls.groupBy(*TRIP).agg(F.min(call).alias("start"), F.max(call).alias("finish"))
+    places = materialize(stop_points.select(*STOP, F.struct("x", "y").alias("place")), "stops")
+    for end in ("start", "finish"):
+        runs = runs.withColumn("stop_id", F.col(f"{end}.stop_id")).join(places, STOP).withColumnRenamed("place", f"{end}_at")
+    feet = distance("start_at.x", "start_at.y", "finish_at.x", "finish_at.y")
+    speeds = runs.select(F.try_divide(feet * 60, F.expr("finish.second - start.second")).alias("speed"))
+    return estimate_medians(speeds, speed="speed").first().speed or FALLBACK_FEET_PER_MIN
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ridegap.functions.parsing import cast_lenient, gtfs_hour, is_service_time, service_date, service_second
 from ridegap.operators.keys import ROUTE, SERVICE, STOP, TRIP
 from ridegap.sources.schemas import WEEKDAYS
+from ridegap.workspace import spread
+
+_BLOCK_DAYS = 128
 
 
 def first_departure(stop_times: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def departure_gaps(calls: DataFrame) -> DataFrame:
 def daily_service(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     """The number of trips, and of services, that each route runs on each date.
 
-    Trips are counted per service before the dates are spelled out.
+    Trips are counted per service and shuffled by blocks of days, so single dates are never shuffled.
     """
     trip_counts = (
         trips.filter("route_id IS NOT NULL")
@@ -73,16 +76,21 @@ def daily_service(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     periods = calendar.distinct().select(
         *SERVICE,
-        F.array(*WEEKDAYS).alias("flags"),
+        F.array(*(F.col(day) == "1" for day in WEEKDAYS)).alias("runs"),
         service_date(F.col("start_date")).alias("first_day"),
         service_date(F.col("end_date")).alias("last_day"),
     )
-    days = "explode(sequence(unix_date(first_day), unix_date(last_day)))"
+    first, last = "unix_date(first_day)", "unix_date(last_day)"
+    blocks = trip_counts.join(periods.filter("first_day <= last_day"), SERVICE).withColumn(
+        "block", F.expr(f"explode(sequence(floor({first} / {_BLOCK_DAYS}), floor({last} / {_BLOCK_DAYS})))")
+    )
+    days = f"sequence(greatest({first}, block * {_BLOCK_DAYS}), least({last}, (block + 1) * {_BLOCK_DAYS} - 1))"
     return (
-        trip_counts.join(periods.filter("first_day <= last_day"), SERVICE)
-        .withColumn("day", F.expr(days))
-        .withColumn("service_date", F.date_from_unix_date("day"))
-        .filter("flags[weekday(service_date)] = '1'")
-        .groupBy(*ROUTE, "service_date")
+        spread(blocks, *ROUTE, "block")
+        .withColumn("day", F.expr(f"explode({days})"))
+        .withColumn("service_date", F.expr("date_from_unix_date(CAST(day AS INT))"))
+        .filter("runs[weekday(service_date)]")
+        .groupBy(*ROUTE, "block", "service_date")
         .agg(F.sum("trip_count").alias("trip_count"), F.count("*").alias("service_count"))
+        .drop("block")
     )

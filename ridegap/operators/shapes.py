@@ -57,7 +57,9 @@ def shape_segments(shapes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     blocks = _vertices(shapes).groupBy(*SHAPE, F.expr(f"vertex.sequence DIV {block_size}").alias("block")).agg(
         F.count("*").alias("vertex_count"), F.sort_array(F.collect_set("vertex")).alias("vertices")
     )
-    within = blocks.select(*SHAPE, F.explode(path_segments("vertices")).alias("segment"), F.lit(False).alias("is_start"))
+    within = blocks.filter("vertex_count >= 2").select(
+        *SHAPE, F.explode(path_segments("vertices")).alias("segment"), F.lit(False).alias("is_start")
+    )
 
     in_order = Window.partitionBy(*SHAPE).orderBy("block")
     ends = blocks.selectExpr(*SHAPE, "block", "vertex_count", "vertices[0] AS head", "element_at(vertices, -1) AS tail")

@@ -61,9 +61,31 @@ def estimate_active_hours(trips: DataFrame) -> DataFrame:
 
 
 def estimate_zone_service(stop_times: DataFrame, stop_zones: DataFrame) -> DataFrame:
-    """The calls in each zone, and how many distinct bus trips and stops they belong to."""
-    return stop_times.join(stop_zones, STOP).groupBy("location_id").agg(
-        F.count("*").alias("call_count"),
-        _distinct_estimate(F.xxhash64(*TRIP)).alias("bus_trips"),
-        _distinct_estimate(F.xxhash64(*STOP)).alias("served_stops"),
+    """The calls in each zone, and how many distinct bus trips and stops they belong to.
+
+    Calls are sketched per stop first, so only one row per stop is joined. That makes the stops exact.
+    """
+    stops = stop_times.groupBy(*STOP).agg(
+        F.count("*").alias("call_count"), F.hll_sketch_agg(F.xxhash64(*TRIP), _REGISTER_BITS).alias("trips")
+    )
+    return stops.join(stop_zones, STOP).groupBy("location_id").agg(
+        F.sum("call_count").alias("call_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("trips")).alias("bus_trips"),
+        F.count("*").alias("served_stops"),
+    )
+
+
+def estimate_medians(rows: DataFrame, **values: str) -> DataFrame:
+    """One row with the median of each SQL expression, none negative, to about three digits.
+
+    It comes from a histogram, so unlike a quantile sketch it does not depend on the order of rows.
+    """
+    steps = 1024
+    melted = rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (measure, value)")
+    histogram = melted.groupBy("measure", F.expr(f"rint(log1p(value) * {steps}) AS step")).count()
+    return histogram.selectExpr(
+        *(
+            f"expm1(percentile(step, 0.5, count) FILTER (WHERE measure = {number}) / {steps}) AS {name}"
+            for number, name in enumerate(values)
+        )
     )

@@ -22,8 +22,12 @@ MAX_BROADCAST_EDGES = 1_000_000
 # A computed point this near to a boundary, in feet, lies on it.
 _BOUNDARY_SLACK = 1e-7
 
+# Strips run across the whole map, unless it is so detailed that they would hold too many zones.
+_EDGES_PER_STRIP_COLUMN = 100_000
+
 _CELL = ["cell_x", "cell_y"]
 _STRIP = ["strip_x", "strip_y"]
+_IN_CORE = "x > core_west AND x < core_east"
 
 
 class ZoneIndex:
@@ -40,7 +44,8 @@ class ZoneIndex:
     def __init__(
         self, polygons: DataFrame, cell_size: float | None = None, max_broadcast_edges: int = MAX_BROADCAST_EDGES
     ):
-        self._edges = polygon_edges(polygons)
+        # Later joins imply this filter for some uses of the index. Stating it lets all share one copy.
+        self._edges = polygon_edges(polygons.filter("location_id IS NOT NULL AND objectid IS NOT NULL"))
         measures = self._edges.agg(
             F.count("*"),
             F.sum(geometry.segment_length("edge")),
@@ -52,11 +57,11 @@ class ZoneIndex:
         wanted = cell_size or (4 * length / count if length else 1)
         self._cell = 2.0 ** round(math.log2(wanted))
         self._strip_height = self._cell / 2
-        strips_across = 8
-        self._strip_width = max((self._max_x - self._min_x) / strips_across, self._cell)
+        strips_across = 1 + count // _EDGES_PER_STRIP_COLUMN
+        self._strip_width = (self._max_x - self._min_x + 2 * self._cell) / strips_across
 
         in_cells = 4 * (count + length / self._cell)
-        in_strips = (3 * count + length / self._strip_height) * (strips_across + 2)
+        in_strips = (3 * count + length / self._strip_height) * strips_across
         self._broadcast = max(in_cells, in_strips) <= max_broadcast_edges
 
     def _sized(self, index: DataFrame) -> DataFrame:
@@ -87,37 +92,60 @@ class ZoneIndex:
     def _edge_cells(self) -> DataFrame:
         return self._cells_along(self._edges, "edge")
 
+    def _strip_x(self, x: str) -> str:
+        return f"floor(({x} - ({self._min_x - self._cell}D)) / {self._strip_width}D)"
+
+    def _strip_y(self, y: str) -> str:
+        return f"floor(({y}) / {self._strip_height}D)"
+
     @cached_property
     def _strips(self) -> DataFrame:
-        """Each zone's ``edges`` by thin horizontal strip: all that a ray from a point can cross."""
+        """Each zone's ``edges`` by thin horizontal strip: all that a ray from a point can cross.
 
-        def indexes(low: str, high: str, size: float) -> str:
-            slack = f"{_BOUNDARY_SLACK}D"
-            return f"explode(sequence(floor(({low} - {slack}) / {size}D), floor(({high} + {slack}) / {size}D)))"
-
-        down = indexes("least(edge.y1, edge.y2)", "greatest(edge.y1, edge.y2)", self._strip_height)
-        strips = self._edges.withColumn("strip_y", F.expr(down)).groupBy("location_id", "strip_y").agg(
-            F.collect_list("edge").alias("edges"),
-            F.expr(f"min(least(edge.x1, edge.x2)) - {_BOUNDARY_SLACK}D").alias("west"),
-            F.expr(f"max(greatest(edge.x1, edge.x2)) + {_BOUNDARY_SLACK}D").alias("east"),
+        The *core* is the part around the strip's middle that no edge enters. All its points lie in
+        the same polygons, so that most points need no test of their own.
+        """
+        slack = f"{_BOUNDARY_SLACK}D"
+        first, last = self._strip_y(f"least(edge.y1, edge.y2) - {slack}"), self._strip_y(f"greatest(edge.y1, edge.y2) + {slack}")
+        strips = (
+            self._edges.withColumn("strip_y", F.expr(f"explode(sequence({first}, {last}))"))
+            .groupBy("location_id", "strip_y")
+            .agg(
+                F.collect_list("edge").alias("edges"),
+                F.expr(f"min(least(edge.x1, edge.x2)) - {slack}").alias("west"),
+                F.expr(f"max(greatest(edge.x1, edge.x2)) + {slack}").alias("east"),
+            )
         )
-        return strips.withColumn("strip_x", F.expr(indexes("west", "east", self._strip_width)))
+        middle, edge_west, edge_east = "((west + east) / 2)", "least(e.x1, e.x2)", "greatest(e.x1, e.x2)"
+        core = {
+            "core_west": F.expr(f"array_max(transform(edges, e -> if({edge_west} <= {middle}, {edge_east}, west))) + {slack}"),
+            "core_east": F.expr(f"array_min(transform(edges, e -> if({edge_east} >= {middle}, {edge_west}, east))) - {slack}"),
+            "core_objectids": geometry.polygons_around("edges", middle, f"((strip_y + 0.5D) * {self._strip_height}D)"),
+        }
+        across = f"explode(sequence({self._strip_x('west')}, {self._strip_x('east')}))"
+        return strips.withColumns(core).withColumn("strip_x", F.expr(across))
 
     def _zones_near(self, points: DataFrame) -> DataFrame:
         """One row for each point and each zone that has edges both west and east of it."""
-        keyed = points.selectExpr(
-            "*", f"floor(x / {self._strip_width}D) AS strip_x", f"floor(y / {self._strip_height}D) AS strip_y"
-        )
+        keyed = points.selectExpr("*", f"{self._strip_x('x')} AS strip_x", f"{self._strip_y('y')} AS strip_y")
         return keyed.join(self._sized(self._strips), _STRIP).filter("x >= west AND x <= east")
 
-    def join_points_zones(self, points: DataFrame) -> DataFrame:
-        """One row per point (``x``, ``y``) and zone whose interior holds it.
+    def _polygons_around(self, points: DataFrame) -> DataFrame:
+        objectids = F.when(F.expr(_IN_CORE), F.col("core_objectids")).otherwise(geometry.polygons_around("edges", "x", "y"))
+        return self._zones_near(points).select(
+            *points.columns, "location_id", F.posexplode(objectids).alias("polygon_no", "objectid")
+        )
+
+    def join_points_polygons(self, points: DataFrame) -> DataFrame:
+        """One row per point (``x``, ``y``) and polygon whose interior holds it. Adds ``location_id, objectid``.
 
-        Adds ``location_id`` and ``objectids``, the zone's polygons that hold the point. A point on
-        a boundary, in a hole or outside all zones gives no row.
+        A point on a boundary, in a hole or outside all zones gives no row.
         """
-        tested = self._zones_near(points).withColumn("objectids", geometry.polygons_around("edges", "x", "y"))
-        return tested.filter("size(objectids) > 0").select(*points.columns, "location_id", "objectids")
+        return self._polygons_around(points).drop("polygon_no")
+
+    def join_points_zones(self, points: DataFrame) -> DataFrame:
+        """Like :meth:`join_points_polygons`, but with one row per zone. Adds ``location_id``."""
+        return self._polygons_around(points).filter("polygon_no = 0").drop("polygon_no", "objectid")
 
     def join_lines_zones(self, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per line and polygon that share any point: ``keys, location_id, objectid``.
@@ -132,8 +160,7 @@ class ZoneIndex:
             .select(*keys, "location_id", "edge.objectid")
         )
         starts = segments.filter("is_start").selectExpr(*keys, "segment.x1 AS x", "segment.y1 AS y")
-        inside = self.join_points_zones(starts).selectExpr(*keys, "location_id", "explode(objectids) AS objectid")
-        return touching.unionByName(inside).distinct()
+        return touching.unionByName(self.join_points_polygons(starts).drop("x", "y")).distinct()
 
     def lengths_in_zones(self, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``length_ft`` of each line within each zone. A stretch along a border counts for both sides.
@@ -156,7 +183,8 @@ class ZoneIndex:
             *(F.expr(f"segment.{a}1 + (segment.{a}2 - segment.{a}1) * (t0 + t1) / 2").alias(a) for a in "xy"),
             (geometry.segment_length("segment") * F.expr("t1 - t0")).alias("length_ft"),
         )
-        covered = self._zones_near(midpoints).filter(geometry.polygons_cover("edges", "x", "y", _BOUNDARY_SLACK))
+        tested = geometry.polygons_cover("edges", "x", "y", _BOUNDARY_SLACK)
+        covered = self._zones_near(midpoints).filter(F.when(F.expr(_IN_CORE), F.size("core_objectids") > 0).otherwise(tested))
         return covered.groupBy(*keys, "location_id").agg(F.sum("length_ft").alias("length_ft"))
 
     def _clip_to_cells(self, segments: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap.operators.zones import polygon_edges, zone_centroids
-from ridegap.workspace import materialize
+from ridegap.workspace import materialize, spread
 
 # Lines across a zone's typical thickness, and at least as many across a station's circle.
 LINES_ACROSS = 64
@@ -55,7 +55,7 @@ def _covered_stretches(spans: DataFrame, stations: DataFrame, radius: float) ->
         return f"explode(sequence(floor({first} / {radius}D) - 1, floor({last} / {radius}D) + 1))"
 
     near = spans.withColumn("cell_x", F.expr(cells("west", "east"))).withColumn("cell_y", F.expr(cells("y", "y")))
-    centers = stations.select("x", "y").distinct().selectExpr(
+    centers = spread(stations.select("x", "y").distinct()).selectExpr(
         "x AS station_x", "y AS station_y", f"floor(x / {radius}D) AS cell_x", f"floor(y / {radius}D) AS cell_y"
     )
     chords = (

@@ -52,10 +52,10 @@ def zone_centroids(polygons: DataFrame, keys: Sequence[str] = ("location_id",))
     )
 
 
-def dissolve_zone(polygons: DataFrame) -> DataFrame:
+def dissolve_zone(polygons: DataFrame, keys: Sequence[str] = ("location_id",)) -> DataFrame:
     """One ``geometry`` per zone that holds the pieces of all its polygons, in feature order."""
     features = F.sort_array(F.collect_list(F.struct("objectid", "geometry")))
-    return polygons.groupBy("location_id").agg(F.flatten(F.array_compact(features["geometry"])).alias("geometry"))
+    return polygons.groupBy(*keys).agg(F.flatten(F.array_compact(features["geometry"])).alias("geometry"))
 
 
 def border_links(polygons: DataFrame) -> DataFrame:

@@ -68,8 +68,8 @@ def hourly_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_bus_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes from the airport to each destination by taxi and by scheduled bus."""
     study = Study.of_tables(spark, data_dir)
-    calls = network.zone_calls(schedule.timed_calls(study.inputs.gtfs("stop_times")), study.stop_zones)
-    bus_times = network.bus_travel_times(calls, study.origin_id)
+    calls = schedule.timed_calls(study.inputs.gtfs("stop_times"))
+    bus_times = network.bus_travel_times(calls, study.stop_zones, study.origin_id)
     return network.compare_travel_times(trips.timed_rides(study.origin_trips), bus_times)
 
 
@@ -84,8 +84,7 @@ def fewest_bus_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_bus_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each zone can first be reached by bus, leaving the airport at 08:00 on a Monday."""
     study = Study.of_tables(spark, data_dir)
-    calls = network.zone_calls(study.weekday_calls, study.stop_zones)
-    return network.earliest_arrivals(calls, study.origin_id, _EIGHT_IN_THE_MORNING)
+    return network.earliest_arrivals(study.weekday_calls, study.stop_zones, study.origin_id, _EIGHT_IN_THE_MORNING)
 
 
 def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap import filesystem
+from ridegap.functions.parsing import unescape_path
 from ridegap.sources import schemas
 from ridegap.sources.delimited import DIALECT
 from ridegap.workspace import materialize
@@ -21,6 +22,9 @@ from ridegap.workspace import materialize
 # FEED/TABLE.txt, which is a file or a folder of part files that each start with a header.
 _FEED_FILE = r"/([^/]+)/([a-z_]+)\.txt(?:/[^/]+)?$"
 
+# Every header names one of these. Other lines seldom do, so few are left to find the first among.
+_MAY_BE_HEADER = "contains(value, '_id') OR contains(value, 'agency_name')"
+
 _CSV_OPTIONS = {name: str(value) for name, value in DIALECT.items()}
 
 
@@ -37,30 +41,18 @@ class FeedFolders:
         paths = [filesystem.require(spark, folder, "feed folder") for folder in folders]
         self._files = spark.read.text(paths, recursiveFileLookup=True)
 
-    def _lines(self, tables: Sequence[str]) -> DataFrame:
-        table = F.regexp_extract("_metadata.file_path", _FEED_FILE, 2)
-        return self._files.filter(table.isin(*tables)).filter("trim(value) != ''")
-
     @cached_property
     def _headers(self) -> DataFrame:
         """Per file: its feed, its table, its first line and the column names in that line."""
-        numbered = (
-            self._lines(list(schemas.GTFS_COLUMNS))
-            .selectExpr(
-                "_metadata.file_path",
-                "_metadata.file_block_start",
-                "monotonically_increasing_id() AS line_no",
-                "value",
-            )
-            .filter("file_block_start = 0 AND value RLIKE '(?i)_id|agency_name'")
+        numbered = self._files.filter(f"_metadata.file_block_start = 0 AND ({_MAY_BE_HEADER})").selectExpr(
+            "_metadata.file_path", "monotonically_increasing_id() AS line_no", "value"
         )
         first_lines = numbered.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
-        escaped_feed = F.regexp_replace(F.regexp_extract("file_path", _FEED_FILE, 1), r"\+", "%2B")
         headers = first_lines.select(
             "*",
-            F.url_decode(escaped_feed).alias("gtfs_source"),
+            unescape_path(F.regexp_extract("file_path", _FEED_FILE, 1)).alias("gtfs_source"),
             F.regexp_extract("file_path", _FEED_FILE, 2).alias("table_name"),
-            F.expr("""transform(split(lower(header), ','), name -> btrim(name, ' "'))""").alias("names"),
+            F.expr("""transform(split(header, ','), name -> btrim(name, ' "'))""").alias("names"),
         )
         return materialize(headers, "feed-headers")
 
@@ -68,6 +60,10 @@ class FeedFolders:
     def _widths(self) -> dict[str, int]:
         return dict(self._headers.groupBy("table_name").agg(F.max(F.size("names"))).collect())
 
+    def names(self) -> DataFrame:
+        """``gtfs_source`` of every feed that has a file, even one without rows."""
+        return self._headers.select("gtfs_source").distinct()
+
     def require(self, table: str, columns: Sequence[str]) -> None:
         """Fail if no feed has the file, or if any copy of it lacks one of the columns."""
         if table not in self._widths:
@@ -91,7 +87,7 @@ class FeedFolders:
         )
         positional = ", ".join(f"{slot} string" for slot in slots)
         records = (
-            self._lines([table])
+            self._files.filter(f"contains(_metadata.file_path, '/{table}.txt') AND trim(value) != ''")
             .select("_metadata.file_path", "value")
             .join(layouts, "file_path")
             .filter("value != header")
@@ -99,9 +95,3 @@ class FeedFolders:
             .withColumn("fields", F.array(*(f"record.{slot}" for slot in slots)))
         )
         return records.selectExpr("gtfs_source", *(f"get(fields, {name}_at) AS {name}" for name in columns))
-
-
-def scan_gtfs_feeds(spark: SparkSession, folders: Sequence[str]) -> dict[str, DataFrame]:
-    """Every timetable table of the feeds. A file that a feed lacks adds no rows."""
-    feeds = FeedFolders(spark, folders)
-    return {table: feeds.table(table) for table in schemas.GTFS_COLUMNS}

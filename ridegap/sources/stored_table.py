@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridegap import filesystem
+from ridegap.workspace import materialize
 
 _UNPARTITIONED = "0"
 
@@ -78,11 +79,22 @@ class StoredTable:
         partitions = self._partitions_of(changes if touching is None else touching)
         self._write(combine(self._read(partitions, changes.schema), changes), partitions, progress)
 
-    def append_missing(self, rows: DataFrame, key: list[str], progress: dict | None = None) -> None:
-        """Add the rows whose key is not stored yet, null matching null. Nothing is rewritten."""
-        stored = self._read(self._partitions_of(rows), rows.schema)
-        same_key = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in key))
-        self._write(rows.alias("arrived").join(stored.alias("stored"), same_key, "left_anti"), (), progress)
+    def append_missing(self, rows: DataFrame, progress: dict | None = None) -> None:
+        """Add one copy of each row that is not stored yet, null matching null. Nothing is rewritten.
+
+        Only rows that fall into a stored partition can be stored already. Their hashes pick the few
+        stored rows that have to be shuffled for an exact comparison.
+        """
+        overlap = [value for value in self._partitions_of(rows) if value in self._commit["folders"]]
+        compared = rows.withColumn("is_stored", F.lit(False))
+        if overlap:
+            row_hash = F.xxhash64(*rows.columns)
+            late = rows.filter(F.expr(self._commit["partitioning"]).isin([int(value) for value in overlap]))
+            hashes = materialize(late.select(row_hash.alias("row_hash")).distinct(), "row-hashes")
+            suspects = self._read(overlap, rows.schema).join(hashes, row_hash == F.col("row_hash"), "left_semi")
+            compared = compared.unionByName(suspects.withColumn("is_stored", F.lit(True)))
+        distinct = compared.groupBy(*rows.columns).agg(F.max("is_stored").alias("is_stored"))
+        self._write(distinct.filter("NOT is_stored").drop("is_stored"), (), progress)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace all stored rows of each group in ``groups`` by its ``rows``, even if it has none."""

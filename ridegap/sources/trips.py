@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap import filesystem
+from ridegap.functions.parsing import unescape_path
 from ridegap.sources import schemas
 
 _FOOTER_READERS = 16
@@ -70,18 +71,20 @@ def check_trip_files(spark: SparkSession, files: Mapping[TripFamily, Sequence[fi
         outcome.result()
 
 
-def name_source_file(raw: DataFrame, by_path: bool = False) -> DataFrame:
+def name_source_file(raw: DataFrame, family: TripFamily, by_path: bool = False) -> DataFrame:
     """Fill ``source_file`` from the path that a row was read from.
 
     A pooled table stores the names of its rows' original files. They are kept unless ``by_path``.
     """
-    from_path = F.regexp_extract("_metadata.file_path", r".*/([a-z]+_tripdata[^/]*\.parquet)", 1)
+    prefix = family.file_prefix
+    rest = f"substring_index(substring_index(_metadata.file_path, '/{prefix}', -1), '/', 1)"
+    from_path = unescape_path(F.expr(f"concat('{prefix}', {rest})"))
     return raw.withColumn("source_file", from_path if by_path else F.coalesce("source_file", from_path))
 
 
 def read_trip_files(spark: SparkSession, family: TripFamily, paths: Sequence[str], by_path: bool = False) -> DataFrame:
     """Raw trips. The declared schema widens 32-bit ids and ignores extra columns."""
-    return name_source_file(spark.read.schema(family.schema).parquet(*paths), by_path)
+    return name_source_file(spark.read.schema(family.schema).parquet(*paths), family, by_path)
 
 
 def scan_trips(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

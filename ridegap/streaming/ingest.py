@@ -18,11 +18,7 @@ def follow_trips(stream: TripStream) -> StreamingQuery:
     Copies share a pickup month, so a batch is compared only with the months that it touches.
     """
     table = StoredTable(stream.spark, stream.table_dir, by_month("pickup_datetime"))
-
-    def insert(trips: DataFrame, progress: dict) -> None:
-        table.append_missing(trips.distinct(), trips.columns, progress)
-
-    return stream.feed(stream.trips().drop("source_file"), "append", table, insert)
+    return stream.feed(stream.trips().drop("source_file"), "append", table, table.append_missing)
 
 
 def trips_per_day(stored: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ridegap import filesystem
 from ridegap.operators.trips import union_trips
 from ridegap.sources.stored_table import StoredTable
 from ridegap.sources.trips import FAMILIES, name_source_file
@@ -19,7 +20,7 @@ class TripStream:
 
     :param trip_dir: the folder that trip files land in. A file must appear whole, and only once.
     :param store_dir: a shared folder of this job's own. Starting again with it resumes the job.
-    :param files_per_batch: the most files of each family that one batch takes.
+    :param files_per_batch: the most files of each family that one batch takes. By default all.
     :param poll_seconds: how often to look for new files. By default the job takes in what is
         there and ends.
     """
@@ -27,7 +28,7 @@ class TripStream:
     spark: SparkSession
     trip_dir: str
     store_dir: str
-    files_per_batch: int = 4
+    files_per_batch: int | None = None
     poll_seconds: int | None = None
 
     @property
@@ -41,7 +42,7 @@ class TripStream:
             reader = self.spark.readStream.schema(family.schema)
             # By default Spark skips a file that is dated a week before the newest one it has seen.
             reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-            raw[family.service] = name_source_file(reader.parquet(family.pattern(self.trip_dir)))
+            raw[family.service] = name_source_file(reader.parquet(family.pattern(self.trip_dir)), family)
         return union_trips(raw)
 
     def feed(
@@ -51,6 +52,9 @@ class TripStream:
 
         After a stop Spark repeats its last batch. The stored batch number shows whether it is in already.
         """
+        checkpoint = f"{self.store_dir}/checkpoint"
+        if table.exists and not filesystem.exists(self.spark, f"{checkpoint}/offsets/*"):
+            raise FileNotFoundError(f"{checkpoint} is gone, so there is no telling which files the table holds")
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id > table.progress.get("batch_id", -1):
@@ -64,7 +68,7 @@ class TripStream:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        return writer.start(checkpointLocation=f"{self.store_dir}/checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
 
     def result(self) -> DataFrame:
         """The job's table as of its last batch."""

@@ -97,7 +97,7 @@ class Study:
     @cached_property
     def station_counts(self) -> DataFrame:
         stations = stops.make_points(stops.filter_stations(self.inputs.gtfs("stops")))
-        return coverage.station_counts(self.zone_index.join_points_zones(stations))
+        return coverage.station_counts(self.zone_index.join_points_polygons(stations))
 
     @cached_property
     def station_coverage(self) -> DataFrame:
@@ -132,6 +132,10 @@ class Study:
     def origin_routes(self) -> DataFrame:
         return coverage.routes_touching_zone(self.routes, self.origin_id)
 
+    @cached_property
+    def named_origin_routes(self) -> DataFrame:
+        return coverage.attach_route_names(self.origin_routes, self.inputs.gtfs("routes"))
+
     @cached_property
     def route_counts(self) -> DataFrame:
         """The number of the origin's routes in each zone."""

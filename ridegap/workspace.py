@@ -28,6 +28,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, shared_root(spark), label)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle, by ``keys`` or evenly, over all shuffle partitions, ahead of a step that multiplies the rows.
+
+    Adaptive execution would go by the small size of the input and give the work to very few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a shared Parquet table, and return a scan of that table.
 

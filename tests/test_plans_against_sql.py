@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
-from ridegap.plans import coverage, demand, gaps, geography, proposals, sql, timetables
+from ridegap.plans import sql
+from ridegap.plans.catalog import PLANS
 from tests.comparison import assert_matches_sql
 
-DEFINED_PLANS = [
-    plan
-    for module in (demand, timetables, geography, coverage, gaps, proposals)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and name in sql.names()
-]
-
 
-@pytest.mark.parametrize("plan", DEFINED_PLANS, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_definition(spark, city_dir, plan):
-    assert_matches_sql(plan(spark, city_dir), city_dir, sql.definition(plan.__name__))
+@pytest.mark.parametrize("name", [name for name in PLANS if name in sql.names()])
+def test_plan_matches_its_definition(spark, city_dir, name):
+    assert_matches_sql(PLANS[name](spark, city_dir), city_dir, sql.definition(name))
