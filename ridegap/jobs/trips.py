@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridegap import filesystem
+from ridegap.functions.constants import constant
 from ridegap.jobs.reporting import log
 from ridegap.operators import audits, demand, trips
 from ridegap.sources.parquet import write_table
@@ -66,7 +66,7 @@ def merge_files(spark: SparkSession, trip_dir: str, store_dir: str) -> DataFrame
     contributions = StoredTable(spark, f"{store_dir}/contributions", by_hash("source_file", _CONTRIBUTION_BUCKETS))
     contributions.replace_groups(
         demand.file_contributions(trips.valid_trips(trips.union_trips(raw))),
-        spark.tvf.explode(F.lit(list(fresh))).toDF("source_file"),
+        spark.tvf.explode(constant(list(fresh), "array<string>")).toDF("source_file"),
     )
     totals.replace(demand.sum_contributions(contributions.read()), progress=totals.progress | fresh)
     return totals.read()

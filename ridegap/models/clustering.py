@@ -6,12 +6,12 @@ result has to be repeatable, so this one starts from fixed seeds and runs until
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegap.functions.constants import constant
 from ridegap.workspace import materialize
 
 Centers = list[list[float]]
@@ -23,7 +23,7 @@ _STABLE_WITHIN = 1e-12
 def _assign(points: DataFrame, centers: Centers) -> DataFrame:
     """Add each point's nearest ``cluster`` and its ``squared_distance`` to that centre."""
     distances = F.transform(
-        F.from_json(F.lit(json.dumps(centers)), "array<array<double>>"),
+        constant(centers, "array<array<double>>"),
         lambda center: F.aggregate(
             F.zip_with("features", center, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, d: total + d
         ),
@@ -67,7 +67,7 @@ def cluster_zones(zones: DataFrame, zone_id: str, count: int) -> DataFrame:
     previous, centers = [], _add_seeds(points, [], count)
     while not _are_close(previous, centers):
         previous, centers = centers, _add_seeds(points, _weighted_means(points, centers), len(centers))
-    final = F.from_json(F.lit(json.dumps(centers)), "array<array<double>>")
+    final = constant(centers, "array<array<double>>")
     return _assign(points, previous).select(
         *points.columns,
         F.min(zone_id).over(Window.partitionBy("cluster")).alias("cluster_id"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ridegap import defaults
+from ridegap.functions.constants import constant
 from ridegap.functions.geometry import distance
 from ridegap.operators import proximity
 from ridegap.operators.graph import attach_component
@@ -42,7 +43,7 @@ def contiguous_regions(gap_zones: DataFrame, polygons: DataFrame) -> DataFrame:
 def select_stop_sites(gap_zones: DataFrame, max_sites: int = 10, reach_ft: float = STOP_REACH_FT) -> DataFrame:
     """Pick gap zones as stop sites, each time the one that serves most trips not yet served.
 
-    Each pick is one aggregation, and only the winning row leaves the cluster.
+    Each pick is one aggregation, and only the winner's id leaves the cluster.
     """
     zones = materialize(gap_zones, "gap-zones")
     served = proximity.join_within(
@@ -52,26 +53,26 @@ def select_stop_sites(gap_zones: DataFrame, max_sites: int = 10, reach_ft: float
     )
     options = materialize(served.groupBy("served_id", "trip_count").agg(F.collect_list("site").alias("sites")), "sites")
 
-    picks: list[Row] = []
+    picks: list[int] = []
     while len(picks) < max_sites:
-        picked = F.lit([pick.location_id for pick in picks]).cast("array<bigint>")
-        gains = (
-            options.filter(~F.arrays_overlap("sites", picked))
-            .withColumn("location_id", F.explode("sites"))
-            .groupBy("location_id")
-            .agg(F.count("*").alias("new_zone_count"), F.sum("trip_count").alias("new_trips"))
-        )
-        best = gains.orderBy(F.desc("new_trips"), "location_id").first()
+        unserved = options.filter(~F.arrays_overlap("sites", constant(picks, "array<bigint>")))
+        gains = unserved.withColumn("site", F.explode("sites")).groupBy("site").agg(F.sum("trip_count").alias("gain"))
+        best = gains.orderBy(F.desc("gain"), "site").first()
         if best is None:
             break
-        picks.append(best)
+        picks.append(best.site)
 
-    table = gap_zones.sparkSession.createDataFrame(
-        [(number, *pick) for number, pick in enumerate(picks, start=1)],
-        "pick_no bigint, location_id bigint, new_zone_count bigint, new_trips bigint",
+    picked = constant(picks, "array<bigint>")
+    first_to_serve = F.get(F.array_intersect(picked, "sites"), 0)
+    totals = options.groupBy(first_to_serve.alias("location_id")).agg(
+        F.count("*").alias("new_zone_count"), F.sum("trip_count").alias("new_trips")
+    )
+    share = "sum(new_trips) OVER (ORDER BY pick_no NULLS LAST) / sum(new_trips) OVER ()"
+    return (
+        totals.select(F.array_position(picked, F.col("location_id")).alias("pick_no"), "*")
+        .withColumn("cumulative_share", F.expr(share))
+        .filter("pick_no IS NOT NULL")
     )
-    so_far = F.sum("new_trips").over(Window.orderBy("pick_no"))
-    return table.withColumn("cumulative_share", so_far / zones.agg(F.sum("trip_count")).scalar())
 
 
 def scheduled_speed(calls: DataFrame, stop_points: DataFrame) -> float:
@@ -98,13 +99,13 @@ class RouteBudget:
     dwell_minutes: float = 1.0
 
 
-def _best_insertion(open_zones: DataFrame, path: list[Row], spare_minutes: float, speed: float, dwell: float) -> Row:
-    """The zone, and the stop to put it after, that adds most trips per added minute within the budget."""
+def _best_insertion(zones: DataFrame, path: list[Row], spare_minutes: float, speed: float, dwell: float) -> Row | None:
+    """The zone, and the stop to put it ``after``, that adds most trips per minute within the spare time."""
     legs = [(a.x, a.y, b.x, b.y) for a, b in zip(path, path[1:])] + [(path[-1].x, path[-1].y, None, None)]
     rejoin = distance("x", "y", "leg[2]", "leg[3]") - distance("leg[0]", "leg[1]", "leg[2]", "leg[3]")
     detour = distance("leg[0]", "leg[1]", "x", "y") + F.coalesce(rejoin, F.lit(0.0))
     return (
-        open_zones.select("*", F.posexplode(F.lit([list(leg) for leg in legs])).alias("after", "leg"))
+        zones.select("*", F.posexplode(constant(legs, "array<array<double>>")).alias("after", "leg"))
         .withColumn("added_minutes", detour / speed + dwell)
         .filter(F.col("added_minutes") <= spare_minutes)
         .orderBy(F.expr("added_minutes / trip_count"), "location_id", "after")
@@ -112,40 +113,50 @@ def _best_insertion(open_zones: DataFrame, path: list[Row], spare_minutes: float
     )
 
 
-def design_routes(gap_zones: DataFrame, origin: DataFrame, speed: float, budget: RouteBudget = RouteBudget()) -> DataFrame:
-    """Propose routes from the origin through gap zones, as one row per stop.
-
-    Routes are built one after another by greedy insertion, the usual heuristic for the
-    orienteering problem. No zone is served twice. Stop 0 is the origin, and ``path`` runs from it
-    to the row's stop in straight lines between zone centres.
-
-    :param origin: the origin's ``location_id, zone, x, y``. Without a row there are no routes.
-    :param speed: feet per minute.
-    """
-    zones = materialize(gap_zones.join(origin, "location_id", "left_anti"), "gap-zones")
-    start = origin.withColumn("trip_count", F.lit(0)).first()
-    routes: list[list[Row]] = []
-    while start is not None and len(routes) < budget.max_routes:
+def _plan_routes(zones: DataFrame, start: Row, speed: float, budget: RouteBudget) -> list[list[int]]:
+    """The zone ids of each route's stops. Every insertion is one scan of the zones still open."""
+    routes: list[list[int]] = []
+    taken = [start.location_id]
+    while len(routes) < budget.max_routes:
         path, spare = [start], budget.max_minutes
         while True:
-            taken = [stop.location_id for stops in (*routes, path) for stop in stops]
-            open_zones = zones.filter(~F.array_contains(F.lit(taken), F.col("location_id")))
+            open_zones = zones.filter(~F.array_contains(constant(taken, "array<bigint>"), F.col("location_id")))
             best = _best_insertion(open_zones, path, spare, speed, budget.dwell_minutes)
             if best is None:
                 break
             path.insert(best.after + 1, best)
+            taken.append(best.location_id)
             spare -= best.added_minutes
         if len(path) == 1:
             break
-        routes.append(path)
-
-    stops = gap_zones.sparkSession.createDataFrame(
-        [
-            (route_no, stop_no, stop.location_id, stop.zone, stop.x, stop.y, stop.trip_count)
-            for route_no, path in enumerate(routes, start=1)
-            for stop_no, stop in enumerate(path)
-        ],
-        "route_no bigint, stop_no bigint, location_id bigint, zone string, x double, y double, trip_count bigint",
+        routes.append([stop.location_id for stop in path])
+    return routes
+
+
+def design_routes(gap_zones: DataFrame, origin: DataFrame, speed: float, budget: RouteBudget) -> DataFrame:
+    """Propose routes from the origin through gap zones, as one row per stop.
+
+    Routes are built one after another by greedy insertion, the usual heuristic for the
+    orienteering problem. No zone is served twice. Stop 0 is the origin, and ``path`` runs from it
+    to the row's stop in straight lines between zone centres.
+
+    :param origin: the origin's ``location_id, zone, x, y``. Without a row there are no routes.
+    :param speed: feet per minute.
+    """
+    terminus = origin.selectExpr("location_id", "zone", "x", "y", "0L AS trip_count", "true AS is_origin")
+    others = gap_zones.join(origin, "location_id", "left_anti").withColumn("is_origin", F.lit(False))
+    zones = materialize(terminus.unionByName(others), "gap-zones")
+    start = zones.filter("is_origin").first()
+    routes = [] if start is None else _plan_routes(zones, start, speed, budget)
+
+    stops = (
+        zones.select("*", F.posexplode(constant(routes, "array<array<bigint>>")).alias("route_index", "route"))
+        .selectExpr(
+            "route_index + 1L AS route_no",
+            "array_position(route, location_id) - 1 AS stop_no",
+            *zones.drop("is_origin").columns,
+        )
+        .filter("stop_no >= 0")
     )
     so_far = Window.partitionBy("route_no").orderBy("stop_no")
     legs = stops.withColumn("previous", F.lag(F.struct("x", "y")).over(so_far)).withColumn(

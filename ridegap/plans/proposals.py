@@ -31,4 +31,4 @@ def new_route_design(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study.of_tables(spark, data_dir)
     speed = planning.scheduled_speed(schedule.timed_calls(study.inputs.gtfs("stop_times")), study.stop_points)
     origin = study.centroids.filter(F.col("location_id") == study.origin_id).join(study.lookup, "location_id", "left")
-    return planning.design_routes(study.gap_zones, origin, speed)
+    return planning.design_routes(study.gap_zones, origin, speed, planning.RouteBudget())
