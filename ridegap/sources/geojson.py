@@ -14,9 +14,12 @@ NOT_A_COLLECTION = "not a UTF-8 FeatureCollection"
 NO_ID_PROPERTY = f"no feature has any of the properties {', '.join(ID_PROPERTIES)}"
 BAD_ID = "a feature has an absent or malformed zone id"
 
-_COLLECTION = """
-    type string,
-    features array<struct<properties:map<string,variant>,geometry:struct<type:string,coordinates:string>>>,
+# The parser ignores whatever follows a document, so each file is parsed as a field of an envelope.
+_ENVELOPE = """
+    collection struct<
+        type:string,
+        features:array<struct<properties:map<string,variant>,geometry:struct<type:string,coordinates:string>>>>,
+    is_closed boolean,
     unparsed string"""
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
@@ -38,13 +41,12 @@ _GEOMETRY = """transform(
 def parse_collections(files: DataFrame) -> DataFrame:
     """Each ``.geojson`` file with its ``features``, which are null if it is no FeatureCollection."""
     text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\N{BYTE ORDER MARK}"))
-    parsed = files.filter("endswith(file_path, '.geojson')").repartition("file_path").select(
-        "file_path", "modified_at", F.inline(F.array(F.from_json(text, _COLLECTION, _STRICT_JSON)))
-    )
-    return parsed.selectExpr(
+    envelope = F.from_json(F.concat(F.lit('{"collection":'), text, F.lit(',"is_closed":true}')), _ENVELOPE, _STRICT_JSON)
+    collections = files.filter("endswith(file_path, '.geojson')").repartition("file_path")
+    return collections.select("file_path", "modified_at", F.inline(F.array(envelope))).selectExpr(
         "file_path",
         "modified_at",
-        "if(unparsed IS NULL AND type = 'FeatureCollection', features, NULL) AS features",
+        "if(is_closed AND unparsed IS NULL AND collection.type = 'FeatureCollection', collection.features, NULL) features",
     )
 
 

@@ -37,11 +37,13 @@ class TripStream:
 
     def trips(self) -> DataFrame:
         """The rows of both families as they arrive. A family may have no files yet."""
+        # By default Spark skips a file that is dated a week before the newest one it has seen.
+        options = {"maxFileAge": "36500d"}
+        if self.files_per_batch is not None:
+            options["maxFilesPerTrigger"] = str(self.files_per_batch)
         raw = {}
         for family in FAMILIES:
-            reader = self.spark.readStream.schema(family.schema)
-            # By default Spark skips a file that is dated a week before the newest one it has seen.
-            reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+            reader = self.spark.readStream.schema(family.schema).options(**options)
             raw[family.service] = name_source_file(reader.parquet(family.pattern(self.trip_dir)), family)
         return union_trips(raw)
 
