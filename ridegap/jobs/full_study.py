@@ -11,6 +11,7 @@ from ridegap import defaults, filesystem
 from ridegap.jobs import bus, candidates, demand, subway
 from ridegap.jobs.reporting import log
 from ridegap.operators import gaps, trips
+from ridegap.sources.delimited import scan_result_csv
 from ridegap.sources.inputs import REQUIRED_GTFS_COLUMNS
 from ridegap.study import Study
 
@@ -74,4 +75,5 @@ def run(
     )
     ranked = results.transit_candidates(top_n)
     stage("candidates", [top_n, *receipts], lambda folder: candidates.publish(ranked, folder))
-    return gaps.coverage_metrics(results.demand, results.routes, results.stations, study.polygons, ranked)
+    listed = scan_result_csv(study.spark, f"{output_dir}/candidates", ranked.schema)
+    return gaps.coverage_metrics(results.demand, results.routes, results.stations, study.polygons, listed)

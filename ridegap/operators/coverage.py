@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.geometry import segment_length
+from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.keys import ROUTE, SHAPE, STOP, TRIP
 from ridegap.operators.shapes import on_routes
 from ridegap.operators.spatial import ZoneIndex
@@ -122,8 +123,8 @@ def passing_and_stopping(
     routes: DataFrame, trips: DataFrame, stop_times: DataFrame, stop_zones: DataFrame
 ) -> DataFrame:
     """Per zone, how many of the routes pass through it, stop in it, and pass without stopping."""
-    route_trips = trips.join(routes, ROUTE, "left_semi").select(*TRIP, "route_id").distinct()
-    stopping = stop_times.join(route_trips, TRIP).join(stop_zones, STOP)
+    route_trips = skew_safe_join(trips, routes, ROUTE, "left_semi").select(*TRIP, "route_id").distinct()
+    stopping = skew_safe_join(skew_safe_join(stop_times, route_trips, TRIP), stop_zones, STOP)
     visits = stopping.selectExpr(*ROUTE, "location_id", "true AS is_stop").unionByName(
         unnest_zones(routes).selectExpr(*ROUTE, "location_id", "false AS is_stop")
     )

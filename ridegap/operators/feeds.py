@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.parsing import cast_lenient, namespaced_id
+from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.keys import ROUTE, SERVICE, SHAPE, STOP, TRIP
 from ridegap.operators.shapes import is_vertex
 from ridegap.operators.stops import has_position
@@ -62,7 +63,7 @@ def load_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _unmatched(rows: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
-    return rows.join(target.select(*key).distinct(), key, "left_anti")
+    return skew_safe_join(rows, target.select(*key).distinct(), key, "left_anti")
 
 
 def _failing(rows: DataFrame, rule: Column) -> DataFrame:

@@ -89,7 +89,7 @@ def least_costs(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Dat
     ``step`` takes the zones whose cost has just fallen and returns the zones that they lead to,
     with the cost of getting there. Passes go on until no cost falls.
     """
-    best = start.withColumn("improved", F.lit(True))
+    best = materialize(start.withColumn("improved", F.lit(True)), "costs")
     while True:
         offers = step(best.filter("improved").drop("improved"))
         known = best.selectExpr("location_id", "cost", "cost AS known")

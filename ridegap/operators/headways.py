@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap import defaults
+from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.keys import DIRECTION, ROUTE, SERVICE, TRIP
 from ridegap.operators.schedule import services_on
 
@@ -26,11 +27,11 @@ def attach_departure(trips: DataFrame, first_departures: DataFrame) -> DataFrame
     A feed that gives no direction at all runs in direction ``0``.
     """
     feeds = trips.groupBy("gtfs_source").agg(F.expr("if(count(direction_id) = 0, '0', NULL) AS default_direction"))
-    directed = trips.join(feeds, "gtfs_source").selectExpr(
+    directed = skew_safe_join(trips, feeds, ["gtfs_source"]).selectExpr(
         *TRIP, "route_id", "service_id", "coalesce(direction_id, default_direction) AS direction_id"
     )
     usable = directed.filter("route_id IS NOT NULL AND direction_id IS NOT NULL")
-    return usable.join(first_departures.select(*TRIP, "departure_hour"), TRIP)
+    return skew_safe_join(usable, first_departures.select(*TRIP, "departure_hour"), TRIP)
 
 
 def weekday_trips(departures: DataFrame, calendar: DataFrame, weekday: str = "monday") -> DataFrame:
@@ -41,7 +42,7 @@ def weekday_trips(departures: DataFrame, calendar: DataFrame, weekday: str = "mo
     """
     running = services_on(calendar, weekday).withColumn("runs", F.lit(True))
     hours = (
-        departures.join(running, SERVICE, "left")
+        skew_safe_join(departures, running, SERVICE, "left")
         .groupBy(*DIRECTION, "departure_hour")
         .agg(F.count("runs").alias("on_weekday"), F.count("*").alias("on_any_day"))
     )

@@ -1,0 +1,19 @@
+"""A join for tables in which one key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, keys, how)``, in a form in which adaptive execution can split a hot key.
+
+    Spark does not split a join that shares its shuffle with an aggregation on the same keys, before
+    or after it. A hash of the keys as one more key gives the join a shuffle of its own, and makes
+    its sort compare numbers rather than text. A small side is still broadcast as usual.
+    """
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")

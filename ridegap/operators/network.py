@@ -10,6 +10,7 @@ from ridegap.operators import proximity
 from ridegap.operators.coverage import unnest_zones
 from ridegap.operators.demand import destination_stats
 from ridegap.operators.graph import attach_component, least_costs
+from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.keys import DIRECTION, ROUTE, STOP, TRIP, ZONE_PAIR
 from ridegap.workspace import materialize
 
@@ -102,8 +103,8 @@ def bus_travel_times(calls: DataFrame, stop_zones: DataFrame, origin_id: int) ->
     """
     zones = materialize(stop_zones.select(*STOP, "location_id"), "stop-zones")
     at_origin = calls.join(zones.filter(F.col("location_id") == origin_id), STOP, "left_semi")
-    serving = calls.join(materialize(at_origin.select(*TRIP).distinct(), "origin-trips"), TRIP, "left_semi")
-    visits = serving.join(zones, STOP).select(*TRIP, "location_id", "second").distinct()
+    serving = skew_safe_join(calls, materialize(at_origin.select(*TRIP).distinct(), "trips"), TRIP, "left_semi")
+    visits = skew_safe_join(serving, zones, STOP).select(*TRIP, "location_id", "second").distinct()
 
     earlier = Window.partitionBy(*TRIP).orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
     left_origin = F.max(F.when(F.col("location_id") == origin_id, F.col("second"))).over(earlier)
@@ -150,7 +151,7 @@ def zone_connections(calls: DataFrame, stop_zones: DataFrame) -> DataFrame:
     Changing takes no time, so staying on a bus is the same as boarding it again and trips need
     not be told apart. The map and the clock bound this table, whatever the number of feeds.
     """
-    placed = calls.join(materialize(stop_zones.select(*STOP, "location_id"), "stop-zones"), STOP)
+    placed = skew_safe_join(calls, materialize(stop_zones.select(*STOP, "location_id"), "stop-zones"), STOP)
     moments = placed.groupBy(*TRIP, "second").agg(F.collect_set("location_id").alias("location_ids"))
     onward = Window.partitionBy(*TRIP).orderBy("second")
     moment = F.struct("second", "location_ids")
@@ -186,9 +187,9 @@ def stop_networks(
     stops, walks = proximity.group_by_reach(materialize(points.select(*STOP, "x", "y"), "stops"), interchange_ft)
     stops = materialize(stops.drop("x", "y"), "stop-nodes")
 
-    visits = stop_times.join(stops, STOP).select(*TRIP, "node")
+    visits = skew_safe_join(stop_times, stops, STOP).select(*TRIP, "node")
     hubs = visits.groupBy(*TRIP).agg(F.min("node").alias("target"))
-    rides = visits.join(hubs, TRIP).selectExpr("node AS source", "target")
+    rides = skew_safe_join(visits, hubs, TRIP).selectExpr("node AS source", "target")
 
     members = attach_component(stops, "node", walks.unionByName(rides)).join(
         origin_stops.select(*STOP, F.lit(True).alias("at_origin")), STOP, "left"
@@ -204,9 +205,17 @@ def stop_networks(
     )
 
 
-def attach_nearest_station(points: DataFrame, stations: DataFrame, radius: float, widen: bool = False) -> DataFrame:
-    """Add ``station_source, station_id, distance_ft``. See :func:`proximity.attach_nearest`."""
+def attach_nearest_station(points: DataFrame, stations: DataFrame, radius: float, **search) -> DataFrame:
+    """Add ``station_source, station_id, distance_ft``. ``search`` is passed to :func:`proximity.attach_nearest`."""
     sites = stations.select("x", "y", F.struct(*STOP).alias("site"))
-    return proximity.attach_nearest(points, sites, radius, widen).selectExpr(
+    return proximity.attach_nearest(points, sites, radius, **search).selectExpr(
         *points.columns, "site.gtfs_source AS station_source", "site.stop_id AS station_id", "distance_ft"
     )
+
+
+def station_access(centroids: DataFrame, stations: DataFrame, reach_ft: float) -> DataFrame:
+    """Each zone centre's nearest station, however far, and its ``stations_in_reach``."""
+    stations = materialize(stations.select(*STOP, "x", "y"), "stations")
+    # With only one point per zone, looking through large cells is cheaper than dividing them.
+    nearest = attach_nearest_station(centroids, stations, 8 * reach_ft, widen=True, leaf_positions=10_000)
+    return proximity.count_within(nearest, stations, reach_ft, "stations_in_reach").drop("x", "y")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap.functions.geometry import distance
+from ridegap.operators.joins import skew_safe_join
 from ridegap.workspace import materialize
 
 # Cells are divided until none holds more distinct positions than this.
@@ -116,7 +117,7 @@ def attach_nearest(
             break
         radius *= _WIDENING
         found.append(_nearest_within(pending, sites, radius, leaf_positions))
-    return points.join(reduce(DataFrame.unionByName, found), _POSITION, "left")
+    return skew_safe_join(points, reduce(DataFrame.unionByName, found), _POSITION, "left")
 
 
 def join_within(centers: DataFrame, sites: DataFrame, radius: float) -> DataFrame:

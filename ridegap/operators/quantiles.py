@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegap.operators.joins import skew_safe_join
 from ridegap.workspace import materialize
 
 # Keeps the order of values. A bucket is about 6 percent wide, so all doubles fit in 23,000.
@@ -54,7 +55,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Q
     places = histogram.selectExpr(*bucket, *(f"{place_in_bucket(q)} AS {name}" for name, q in wanted.items()))
     targets = materialize(places.dropna(how="all", subset=list(wanted)), "quantile-buckets")
 
-    counts = values.join(targets, bucket).groupBy(*bucket, *wanted, "value").agg(F.count("*").alias("size"))
+    near_places = skew_safe_join(values, targets, bucket)
+    counts = near_places.groupBy(*bucket, *wanted, "value").agg(F.count("*").alias("size"))
     ranked = counts.withColumn("through", F.sum("size").over(Window.partitionBy(*bucket).orderBy("value")))
     return ranked.groupBy(*keys).agg(
         *(F.expr(f"min(value) FILTER (WHERE through >= {name}) AS {name}") for name in wanted)

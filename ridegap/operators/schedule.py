@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.parsing import cast_lenient, gtfs_hour, is_service_time, service_date, service_second
+from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.keys import ROUTE, SERVICE, STOP, TRIP
 from ridegap.sources.schemas import WEEKDAYS
 from ridegap.workspace import spread
@@ -41,8 +42,8 @@ def timed_calls(stop_times: DataFrame) -> DataFrame:
 
 def calls_on(stop_times: DataFrame, trips: DataFrame, calendar: DataFrame, weekday: str) -> DataFrame:
     """The :func:`timed_calls` of trips that run on a day of the week."""
-    running = trips.join(services_on(calendar, weekday), SERVICE, "left_semi").select(*TRIP).distinct()
-    return timed_calls(stop_times).join(running, TRIP, "left_semi")
+    running = skew_safe_join(trips, services_on(calendar, weekday), SERVICE, "left_semi").select(*TRIP).distinct()
+    return skew_safe_join(timed_calls(stop_times), running, TRIP, "left_semi")
 
 
 def departure_gaps(calls: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegap import defaults
 from ridegap.jobs import boundaries, bus
 from ridegap.jobs.reporting import report_rejects
-from ridegap.operators import coverage, network, proximity, shapes, stops, walkshed, zones
+from ridegap.operators import coverage, network, shapes, stops, walkshed, zones
 from ridegap.operators.keys import STOP
 from ridegap.sources.inputs import TableFolder
 from ridegap.study import Study
@@ -67,9 +67,7 @@ def route_zone_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_station_to_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station nearest to each zone's centre, however far, and the number within half a mile."""
     study = Study.of_tables(spark, data_dir)
-    stations = stops.filter_stations(study.stop_points)
-    nearest = network.attach_nearest_station(study.centroids, stations, 2 * defaults.FEET_PER_MILE, widen=True)
-    return proximity.count_within(nearest, stations, defaults.FEET_PER_MILE / 2, "stations_in_reach").drop("x", "y")
+    return network.station_access(study.centroids, stops.filter_stations(study.stop_points), defaults.FEET_PER_MILE / 2)
 
 
 def bus_rail_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ridegap import filesystem
 from ridegap.sources import schemas
 
 # RFC 4180 quoting, with spaces kept as part of a value.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Spark reads a quoted empty text as null unless some other text is declared to mean null.
 _UNUSED_NULL_TEXT = "\x00"
@@ -23,7 +23,7 @@ def _text_as_null(rows: DataFrame, null_value: str | None) -> DataFrame:
 
 
 def _scan_text_columns(spark: SparkSession, path: str, what: str, required: Sequence[str]) -> DataFrame:
-    rows = spark.read.csv(filesystem.require(spark, path, what), header=True, **DIALECT)
+    rows = spark.read.csv(filesystem.require(spark, path, what), header=True, multiLine=True, **DIALECT)
     rows = rows.toDF(*(name.strip().lower() for name in rows.columns))
     schemas.require_columns(rows.columns, required, path)
     return rows

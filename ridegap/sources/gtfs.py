@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap import filesystem
@@ -22,76 +22,89 @@ from ridegap.workspace import materialize
 # FEED/TABLE.txt, which is a file or a folder of part files that each start with a header.
 _FEED_FILE = r"/([^/]+)/([a-z_]+)\.txt(?:/[^/]+)?$"
 
-# Every header names one of these. Other lines seldom do, so few are left to find the first among.
-_MAY_BE_HEADER = "contains(value, '_id') OR contains(value, 'agency_name')"
+# Every header names one of these columns. Other lines seldom do, so few are left to find the first among.
+_MAY_BE_HEADER = "file_block_start = 0 AND (contains(value, '_id') OR contains(value, 'agency_name'))"
 
-_CSV_OPTIONS = {name: str(value) for name, value in DIALECT.items()}
+_LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 
 
 class FeedFolders:
     """Many feeds, read as one table of text per GTFS file name.
 
-    ``folders`` are paths or glob patterns. A feed is known by its folder's name. As the GTFS
-    specification demands, a value may not hold a line break, so large files are read in parallel.
+    ``folders`` are the feeds' folders, glob patterns for them, or folders that hold them. A feed is
+    known by its folder's name. A file is read by many tasks unless a value in it spans lines.
     """
 
     def __init__(self, spark: SparkSession, folders: Sequence[str]):
         if not folders:
             raise FileNotFoundError("no feed folders were given")
-        paths = [filesystem.require(spark, folder, "feed folder") for folder in folders]
-        self._files = spark.read.text(paths, recursiveFileLookup=True)
+        self._spark = spark
+        self._paths = [filesystem.require(spark, folder, "feed folder") for folder in folders]
+        self._lines = spark.read.text(self._paths, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path", "_metadata.file_block_start", "value"
+        )
 
     @cached_property
-    def _headers(self) -> DataFrame:
-        """Per file: its feed, its table, its first line and the column names in that line."""
-        numbered = self._files.filter(f"_metadata.file_block_start = 0 AND ({_MAY_BE_HEADER})").selectExpr(
-            "_metadata.file_path", "monotonically_increasing_id() AS line_no", "value"
+    def _files(self) -> DataFrame:
+        """Per file: its feed, its table, its ``header`` fields and their ``names``, and ``spans_lines``."""
+        telling = self._lines.filter(f"{_MAY_BE_HEADER} OR {_LEAVES_QUOTE_OPEN}")
+        files = telling.withColumn("line_no", F.monotonically_increasing_id()).groupBy("file_path").agg(
+            F.expr(f"min_by(value, line_no) FILTER (WHERE {_MAY_BE_HEADER}) AS first_line"),
+            F.expr(f"any({_LEAVES_QUOTE_OPEN}) AS spans_lines"),
         )
-        first_lines = numbered.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
-        headers = first_lines.select(
+        fields = """transform(split(replace(first_line, '"'), ','), field -> nullif(field, ''))"""
+        described = files.withColumn("header", F.expr(fields)).select(
             "*",
             unescape_path(F.regexp_extract("file_path", _FEED_FILE, 1)).alias("gtfs_source"),
             F.regexp_extract("file_path", _FEED_FILE, 2).alias("table_name"),
-            F.expr("""transform(split(header, ','), name -> btrim(name, ' "'))""").alias("names"),
+            F.expr("transform(header, name -> trim(name))").alias("names"),
         )
-        return materialize(headers, "feed-headers")
+        return materialize(described.filter("header IS NOT NULL"), "feed-files")
 
     @cached_property
-    def _widths(self) -> dict[str, int]:
-        return dict(self._headers.groupBy("table_name").agg(F.max(F.size("names"))).collect())
+    def _tables(self) -> dict[str, Row]:
+        """Per table that any feed has: the ``width`` of its widest file, and its ``multiline_files``."""
+        tables = self._files.groupBy("table_name").agg(
+            F.max(F.size("names")).alias("width"),
+            F.expr("collect_list(file_path) FILTER (WHERE spans_lines) AS multiline_files"),
+        )
+        return {table.table_name: table for table in tables.collect()}
+
+    def _records(self, table: str) -> DataFrame:
+        """``file_path`` and ``fields``, by position, of every record of a table, headers included."""
+        found = self._tables.get(table, Row(width=1, multiline_files=[]))
+        slots = [f"c{index}" for index in range(found.width)]
+        positional = ", ".join(f"{slot} string" for slot in slots)
+        is_multiline = F.col("file_path").isin(found.multiline_files)
+
+        lines = self._lines.filter(f"contains(file_path, '/{table}.txt') AND trim(value) != ''").filter(~is_multiline)
+        records = lines.select("file_path", F.inline(F.array(F.from_csv("value", positional, DIALECT))))
+        if found.multiline_files:
+            reader = self._spark.read.schema(positional).options(multiLine=True, recursiveFileLookup=True, **DIALECT)
+            records = records.union(reader.csv(self._paths).select("_metadata.file_path", *slots).filter(is_multiline))
+        return records.select("file_path", F.array(*slots).alias("fields"))
 
     def names(self) -> DataFrame:
         """``gtfs_source`` of every feed that has a file, even one without rows."""
-        return self._headers.select("gtfs_source").distinct()
+        return self._files.select("gtfs_source").distinct()
 
     def require(self, table: str, columns: Sequence[str]) -> None:
         """Fail if no feed has the file, or if any copy of it lacks one of the columns."""
-        if table not in self._widths:
+        if table not in self._tables:
             raise FileNotFoundError(f"none of the feeds has a {table}.txt with a header")
-        lacking = self._headers.filter(F.col("table_name") == table).filter(
-            F.size(F.array_except(F.lit(list(columns)), "names")) > 0
-        )
-        for file in lacking.take(1):
+        is_lacking = F.size(F.array_except(F.lit(list(columns)), "names")) > 0
+        for file in self._files.filter((F.col("table_name") == table) & is_lacking).take(1):
             schemas.require_columns(file.names, columns, file.file_path)
 
     def table(self, table: str) -> DataFrame:
         """The rows of one file of all feeds. Empty fields and absent columns are null."""
         columns = schemas.GTFS_COLUMNS[table]
-        slots = [f"c{index}" for index in range(self._widths.get(table, 1))]
-        layouts = self._headers.filter(F.col("table_name") == table).selectExpr(
+        layouts = self._files.filter(F.col("table_name") == table).selectExpr(
             "file_path",
             "header",
             "gtfs_source",
-            f"repeat(',', {len(slots)} - size(names)) AS padding",
             *(f"CAST(array_position(names, '{name}') AS INT) - 1 AS {name}_at" for name in columns),
         )
-        positional = ", ".join(f"{slot} string" for slot in slots)
-        records = (
-            self._files.filter(f"contains(_metadata.file_path, '/{table}.txt') AND trim(value) != ''")
-            .select("_metadata.file_path", "value")
-            .join(layouts, "file_path")
-            .filter("value != header")
-            .withColumn("record", F.from_csv(F.concat("value", "padding"), positional, _CSV_OPTIONS))
-            .withColumn("fields", F.array(*(f"record.{slot}" for slot in slots)))
-        )
-        return records.selectExpr("gtfs_source", *(f"get(fields, {name}_at) AS {name}" for name in columns))
+        is_header = "fields[0] <=> header[0] AND slice(fields, 1, size(header)) <=> header"
+        rows = self._records(table).join(layouts, "file_path").filter(f"NOT ({is_header})")
+        return rows.selectExpr("gtfs_source", *(f"get(fields, {name}_at) AS {name}" for name in columns))

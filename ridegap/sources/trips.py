@@ -77,7 +77,7 @@ def name_source_file(raw: DataFrame, family: TripFamily, by_path: bool = False)
     A pooled table stores the names of its rows' original files. They are kept unless ``by_path``.
     """
     prefix = family.file_prefix
-    rest = f"substring_index(substring_index(_metadata.file_path, '/{prefix}', -1), '/', 1)"
+    rest = f"substring_index(substring_index(input_file_name(), '/{prefix}', -1), '/', 1)"
     from_path = unescape_path(F.expr(f"concat('{prefix}', {rest})"))
     return raw.withColumn("source_file", from_path if by_path else F.coalesce("source_file", from_path))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +13,27 @@ from pyspark.sql.streaming import StreamingQuery
 from ridegap import defaults
 from ridegap.operators import demand, gaps
 from ridegap.operators.trips import filter_origin, valid_trips
+from ridegap.session import overridden
 from ridegap.sources.stored_table import StoredTable, by_month
 from ridegap.streaming.trip_stream import TripStream
 from ridegap.study import Study
 from ridegap.workspace import materialize
 
+# Trips are summed before the shuffle, so the state is a row per zone. Each partition costs a file per batch.
+_STATE_PARTITIONS = 4
 
-def _running_stats(stream: TripStream, origin_id: int) -> DataFrame:
-    """A streaming aggregation whose state is one row per destination."""
-    return demand.destination_stats(filter_origin(valid_trips(stream.trips()), origin_id))
 
-
-def follow_destinations(stream: TripStream, study: Study) -> StreamingQuery:
-    """Keep the trips, distances and fares of the origin's destinations current."""
+def _follow_origin(stream: TripStream, origin_id: int, report: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Keep running statistics per destination, and store ``report`` of them after each batch."""
     table = StoredTable(stream.spark, stream.table_dir)
-    lookup = study.lookup
+    running = demand.destination_stats(filter_origin(valid_trips(stream.trips()), origin_id))
+    with overridden(stream.spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return stream.feed(running, "complete", table, lambda stats, progress: table.replace(report(stats), progress))
 
-    def publish(stats: DataFrame, progress: dict) -> None:
-        table.replace(demand.attach_zone_names(stats, lookup), progress)
 
-    return stream.feed(_running_stats(stream, study.origin_id), "complete", table, publish)
+def follow_destinations(stream: TripStream, study: Study) -> StreamingQuery:
+    """Keep the trips, distances and fares of the origin's destinations current."""
+    return _follow_origin(stream, study.origin_id, partial(demand.attach_zone_names, lookup=study.lookup))
 
 
 @dataclass(frozen=True)
@@ -50,14 +53,13 @@ class FixedCoverage:
 
 def follow_candidates(stream: TripStream, coverage: FixedCoverage, top_n: int = defaults.TOP_N) -> StreamingQuery:
     """Keep the ranked list of gaps current. Each batch replaces the whole list."""
-    table = StoredTable(stream.spark, stream.table_dir)
 
-    def publish(stats: DataFrame, progress: dict) -> None:
+    def rank(stats: DataFrame) -> DataFrame:
         named = demand.attach_zone_names(stats, coverage.lookup)
         ranked = gaps.top_transit_gaps(gaps.classify_zones(named, coverage.route_counts, coverage.stations), top_n)
-        table.replace(ranked.drop("avg_distance_mi", "bus_route_count"), progress)
+        return ranked.drop("avg_distance_mi", "bus_route_count")
 
-    return stream.feed(_running_stats(stream, coverage.origin_id), "complete", table, publish)
+    return _follow_origin(stream, coverage.origin_id, rank)
 
 
 def _add_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:

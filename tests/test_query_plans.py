@@ -8,9 +8,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from ridegap.operators import schedule
 from ridegap.operators.spatial import ZoneIndex
 from ridegap.plans.catalog import PLANS
+from ridegap.session import overridden
 from ridegap.study import Study
+from ridegap.workspace import materialize
 
 
 def executed_plan(rows: DataFrame, capsys) -> str:
@@ -23,11 +26,8 @@ def executed_plan(rows: DataFrame, capsys) -> str:
 def study(spark, village_dir) -> Iterator[Study]:
     """A study in which, as at scale, no table is small enough to be broadcast unasked."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield Study.of_tables(spark, village_dir)
-    for name in settings:
-        spark.conf.unset(name)
+    with overridden(spark, settings):
+        yield Study.of_tables(spark, village_dir)
 
 
 def test_both_trip_scans_get_the_origin_filter_and_read_four_columns(study, capsys):
@@ -50,6 +50,19 @@ def test_the_zone_index_is_broadcast_only_within_its_bound(study, capsys):
     assert "Broadcast" not in executed_plan(large.join_points_zones(study.stop_points), capsys)
 
 
+def test_a_trip_with_most_of_the_calls_is_split_over_tasks(spark, study, capsys):
+    gtfs = study.inputs.gtfs
+    copies = spark.range(100_000, numPartitions=8).selectExpr(
+        "'feed' AS gtfs_source", "'hot' AS trip_id", "string(id) AS stop_id", "'08:00:00' AS departure_time"
+    )
+    stop_times = materialize(gtfs("stop_times").unionByName(copies, allowMissingColumns=True), "stop-times")
+    calls = schedule.calls_on(stop_times, gtfs("trips"), gtfs("calendar"), "monday")
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    settings = {f"spark.sql.adaptive.{name}": "64k" for name in sizes}
+    with overridden(spark, settings | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        assert "skew=true" in executed_plan(schedule.departure_gaps(calls), capsys)
+
+
 @pytest.mark.usefixtures("study")
 @pytest.mark.parametrize(
     "name",

@@ -83,6 +83,19 @@ def test_feed_columns_are_bound_by_name(spark, tmp_path):
         folders.require("shapes", [])
 
 
+def test_a_quoted_feed_value_may_span_lines(spark, tmp_path):
+    files = {
+        "a/agency.txt": 'agency_name,agency_lang,\n"Two\nLines",en,\n"",,\n',
+        "b/agency.txt": 'agency_name,agency_lang\n#5,fr\n',
+        "c/agency.txt": 'agency_name\r\n6" Wheels\r\nNext\r\n',
+    }
+    agencies = FeedFolders(spark, [write_files(tmp_path, files)]).table("agency")
+    assert_rows(
+        agencies.select("gtfs_source", "agency_name", "agency_lang"),
+        [("a", "Two\nLines", "en"), ("a", None, None), ("b", "#5", "fr"), ("c", '6" Wheels', None), ("c", "Next", None)],
+    )
+
+
 def test_ingested_ids_cannot_collide(spark, tmp_path):
     trips = "trip_id,route_id,service_id\n1,r,s\n1,r,s\n2,,s\n"
     folder = write_files(tmp_path / "in", {"a/trips.txt": trips, "b/trips.txt": trips})
