@@ -78,7 +78,9 @@ def _gaps(spark, demand_csv, routes_json, output, stations_csv=None, top_n=defau
     return candidates.run(results, output, top_n)
 
 
-def _map(spark, demand_csv, routes_json, zones, output, stations_csv=None, origin_id=defaults.ORIGIN_ID, zones_srid=None):
+def _map(
+    spark, demand_csv, routes_json, zones, output, stations_csv=None, origin_id=defaults.ORIGIN_ID, zones_srid=None
+):
     """GeoJSON map layers from the stored results."""
     results = candidates.StoredResults(spark, demand_csv, routes_json, stations_csv)
     return maps.run(results, zones, output, origin_id, zones_srid)
@@ -130,7 +132,7 @@ def _ingest_feeds(spark, gtfs, output):
 
 
 def _validate_feeds(spark, gtfs, output, strict=False):
-    """Store the feed rows that have a broken reference or a malformed number."""
+    """Store the feed rows that have an id that leads nowhere or a malformed number."""
     return feeds.validate(PublishedFiles(spark, feed_dirs=gtfs), output, strict)
 
 

@@ -19,11 +19,11 @@ from ridegap.workspace import materialize
 # Tasks receive this module's code with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The number of links that a task contracts in memory: some 50 MB of arrays.
+# The number of links that a task holds in memory: some 50 MB of arrays.
 LINKS_PER_TASK = 500_000
 
 
-def _contract_share(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """For each node of one task's links, the first node in a random order that those links reach."""
     ends = [np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]) for batch in batches]
     if not ends:
@@ -67,7 +67,7 @@ def attach_component(rows: DataFrame, node: str, links: DataFrame, links_per_tas
         if tasks == 0:
             break
         found = links.repartition(tasks, "source", "target").mapInArrow(
-            partial(_contract_share, seed=seed), "node bigint, root bigint, root_rank bigint"
+            partial(_local_roots, seed=seed), "node bigint, root bigint, root_rank bigint"
         )
         passes.append(materialize(found.groupBy("node").agg(F.min_by("root", "root_rank").alias("root")), "roots"))
         if tasks == 1:

@@ -201,7 +201,11 @@ def stop_networks(
         (F.count("at_origin") > 0).alias("reaches_origin"),
     )
     return members.join(materialize(networks, "networks"), "component").selectExpr(
-        *STOP, "least.gtfs_source AS network_source", "least.stop_id AS network_stop_id", "network_size", "reaches_origin"
+        *STOP,
+        "least.gtfs_source AS network_source",
+        "least.stop_id AS network_stop_id",
+        "network_size",
+        "reaches_origin",
     )
 
 

@@ -84,7 +84,8 @@ def scheduled_speed(calls: DataFrame, stop_points: DataFrame) -> float:
     runs = calls.groupBy(*TRIP).agg(F.min(call).alias("start"), F.max(call).alias("finish"))
     places = materialize(stop_points.select(*STOP, F.struct("x", "y").alias("place")), "stops")
     for end in ("start", "finish"):
-        runs = runs.withColumn("stop_id", F.col(f"{end}.stop_id")).join(places, STOP).withColumnRenamed("place", f"{end}_at")
+        at_stop = runs.withColumn("stop_id", F.col(f"{end}.stop_id"))
+        runs = at_stop.join(places, STOP).withColumnRenamed("place", f"{end}_at")
     feet = distance("start_at.x", "start_at.y", "finish_at.x", "finish_at.y")
     speeds = runs.select(F.try_divide(feet * 60, F.expr("finish.second - start.second")).alias("speed"))
     return estimate_medians(speeds, speed="speed").first().speed or FALLBACK_FEET_PER_MIN

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap.functions.geometry import distance
+from ridegap.operators.grid import CELL
 from ridegap.operators.joins import skew_safe_join
 from ridegap.workspace import materialize
 
@@ -27,7 +28,6 @@ _SHIFT = 2
 # A search that finds nothing is repeated with a radius this many times as large.
 _WIDENING = 16
 
-_CELL = ["cell_x", "cell_y"]
 _POSITION = ["x", "y"]
 _LINK = ["source", "target"]
 
@@ -52,10 +52,8 @@ def _cells_within(points: DataFrame, radius: float, size: float) -> DataFrame:
 
 def _boxes(positions: DataFrame, size: float) -> DataFrame:
     """Per occupied cell: its bounding box, and ``sample_y``, which puts a real point on its west side."""
-    return _in_cells(positions, size).groupBy(*_CELL).agg(
-        F.count("*").alias("positions"),
-        F.expr("struct(min(x) AS west, max(x) AS east, min(y) AS south, max(y) AS north, min_by(y, x) AS sample_y) box"),
-    )
+    box = "struct(min(x) AS west, max(x) AS east, min(y) AS south, max(y) AS north, min_by(y, x) AS sample_y)"
+    return _in_cells(positions, size).groupBy(*CELL).agg(F.count("*").alias("positions"), F.expr(box).alias("box"))
 
 
 def _levels(positions: DataFrame, size: float, leaf_positions: int) -> list[_Level]:
@@ -68,7 +66,7 @@ def _levels(positions: DataFrame, size: float, leaf_positions: int) -> list[_Lev
 
 def _under_parents(boxes: DataFrame, shift: int) -> DataFrame:
     """Boxes keyed by the cell that holds them ``shift`` bits up, with their own cell as ``child``."""
-    parents = (f"shiftright({name}, {shift}) AS {name}" for name in _CELL)
+    parents = (f"shiftright({name}, {shift}) AS {name}" for name in CELL)
     return boxes.selectExpr(*parents, "struct(cell_x, cell_y) AS child", "box")
 
 
@@ -81,14 +79,14 @@ def _nearest_within(positions: DataFrame, sites: DataFrame, radius: float, leaf_
     searching = _cells_within(positions, radius, radius).withColumn("bound", F.lit(radius))
     for depth, level in enumerate(levels):
         searching = (
-            searching.join(_under_parents(level.boxes, _SHIFT if depth else 0), _CELL)
+            searching.join(_under_parents(level.boxes, _SHIFT if depth else 0), CELL)
             .filter(to_box <= F.col("bound"))
             .select(*_POSITION, "child.*", to_box.alias("to_box"), F.least("bound", to_best_sample).alias("bound"))
             .filter("to_box <= bound")
         )
-    leaves = _in_cells(sites, levels[-1].size).selectExpr(*_CELL, "x AS site_x", "y AS site_y", "site")
+    leaves = _in_cells(sites, levels[-1].size).selectExpr(*CELL, "x AS site_x", "y AS site_y", "site")
     return (
-        searching.join(leaves, _CELL)
+        searching.join(leaves, CELL)
         .withColumn("distance_ft", distance("x", "y", "site_x", "site_y"))
         .filter("distance_ft <= bound")
         .groupBy(*_POSITION)
@@ -123,8 +121,8 @@ def attach_nearest(
 def join_within(centers: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
     """One row per centre and site at most ``radius`` apart. Meant for sparse centres, such as one per zone."""
     placed = _in_cells(sites, radius).withColumnsRenamed({"x": "site_x", "y": "site_y"})
-    pairs = _cells_within(centers, radius, radius).join(placed, _CELL)
-    return pairs.filter(distance("x", "y", "site_x", "site_y") <= radius).drop(*_CELL, "site_x", "site_y")
+    pairs = _cells_within(centers, radius, radius).join(placed, CELL)
+    return pairs.filter(distance("x", "y", "site_x", "site_y") <= radius).drop(*CELL, "site_x", "site_y")
 
 
 def count_within(centers: DataFrame, sites: DataFrame, radius: float, name: str) -> DataFrame:
@@ -175,6 +173,7 @@ def group_by_reach(
         links = links.unionByName(more)
 
     leaves = _in_cells(positions, levels[-1].size)
-    close = _look_up(_look_up(undecided, "a", leaves), "b", leaves).filter(distance("a.x", "a.y", "b.x", "b.y") <= radius)
-    with_nodes = _in_cells(points, node_size).join(nodes, _CELL).select(*points.columns, "node")
+    point_pairs = _look_up(_look_up(undecided, "a", leaves), "b", leaves)
+    close = point_pairs.filter(distance("a.x", "a.y", "b.x", "b.y") <= radius)
+    with_nodes = _in_cells(points, node_size).join(nodes, CELL).select(*points.columns, "node")
     return with_nodes, links.unionByName(close.select(*_LINK))

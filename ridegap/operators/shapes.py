@@ -54,15 +54,18 @@ def shape_segments(shapes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     copies of a vertex collapse before the shuffle. Only the blocks' end points meet, to be joined
     up. Each line also gets a segment of zero length at its first vertex, marked ``is_start``.
     """
-    blocks = _vertices(shapes).groupBy(*SHAPE, F.expr(f"vertex.sequence DIV {block_size}").alias("block")).agg(
-        F.count("*").alias("vertex_count"), F.sort_array(F.collect_set("vertex")).alias("vertices")
+    block = F.expr(f"vertex.sequence DIV {block_size}").alias("block")
+    blocks = _vertices(shapes).groupBy(*SHAPE, block).agg(
+        F.count("*").alias("vertex_count"), F.collect_set("vertex").alias("vertices")
     )
-    within = blocks.filter("vertex_count >= 2").select(
-        *SHAPE, F.explode(path_segments("vertices")).alias("segment"), F.lit(False).alias("is_start")
+    within = (
+        blocks.filter("vertex_count >= 2")
+        .withColumn("path", F.sort_array("vertices"))
+        .select(*SHAPE, F.explode(path_segments("path")).alias("segment"), F.lit(False).alias("is_start"))
     )
 
     in_order = Window.partitionBy(*SHAPE).orderBy("block")
-    ends = blocks.selectExpr(*SHAPE, "block", "vertex_count", "vertices[0] AS head", "element_at(vertices, -1) AS tail")
+    ends = blocks.withColumns({"head": F.array_min("vertices"), "tail": F.array_max("vertices")})
     between = (
         ends.withColumns({"previous": F.lag("tail").over(in_order), "next_block": F.lead("block").over(in_order)})
         .filter("vertex_count >= 2 OR previous IS NOT NULL OR next_block IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Spatial joins of points and lines to zones, written as equi-joins on grid cells.
+"""Spatial joins of points and lines to zones, written as equi-joins on a grid.
 
 This is a partitioned filter-and-refine join (Patel and DeWitt, 1996). The map is broken into
 edges, so a test looks at the few edges near a point or segment, however detailed a zone is.
@@ -6,28 +6,26 @@ edges, so a test looks at the few edges near a point or segment, however detaile
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions import geometry
+from ridegap.operators.grid import CELL, STRIP, Grid
+from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.zones import polygon_edges
 
-# An index is broadcast only if it is sure to hold no more edges than this, about 80 MB.
+# An index is broadcast only if it is sure to hold no more edges than this, about 100 MB.
 MAX_BROADCAST_EDGES = 1_000_000
 
 # A computed point this near to a boundary, in feet, lies on it.
-_BOUNDARY_SLACK = 1e-7
+_SLACK = 1e-7
 
-# Strips run across the whole map, unless it is so detailed that they would hold too many zones.
-_EDGES_PER_STRIP_COLUMN = 100_000
 
-_CELL = ["cell_x", "cell_y"]
-_STRIP = ["strip_x", "strip_y"]
-_IN_CORE = "x > core_west AND x < core_east"
+def _unless_in_core(in_core: Column, otherwise: Column) -> Column:
+    return F.when(F.expr("x > core_west AND x < core_east"), in_core).otherwise(otherwise)
 
 
 class ZoneIndex:
@@ -35,7 +33,7 @@ class ZoneIndex:
 
     Creating one runs a small aggregation that measures the map. The measures set the cell size
     and bound the size of the index. A small index is broadcast, so that points and segments are
-    not shuffled at all; a large one is shuffled by cell, where adaptive execution splits hot cells.
+    not shuffled at all. A large one is shuffled by cell, and adaptive execution splits hot cells.
 
     :param polygons: ``objectid, location_id, geometry``.
     :param cell_size: by default a few edge lengths. Results do not depend on it.
@@ -46,95 +44,8 @@ class ZoneIndex:
     ):
         # Later joins imply this filter for some uses of the index. Stating it lets all share one copy.
         self._edges = polygon_edges(polygons.filter("location_id IS NOT NULL AND objectid IS NOT NULL"))
-        measures = self._edges.agg(
-            F.count("*"),
-            F.sum(geometry.segment_length("edge")),
-            *(F.expr(f"{end}(edge.{axis}1)") for axis in "xy" for end in ("min", "max")),
-        ).first()
-        count, length, self._min_x, self._max_x, self._min_y, self._max_y = (value or 0 for value in measures)
-
-        # Dividing by a power of two is exact, so all rows agree on where a cell ends.
-        wanted = cell_size or (4 * length / count if length else 1)
-        self._cell = 2.0 ** round(math.log2(wanted))
-        self._strip_height = self._cell / 2
-        strips_across = 1 + count // _EDGES_PER_STRIP_COLUMN
-        self._strip_width = (self._max_x - self._min_x + 2 * self._cell) / strips_across
-
-        in_cells = 4 * (count + length / self._cell)
-        in_strips = (3 * count + length / self._strip_height) * strips_across
-        self._broadcast = max(in_cells, in_strips) <= max_broadcast_edges
-
-    def _sized(self, index: DataFrame) -> DataFrame:
-        return F.broadcast(index) if self._broadcast else index.hint("merge")
-
-    def _cells_along(self, rows: DataFrame, s: str) -> DataFrame:
-        """Repeat each row for every cell of the map that its segment ``s`` passes through.
-
-        Cells are walked row by row, so a long diagonal costs its length rather than its box.
-        """
-        size, margin = f"{self._cell}D", f"{self._cell / 1024}D"
-
-        def indexes(low: str, high: str, floor: float, ceiling: float) -> str:
-            first, last = (f"floor(least(greatest({end}, {floor}D), {ceiling}D) / {size})" for end in (low, high))
-            return f"explode(sequence({first}, {last}))"
-
-        def x_at(y: str, if_level: int) -> str:
-            fraction = f"coalesce(try_divide({y} - {s}.y1, {s}.y2 - {s}.y1), {if_level})"
-            return f"{s}.x1 + ({s}.x2 - {s}.x1) * least(greatest({fraction}, 0), 1)"
-
-        ys = f"{s}.y1, {s}.y2"
-        xs = f"{x_at(f'cell_y * {size}', 0)}, {x_at(f'(cell_y + 1) * {size}', 1)}"
-        down = indexes(f"least({ys})", f"greatest({ys})", self._min_y, self._max_y)
-        across = indexes(f"least({xs}) - {margin}", f"greatest({xs}) + {margin}", self._min_x, self._max_x)
-        return rows.withColumn("cell_y", F.expr(down)).withColumn("cell_x", F.expr(across))
-
-    @cached_property
-    def _edge_cells(self) -> DataFrame:
-        return self._cells_along(self._edges, "edge")
-
-    def _strip_x(self, x: str) -> str:
-        return f"floor(({x} - ({self._min_x - self._cell}D)) / {self._strip_width}D)"
-
-    def _strip_y(self, y: str) -> str:
-        return f"floor(({y}) / {self._strip_height}D)"
-
-    @cached_property
-    def _strips(self) -> DataFrame:
-        """Each zone's ``edges`` by thin horizontal strip: all that a ray from a point can cross.
-
-        The *core* is the part around the strip's middle that no edge enters. All its points lie in
-        the same polygons, so that most points need no test of their own.
-        """
-        slack = f"{_BOUNDARY_SLACK}D"
-        first, last = self._strip_y(f"least(edge.y1, edge.y2) - {slack}"), self._strip_y(f"greatest(edge.y1, edge.y2) + {slack}")
-        strips = (
-            self._edges.withColumn("strip_y", F.expr(f"explode(sequence({first}, {last}))"))
-            .groupBy("location_id", "strip_y")
-            .agg(
-                F.collect_list("edge").alias("edges"),
-                F.expr(f"min(least(edge.x1, edge.x2)) - {slack}").alias("west"),
-                F.expr(f"max(greatest(edge.x1, edge.x2)) + {slack}").alias("east"),
-            )
-        )
-        middle, edge_west, edge_east = "((west + east) / 2)", "least(e.x1, e.x2)", "greatest(e.x1, e.x2)"
-        core = {
-            "core_west": F.expr(f"array_max(transform(edges, e -> if({edge_west} <= {middle}, {edge_east}, west))) + {slack}"),
-            "core_east": F.expr(f"array_min(transform(edges, e -> if({edge_east} >= {middle}, {edge_west}, east))) - {slack}"),
-            "core_objectids": geometry.polygons_around("edges", middle, f"((strip_y + 0.5D) * {self._strip_height}D)"),
-        }
-        across = f"explode(sequence({self._strip_x('west')}, {self._strip_x('east')}))"
-        return strips.withColumns(core).withColumn("strip_x", F.expr(across))
-
-    def _zones_near(self, points: DataFrame) -> DataFrame:
-        """One row for each point and each zone that has edges both west and east of it."""
-        keyed = points.selectExpr("*", f"{self._strip_x('x')} AS strip_x", f"{self._strip_y('y')} AS strip_y")
-        return keyed.join(self._sized(self._strips), _STRIP).filter("x >= west AND x <= east")
-
-    def _polygons_around(self, points: DataFrame) -> DataFrame:
-        objectids = F.when(F.expr(_IN_CORE), F.col("core_objectids")).otherwise(geometry.polygons_around("edges", "x", "y"))
-        return self._zones_near(points).select(
-            *points.columns, "location_id", F.posexplode(objectids).alias("polygon_no", "objectid")
-        )
+        self._grid = Grid.over(self._edges, cell_size)
+        self._is_small = self._grid.most_indexed_edges <= max_broadcast_edges
 
     def join_points_polygons(self, points: DataFrame) -> DataFrame:
         """One row per point (``x``, ``y``) and polygon whose interior holds it. Adds ``location_id, objectid``.
@@ -154,8 +65,7 @@ class ZoneIndex:
         that touches no edge of a polygon is wholly inside or outside it, so one point decides.
         """
         touching = (
-            self._cells_along(segments, "segment")
-            .join(self._sized(self._edge_cells), _CELL)
+            self._look_up(self._grid.cells_along(segments, "segment"), self._edge_cells, CELL)
             .filter(geometry.segments_meet("segment", "edge"))
             .select(*keys, "location_id", "edge.objectid")
         )
@@ -163,45 +73,74 @@ class ZoneIndex:
         return touching.unionByName(self.join_points_polygons(starts).drop("x", "y")).distinct()
 
     def lengths_in_zones(self, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``length_ft`` of each line within each zone. A stretch along a border counts for both sides.
+        """``length_ft`` of each line within each zone. A stretch along a border counts for both sides."""
+        tested = geometry.polygons_cover("edges", "x", "y", _SLACK)
+        is_covered = _unless_in_core(F.size("core_objectids") > 0, tested)
+        covered = self._zones_near(self._stretches(segments, keys)).filter(is_covered)
+        return covered.groupBy(*keys, "location_id").agg(F.sum("length_ft").alias("length_ft"))
 
-        Segments are cut at cell walls and at edges. No stretch then crosses a boundary, so its
-        midpoint tells which zones it lies in.
+    def _look_up(self, rows: DataFrame, index: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(index), list(keys), how)
+        return skew_safe_join(rows, index.hint("merge"), keys, how)
+
+    @cached_property
+    def _edge_cells(self) -> DataFrame:
+        return self._grid.cells_along(self._edges, "edge")
+
+    @cached_property
+    def _strips(self) -> DataFrame:
+        """Each zone's ``edges`` by thin horizontal strip: all that a ray from a point can cross.
+
+        The *core* is the part around the strip's middle that no edge enters. All its points lie in
+        the same polygons, so that most points need no test of their own.
         """
-        cells = self._edge_cells.groupBy(*_CELL).agg(F.collect_list("edge").alias("edges"))
-        moving = segments.filter("segment.x1 != segment.x2 OR segment.y1 != segment.y2")
-        crossed = (
-            self._clip_to_cells(moving)
-            .join(self._sized(cells), _CELL, "left")
-            .withColumn("crossings", geometry.crossing_fractions("segment", "edges"))
+        heights = "edge.y1, edge.y2"
+        each_strip = self._grid.each_strip_y(f"least({heights}) - {_SLACK}D", f"greatest({heights}) + {_SLACK}D")
+        strips = self._edges.withColumn("strip_y", each_strip).groupBy("location_id", "strip_y").agg(
+            F.collect_list("edge").alias("edges"),
+            F.expr(f"min(least(edge.x1, edge.x2)) - {_SLACK}D").alias("west"),
+            F.expr(f"max(greatest(edge.x1, edge.x2)) + {_SLACK}D").alias("east"),
         )
-        inner_cuts = "coalesce(sort_array(filter(crossings, t -> t > enters AND t < leaves)), array())"
-        cut = crossed.selectExpr(*keys, "segment", f"concat(array(enters), {inner_cuts}, array(leaves)) AS cuts")
-        stretches = cut.selectExpr(*keys, "segment", "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (t0, t1)")
-        midpoints = stretches.filter("t1 > t0").select(
-            *keys,
-            *(F.expr(f"segment.{a}1 + (segment.{a}2 - segment.{a}1) * (t0 + t1) / 2").alias(a) for a in "xy"),
-            (geometry.segment_length("segment") * F.expr("t1 - t0")).alias("length_ft"),
-        )
-        tested = geometry.polygons_cover("edges", "x", "y", _BOUNDARY_SLACK)
-        covered = self._zones_near(midpoints).filter(F.when(F.expr(_IN_CORE), F.size("core_objectids") > 0).otherwise(tested))
-        return covered.groupBy(*keys, "location_id").agg(F.sum("length_ft").alias("length_ft"))
-
-    def _clip_to_cells(self, segments: DataFrame) -> DataFrame:
-        """Each segment's cells, with the fractions of its length at which it ``enters`` and ``leaves``."""
-        size = f"{self._cell}D"
+        middle_x, middle_y = "((west + east) / 2)", f"((strip_y + 0.5D) * {self._grid.strip_height}D)"
+        west_ends = f"transform(edges, e -> if(least(e.x1, e.x2) <= {middle_x}, greatest(e.x1, e.x2), west))"
+        east_starts = f"transform(edges, e -> if(greatest(e.x1, e.x2) >= {middle_x}, least(e.x1, e.x2), east))"
+        core = {
+            "core_west": F.expr(f"array_max({west_ends}) + {_SLACK}D"),
+            "core_east": F.expr(f"array_min({east_starts}) - {_SLACK}D"),
+            "core_objectids": geometry.polygons_around("edges", middle_x, middle_y),
+        }
+        return strips.withColumns(core).withColumn("strip_x", self._grid.each_strip_x("west", "east"))
 
-        def walls(axis: str) -> str:
-            start, end = f"segment.{axis}1", f"segment.{axis}2"
-            return ", ".join(f"try_divide((cell_{axis} + {n}) * {size} - {start}, {end} - {start})" for n in (0, 1))
+    def _zones_near(self, points: DataFrame) -> DataFrame:
+        """One row for each point and each zone that has edges both west and east of it."""
+        keyed = points.withColumns(self._grid.strip_of("x", "y"))
+        return self._look_up(keyed, self._strips, STRIP).filter("x >= west AND x <= east")
 
-        # A segment parallel to an axis crosses no wall on the other, so its own cell is named.
-        in_own_cell = " AND ".join(
-            f"(segment.{axis}1 != segment.{axis}2 OR floor(segment.{axis}1 / {size}) = cell_{axis})" for axis in "xy"
+    def _polygons_around(self, points: DataFrame) -> DataFrame:
+        objectids = _unless_in_core(F.col("core_objectids"), geometry.polygons_around("edges", "x", "y"))
+        return self._zones_near(points).select(
+            *points.columns, "location_id", F.posexplode(objectids).alias("polygon_no", "objectid")
         )
-        clipped = self._cells_along(segments, "segment").selectExpr(
-            "*",
-            f"greatest(0D, least({walls('x')}), least({walls('y')})) AS enters",
-            f"least(1D, greatest({walls('x')}), greatest({walls('y')})) AS leaves",
+
+    def _stretches(self, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Segments cut at cell walls and at edges: the midpoint ``x, y`` and ``length_ft`` of each part.
+
+        No part crosses a boundary, so its midpoint tells which zones it lies in.
+        """
+        edges = self._edge_cells.groupBy(*CELL).agg(F.collect_list("edge").alias("edges"))
+        moving = segments.filter("segment.x1 != segment.x2 OR segment.y1 != segment.y2")
+        inner_cuts = "coalesce(sort_array(filter(crossings, t -> t > enters AND t < leaves)), array())"
+        return (
+            self._look_up(self._grid.clip_to_cells(moving, "segment"), edges, CELL, "left")
+            .withColumn("crossings", geometry.crossing_fractions("segment", "edges"))
+            .withColumn("cuts", F.expr(f"concat(array(enters), {inner_cuts}, array(leaves))"))
+            .selectExpr(*keys, "segment", "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (t0, t1)")
+            .filter("t1 > t0")
+            .select(
+                *keys,
+                F.expr("segment.x1 + (segment.x2 - segment.x1) * (t0 + t1) / 2").alias("x"),
+                F.expr("segment.y1 + (segment.y2 - segment.y1) * (t0 + t1) / 2").alias("y"),
+                (geometry.segment_length("segment") * F.expr("t1 - t0")).alias("length_ft"),
+            )
         )
-        return clipped.filter(f"enters < leaves AND {in_own_cell}")

@@ -28,7 +28,9 @@ def trip_duration_model(spark: SparkSession, data_dir: str, test_from: datetime.
     return models.train_and_score(task, test_from, scratch_folder(spark, "duration-model"))
 
 
-def destination_demand_forecast(spark: SparkSession, data_dir: str, first_day: datetime.date = FORECAST_FROM) -> DataFrame:
+def destination_demand_forecast(
+    spark: SparkSession, data_dir: str, first_day: datetime.date = FORECAST_FROM
+) -> DataFrame:
     """Four weeks of daily airport trips per destination as forecast, beside what happened."""
     return models.forecast_destinations(Study.of_tables(spark, data_dir), first_day)
 

@@ -7,5 +7,6 @@ SELECT (SELECT count(*) FROM origin_zone_stats) AS destination_count,
        (SELECT count(*) FROM station_zone_coverage WHERE has_subway) AS subway_zone_count,
        (SELECT coalesce(sum(station_count), 0)::BIGINT FROM station_zone_coverage) AS station_count,
        (SELECT count(*) FROM zone_polygons) AS polygon_count,
-       (SELECT count(*) FROM zone_polygons JOIN origin_zone_stats ON locationid = do_location_id) AS matched_polygon_count,
+       (SELECT count(*) FROM zone_polygons JOIN origin_zone_stats ON locationid = do_location_id)
+           AS matched_polygon_count,
        (SELECT count(*) FROM transit_gap_candidates) AS candidate_count

@@ -4,7 +4,8 @@ WITH points AS (
 ), pieces AS (
     SELECT x, y, objectid, location_id, piece,
            count(*) FILTER ((x1 > x) <> (x2 > x) AND y < y1 + (y2 - y1) * (x - x1) / (x2 - x1)) % 2 = 1 AS inside,
-           bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND y BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_ring
+           bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND y BETWEEN least(y1, y2) AND greatest(y1, y2))
+               AS on_ring
     FROM points JOIN polygon_edges ON x BETWEEN least(x1, x2) AND greatest(x1, x2)
     GROUP BY ALL
 )

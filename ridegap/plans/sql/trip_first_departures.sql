@@ -3,7 +3,8 @@ SELECT *, (try_cast(regexp_extract(first_departure, '^ *([+-]?\d+) *(:|$)', 1) A
               AS departure_hour
 FROM (
     SELECT gtfs_source, trip_id,
-           first(departure_time ORDER BY number NULLS LAST, departure_time) FILTER (departure_time <> '') AS first_departure
+           first(departure_time ORDER BY number NULLS LAST, departure_time) FILTER (departure_time <> '')
+               AS first_departure
     FROM gtfs_stop_times LEFT JOIN decimal_numbers ON stop_sequence = text
     GROUP BY ALL
 )

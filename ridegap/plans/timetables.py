@@ -12,7 +12,7 @@ from ridegap.workspace import scratch_folder
 
 
 def gtfs_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each feed with a broken reference or a malformed number, by problem."""
+    """The number of rows in each feed with an id that leads nowhere or a malformed number, by problem."""
     return feeds.validate(TableFolder(spark, data_dir), scratch_folder(spark, "feed-problems"))
 
 

@@ -41,12 +41,13 @@ _GEOMETRY = """transform(
 def parse_collections(files: DataFrame) -> DataFrame:
     """Each ``.geojson`` file with its ``features``, which are null if it is no FeatureCollection."""
     text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\N{BYTE ORDER MARK}"))
-    envelope = F.from_json(F.concat(F.lit('{"collection":'), text, F.lit(',"is_closed":true}')), _ENVELOPE, _STRICT_JSON)
-    collections = files.filter("endswith(file_path, '.geojson')").repartition("file_path")
-    return collections.select("file_path", "modified_at", F.inline(F.array(envelope))).selectExpr(
-        "file_path",
-        "modified_at",
-        "if(is_closed AND unparsed IS NULL AND collection.type = 'FeatureCollection', collection.features, NULL) features",
+    envelope = F.concat(F.lit('{"collection":'), text, F.lit(',"is_closed":true}'))
+    is_collection = "is_closed AND unparsed IS NULL AND collection.type = 'FeatureCollection'"
+    return (
+        files.filter("endswith(file_path, '.geojson')")
+        .repartition("file_path")
+        .select("file_path", "modified_at", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
+        .selectExpr("file_path", "modified_at", f"if({is_collection}, collection.features, NULL) AS features")
     )
 
 

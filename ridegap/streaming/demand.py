@@ -64,7 +64,8 @@ def follow_candidates(stream: TripStream, coverage: FixedCoverage, top_n: int =
 
 def _add_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     key = ["pu_location_id", "window_start"]
-    return stored.unionByName(arrived).groupBy(*key).agg(*(F.sum(name).alias(name) for name in stored.drop(*key).columns))
+    sums = (F.sum(name).alias(name) for name in stored.drop(*key).columns)
+    return stored.unionByName(arrived).groupBy(*key).agg(*sums)
 
 
 def follow_hourly_pickups(stream: TripStream) -> StreamingQuery:

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridegap import filesystem
+from ridegap.errors import MalformedInputError
 from ridegap.operators.trips import union_trips
 from ridegap.sources.stored_table import StoredTable
 from ridegap.sources.trips import FAMILIES, name_source_file
 
+# Matches one of the characters that are special in a glob pattern.
+_GLOB_CHARACTER = r"[\{\}\[\]\*\?\\]"
+
 
 @dataclass(frozen=True)
 class TripStream:
@@ -47,6 +51,12 @@ class TripStream:
             raw[family.service] = name_source_file(reader.parquet(family.pattern(self.trip_dir)), family)
         return union_trips(raw)
 
+    def _check_file_names(self) -> None:
+        """Spark's file source reads a batch's other files twice if one has a glob character in its name."""
+        for family in FAMILIES:
+            for file in filesystem.glob(self.spark, f"{self.trip_dir}/{family.file_prefix}*{_GLOB_CHARACTER}*.parquet"):
+                raise MalformedInputError(f"a streamed file's name may not hold a bracket or a wildcard: {file.path}")
+
     def feed(
         self, rows: DataFrame, mode: str, table: StoredTable, commit: Callable[[DataFrame, dict], None]
     ) -> StreamingQuery:
@@ -57,8 +67,10 @@ class TripStream:
         checkpoint = f"{self.store_dir}/checkpoint"
         if table.exists and not filesystem.exists(self.spark, f"{checkpoint}/offsets/*"):
             raise FileNotFoundError(f"{checkpoint} is gone, so there is no telling which files the table holds")
+        self._check_file_names()
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
+            self._check_file_names()
             if batch_id > table.progress.get("batch_id", -1):
                 commit(batch, {"batch_id": batch_id})
             elif mode != "append":

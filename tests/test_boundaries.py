@@ -86,7 +86,8 @@ def test_a_damaged_shapefile_set_is_rejected_whole_and_alone(spark, tmp_path):
         for extension in ("shp", "dbf", "prj")
         if (content := changed.get(extension, sound[f"sound.{extension}"])) is not None
     }
-    assert_rows(jobs.ingest_shapefiles(file_table(spark, files), str(tmp_path)).select("file_path"), [("sound.shp",)] * 2)
+    accepted = jobs.ingest_shapefiles(file_table(spark, files), str(tmp_path))
+    assert_rows(accepted.select("file_path"), [("sound.shp",)] * 2)
     reasons = dict(spark.read.parquet(str(tmp_path / "rejected")).collect())
     assert reasons.keys() == {f"{name}.shp" for name in damage}
     assert reasons["no prj.shp"] == "the .prj file is missing"
@@ -181,10 +182,12 @@ def test_sample_geojson_equals_a_plain_json_reading(spark, city_dir, sample_file
             pieces = shape and ([shape["coordinates"]] if shape["type"] == "Polygon" else shape["coordinates"])
             expected.append((path, number, zone, names.get("zone"), names.get("borough"), pieces))
 
-    assert_rows(spatial_steps.resolve_zone_id(spark, city_dir).filter("problem IS NULL AND id_property != ''"), spellings)
+    resolved = spatial_steps.resolve_zone_id(spark, city_dir)
+    assert_rows(resolved.filter("problem IS NULL AND id_property != ''"), spellings)
     in_degrees = spatial_steps.scan_zones_geojson(spark, city_dir).filter("problem IS NULL")
     assert_rows(in_degrees.drop("modified_at", "problem", "srid"), expected)
-    assert_rows(geography.zones_geojson_ingest(spark, city_dir), [(*r[:-1], r[-1] and projected(r[-1])) for r in expected])
+    in_plane = [(*attributes, pieces and projected(pieces)) for *attributes, pieces in expected]
+    assert_rows(geography.zones_geojson_ingest(spark, city_dir), in_plane)
 
 
 def test_sample_shapefiles_encode_back_to_their_own_bytes(spark, city_dir, sample_files):
@@ -204,7 +207,8 @@ def test_sample_shapefiles_encode_back_to_their_own_bytes(spark, city_dir, sampl
         (row.file_path, row.feature_no, projected(row.geometry) if row.geometry and row.srid == 4326 else row.geometry)
         for row in decoded
     ]
-    assert_rows(geography.zones_shapefile_ingest(spark, city_dir).select("file_path", "feature_no", "geometry"), in_plane)
+    ingested = geography.zones_shapefile_ingest(spark, city_dir)
+    assert_rows(ingested.select("file_path", "feature_no", "geometry"), in_plane)
 
 
 def test_dissolving_sample_releases_loses_no_piece(spark, city_dir):

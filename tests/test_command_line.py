@@ -81,7 +81,8 @@ def town_study(spark, town: Path, origin_id: int = 132, stops: str = "rail/stops
 def test_three_jobs_feed_the_analysis_and_the_map(run, tmp_path, caplog):
     run("demand --data-dir in/trips --output out/demand")
     run("bus --gtfs in/bus --zones in/zones/zones.geojson --output out/routes")
-    run("subway --stops in/rail/stops.txt --zones in/zones --lookup in/trips/taxi_zone_lookup.csv --output out/stations")
+    lookup = "in/trips/taxi_zone_lookup.csv"
+    run(f"subway --stops in/rail/stops.txt --zones in/zones --lookup {lookup} --output out/stations")
     stored = "--demand-csv out/demand --routes-json out/routes"
     run(f"gaps {stored} --stations-csv out/stations --output out/gaps")
     run(f"gaps {stored} --top-n 3 --output out/bus-gaps")
@@ -100,7 +101,8 @@ def test_three_jobs_feed_the_analysis_and_the_map(run, tmp_path, caplog):
         "headway_min": {"peak": 30.0, "offpeak": None, "by_hour": {"8": 30.0}},
     }
     assert read_csv(tmp_path / "gaps/candidates") == [["1", "4", GAP_NAME, "N/A", "4", "2.0", "10.0", "0"]]
-    assert [row[0] for row in read_csv(tmp_path / "gaps/summary")] == ["gap", "subway_only", "bus_and_subway", "bus_only"]
+    classes = [row[0] for row in read_csv(tmp_path / "gaps/summary")]
+    assert classes == ["gap", "subway_only", "bus_and_subway", "bus_only"]
     assert [row[1] for row in read_csv(tmp_path / "bus-gaps/candidates")] == ["4", "3"]
     assert len(list((tmp_path / "map").glob("layer=*"))) == 5
     for report in ("1 malformed shape rows", "routes=1", "stations=3, zones=6, covered_zones=2", "candidate 1: Żalmów"):

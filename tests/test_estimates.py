@@ -97,7 +97,7 @@ def test_bus_trips_per_zone_are_close(spark, city_dir):
                       count(DISTINCT (gtfs_source, stop_id)) AS served_stops
                FROM gtfs_stop_times JOIN stop_zones USING (gtfs_source, stop_id) GROUP BY ALL"""
     pairs = paired(coverage.approx_zone_bus_trips(spark, city_dir), city_dir, truth, 1)
-    assert all((row.call_count, row.served_stops) == (exact["call_count"], exact["served_stops"]) for row, exact in pairs)
+    assert all(row[name] == exact[name] for row, exact in pairs for name in ("call_count", "served_stops"))
     assert_distinct_counts_are_close(pairs, "bus_trips")
 
 
@@ -137,8 +137,8 @@ def test_clusters_ignore_row_order_and_never_outnumber_distinct_places(spark):
     in_order = clustering.cluster_by_location(table(spark, schema, zones)).collect()
     assert_rows(clustering.cluster_by_location(table(spark, schema, zones[::-1]).repartition(7)), in_order)
 
-    two_places = table(spark, schema, [(5, 1, 0.1, 0), (3, 2, 0.1, 0), (4, 1, 9, 9)])
-    assert_rows(clustering.cluster_by_location(two_places).select("location_id", "cluster_id"), [(5, 3), (3, 3), (4, 4)])
+    two_places = clustering.cluster_by_location(table(spark, schema, [(5, 1, 0.1, 0), (3, 2, 0.1, 0), (4, 1, 9, 9)]))
+    assert_rows(two_places.select("location_id", "cluster_id"), [(5, 3), (3, 3), (4, 4)])
     assert clustering.cluster_by_location(table(spark, schema, [])).isEmpty()
 
 
@@ -166,15 +166,16 @@ def test_later_fares_do_not_influence_predictions(spark, village_dir, tmp_path):
     real = Study.of_tables(spark, village_dir).valid_trips
     altered = real.withColumn("fare_amount", F.expr("if(pickup_datetime >= '2025-11-01', 999, fare_amount)"))
     first, second = (
-        model_jobs.train_and_score(rides.fare_task(rows), predictions.TEST_FROM, str(tmp_path / name)).drop("fare_amount")
+        model_jobs.train_and_score(rides.fare_task(rows), predictions.TEST_FROM, str(tmp_path / name))
         for name, rows in (("real", real), ("altered", altered))
     )
-    assert_rows(first, second.collect())
+    assert_rows(first.drop("fare_amount"), second.drop("fare_amount").collect())
 
 
 def test_forecast_beats_repeating_last_week(spark, city_dir):
     counts = defaultdict(int)
-    daily = "SELECT do_location_id, pickup_datetime::DATE AS day FROM valid_trips WHERE pu_location_id = 132 AND day IS NOT NULL"
+    daily = """SELECT do_location_id, pickup_datetime::DATE AS day
+               FROM valid_trips WHERE pu_location_id = 132 AND day IS NOT NULL"""
     for row in sql_rows(city_dir, daily):
         counts[row["do_location_id"], (row["day"] - FORECAST_FROM).days] += 1
     known = {zone for zone, day in counts if day < 0}
@@ -206,7 +207,8 @@ def test_gravity_fit_equals_newtons_method(spark, village_dir):
             pickups[row["a"]] += 1
             dropoffs[row["b"]] += 1
     pairs = [(a, b) for a in pickups for b in dropoffs if a != b]
-    design = np.log([(math.e, pickups[a], dropoffs[b], max(math.dist(places[a], places[b]) / 5280, 0.5)) for a, b in pairs])
+    miles = {(a, b): max(math.dist(places[a], places[b]) / 5280, 0.5) for a, b in pairs}
+    design = np.log([(math.e, pickups[a], dropoffs[b], miles[a, b]) for a, b in pairs])
     observed, weights = np.array([flows[pair] for pair in pairs]), np.zeros(4)
     for _ in range(50):
         expected = np.exp(design @ weights)
@@ -217,7 +219,9 @@ def test_gravity_fit_equals_newtons_method(spark, village_dir):
     )
 
 
-@pytest.mark.parametrize("journeys", [[], [(1, 2)], [(1, 2), (2, 1)], [(1, 2), (2, 1), (2, 1)], [(1, 2), (1, 3), (1, 3)]])
+@pytest.mark.parametrize(
+    "journeys", [[], [(1, 2)], [(1, 2), (2, 1)], [(1, 2), (2, 1), (2, 1)], [(1, 2), (1, 3), (1, 3)]]
+)
 def test_gravity_copes_with_too_few_zones_to_tell_its_terms_apart(spark, journeys):
     centroids = table(spark, "location_id bigint, x double, y double", [(1, 0, 0), (2, 9000, 0), (3, 0, 20000)])
     matrix = gravity.flow_matrix(trips(spark, "pu_location_id do_location_id", journeys), centroids)

@@ -61,10 +61,8 @@ def test_operator_codes_match_exactly(spark):
 def test_clock_ignores_daylight_saving(spark):
     skipped_hour = datetime(2025, 3, 9, 2, 30)
     times = table(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2025, 3, 9, 1, 59, 30, 600_000), skipped_hour)])
-    assert_rows(
-        times.select(clock.hour_start("b"), clock.month_start("b"), clock.day_of_week("b"), clock.minutes_between("a", "b")),
-        [(datetime(2025, 3, 9, 2), date(2025, 3, 1), 7, 30.49)],
-    )
+    parts = (clock.hour_start("b"), clock.month_start("b"), clock.day_of_week("b"), clock.minutes_between("a", "b"))
+    assert_rows(times.select(*parts), [(datetime(2025, 3, 9, 2), date(2025, 3, 1), 7, 30.49)])
 
 
 def test_projection_has_the_right_origin_and_meridian(spark):

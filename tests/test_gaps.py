@@ -16,7 +16,8 @@ from ridegap.plans import proposals
 from tests.builders import box, polygons, table, trips
 from tests.comparison import assert_rows, sql_rows
 
-DEMAND = "do_location_id bigint, zone string, borough string, trip_count bigint, avg_fare double, avg_distance_mi double"
+DEMAND = """
+    do_location_id bigint, zone string, borough string, trip_count bigint, avg_fare double, avg_distance_mi double"""
 STATIONS = "location_id bigint, has_subway boolean, station_count bigint"
 GAP_ZONES = "location_id bigint, trip_count bigint, x double, y double, zone string"
 

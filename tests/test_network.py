@@ -51,4 +51,5 @@ def test_a_loop_counts_its_shortest_ride_and_a_tie_is_no_ride(spark):
 def test_parallel_demand_needs_two_different_zones_of_the_route(spark):
     routes = table(spark, ROUTES, [("a", "long", [1, 2, 3]), ("a", "local", [1])])
     rides = trips(spark, "pu_location_id do_location_id", [(1, 2), (3, 1), (1, 1), (1, 9), (None, 1)])
-    assert_rows(network.parallel_demand(routes, rides), [("a", "long", 3, 2, 20.0, 2.0), ("a", "local", 1, 0, 0.0, None)])
+    parallel = network.parallel_demand(routes, rides)
+    assert_rows(parallel, [("a", "long", 3, 2, 20.0, 2.0), ("a", "local", 1, 0, 0.0, None)])

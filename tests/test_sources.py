@@ -54,7 +54,8 @@ def test_missing_trip_files_and_columns_are_named(spark, tmp_path):
 
 
 def test_one_origin_of_the_trimmed_trips_can_be_read_alone(spark, tmp_path):
-    write_trip_file(tmp_path / "in", "yellow_tripdata_1.parquet", [(NOON, zone, 2, 3.0, 4.0) for zone in (1, 1, 7, None)])
+    rides = [(NOON, zone, 2, 3.0, 4.0) for zone in (1, 1, 7, None)]
+    write_trip_file(tmp_path / "in", "yellow_tripdata_1.parquet", rides)
     trip_jobs.trim(trip_study(spark, tmp_path / "in"), str(tmp_path / "out"))
     assert pq.read_table(tmp_path / "out/trips/pu_location_id=1").num_rows == 2
     assert pq.read_table(tmp_path / "out/bounds").num_rows == 2
@@ -92,7 +93,8 @@ def test_a_quoted_feed_value_may_span_lines(spark, tmp_path):
     agencies = FeedFolders(spark, [write_files(tmp_path, files)]).table("agency")
     assert_rows(
         agencies.select("gtfs_source", "agency_name", "agency_lang"),
-        [("a", "Two\nLines", "en"), ("a", None, None), ("b", "#5", "fr"), ("c", '6" Wheels', None), ("c", "Next", None)],
+        [("a", "Two\nLines", "en"), ("a", None, None), ("b", "#5", "fr")]
+        + [("c", '6" Wheels', None), ("c", "Next", None)],
     )
 
 
@@ -124,7 +126,8 @@ def test_a_csv_result_is_one_sorted_file_that_changes_no_text(spark, tmp_path):
 
 
 def test_stored_flags_may_be_in_any_case_and_a_text_may_stand_for_null(spark, tmp_path):
-    write_files(tmp_path, {"s.csv": "location_id,zone,borough,has_subway,station_count\n1,N/A,,True,2\n2,b,N/A,false,0\n"})
+    text = "location_id,zone,borough,has_subway,station_count\n1,N/A,,True,2\n2,b,N/A,false,0\n"
+    write_files(tmp_path, {"s.csv": text})
     kept = delimited.scan_result_csv(spark, str(tmp_path / "s.csv"), schemas.STATION_RESULT)
     assert_rows(kept, [(1, "N/A", None, True, 2), (2, "b", "N/A", False, 0)])
     nulled = delimited.scan_result_csv(spark, str(tmp_path / "s.csv"), schemas.STATION_RESULT, null_value="N/A")
@@ -149,5 +152,6 @@ def test_route_documents_read_the_same_from_lines_and_arrays(spark, tmp_path):
     assert "가온" in text
     assert [json.loads(line) for line in text.splitlines()] == documents[:6]
 
-    write_files(tmp_path, {"in dented.json": json.dumps(documents[6:8], indent=2), "flat.json": json.dumps(documents[8:])})
+    arrays = {"in dented.json": json.dumps(documents[6:8], indent=2), "flat.json": json.dumps(documents[8:])}
+    write_files(tmp_path, arrays)
     assert_same_rows(records(route_json.scan_route_json(spark, str(tmp_path))), documents)

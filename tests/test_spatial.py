@@ -131,7 +131,8 @@ def test_lines_agree_with_exact_arithmetic(spark, scene, options):
         for objectid, (zone, pieces) in enumerate(drawn, start=1)
         if any(covers(pieces, point) for a, b in pairwise(path) for point in cut_points(pieces, a, b))
     ]
-    assert_rows(ZoneIndex(polygons(spark, drawn), **options).join_lines_zones(segments(spark, paths), ["name"]), expected)
+    index = ZoneIndex(polygons(spark, drawn), **options)
+    assert_rows(index.join_lines_zones(segments(spark, paths), ["name"]), expected)
 
 
 @every_index

@@ -9,6 +9,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ridegap.errors import MalformedInputError
 from ridegap.sources.inputs import PublishedFiles
 from ridegap.sources.stored_table import StoredTable
 from ridegap.streaming import demand, ingest
@@ -107,6 +108,13 @@ def test_a_polling_job_takes_in_files_while_it_runs(spark, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("character", "{}[]*?\\")
+def test_a_file_name_that_would_double_a_batch_is_refused(stream, tmp_path, character):
+    write_trip_file(tmp_path / "landing", f"yellow_tripdata_2025{character}03.parquet", [RESENT])
+    with pytest.raises(MalformedInputError, match="yellow_tripdata_2025"):
+        demand.follow_hourly_pickups(stream)
+
+
 def test_a_table_without_its_saved_progress_is_refused(spark, stream):
     StoredTable(spark, stream.table_dir).replace(spark.range(1), {"batch_id": 5})
     with pytest.raises(FileNotFoundError, match="checkpoint"):

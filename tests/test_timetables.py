@@ -90,10 +90,14 @@ def test_waits_count_copies_once_and_simultaneous_buses_as_zero(spark):
         *[("1", "twins", "8:00:00"), ("2", "twins", "08:00:00")],
         *[("1", "quiet", "09:00:00"), ("2", "quiet", "9:30"), ("1", None, "09:10:00")],
     ]
-    gaps = schedule.departure_gaps(schedule.timed_calls(gtfs(spark, "stop_times", "trip_id stop_id departure_time", calls)))
+    stop_times = gtfs(spark, "stop_times", "trip_id stop_id departure_time", calls)
     assert_rows(
-        gaps.drop("gtfs_source"),
-        [("busy", 3, 85800, 87600, 15.0, 30.0), ("twins", 2, 28800, 28800, 0.0, 0.0), ("quiet", 1, 32400, 32400, None, None)],
+        schedule.departure_gaps(schedule.timed_calls(stop_times)).drop("gtfs_source"),
+        [
+            ("busy", 3, 85800, 87600, 15.0, 30.0),
+            ("twins", 2, 28800, 28800, 0.0, 0.0),
+            ("quiet", 1, 32400, 32400, None, None),
+        ],
     )
 
 
@@ -120,7 +124,8 @@ def test_route_names_and_agencies_fall_back_to_ids(spark):
     agencies = gtfs(spark, "agency", "agency_id agency_name gtfs_source", companies)
     covered = table(spark, "gtfs_source string, route_id string, covered_zones string", [("a", id) for id in "1234"])
     no_headways = table(spark, "gtfs_source string, route_id string, headway_min string", [])
+    documents = coverage.route_documents(covered, routes, agencies, no_headways)
     assert_rows(
-        coverage.route_documents(covered, routes, agencies, no_headways).select("route_name", "route_long_name", "agency"),
+        documents.select("route_name", "route_long_name", "agency"),
         [("One", "Long", "Beta"), ("2", "", "Only One"), ("3", "", "ghost"), ("4", "", "")],
     )
