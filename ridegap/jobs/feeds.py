@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from ridegap.jobs.reporting import report_rejects
 from ridegap.operators import coverage, feeds, shapes, stops
 from ridegap.operators.keys import SHAPE
 from ridegap.operators.spatial import ZoneIndex
+from ridegap.session import run_together
 from ridegap.sources.gtfs import FeedFolders
 from ridegap.sources.inputs import Inputs
 from ridegap.sources.parquet import write_table
@@ -20,11 +22,11 @@ from ridegap.workspace import materialize
 def ingest(spark: SparkSession, feed_dirs: Sequence[str], output_dir: str) -> DataFrame:
     """Pool feed folders into six stored tables whose ids cannot collide, and return the load report."""
     folders = FeedFolders(spark, feed_dirs)
-    stored = {
-        table: write_table(feeds.namespace_ids(folders.table(table)), f"{output_dir}/{table}")
+    writes = [
+        partial(write_table, feeds.namespace_ids(folders.table(table)), f"{output_dir}/{table}")
         for table in feeds.ID_COLUMNS
-    }
-    return feeds.load_report(stored)
+    ]
+    return feeds.load_report(dict(zip(feeds.ID_COLUMNS, run_together(spark, writes))))
 
 
 def validate(inputs: Inputs, problems_dir: str, strict: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from ridegap import defaults, filesystem
 from ridegap.jobs import bus, candidates, demand, subway
 from ridegap.jobs.reporting import log
 from ridegap.operators import gaps, trips
+from ridegap.session import run_together
 from ridegap.sources.delimited import scan_result_csv
 from ridegap.sources.inputs import REQUIRED_GTFS_COLUMNS
 from ridegap.study import Study
@@ -65,15 +67,16 @@ def run(
     def stage(name: str, settings: list, write: Callable[[str], object]) -> str:
         return _run_stage(study.spark, f"{output_dir}/{name}", [repr(study), *settings], write, resume)
 
-    receipts = [
-        stage("demand", [str(cut)], lambda folder: demand.publish(study, folder, outlier_pct)),
-        stage("routes", [strict], lambda folder: bus.publish(study, folder, strict)),
-        stage("stations", [strict], lambda folder: subway.publish(study, folder, strict)),
+    independent_stages = [
+        partial(stage, "demand", [str(cut)], partial(demand.publish, study, outlier_pct=outlier_pct)),
+        partial(stage, "routes", [strict], partial(bus.publish, study, strict=strict)),
+        partial(stage, "stations", [strict], partial(subway.publish, study, strict=strict)),
     ]
+    receipts = run_together(study.spark, independent_stages)
     results = candidates.StoredResults(
         study.spark, f"{output_dir}/demand", f"{output_dir}/routes", f"{output_dir}/stations"
     )
     ranked = results.transit_candidates(top_n)
-    stage("candidates", [top_n, *receipts], lambda folder: candidates.publish(ranked, folder))
+    stage("candidates", [top_n, *receipts], partial(candidates.publish, ranked))
     listed = scan_result_csv(study.spark, f"{output_dir}/candidates", ranked.schema)
     return gaps.coverage_metrics(results.demand, results.routes, results.stations, study.polygons, listed)

@@ -14,6 +14,7 @@ from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.keys import ROUTE, SHAPE, STOP, TRIP
 from ridegap.operators.shapes import on_routes
 from ridegap.operators.spatial import ZoneIndex
+from ridegap.workspace import materialize
 
 # A route that runs fewer feet than this in a zone only touches it.
 MIN_LENGTH_FT = 1.0
@@ -123,8 +124,10 @@ def passing_and_stopping(
     routes: DataFrame, trips: DataFrame, stop_times: DataFrame, stop_zones: DataFrame
 ) -> DataFrame:
     """Per zone, how many of the routes pass through it, stop in it, and pass without stopping."""
+    routes = materialize(routes, "routes")
     route_trips = skew_safe_join(trips, routes, ROUTE, "left_semi").select(*TRIP, "route_id").distinct()
-    stopping = skew_safe_join(skew_safe_join(stop_times, route_trips, TRIP), stop_zones, STOP)
+    calls = skew_safe_join(stop_times, materialize(route_trips, "trips"), TRIP)
+    stopping = calls.select(*ROUTE, "stop_id").distinct().join(stop_zones, STOP)
     visits = stopping.selectExpr(*ROUTE, "location_id", "true AS is_stop").unionByName(
         unnest_zones(routes).selectExpr(*ROUTE, "location_id", "false AS is_stop")
     )

@@ -75,6 +75,31 @@ def top_bus_gaps(uncovered: DataFrame, top_n: int = defaults.TOP_N) -> DataFrame
     return demand_rank(exclude_pseudo_zones(busiest(uncovered, top_n))).select("demand_rank", *DEMAND_COLUMNS)
 
 
+def compare_candidate_lists(status: DataFrame, top_n: int = defaults.TOP_N) -> DataFrame:
+    """The zones on the bus-only list or the final list, with both ranks and the ``change`` between them."""
+    zones = status.select("do_location_id", "zone", "trip_count", "station_count")
+    lists = {
+        "bus_only_rank": top_bus_gaps(status.filter("NOT has_bus_route"), top_n),
+        "final_rank": top_transit_gaps(status, top_n),
+    }
+    for name, ranked in lists.items():
+        zones = zones.join(ranked.selectExpr("do_location_id", f"demand_rank AS {name}"), "do_location_id", "left")
+    change = F.when(F.isnull("final_rank"), "dropped").when(F.isnull("bus_only_rank"), "added").otherwise("kept")
+    return zones.dropna(how="all", subset=list(lists)).withColumn("change", change)
+
+
+def hidden_gaps(demand: DataFrame, visits: DataFrame, stations: DataFrame) -> DataFrame:
+    """The ranked destinations without a station that count as covered only by buses that never stop there.
+
+    ``visits`` holds each zone's ``passing_routes`` and ``stopping_routes``.
+    """
+    passed_by = visits.filter("stopping_routes = 0").selectExpr(
+        "location_id AS do_location_id", "passing_routes AS bus_route_count"
+    )
+    hidden = attach_subway_coverage(demand.join(passed_by, "do_location_id"), stations).filter("NOT has_subway")
+    return demand_rank(exclude_pseudo_zones(hidden)).select("demand_rank", *DEMAND_COLUMNS, "bus_route_count")
+
+
 def summarize_by(zones: DataFrame, label: str) -> DataFrame:
     """Named zones, trips and fare per class, most trips first. Each zone's mean fare weighs the same."""
     classes = zones.groupBy(label).agg(

@@ -1,31 +1,22 @@
-"""From gaps to proposals: unserved regions, sites for new stops, and new routes.
+"""From gaps to proposals: unserved regions and sites for new stops.
 
 *Gap zones* are rows ``location_id, zone, trip_count, x, y``, one per unserved zone.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegap import defaults
 from ridegap.functions.constants import constant
-from ridegap.functions.geometry import distance
 from ridegap.operators import proximity
 from ridegap.operators.graph import attach_component
-from ridegap.operators.keys import STOP, TRIP
-from ridegap.operators.sketches import estimate_medians
 from ridegap.operators.zones import border_links
 from ridegap.workspace import materialize
 
 # A new stop serves the zones whose centre is within a mile and a half.
 STOP_REACH_FT = 7920.0
 
-# Assumed where the timetable gives no speed: 10 miles an hour.
-FALLBACK_FEET_PER_MIN = 10 * defaults.FEET_PER_MILE / 60
-
 
 def contiguous_regions(gap_zones: DataFrame, polygons: DataFrame) -> DataFrame:
     """One row per largest set of gap zones that are joined by shared borders."""
@@ -73,100 +64,3 @@ def select_stop_sites(gap_zones: DataFrame, max_sites: int = 10, reach_ft: float
         .withColumn("cumulative_share", F.expr(share))
         .filter("pick_no IS NOT NULL")
     )
-
-
-def scheduled_speed(calls: DataFrame, stop_points: DataFrame) -> float:
-    """The typical speed of buses in feet per minute, as the crow flies from first to last call.
-
-    It is the median over trips, so a loop, a misplaced stop or a wrong time does not sway it.
-    """
-    call = F.struct("second", "stop_id")
-    runs = calls.groupBy(*TRIP).agg(F.min(call).alias("start"), F.max(call).alias("finish"))
-    places = materialize(stop_points.select(*STOP, F.struct("x", "y").alias("place")), "stops")
-    for end in ("start", "finish"):
-        at_stop = runs.withColumn("stop_id", F.col(f"{end}.stop_id"))
-        runs = at_stop.join(places, STOP).withColumnRenamed("place", f"{end}_at")
-    feet = distance("start_at.x", "start_at.y", "finish_at.x", "finish_at.y")
-    speeds = runs.select(F.try_divide(feet * 60, F.expr("finish.second - start.second")).alias("speed"))
-    return estimate_medians(speeds, speed="speed").first().speed or FALLBACK_FEET_PER_MIN
-
-
-@dataclass(frozen=True)
-class RouteBudget:
-    """Limits on new routes: how many, how long from end to end, and the time lost at each stop."""
-
-    max_routes: int = 3
-    max_minutes: float = 60.0
-    dwell_minutes: float = 1.0
-
-
-def _best_insertion(zones: DataFrame, path: list[Row], spare_minutes: float, speed: float, dwell: float) -> Row | None:
-    """The zone, and the stop to put it ``after``, that adds most trips per minute within the spare time."""
-    legs = [(a.x, a.y, b.x, b.y) for a, b in zip(path, path[1:])] + [(path[-1].x, path[-1].y, None, None)]
-    rejoin = distance("x", "y", "leg[2]", "leg[3]") - distance("leg[0]", "leg[1]", "leg[2]", "leg[3]")
-    detour = distance("leg[0]", "leg[1]", "x", "y") + F.coalesce(rejoin, F.lit(0.0))
-    return (
-        zones.select("*", F.posexplode(constant(legs, "array<array<double>>")).alias("after", "leg"))
-        .withColumn("added_minutes", detour / speed + dwell)
-        .filter(F.col("added_minutes") <= spare_minutes)
-        .orderBy(F.expr("added_minutes / trip_count"), "location_id", "after")
-        .first()
-    )
-
-
-def _plan_routes(zones: DataFrame, start: Row, speed: float, budget: RouteBudget) -> list[list[int]]:
-    """The zone ids of each route's stops. Every insertion is one scan of the zones still open."""
-    routes: list[list[int]] = []
-    taken = [start.location_id]
-    while len(routes) < budget.max_routes:
-        path, spare = [start], budget.max_minutes
-        while True:
-            open_zones = zones.filter(~F.array_contains(constant(taken, "array<bigint>"), F.col("location_id")))
-            best = _best_insertion(open_zones, path, spare, speed, budget.dwell_minutes)
-            if best is None:
-                break
-            path.insert(best.after + 1, best)
-            taken.append(best.location_id)
-            spare -= best.added_minutes
-        if len(path) == 1:
-            break
-        routes.append([stop.location_id for stop in path])
-    return routes
-
-
-def design_routes(gap_zones: DataFrame, origin: DataFrame, speed: float, budget: RouteBudget) -> DataFrame:
-    """Propose routes from the origin through gap zones, as one row per stop.
-
-    Routes are built one after another by greedy insertion, the usual heuristic for the
-    orienteering problem. No zone is served twice. Stop 0 is the origin, and ``path`` runs from it
-    to the row's stop in straight lines between zone centres.
-
-    :param origin: the origin's ``location_id, zone, x, y``. Without a row there are no routes.
-    :param speed: feet per minute.
-    """
-    terminus = origin.selectExpr("location_id", "zone", "x", "y", "0L AS trip_count", "true AS is_origin")
-    others = gap_zones.join(origin, "location_id", "left_anti").withColumn("is_origin", F.lit(False))
-    zones = materialize(terminus.unionByName(others), "gap-zones")
-    start = zones.filter("is_origin").first()
-    routes = [] if start is None else _plan_routes(zones, start, speed, budget)
-
-    stops = (
-        zones.select("*", F.posexplode(constant(routes, "array<array<bigint>>")).alias("route_index", "route"))
-        .selectExpr(
-            "route_index + 1L AS route_no",
-            "array_position(route, location_id) - 1 AS stop_no",
-            *zones.drop("is_origin").columns,
-        )
-        .filter("stop_no >= 0")
-    )
-    so_far = Window.partitionBy("route_no").orderBy("stop_no")
-    legs = stops.withColumn("previous", F.lag(F.struct("x", "y")).over(so_far)).withColumn(
-        "leg_ft", F.coalesce(distance("previous.x", "previous.y", "x", "y"), F.lit(0.0))
-    )
-    return legs.select(
-        *stops.columns,
-        F.sum("trip_count").over(so_far).alias("cumulative_trips"),
-        (F.col("leg_ft") / defaults.FEET_PER_MILE).alias("leg_mi"),
-        (F.sum("leg_ft").over(so_far) / speed + F.col("stop_no") * budget.dwell_minutes).alias("elapsed_min"),
-        F.collect_list(F.struct("x", "y")).over(so_far).alias("path"),
-    )

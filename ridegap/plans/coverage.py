@@ -9,7 +9,7 @@ from ridegap.jobs import bus, subway
 from ridegap.operators import coverage, layers, network, schedule, sketches, stops, trips
 from ridegap.sources.route_json import scan_route_json, write_route_json
 from ridegap.study import Study
-from ridegap.workspace import materialize, scratch_folder
+from ridegap.workspace import scratch_folder
 
 _EIGHT_IN_THE_MORNING = 8 * 3600
 
@@ -33,10 +33,7 @@ def zone_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_based_bus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport routes that pass through each zone, against those that really stop there."""
-    study = Study.of_tables(spark, data_dir)
-    routes = materialize(study.origin_routes, "routes")
-    gtfs = study.inputs.gtfs
-    return coverage.passing_and_stopping(routes, gtfs("trips"), gtfs("stop_times"), study.stop_zones)
+    return Study.of_tables(spark, data_dir).route_visits
 
 
 def approx_zone_bus_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from ridegap.functions.labels import BUS_COVERAGES, TRANSIT_STATUSES
 from ridegap.jobs import candidates, full_study, maps
 from ridegap.operators import gaps, network, ranking
 from ridegap.study import Study
-from ridegap.workspace import scratch_folder
+from ridegap.workspace import materialize, scratch_folder
 
 
 def zone_transit_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,17 @@ def bus_gap_candidates(
     return candidates.publish(ranked, scratch_folder(spark, "candidates"))
 
 
+def candidate_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bus-only candidates drop out once the subway is counted, and which zones take their place."""
+    return gaps.compare_candidate_lists(materialize(Study.of_tables(spark, data_dir).transit_status, "status"))
+
+
+def hidden_gap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations that the candidate list misses, because airport buses pass through but never stop."""
+    study = Study.of_tables(spark, data_dir)
+    return gaps.hidden_gaps(study.demand, study.route_visits, study.station_coverage)
+
+
 def transit_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones, trips and mean fare per transit class."""
     return gaps.summarize_by(Study.of_tables(spark, data_dir).transit_status, "transit_status")

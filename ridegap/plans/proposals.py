@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.models import clustering
-from ridegap.operators import planning, schedule
+from ridegap.operators import planning, route_design, schedule
 from ridegap.study import Study
+from ridegap.workspace import materialize
 
 
 def gap_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +28,12 @@ def new_stop_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_route_design(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three new routes from the airport, each an hour long at most at the timetable's bus speed."""
+    """The ordered stops of up to three new airport routes, each 75 minutes at most at the timetable's bus speed."""
     study = Study.of_tables(spark, data_dir)
-    speed = planning.scheduled_speed(schedule.timed_calls(study.inputs.gtfs("stop_times")), study.stop_points)
-    origin = study.centroids.filter(F.col("location_id") == study.origin_id).join(study.lookup, "location_id", "left")
-    return planning.design_routes(study.gap_zones, origin, speed, planning.RouteBudget())
+    existing = materialize(study.zone_index.join_points_zones(study.stop_points), "stops")
+    speed = route_design.scheduled_speed(schedule.timed_calls(study.inputs.gtfs("stop_times")), existing)
+
+    is_origin = F.col("location_id") == study.origin_id
+    origin = study.centroids.filter(is_origin).join(study.lookup.drop("borough"), "location_id", "left")
+    zones = study.gap_zones.filter(~is_origin).unionByName(origin, allowMissingColumns=True)
+    return route_design.RouteDesigner(speed).design(route_design.site_stops(zones, existing), study.origin_id)

@@ -1,12 +1,17 @@
-"""A Spark session with settings that suit these jobs. The library gives the same results without them."""
+"""Setting up and using the Spark session."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_CONCURRENT_ACTIONS = 16
+
+# Settings that suit these jobs. The library gives the same results without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Split hot keys in joins even if an aggregation after the join then needs a shuffle of its own.
@@ -44,3 +49,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side, so that small ones fill the cluster's idle slots.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap import filesystem
 from ridegap.functions.parsing import unescape_path
+from ridegap.session import run_together
 from ridegap.sources import schemas
 
-_FOOTER_READERS = 16
-
 
 @dataclass(frozen=True)
 class TripFamily:
@@ -65,10 +64,7 @@ def check_trip_files(spark: SparkSession, files: Mapping[TripFamily, Sequence[fi
     def check(family: TripFamily, path: str) -> None:
         schemas.require_columns(spark.read.parquet(path).columns, family.required_columns, path)
 
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        checks = [pool.submit(check, family, file.path) for family in files for file in files[family]]
-    for outcome in checks:
-        outcome.result()
+    run_together(spark, (partial(check, family, file.path) for family in files for file in files[family]))
 
 
 def name_source_file(raw: DataFrame, family: TripFamily, by_path: bool = False) -> DataFrame:

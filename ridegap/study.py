@@ -19,7 +19,7 @@ from ridegap.sources.inputs import Inputs, TableFolder
 class Study:
     """One origin zone, studied over one set of inputs.
 
-    Each property is a lazy DataFrame that opens only the inputs it needs.
+    Each table is built when it is first asked for, and opens only the inputs that it needs.
 
     :param weekday: the day of the week whose timetable stands for a working day.
     """
@@ -141,6 +141,12 @@ class Study:
         """The number of the origin's routes in each zone."""
         return coverage.routes_per_zone(self.origin_routes)
 
+    @cached_property
+    def route_visits(self) -> DataFrame:
+        """The number of the origin's routes that pass through each zone, and that stop in it."""
+        gtfs = self.inputs.gtfs
+        return coverage.passing_and_stopping(self.origin_routes, gtfs("trips"), gtfs("stop_times"), self.stop_zones)
+
     @cached_property
     def route_documents(self) -> DataFrame:
         """The origin's routes with their names, zones and headways."""

@@ -177,7 +177,8 @@ def test_a_restarted_study_redoes_only_what_is_unfinished_or_out_of_date(spark,
     study = town_study(spark, town)
     with stop_at_commit(2), pytest.raises(Stopped):
         full_study.run(study, str(tmp_path))
-    assert redone(study) == ["routes", "stations", "candidates"]
+    (unfinished,) = (stage for stage in STAGES[:3] if not (tmp_path / stage / full_study.RECEIPT).exists())
+    assert redone(study) == [unfinished, "candidates"]
     assert redone(study) == []
 
     parts()["stations"][0].write_text("location_id")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from datetime import date
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, permutations
 
 import pytest
 
 from ridegap.functions.labels import TRANSIT_STATUSES
 from ridegap.jobs import candidates, maps
-from ridegap.operators import gaps, planning
+from ridegap.operators import gaps, planning, route_design
 from ridegap.plans import proposals
 from tests.builders import box, polygons, table, trips
 from tests.comparison import assert_rows, sql_rows
@@ -36,6 +37,22 @@ def test_the_two_lists_drop_pseudo_zones_at_different_points(spark):
     assert_rows(gaps.top_bus_gaps(status).select(*places), [(zone, zone) for zone in range(1, 15)])
 
 
+def test_counting_the_subway_drops_some_candidates_and_lets_others_in(spark):
+    status = classified(spark, [(zone, str(zone), None, 10 - zone) for zone in range(1, 5)], subway=[1])
+    assert_rows(
+        gaps.compare_candidate_lists(status, top_n=2).drop("zone", "trip_count"),
+        [(1, 3, 1, None, "dropped"), (2, 0, 2, 1, "kept"), (3, 0, None, 2, "added")],
+    )
+
+
+def test_a_gap_is_hidden_by_buses_that_never_stop(spark):
+    demand = table(spark, DEMAND, [(zone, str(zone), None, zone) for zone in range(1, 6)])
+    schema = "location_id bigint, passing_routes bigint, stopping_routes bigint"
+    visits = table(spark, schema, [(1, 2, 0), (2, 2, 1), (3, 1, 0), (4, 1, 0)])
+    hidden = gaps.hidden_gaps(demand, visits, table(spark, STATIONS, [(3, True, 1)]))
+    assert_rows(hidden.select("demand_rank", "do_location_id", "bus_route_count"), [(1, 4, 1), (2, 1, 2)])
+
+
 def test_summary_means_are_not_weighted_and_count_only_named_zones(spark):
     demand = [(1, "N/A", None, 1, 10.0), (2, None, None, 9, 20.0), (3, "c", None, 50, 5.0), (4, "d", None, 2, 7.0)]
     summary = gaps.summarize_by(classified(spark, demand, bus=[3, 4], subway=[4]), "transit_status")
@@ -132,13 +149,37 @@ def test_stop_sites_equal_a_plain_greedy_search(spark, city_dir):
 
 def test_a_route_picks_up_zones_on_its_way_and_leaves_the_rest_to_the_next(spark):
     zones = table(spark, GAP_ZONES, [(1, 100, 8, 0), (2, 1, 4, 0), (3, 50, -8, 0), (4, 999, 0, 50), (132, 77, 0, 0)])
-    origin = table(spark, GAP_ZONES, [(132, None, 0, 0)])
-    routes = planning.design_routes(zones, origin, 1.0, planning.RouteBudget(max_minutes=10))
+    designer = route_design.RouteDesigner(feet_per_min=1, max_minutes=10)
+    routes = designer.design(zones, 132)
     assert_rows(
         routes.select("route_no", "stop_no", "location_id", "cumulative_trips", "elapsed_min"),
         [(1, 0, 132, 0, 0.0), (1, 1, 2, 1, 5.0), (1, 2, 1, 101, 10.0), (2, 0, 132, 0, 0.0), (2, 1, 3, 50, 9.0)],
     )
-    assert planning.design_routes(zones, origin.limit(0), 1.0, planning.RouteBudget()).isEmpty()
+    assert designer.design(zones, origin_id=99).isEmpty()
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_first_route_comes_close_to_the_best_of_all_orders(spark, seed):
+    rng = random.Random(seed)
+    origin = (132, 0, 0, 0)
+    zones = [(zone, rng.randint(1, 100), rng.uniform(-20, 20), rng.uniform(-20, 20)) for zone in range(8)]
+    best = max(
+        sum(stop[1] for stop in stops)
+        for count in range(len(zones) + 1)
+        for stops in permutations(zones, count)
+        if sum(math.dist(a[2:], b[2:]) + 1 for a, b in pairwise([origin, *stops])) <= 50
+    )
+    designer = route_design.RouteDesigner(feet_per_min=1, max_routes=1, max_minutes=50)
+    route = designer.design(table(spark, GAP_ZONES, [origin, *zones]), 132).collect()
+    assert 0.9 * best <= sum(stop.trip_count for stop in route) <= best
+
+
+def test_a_route_uses_a_zones_own_nearest_stop_if_it_has_one(spark):
+    zones = table(spark, GAP_ZONES, [(1, 5, 0, 0), (2, 5, 2, 0)])
+    schema = "location_id bigint, gtfs_source string, stop_id string, x double, y double"
+    existing = table(spark, schema, [(1, "a", "far", -9, 0), (1, "b", "near", 0, 3), (7, "a", "next door", 0, 1)])
+    sites = route_design.site_stops(zones, existing)
+    assert_rows(sites.select("location_id", "stop_id", "x", "y"), [(1, "near", 0.0, 3.0), (2, None, 2.0, 0.0)])
 
 
 def test_designed_routes_keep_their_budget_and_serve_each_gap_once(spark, city_dir):
@@ -148,6 +189,6 @@ def test_designed_routes_keep_their_budget_and_serve_each_gap_once(spark, city_d
     assert len(served) == len(set(served)) > 3
     for _, (start, *stops) in groupby(rows, lambda row: row.route_no):
         assert (start.location_id, start.elapsed_min) == (132, 0)
-        assert all(a.elapsed_min < b.elapsed_min <= 60 for a, b in pairwise([start, *stops]))
+        assert all(a.elapsed_min < b.elapsed_min <= 75 for a, b in pairwise([start, *stops]))
         assert stops[-1].cumulative_trips == sum(riders[stop.location_id] for stop in stops)
         assert stops[-1].path == [(stop.x, stop.y) for stop in (start, *stops)]
