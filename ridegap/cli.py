@@ -230,6 +230,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ridegap").setLevel(logging.INFO)
     try:
         result: DataFrame = options.pop("command")(build_session(), **options)
-    except (FileNotFoundError, MissingColumnError, MalformedInputError) as error:
+    except (FileNotFoundError, FileExistsError, MissingColumnError, MalformedInputError) as error:
         parser.exit(1, f"ridegap: {error}\n")
     result.show(_PREVIEW_ROWS, truncate=40)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -75,6 +76,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is free or holds only an earlier result, so that a slip cannot wipe other files."""
+    system, location = _locate(spark, path)
+    if system.isFile(location):
+        raise FileExistsError(f"{path} is a file, but a result is a folder")
+    for entry in glob(spark, f"{path}/[!._]*"):
+        if not ("=" in entry.name if entry.is_folder else entry.name.startswith("part-")):
+            raise FileExistsError(f"{path} is not replaced, because {entry.name} in it is no part of a result")
+    return path
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -82,3 +94,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, but the new folder goes away at the end of a ``with`` block."""
+    path = make_temporary_folder(spark, parent, label)
+    system, own_folder = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(own_folder, True)
+        system.cancelDeleteOnExit(own_folder)

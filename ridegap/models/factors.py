@@ -7,13 +7,14 @@ so the work is a few scans whatever the number of rows. The fitted model is a se
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegap.functions.constants import constant
+from ridegap.sources.parquet import write_table
 from ridegap.workspace import materialize
 
 
@@ -49,9 +50,10 @@ class FactorModel:
         model = cls(level, (), ())
         for term in terms:
             residual = f"least(greatest(ln({label}) - log_prediction, {-term.clip}D), {term.clip}D)"
-            effects = model._with_log_prediction(rows).groupBy(F.expr(_category(term.columns)).alias("category")).agg(
-                F.expr(f"sum({residual}) / (count(*) + {term.prior}D)").alias("effect")
-            )
+            # Nine decimals hide the order in which Spark added the rows up, so a refit gives the same model.
+            effect = F.bround(F.expr(f"sum({residual}) / (count(*) + {term.prior}D)"), 9).alias("effect")
+            category = F.expr(_category(term.columns)).alias("category")
+            effects = model._with_log_prediction(rows).groupBy(category).agg(effect)
             model = cls(level, (*model.terms, term.columns), (*model.tables, materialize(effects, "effects")))
         return model
 
@@ -71,13 +73,13 @@ class FactorModel:
         """Replace the model at ``path``."""
         spark = self.tables[0].sparkSession
         for number, table in enumerate(self.tables):
-            table.write.parquet(f"{path}/term_{number}", mode="overwrite")
-        settings = json.dumps({"level": self.level, "terms": self.terms})
-        spark.sql("SELECT ? AS value", args=[settings]).write.mode("overwrite").text(f"{path}/settings")
+            write_table(table, f"{path}/term_{number}")
+        settings = {"level": F.lit(self.level), "terms": constant(list(self.terms), "array<array<string>>")}
+        write_table(spark.range(1, numPartitions=1).withColumns(settings).drop("id"), f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        settings = json.loads(spark.read.text(f"{path}/settings").first().value)
-        terms = tuple(tuple(columns) for columns in settings["terms"])
+        level, terms = spark.read.schema("level double, terms array<array<string>>").parquet(f"{path}/settings").first()
         reader = spark.read.schema("category bigint, effect double")
-        return cls(settings["level"], terms, tuple(reader.parquet(f"{path}/term_{n}") for n in range(len(terms))))
+        tables = tuple(reader.parquet(f"{path}/term_{number}") for number in range(len(terms)))
+        return cls(level, tuple(map(tuple, terms)), tables)

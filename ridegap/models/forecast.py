@@ -31,8 +31,10 @@ def forecast_demand(daily: DataFrame, first_day: datetime.date, days: int) -> Da
     Beside it are ``actual_trips``, and ``baseline_trips``, which repeats the last week of the past.
     Rows of ``daily`` from ``first_day`` on only fill ``actual_trips``.
     """
+    # Whole numbers add up to the same total in any order.
+    recency = f"ceil(1000 / (1 + pow(age / {HALF_WEIGHT_DAYS}, 2)))"
     past = daily.withColumn("age", F.datediff(F.lit(first_day), "pickup_date")).filter("age > 0").selectExpr(
-        "*", f"trip_count / (1 + pow(age / {HALF_WEIGHT_DAYS}, 2)) AS weight", "pmod(-age, 7) AS weekday_no"
+        "*", f"trip_count * {recency} AS weight", "pmod(-age, 7) AS weekday_no"
     )
 
     def shares(key: str, name: str) -> DataFrame:

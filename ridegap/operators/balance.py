@@ -1,4 +1,4 @@
-"""A join for tables in which one key may hold a large share of the rows."""
+"""Keeping work evenly spread over tasks."""
 
 from __future__ import annotations
 
@@ -17,3 +17,11 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle, by ``keys`` or evenly, over all shuffle partitions, ahead of a step that multiplies the rows.
+
+    Adaptive execution would go by the small size of the input and give the work to very few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

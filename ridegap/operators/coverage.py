@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.geometry import segment_length
-from ridegap.operators.joins import skew_safe_join
+from ridegap.operators.balance import skew_safe_join
 from ridegap.operators.keys import ROUTE, SHAPE, STOP, TRIP
 from ridegap.operators.shapes import on_routes
 from ridegap.operators.spatial import ZoneIndex

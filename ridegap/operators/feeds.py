@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.parsing import cast_lenient, namespaced_id
-from ridegap.operators.joins import skew_safe_join
+from ridegap.operators.balance import skew_safe_join
 from ridegap.operators.keys import ROUTE, SERVICE, SHAPE, STOP, TRIP
 from ridegap.operators.shapes import is_vertex
 from ridegap.operators.stops import has_position

@@ -16,6 +16,7 @@ from ridegap.functions import labels
 from ridegap.functions.clock import day_of_week
 from ridegap.operators.demand import attach_zone_names, destination_stats, with_pickup_month
 from ridegap.operators.keys import ZONE_PAIR
+from ridegap.operators.network import without_direct_route
 from ridegap.operators.ranking import busiest, busiest_within, demand_rank
 
 DEMAND_COLUMNS = ("do_location_id", "zone", "borough", "trip_count", "avg_distance_mi", "avg_fare")
@@ -121,19 +122,15 @@ def gaps_of_all_origins(
     trips: DataFrame,
     polygons: DataFrame,
     lookup: DataFrame,
-    links: DataFrame,
+    routes: DataFrame,
     stations: DataFrame,
     top_n: int = defaults.TOP_N,
 ) -> DataFrame:
-    """The ranked gaps of every origin on the map. ``links`` holds the zone pairs that one route joins."""
-    served = links.selectExpr("from_location_id AS pu_location_id", "to_location_id AS do_location_id")
-    pairs = (
-        attach_subway_coverage(destination_stats(trips, ZONE_PAIR), stations)
-        .filter("NOT has_subway")
-        .join(polygons.selectExpr("location_id AS pu_location_id").distinct(), "pu_location_id")
-        .join(served, ZONE_PAIR, "left_anti")
-    )
-    ranked = busiest_within(exclude_pseudo_zones(attach_zone_names(pairs, lookup)), "pu_location_id", top_n)
+    """The ranked gaps of every origin on the map. ``routes`` are all routes with their ``location_ids``."""
+    mapped = polygons.selectExpr("location_id AS pu_location_id").distinct()
+    pairs = attach_subway_coverage(destination_stats(trips, ZONE_PAIR).join(mapped, "pu_location_id"), stations)
+    unserved = without_direct_route(pairs.filter("NOT has_subway"), routes)
+    ranked = busiest_within(exclude_pseudo_zones(attach_zone_names(unserved, lookup)), "pu_location_id", top_n)
     return ranked.select("pu_location_id", "demand_rank", "do_location_id", "zone", "borough", "trip_count", "avg_fare")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap import defaults
-from ridegap.operators.joins import skew_safe_join
+from ridegap.operators.balance import skew_safe_join
 from ridegap.operators.keys import DIRECTION, ROUTE, SERVICE, TRIP
 from ridegap.operators.schedule import services_on
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ridegap.functions.clock import day_of_week
 from ridegap.operators import proximity
+from ridegap.operators.balance import skew_safe_join
 from ridegap.operators.coverage import unnest_zones
 from ridegap.operators.demand import destination_stats
 from ridegap.operators.graph import attach_component, least_costs
-from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.keys import DIRECTION, ROUTE, STOP, TRIP, ZONE_PAIR
 from ridegap.workspace import materialize
 
@@ -20,41 +20,53 @@ INTERCHANGE_FT = 150.0
 # A ride is offered to the 1st, 2nd, 4th and 8th later call. Longer rides are chains of these.
 _RIDE_LENGTHS = (1, 2, 4, 8)
 
-_LINK = ["from_location_id", "to_location_id"]
 
+def without_direct_route(pairs: DataFrame, routes: DataFrame) -> DataFrame:
+    """The rows whose pickup and drop-off zones no single route joins.
 
-def _zone_links(zone_sets: DataFrame) -> DataFrame:
-    """Each pair of a row's sorted ``location_ids``, lower id first. The map bounds their number."""
-    return zone_sets.selectExpr("*", "posexplode(location_ids) AS (place, from_location_id)").withColumn(
-        "to_location_id", F.expr("explode(slice(location_ids, place + 1, size(location_ids)))")
-    )
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    ends = "explode(array_distinct(array(from_location_id, to_location_id))) AS start"
-    return links.selectExpr("*", ends).selectExpr(
-        "start AS from_location_id",
-        "if(start = from_location_id, to_location_id, from_location_id) AS to_location_id",
-        *links.drop(*_LINK).columns,
+    A route's zones are packed into 64-bit words, and each zone's reach is the bitwise union of its
+    routes' words. So the pairs of zones along a route are never listed.
+    """
+    bits = "aggregate(filter(location_ids, id -> id >> 6 = word), 0L, (so_far, id) -> so_far | 1L << int(id & 63))"
+    reach = (
+        routes.withColumn("word", F.expr("explode(array_distinct(transform(location_ids, id -> id >> 6)))"))
+        .withColumn("bits", F.expr(bits))
+        .transform(unnest_zones)
+        .groupBy("location_id", "word")
+        .agg(F.bit_or("bits").alias("bits"))
     )
-
-
-def linked_zones(routes: DataFrame) -> DataFrame:
-    """The ordered pairs of zones that a single route joins, each zone with itself included."""
-    return _both_ways(_zone_links(routes.select("location_ids").distinct()).select(*_LINK).distinct())
+    is_reached = "location_id = pu_location_id AND word = do_location_id >> 6 AND getbit(bits, do_location_id & 63) = 1"
+    return pairs.join(reach, F.expr(is_reached), "left_anti")
 
 
 def link_service(routes: DataFrame, headways: DataFrame) -> DataFrame:
-    """:func:`linked_zones` with the routes and feeds that join them and their best peak headway.
+    """The ordered pairs of zones that one route joins, with their routes, feeds and best peak headway.
 
-    Routes of a feed that cover the same zones are counted together before their links are listed.
+    Each zone is also paired with itself. The map bounds the links of a route, whatever the amount
+    of data. Routes of a feed that cover the same zones are counted together first, and links are
+    worked out in one direction and mirrored at the end.
     """
     totals = [F.sum("route_count").alias("route_count"), F.min("peak").alias("peak")]
-    single = routes.join(headways, ROUTE, "left").selectExpr("*", "1 AS route_count", "headway_min.peak")
-    zone_sets = single.groupBy("gtfs_source", "location_ids").agg(*totals)
-    per_feed = _zone_links(zone_sets).groupBy("gtfs_source", *_LINK).agg(*totals)
-    links = per_feed.groupBy(*_LINK).agg(*totals, F.count("*").alias("feed_count"))
-    return _both_ways(links.selectExpr(*_LINK, "route_count", "feed_count", "peak AS best_peak_headway_min"))
+    return (
+        routes.join(headways, ROUTE, "left")
+        .selectExpr("gtfs_source", "location_ids", "1 AS route_count", "headway_min.peak")
+        .groupBy("gtfs_source", "location_ids")
+        .agg(*totals)
+        .selectExpr("*", "posexplode(location_ids) AS (place, low)")
+        .selectExpr("*", "explode(slice(location_ids, place + 1, size(location_ids))) AS high")
+        .groupBy("gtfs_source", "low", "high")
+        .agg(*totals)
+        .groupBy("low", "high")
+        .agg(*totals, F.count("*").alias("feed_count"))
+        .withColumn("from_location_id", F.expr("explode(array_distinct(array(low, high)))"))
+        .selectExpr(
+            "from_location_id",
+            "if(from_location_id = low, high, low) AS to_location_id",
+            "route_count",
+            "feed_count",
+            "peak AS best_peak_headway_min",
+        )
+    )
 
 
 def parallel_demand(routes: DataFrame, trips: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap.functions.geometry import distance
+from ridegap.operators.balance import skew_safe_join
 from ridegap.operators.grid import CELL
-from ridegap.operators.joins import skew_safe_join
 from ridegap.workspace import materialize
 
 # Cells are divided until none holds more distinct positions than this.

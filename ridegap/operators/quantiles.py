@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegap.operators.joins import skew_safe_join
+from ridegap.operators.balance import skew_safe_join
 from ridegap.workspace import materialize
 
 # Keeps the order of values. A bucket is about 6 percent wide, so all doubles fit in 23,000.

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.parsing import cast_lenient, gtfs_hour, is_service_time, service_date, service_second
-from ridegap.operators.joins import skew_safe_join
+from ridegap.operators.balance import skew_safe_join, spread
 from ridegap.operators.keys import ROUTE, SERVICE, STOP, TRIP
 from ridegap.sources.schemas import WEEKDAYS
-from ridegap.workspace import spread
 
 _BLOCK_DAYS = 128
 

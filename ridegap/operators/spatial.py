@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions import geometry
+from ridegap.operators.balance import skew_safe_join
 from ridegap.operators.grid import CELL, STRIP, Grid
-from ridegap.operators.joins import skew_safe_join
 from ridegap.operators.zones import polygon_edges
 
 # An index is broadcast only if it is sure to hold no more edges than this, about 100 MB.

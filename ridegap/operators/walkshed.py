@@ -11,12 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridegap.operators.balance import spread
 from ridegap.operators.zones import polygon_edges, zone_centroids
-from ridegap.workspace import materialize, spread
+from ridegap.workspace import materialize
 
 # Lines across a zone's typical thickness, and at least as many across a station's circle.
 LINES_ACROSS = 64
 
+# A slanting sliver has almost no thickness, yet this many lines sample it well.
+_MOST_LINES = 20_000
+
 _LINE = ["location_id", "y"]
 _SPAN = ["location_id", "y", "west"]
 
@@ -30,10 +34,10 @@ def _without_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _zone_spans(polygons: DataFrame, radius: float, lines_across: int) -> DataFrame:
     """``location_id, y, west, east``: the stretches of the sample lines that lie in each zone."""
     edges = polygon_edges(polygons).select("location_id", "edge.*")
-    widths = edges.groupBy("location_id").agg(F.expr("sum(abs(x2 - x1)) / 2 AS width"))
-    spacings = zone_centroids(polygons).filter("area_sq_ft > 0").join(widths, "location_id").selectExpr(
-        "location_id", f"least(area_sq_ft / width, {2 * radius}D) / {lines_across} AS spacing"
-    )
+    spans = [F.expr(f"sum(abs({axis}2 - {axis}1)) / 2 AS {name}") for axis, name in (("x", "width"), ("y", "height"))]
+    zones = edges.groupBy("location_id").agg(*spans).join(zone_centroids(polygons), "location_id")
+    spacing = f"greatest(least(area_sq_ft / width, {2 * radius}D) / {lines_across}, height / {_MOST_LINES})"
+    spacings = zones.filter("area_sq_ft > 0").selectExpr("location_id", f"{spacing} AS spacing")
     crossings = (
         edges.join(spacings, "location_id")
         .withColumn("line_no", F.expr("explode(sequence(floor(y1 / spacing), floor(y2 / spacing)))"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegap import defaults
 from ridegap.functions.labels import BUS_COVERAGES, TRANSIT_STATUSES
 from ridegap.jobs import candidates, full_study, maps
-from ridegap.operators import gaps, network, ranking
+from ridegap.operators import gaps, ranking
 from ridegap.study import Study
 from ridegap.workspace import materialize, scratch_folder
 
@@ -83,8 +83,9 @@ def gap_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_origin_gap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for new routes from every zone on the map, not only from the airport."""
     study = Study.of_tables(spark, data_dir)
-    links = network.linked_zones(study.routes)
-    return gaps.gaps_of_all_origins(study.city_trips, study.polygons, study.lookup, links, study.station_coverage)
+    return gaps.gaps_of_all_origins(
+        study.city_trips, study.polygons, study.lookup, study.routes, study.station_coverage
+    )
 
 
 def monthly_gap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

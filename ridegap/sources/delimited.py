@@ -70,5 +70,6 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str | Column]) -> Data
 
     One task writes the file, so this is for results with a row per zone or fewer.
     """
+    filesystem.require_replaceable(rows.sparkSession, path)
     rows.repartition(1).sortWithinPartitions(*order).write.csv(path, mode="overwrite", header=True, **DIALECT)
     return scan_result_csv(rows.sparkSession, path, rows.schema)

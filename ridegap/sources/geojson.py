@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegap import filesystem
 from ridegap.functions.projection import DEGREES_SRID, geometry_to_positions
 
 # Spellings of the zone id property, in order of preference.
@@ -118,4 +119,5 @@ def write_geojson_layers(layers: DataFrame, path: str) -> None:
             ELSE {feature("Point", "positions[0][0][0]")}
         END AS value""",
     )
+    filesystem.require_replaceable(layers.sparkSession, path)
     features.write.mode("overwrite").partitionBy("layer").text(path)

@@ -15,6 +15,7 @@ def _read(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
 
 def write_route_json(routes: DataFrame, path: str) -> DataFrame:
     """Replace a folder by UTF-8 documents, one per line and in route order; return a scan of it."""
+    filesystem.require_replaceable(routes.sparkSession, path)
     ordered = routes.orderBy("gtfs_source", "route_id")
     ordered.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
     return _read(routes.sparkSession, path, whole_files=False)

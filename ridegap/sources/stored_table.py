@@ -12,14 +12,11 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridegap import filesystem
-from ridegap.workspace import materialize
-
-_UNPARTITIONED = "0"
 
 
 def by_hash(column: str, buckets: int) -> str:
@@ -35,11 +32,11 @@ def by_month(column: str) -> str:
 class StoredTable:
     """A table that is replaced whole, or partition by partition.
 
-    :param partitioning: an integer SQL expression over the table's columns. It is fixed by the
-        first commit, so readers and later runs may leave it out.
+    :param partitioning: an integer SQL expression over the table's columns, with few distinct values.
+        It is fixed by the first commit, so readers and later runs may leave it out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: str = _UNPARTITIONED):
+    def __init__(self, spark: SparkSession, path: str, partitioning: str = "0"):
         self._spark = spark
         self._path = path
         self._commit = {"number": 0, "partitioning": partitioning, "folders": {}, "progress": {}}
@@ -65,50 +62,39 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._write(rows, self._commit["folders"], progress)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into."""
+        return self._read(self._partitions_of(rows), rows.schema)
+
+    def in_stored_partition(self) -> Column:
+        """Whether a row falls into a partition that holds rows already."""
+        return F.expr(self._commit["partitioning"]).isin([int(value) for value in self._commit["folders"]])
+
+    def append(self, rows: DataFrame, progress: dict | None = None) -> None:
+        """Add rows. Nothing is rewritten."""
+        self._write(rows, (), progress)
+
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        progress: dict | None = None,
-        touching: DataFrame | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: dict | None = None
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
-
-        ``touching`` names the partitions instead, for changes that may leave one without rows.
-        """
-        partitions = self._partitions_of(changes if touching is None else touching)
+        """Replace the partitions that ``changes`` fall into by ``combine(their stored rows, changes)``."""
+        partitions = self._partitions_of(changes)
         self._write(combine(self._read(partitions, changes.schema), changes), partitions, progress)
 
-    def append_missing(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """Add one copy of each row that is not stored yet, null matching null. Nothing is rewritten.
-
-        Only rows that fall into a stored partition can be stored already. Their hashes pick the few
-        stored rows that have to be shuffled for an exact comparison.
-        """
-        overlap = [value for value in self._partitions_of(rows) if value in self._commit["folders"]]
-        compared = rows.withColumn("is_stored", F.lit(False))
-        if overlap:
-            row_hash = F.xxhash64(*rows.columns)
-            late = rows.filter(F.expr(self._commit["partitioning"]).isin([int(value) for value in overlap]))
-            hashes = materialize(late.select(row_hash.alias("row_hash")).distinct(), "row-hashes")
-            suspects = self._read(overlap, rows.schema).join(hashes, row_hash == F.col("row_hash"), "left_semi")
-            compared = compared.unionByName(suspects.withColumn("is_stored", F.lit(True)))
-        distinct = compared.groupBy(*rows.columns).agg(F.max("is_stored").alias("is_stored"))
-        self._write(distinct.filter("NOT is_stored").drop("is_stored"), (), progress)
-
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace all stored rows of each group in ``groups`` by its ``rows``, even if it has none."""
+        partitions = self._partitions_of(groups)
+        others = self._read(partitions, rows.schema).join(groups, groups.columns, "left_anti")
+        self._write(rows.unionByName(others), partitions, None)
 
-        def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            return delivered.unionByName(stored.join(groups, groups.columns, "left_anti"))
-
-        self.merge(rows, combine, touching=groups)
+    def unused_folders(self) -> list[str]:
+        """The folders that only older commits and stopped runs used. They may be removed while no job runs."""
+        used = {folder for folders in self._commit["folders"].values() for folder in folders}
+        written = (entry.path for entry in filesystem.glob(self._spark, f"{self._path}/data/*/part=*"))
+        return [path for path in written if "/".join(path.split("/")[-3:]) not in used]
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        partitioning = self._commit["partitioning"]
-        if partitioning == _UNPARTITIONED:
-            return [_UNPARTITIONED]
-        return [str(value) for (value,) in rows.selectExpr(partitioning).distinct().collect()]
+        return [str(value) for (value,) in rows.selectExpr(self._commit["partitioning"]).distinct().collect()]
 
     def _read(self, partitions: Iterable[str], schema: StructType) -> DataFrame:
         folders = self._commit["folders"]

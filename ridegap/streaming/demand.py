@@ -17,7 +17,7 @@ from ridegap.session import overridden
 from ridegap.sources.stored_table import StoredTable, by_month
 from ridegap.streaming.trip_stream import TripStream
 from ridegap.study import Study
-from ridegap.workspace import materialize
+from ridegap.workspace import materialize, materialized
 
 # Trips are summed before the shuffle, so the state is a row per zone. Each partition costs a file per batch.
 _STATE_PARTITIONS = 4
@@ -73,7 +73,8 @@ def follow_hourly_pickups(stream: TripStream) -> StreamingQuery:
     table = StoredTable(stream.spark, stream.table_dir, by_month("window_start"))
 
     def upsert(trips: DataFrame, progress: dict) -> None:
-        table.merge(materialize(demand.hourly_pickups(trips), "hours"), _add_hours, progress)
+        with materialized(demand.hourly_pickups(trips), "hours") as hours:
+            table.merge(hours, _add_hours, progress)
 
     needed = valid_trips(stream.trips()).select("service_type", "pu_location_id", "pickup_datetime", "fare_amount")
     return stream.feed(needed, "append", table, upsert)

@@ -9,16 +9,33 @@ from pyspark.sql.streaming import StreamingQuery
 from ridegap.operators.trips import rejection_reason
 from ridegap.sources.stored_table import StoredTable, by_month
 from ridegap.streaming.trip_stream import TripStream
+from ridegap.workspace import materialized
+
+
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each arrived row that is not stored. Unlike ``subtract``, it merges copies before its one shuffle."""
+    both = arrived.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    distinct = both.groupBy(*arrived.columns).agg(F.max("is_stored").alias("is_stored"))
+    return distinct.filter("NOT is_stored").drop("is_stored")
 
 
 def follow_trips(stream: TripStream) -> StreamingQuery:
     """Add the trips of each batch that are not stored yet.
 
     A trip has no id, so two rows are the same trip if they agree in everything but their file.
-    Copies share a pickup month, so a batch is compared only with the months that it touches.
+    Copies share a pickup month, so only a batch's rows in stored months can be stored already.
+    Their hashes pick the few stored rows that have to be shuffled for an exact comparison.
     """
     table = StoredTable(stream.spark, stream.table_dir, by_month("pickup_datetime"))
-    return stream.feed(stream.trips().drop("source_file"), "append", table, table.append_missing)
+
+    def insert(arrived: DataFrame, progress: dict) -> None:
+        row_hash = F.xxhash64(*arrived.columns)
+        late = arrived.filter(table.in_stored_partition())
+        with materialized(late.select(row_hash.alias("late_hash")).distinct(), "late-trips") as hashes:
+            suspects = table.read_beside(late).join(hashes, row_hash == F.col("late_hash"), "left_semi")
+            table.append(_unseen(arrived, suspects), progress)
+
+    return stream.feed(stream.trips().drop("source_file"), "append", table, insert)
 
 
 def trips_per_day(stored: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +30,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, shared_root(spark), label)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle, by ``keys`` or evenly, over all shuffle partitions, ahead of a step that multiplies the rows.
-
-    Adaptive execution would go by the small size of the input and give the work to very few tasks.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,7 +42,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     the table's real size, so a join broadcasts it only if it is under the session's threshold and
     shuffles it otherwise.
     """
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, for jobs that run without end."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with filesystem.short_lived_folder(spark, shared_root(spark), label) as folder:
+        yield _store(rows, folder)

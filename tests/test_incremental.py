@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from ridegap import filesystem, workspace
@@ -38,6 +40,7 @@ def test_untouched_partitions_keep_their_files_and_touched_ones_can_empty(spark,
     stored.replace_groups(table(spark, ROWS, [(1, "new")]), table(spark, "day bigint", [(1,), (2,)]))
     assert_rows(stored.read(), [(1, "new"), (3, "c")])
     assert len(before & set(stored.read().inputFiles())) == 1
+    assert [folder[-6:] for folder in stored.unused_folders()] == ["part=1", "part=2"]
     stored.replace(table(spark, ROWS, []))
     assert stored.read().collect() == []
 
@@ -82,3 +85,17 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     (folder,) = filesystem.glob(spark, root)
     files = workspace.materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(folder.path.removeprefix("file:") in file for file in files)
+
+
+def test_a_short_lived_table_is_gone_after_its_block(spark):
+    with workspace.materialized(spark.range(3), "numbers") as numbers:
+        assert numbers.count() == 3
+    assert not any(filesystem.exists(spark, file) for file in numbers.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
+        workspace.shared_root(session)

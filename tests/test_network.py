@@ -53,3 +53,12 @@ def test_parallel_demand_needs_two_different_zones_of_the_route(spark):
     rides = trips(spark, "pu_location_id do_location_id", [(1, 2), (3, 1), (1, 1), (1, 9), (None, 1)])
     parallel = network.parallel_demand(routes, rides)
     assert_rows(parallel, [("a", "long", 3, 2, 20.0, 2.0), ("a", "local", 1, 0, 0.0, None)])
+
+
+def test_direct_routes_are_found_for_zone_ids_of_any_size(spark):
+    zone_sets = [[-65, -1, 0, 63], [63, 64, 2**40 + 63], [5]]
+    zones = [-65, -64, -1, 0, 5, 63, 64, 127, 2**40 + 63]
+    pairs = [(a, b) for a in zones for b in zones]
+    routes = table(spark, ROUTES, [("a", str(number), ids) for number, ids in enumerate(zone_sets)])
+    unserved = network.without_direct_route(table(spark, "pu_location_id bigint, do_location_id bigint", pairs), routes)
+    assert_rows(unserved, [(a, b) for a, b in pairs if not any(a in ids and b in ids for ids in zone_sets)])

@@ -94,10 +94,11 @@ def test_walking_share_of_simple_shapes(spark):
         (5, [[box(101, -500, 400, 500)]]),
         (6, [[[(0, 0), (9, 9), (0, 0)]]]),
         (7, [[box(0, 0, 1000, 0.5)]]),
+        (8, [[[(0, 0), (300, 400), (300.000001, 400), (0.000001, 0), (0, 0)]]]),
     ]
     stations = table(spark, "x double, y double", [(0, 0), (0, 0), (0.001, 0)])
     shares = dict(walkshed.covered_share(polygons(spark, drawn), stations, 100.0).collect())
-    expected = {1: math.pi / 16, 2: (math.pi - 1) / 15, 3: math.pi / 4, 4: 1, 5: 0, 7: 0.1}
+    expected = {1: math.pi / 16, 2: (math.pi - 1) / 15, 3: math.pi / 4, 4: 1, 5: 0, 7: 0.1, 8: 0.2}
     assert shares == pytest.approx(expected, abs=0.01)
     assert shares[5] == 0
 

@@ -42,6 +42,14 @@ def test_a_second_ingest_replaces_the_first(spark, tmp_path):
     assert_rows(stored, [("hvfhv", "Uber", NOON, 1, None, -3.0, 4.0)])
 
 
+@pytest.mark.parametrize("output", ["", "in", "in/yellow_tripdata_2025-01.parquet"])
+def test_a_job_does_not_replace_anything_but_a_result(spark, tmp_path, output):
+    write_trip_file(tmp_path / "in", "yellow_tripdata_2025-01.parquet", [(NOON, 1, 2, 3.0, 4.0)])
+    with pytest.raises(FileExistsError):
+        trip_jobs.ingest(trip_study(spark, tmp_path / "in"), str(tmp_path / output))
+    assert (tmp_path / "in/yellow_tripdata_2025-01.parquet").is_file()
+
+
 def test_missing_trip_files_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="yellow_tripdata or fhvhv_tripdata"):
         trip_jobs.ingest(trip_study(spark, tmp_path), str(tmp_path / "out"))
