@@ -16,6 +16,7 @@ from ridegap import defaults
 from ridegap.errors import MalformedInputError, MissingColumnError
 from ridegap.jobs import boundaries, bus, candidates, demand, feeds, full_study, maps, subway, trips
 from ridegap.operators.spatial import ZoneIndex
+from ridegap.operators.trips import cut_fraction
 from ridegap.plans.catalog import PLANS
 from ridegap.session import build_session
 from ridegap.sources.boundaries import scan_boundary_files, scan_zone_map
@@ -28,6 +29,15 @@ from ridegap.study import Study
 
 _PREVIEW_ROWS = 15
 
+
+def _outlier_percent(text: str) -> float:
+    try:
+        cut_fraction(float(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+    return float(text)
+
+
 _OPTIONS = {
     "data_dir": {"help": "folder of monthly trip files"},
     "lookup": {"help": "the zone list, as CSV"},
@@ -44,7 +54,7 @@ _OPTIONS = {
     "output": {"help": "folder for the result; an earlier result there is replaced"},
     "store": {"help": "folder in which the job keeps its table from run to run"},
     "origin_id": {"type": int, "help": "the zone to study (default %(default)s)"},
-    "outlier_pct": {"type": float, "help": "percent of trips to cut from each end (default %(default)s)"},
+    "outlier_pct": {"type": _outlier_percent, "help": "percent to cut from each end (default %(default)s)"},
     "exact_median": {"action": "store_true", "help": "compute the median fare exactly, in two more passes"},
     "top_n": {"type": int, "help": "length of the candidate list (default %(default)s)"},
     "strict": {"action": "store_true", "help": "stop on malformed input instead of leaving it out"},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -22,6 +23,11 @@ class Entry(NamedTuple):
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def pattern(self) -> str:
+        """The path for readers, which take it as a glob pattern."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -43,11 +49,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def require(spark: SparkSession, path: str, what: str) -> str:
-    """Return ``path``, or fail with a message that says which input is missing."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"{what} not found: {path}")
-    return path
+def find(spark: SparkSession, pattern: str, what: str) -> list[str]:
+    """The paths that match, ready for a reader. If there are none, the error says which input is missing."""
+    found = [entry.pattern for entry in glob(spark, pattern)]
+    if not found:
+        raise FileNotFoundError(f"{what} not found: {pattern}")
+    return found
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -58,11 +58,7 @@ def merge_files(spark: SparkSession, trip_dir: str, store_dir: str) -> DataFrame
 
     delivery = {family: [file for file in files if file.name in fresh] for family, files in found.items()}
     check_trip_files(spark, delivery)
-    raw = {
-        family.service: read_trip_files(spark, family, [file.path for file in files], by_path=True)
-        for family, files in delivery.items()
-        if files
-    }
+    raw = read_trip_files(spark, delivery, by_path=True)
     contributions = StoredTable(spark, f"{store_dir}/contributions", by_hash("source_file", _CONTRIBUTION_BUCKETS))
     contributions.replace_groups(
         demand.file_contributions(trips.valid_trips(trips.union_trips(raw))),

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.workspace import materialize
@@ -83,13 +83,16 @@ def attach_component(rows: DataFrame, node: str, links: DataFrame, links_per_tas
     return _follow(labelled, "component", roots)
 
 
-def least_costs(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The least ``cost`` at which each ``location_id`` can be reached, in any number of steps.
+def least_costs(
+    spark: SparkSession, start_id: int, start_cost: int, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The least ``cost`` at which each ``location_id`` can be reached from a zone, in any number of steps.
 
     ``step`` takes the zones whose cost has just fallen and returns the zones that they lead to,
     with the cost of getting there. Passes go on until no cost falls.
     """
-    best = materialize(start.withColumn("improved", F.lit(True)), "costs")
+    start = spark.sql("SELECT bigint(?) AS location_id, bigint(?) AS cost, true AS improved", [start_id, start_cost])
+    best = materialize(start, "costs")
     while True:
         offers = step(best.filter("improved").drop("improved"))
         known = best.selectExpr("location_id", "cost", "cost AS known")

@@ -13,8 +13,9 @@ from ridegap.functions.geometry import segment_length
 CELL = ["cell_x", "cell_y"]
 STRIP = ["strip_x", "strip_y"]
 
-# The side of a cell, in mean edge lengths.
+# The side of a cell, in mean edge lengths. A floor keeps a very detailed map from shredding long segments.
 _EDGES_PER_CELL = 4
+_MIN_CELL_FT = 128
 
 # Strips run across the whole map, and are cut once more for each this many edges that it has.
 _EDGES_PER_STRIP_COLUMN = 100_000
@@ -42,7 +43,7 @@ class Grid:
         extent = (F.expr(f"{end}(edge.{axis}1)") for axis in "xy" for end in ("min", "max"))
         measures = edges.agg(F.count("*"), F.sum(segment_length("edge")), *extent).first()
         count, length, *bounds = (value or 0 for value in measures)
-        wanted = cell_size or (_EDGES_PER_CELL * length / count if length else 1)
+        wanted = cell_size or max(_EDGES_PER_CELL * length / max(count, 1), _MIN_CELL_FT)
         # Dividing by a power of two is exact, so all rows agree on where a cell ends.
         return cls(2.0 ** math.floor(math.log2(wanted) + 0.5), count, length, *bounds)
 

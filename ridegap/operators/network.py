@@ -139,10 +139,6 @@ def compare_travel_times(rides: DataFrame, bus_times: DataFrame) -> DataFrame:
     return both.withColumn("time_ratio", F.expr("avg_bus_min / avg_taxi_min"))
 
 
-def _starting_at(like: DataFrame, origin_id: int, cost: int) -> DataFrame:
-    return like.sparkSession.sql("SELECT CAST(? AS BIGINT) location_id, CAST(? AS BIGINT) cost", args=[origin_id, cost])
-
-
 def ride_counts(routes: DataFrame, origin_id: int) -> DataFrame:
     """``ride_count``, the fewest buses from the origin, for each zone that can be reached.
 
@@ -154,7 +150,7 @@ def ride_counts(routes: DataFrame, origin_id: int) -> DataFrame:
         boarded = unnest_zones(zone_sets).join(frontier, "location_id").groupBy("location_ids")
         return unnest_zones(boarded.agg((F.min("cost") + 1).alias("cost"))).drop("location_ids")
 
-    return least_costs(_starting_at(routes, origin_id, 0), ride).withColumnRenamed("cost", "ride_count")
+    return least_costs(routes.sparkSession, origin_id, 0, ride).withColumnRenamed("cost", "ride_count")
 
 
 def zone_connections(calls: DataFrame, stop_zones: DataFrame) -> DataFrame:
@@ -187,7 +183,7 @@ def earliest_arrivals(calls: DataFrame, stop_zones: DataFrame, origin_id: int, s
         caught = connections.join(frontier, "location_id").filter("departs >= cost")
         return caught.selectExpr("to_location_id AS location_id", "arrives AS cost")
 
-    return least_costs(_starting_at(calls, origin_id, start_second), ride).select(
+    return least_costs(calls.sparkSession, origin_id, start_second, ride).select(
         "location_id", F.col("cost").alias("arrival_second"), ((F.col("cost") - start_second) / 60).alias("travel_min")
     )
 

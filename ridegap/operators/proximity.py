@@ -41,11 +41,11 @@ def _in_cells(points: DataFrame, size: float) -> DataFrame:
     return points.selectExpr("*", *(f"floor({axis} / {size}D) AS cell_{axis}" for axis in "xy"))
 
 
-def _cells_within(points: DataFrame, radius: float, size: float) -> DataFrame:
-    """Repeat each point for every cell that may hold something within ``radius`` of it."""
+def _cells_within(points: DataFrame, radius: float) -> DataFrame:
+    """Repeat each point for every cell of side ``radius`` that may hold something within that distance."""
     reach = radius * (1 + 1e-9)
     for axis in "xy":
-        cells = f"sequence(floor(({axis} - {reach}D) / {size}D), floor(({axis} + {reach}D) / {size}D))"
+        cells = f"sequence(floor(({axis} - {reach}D) / {radius}D), floor(({axis} + {reach}D) / {radius}D))"
         points = points.withColumn(f"cell_{axis}", F.expr(f"explode({cells})"))
     return points
 
@@ -71,12 +71,16 @@ def _under_parents(boxes: DataFrame, shift: int) -> DataFrame:
 
 
 def _nearest_within(positions: DataFrame, sites: DataFrame, radius: float, leaf_positions: int) -> DataFrame:
-    """``x, y, site, distance_ft`` for the positions that have a site within ``radius``."""
+    """``x, y, site, distance_ft`` for the positions that have a site within ``radius``.
+
+    A position's ``bound`` is its distance to the best site seen so far. On each level of cells, the
+    boxes further away than that are dropped and the others are opened.
+    """
     to_box = distance("x", "y", "least(greatest(x, box.west), box.east)", "least(greatest(y, box.south), box.north)")
     to_best_sample = F.min(distance("x", "y", "box.west", "box.sample_y")).over(Window.partitionBy(*_POSITION))
 
     levels = _levels(sites, radius, leaf_positions)
-    searching = _cells_within(positions, radius, radius).withColumn("bound", F.lit(radius))
+    searching = _cells_within(positions, radius).withColumn("bound", F.lit(radius))
     for depth, level in enumerate(levels):
         searching = (
             searching.join(_under_parents(level.boxes, _SHIFT if depth else 0), CELL)
@@ -121,7 +125,7 @@ def attach_nearest(
 def join_within(centers: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
     """One row per centre and site at most ``radius`` apart. Meant for sparse centres, such as one per zone."""
     placed = _in_cells(sites, radius).withColumnsRenamed({"x": "site_x", "y": "site_y"})
-    pairs = _cells_within(centers, radius, radius).join(placed, CELL)
+    pairs = _cells_within(centers, radius).join(placed, CELL)
     return pairs.filter(distance("x", "y", "site_x", "site_y") <= radius).drop(*CELL, "site_x", "site_y")
 
 
@@ -163,6 +167,7 @@ def group_by_reach(
     levels = _levels(positions, node_size, leaf_positions)
     nodes = materialize(_under_parents(levels[0].boxes, 0).withColumn("node", F.monotonically_increasing_id()), "nodes")
 
+    # Nodes more than two cells apart cannot link, and each pair needs finding from one side only.
     onward = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
     neighbours = ", ".join(f"struct(cell_x + {dx} AS cell_x, cell_y + {dy} AS cell_y)" for dx, dy in onward)
     pairs = _look_up(nodes.selectExpr("struct(*) AS a", f"explode(array({neighbours})) AS b_cell"), "b", nodes)

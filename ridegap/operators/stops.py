@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegap.functions.projection import is_usable_position, to_plane
 from ridegap.operators.keys import STOP
-
-STATION_TYPE = "1"
+from ridegap.sources.schemas import STATION_TYPE
 
 
 def has_position() -> Column:

@@ -23,7 +23,7 @@ def _text_as_null(rows: DataFrame, null_value: str | None) -> DataFrame:
 
 
 def _scan_text_columns(spark: SparkSession, path: str, what: str, required: Sequence[str]) -> DataFrame:
-    rows = spark.read.csv(filesystem.require(spark, path, what), header=True, multiLine=True, **DIALECT)
+    rows = spark.read.csv(filesystem.find(spark, path, what), header=True, multiLine=True, **DIALECT)
     rows = rows.toDF(*(name.strip().lower() for name in rows.columns))
     schemas.require_columns(rows.columns, required, path)
     return rows
@@ -54,7 +54,7 @@ def scan_result_csv(
 ) -> DataFrame:
     """A stored result. Its header must match the schema; flags may be written in any case."""
     rows = spark.read.schema(schema).csv(
-        filesystem.require(spark, path, "stored result"),
+        filesystem.find(spark, path, "stored result"),
         header=True,
         enforceSchema=False,
         multiLine=True,

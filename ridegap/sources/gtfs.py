@@ -39,7 +39,7 @@ class FeedFolders:
         if not folders:
             raise FileNotFoundError("no feed folders were given")
         self._spark = spark
-        self._paths = [filesystem.require(spark, folder, "feed folder") for folder in folders]
+        self._paths = sorted({path for folder in folders for path in filesystem.find(spark, folder, "feed folder")})
         self._lines = spark.read.text(self._paths, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path", "_metadata.file_block_start", "value"
         )

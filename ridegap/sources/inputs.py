@@ -64,8 +64,8 @@ class TableFolder(Inputs):
         return self.spark.read.schema(schema).parquet(self._path(name))
 
     def _check(self, name: str, columns: Sequence[str]) -> None:
-        path = filesystem.require(self.spark, self._path(name), f"table {name}")
-        schemas.require_columns(self.spark.read.parquet(path).columns, columns, path)
+        paths = filesystem.find(self.spark, self._path(name), f"table {name}")
+        schemas.require_columns(self.spark.read.parquet(*paths).columns, columns, self._path(name))
 
     def raw_trips(self) -> dict[str, DataFrame]:
         return trips.scan_trips(self.spark, self.folder)
@@ -106,7 +106,7 @@ class PublishedFiles(Inputs):
     :param zones_path: a shapefile, a GeoJSON file or a folder of them.
     :param zones_srid: the coordinate system of shapefiles that name no EPSG code.
     :param feed_dirs: folders of GTFS feeds, or glob patterns for them.
-    :param stops_path: a stop list from outside those feeds, such as the subway's.
+    :param stops_path: the subway's stop list. If it is given, stations in the other feeds do not count.
     """
 
     spark: SparkSession = field(repr=False)
@@ -146,8 +146,8 @@ class PublishedFiles(Inputs):
         stops = delimited.scan_gtfs_stops(self.spark, self.stops_path)
         if not self.feed_dirs:
             return stops
-        listed_feed = stops.select("gtfs_source").distinct()
-        return stops.unionByName(self._feeds.table(table).join(listed_feed, "gtfs_source", "left_anti"))
+        others = self._feeds.table(table).join(stops.select("gtfs_source").distinct(), "gtfs_source", "left_anti")
+        return stops.unionByName(others.filter(f"NOT location_type <=> '{schemas.STATION_TYPE}'"))
 
     def check_trips(self) -> None:
         trips.check_trip_files(self.spark, trips.find_trip_files(self.spark, self._given("trip_dir")))

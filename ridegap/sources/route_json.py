@@ -24,7 +24,7 @@ def write_route_json(routes: DataFrame, path: str) -> DataFrame:
 def scan_route_json(spark: SparkSession, path: str) -> DataFrame:
     """Route documents from files that each hold one document per line, or one JSON array."""
     file_path = F.col("_metadata.file_path")
-    lines = spark.read.text(filesystem.require(spark, path, "route documents"))
+    lines = spark.read.text(filesystem.find(spark, path, "route documents"))
     opening_an_array = lines.filter(F.col("value").rlike(r"^\s*\[")).select(file_path).distinct()
     array_files = [row.file_path for row in opening_an_array.collect()]
     by_line = _read(spark, path, whole_files=False)

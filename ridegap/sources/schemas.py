@@ -24,8 +24,12 @@ ZONE_POLYGONS = f"objectid bigint, locationid bigint, zone string, borough strin
 
 BOUNDARY_FILES = "file_path string, modified_at timestamp_ntz, content binary"
 
-# The columns read from each file of a GTFS feed. All are text.
+# The location_type of a station, as against its platforms and entrances.
+STATION_TYPE = "1"
+
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+# The columns read from each file of a GTFS feed. All are text.
 GTFS_COLUMNS = {
     "agency": ("agency_id", "agency_name", "agency_url", "agency_lang"),
     "routes": ("route_id", "agency_id", "route_short_name", "route_long_name", "route_type"),

@@ -43,28 +43,25 @@ HVFHV = TripFamily(
 )
 FAMILIES = (YELLOW, HVFHV)
 
+TripFiles = Mapping[TripFamily, Sequence[filesystem.Entry]]
 
-def families_in(spark: SparkSession, folder: str) -> list[TripFamily]:
-    """The families that have files in a folder. One may be absent, but not both."""
-    found = [family for family in FAMILIES if filesystem.exists(spark, family.pattern(folder))]
-    if not found:
+
+def find_trip_files(spark: SparkSession, folder: str) -> TripFiles:
+    """The trip files in a folder, by family. One family may be absent, but not both."""
+    found = {family: filesystem.glob(spark, family.pattern(folder)) for family in FAMILIES}
+    if not any(found.values()):
         prefixes = " or ".join(family.file_prefix for family in FAMILIES)
         raise FileNotFoundError(f"no {prefixes} files in {folder}")
     return found
 
 
-def find_trip_files(spark: SparkSession, folder: str) -> dict[TripFamily, list[filesystem.Entry]]:
-    """The trip files in a folder, by family."""
-    return {family: filesystem.glob(spark, family.pattern(folder)) for family in families_in(spark, folder)}
-
-
-def check_trip_files(spark: SparkSession, files: Mapping[TripFamily, Sequence[filesystem.Entry]]) -> None:
+def check_trip_files(spark: SparkSession, files: TripFiles) -> None:
     """Fail if a file lacks a required column, which a declared schema would read as all null."""
 
-    def check(family: TripFamily, path: str) -> None:
-        schemas.require_columns(spark.read.parquet(path).columns, family.required_columns, path)
+    def check(family: TripFamily, file: filesystem.Entry) -> None:
+        schemas.require_columns(spark.read.parquet(file.pattern).columns, family.required_columns, file.path)
 
-    run_together(spark, (partial(check, family, file.path) for family in files for file in files[family]))
+    run_together(spark, (partial(check, family, file) for family in files for file in files[family]))
 
 
 def name_source_file(raw: DataFrame, family: TripFamily, by_path: bool = False) -> DataFrame:
@@ -78,14 +75,15 @@ def name_source_file(raw: DataFrame, family: TripFamily, by_path: bool = False)
     return raw.withColumn("source_file", from_path if by_path else F.coalesce("source_file", from_path))
 
 
-def read_trip_files(spark: SparkSession, family: TripFamily, paths: Sequence[str], by_path: bool = False) -> DataFrame:
-    """Raw trips. The declared schema widens 32-bit ids and ignores extra columns."""
-    return name_source_file(spark.read.schema(family.schema).parquet(*paths), family, by_path)
+def read_trip_files(spark: SparkSession, files: TripFiles, by_path: bool = False) -> dict[str, DataFrame]:
+    """Raw trips by service. The declared schemas widen 32-bit ids and ignore extra columns."""
+    raw = {}
+    for family in filter(files.get, files):
+        rows = spark.read.schema(family.schema).parquet(*(file.pattern for file in files[family]))
+        raw[family.service] = name_source_file(rows, family, by_path)
+    return raw
 
 
 def scan_trips(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All raw trips in a folder, by service."""
-    return {
-        family.service: read_trip_files(spark, family, [family.pattern(folder)])
-        for family in families_in(spark, folder)
-    }
+    return read_trip_files(spark, find_trip_files(spark, folder))

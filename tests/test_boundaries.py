@@ -140,6 +140,12 @@ def test_a_map_in_an_unnamed_system_needs_that_system_stated(spark, tmp_path):
     assert_rows(scan_zone_map(spark, path, 2263), [(1, 1, " Peñarrú", None, [[box(0, 0, 5, 5)]])])
 
 
+def test_a_geojson_map_in_feet_is_refused(spark, tmp_path):
+    in_feet = {"type": "Polygon", "coordinates": [box(984_000, 0, 985_000, 1000)]}
+    with pytest.raises(MalformedInputError, match="not degrees"):
+        scan_zone_map(spark, write_files(tmp_path, {"zones.geojson": geojson_bytes([({"LocationID": 1}, in_feet)])}))
+
+
 @pytest.mark.parametrize("order", [("old", "new", "tied"), ("tied", "new", "old", "tied")])
 def test_the_newest_release_wins_in_any_order(spark, tmp_path, order):
     earlier = datetime(2024, 1, 1)

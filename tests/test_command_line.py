@@ -1,7 +1,7 @@
 """The jobs from published files to written results, in a town that is made up for the tests.
 
 Five zones lie in a row from west to east: the airport, then 1 to 4. A bus runs from the airport
-to zone 2, and there are stations in zones 2 and 3.
+to zone 2, and there are subway stations in zones 2 and 3. Zone 4 has only a bus depot.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ def town(tmp_path_factory) -> Path:
             "bus/stop_times.txt": "trip_id,stop_sequence,departure_time\n1,1,08:00:00\n2,1,08:30:00\n",
             "bus/shapes.txt": "shape_id,shape_pt_lon,shape_pt_lat,shape_pt_sequence\n"
             "s,-73.95,40.65,1\ns,n/a,40.65,2\ns,-73.75,40.65,3\n",
+            "bus/stops.txt": "stop_id,stop_lat,stop_lon,location_type\ndepot,40.65,-73.55,1\n",
             "rail/stops.txt": "stop_id,stop_lat,stop_lon,location_type\n"
             "a,40.65,-73.75,1\naN,40.65,-73.75,\nb,40.65,-73.65,1\nc,40.66,-73.65,1\nd,unknown,-73.55,1\n",
         },
@@ -154,6 +155,12 @@ def test_a_command_shows_its_result(run, capsys, line, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_an_impossible_outlier_cut_is_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit):
+        run("demand --data-dir in/trips --outlier-pct 50 --output out/demand")
+    assert "at least 0 and below 50" in capsys.readouterr().err
+
+
 def test_a_ready_made_analysis_can_be_stored(spark, run, village_dir, tmp_path):
     run(f"analyse --name origin_ranking --tables {village_dir} --output out/ranking")
     assert spark.read.parquet(str(tmp_path / "ranking")).filter("demand_rank = 1").first().pu_location_id == 132

@@ -27,11 +27,11 @@ def trip_study(spark, folder) -> Study:
 
 def test_trip_files_may_mix_id_widths_and_lack_a_family(spark, tmp_path):
     write_trip_file(tmp_path, "yellow_tripdata_2025-01.parquet", [(NOON, 1, 2, 3.0, 4.0)], pa.int32())
-    write_trip_file(tmp_path, "yellow_tripdata_2025-02 (1+).parquet", [(NOON, 2**40, 2, 3.0, 4.0)])
+    write_trip_file(tmp_path, "yellow_tripdata_2025-02 [1+].parquet", [(NOON, 2**40, 2, 3.0, 4.0)])
     write_trip_file(tmp_path, "green_tripdata_2025-01.parquet", [(NOON, 9, 9, 9.0, 9.0)])
     assert_rows(
         trip_study(spark, tmp_path).all_trips.select("source_file", "pickup_datetime", "pu_location_id"),
-        [("yellow_tripdata_2025-01.parquet", NOON, 1), ("yellow_tripdata_2025-02 (1+).parquet", NOON, 2**40)],
+        [("yellow_tripdata_2025-01.parquet", NOON, 1), ("yellow_tripdata_2025-02 [1+].parquet", NOON, 2**40)],
     )
 
 

@@ -11,6 +11,7 @@ from itertools import pairwise
 import pytest
 
 from ridegap.operators import shapes, zones
+from ridegap.operators.grid import Grid
 from ridegap.operators.spatial import ZoneIndex
 from tests.builders import box, gtfs, polygons, project, table
 from tests.comparison import assert_rows, assert_same_rows
@@ -22,6 +23,7 @@ LANDMARK = [[NOTCHED, box(2, 2, 4, 4)], [box(20, 0, 22, 2)]]
 INDEXES = {
     "default": {},
     "fine": {"cell_size": 0.5},
+    "coarse": {"cell_size": 16},
     "one cell": {"cell_size": 1000},
     "shuffled": {"cell_size": 2, "max_broadcast_edges": 0},
 }
@@ -149,6 +151,11 @@ def test_lengths_agree_with_exact_arithmetic(spark, scene, options):
     assert_rows(lengths.filter("length_ft > 1e-9"), [(*key, feet) for key, feet in expected.items()])
 
 
+def test_strips_may_be_cut_into_columns(spark, scene, monkeypatch):
+    monkeypatch.setattr(Grid, "strips_across", 7)
+    test_points_agree_with_exact_arithmetic(spark, scene, {"cell_size": 1})
+
+
 def test_an_empty_map_holds_nothing(spark):
     index = ZoneIndex(polygons(spark, []))
     assert index.join_lines_zones(segments(spark, {"line": [(0, 0), (5, 5)]}), ["name"]).isEmpty()
