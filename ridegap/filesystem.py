@@ -83,15 +83,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> str:
-    """Return ``path`` if it is free or holds only an earlier result, so that a slip cannot wipe other files."""
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds only an earlier result, so that a slip cannot wipe other files."""
     system, location = _locate(spark, path)
     if system.isFile(location):
         raise FileExistsError(f"{path} is a file, but a result is a folder")
     for entry in glob(spark, f"{path}/[!._]*"):
         if not ("=" in entry.name if entry.is_folder else entry.name.startswith("part-")):
             raise FileExistsError(f"{path} is not replaced, because {entry.name} in it is no part of a result")
-    return path
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegap import defaults
 from ridegap.operators import demand, trips
+from ridegap.operators.balance import spread
 from ridegap.operators.keys import ZONE_PAIR
 from ridegap.sources.delimited import write_csv
 from ridegap.sources.inputs import PublishedFiles
@@ -52,4 +53,5 @@ def run(
 def publish_all_origins(study: Study, output_dir: str) -> DataFrame:
     """Write the same statistics for every origin and destination, with a folder per origin."""
     stats = demand.stats_with_median(study.city_trips, ZONE_PAIR, exact=True)
-    return write_table(demand.attach_zone_names(stats, study.lookup), output_dir, partition_by="pu_location_id")
+    by_origin = spread(demand.attach_zone_names(stats, study.lookup), "pu_location_id")
+    return write_table(by_origin, output_dir, partition_by="pu_location_id")

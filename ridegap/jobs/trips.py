@@ -32,7 +32,9 @@ def trim(study: Study, output_dir: str, outlier_pct: float = 1.0) -> DataFrame:
     """Write the outlier ``bounds`` of every origin and service, and the ``trips`` within them by origin."""
     valid = study.city_trips.select(*trips.TRIP_COLUMNS)
     bounds = write_table(trips.quantile_bounds(valid, outlier_pct), f"{output_dir}/bounds")
-    return write_table(trips.trim_outliers(valid, bounds), f"{output_dir}/trips", partition_by="pu_location_id")
+    # Rebalancing gives a quiet origin one file, and lets many tasks write a busy one.
+    by_origin = trips.trim_outliers(valid, bounds).hint("rebalance", "pu_location_id")
+    return write_table(by_origin, f"{output_dir}/trips", partition_by="pu_location_id")
 
 
 def _edition(spark: SparkSession, file: filesystem.Entry) -> list[int]:

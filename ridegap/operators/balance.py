@@ -20,7 +20,7 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle, by ``keys`` or evenly, over all shuffle partitions, ahead of a step that multiplies the rows.
+    """Shuffle, by ``keys`` or evenly, over all shuffle partitions, ahead of a step that is costly per row.
 
     Adaptive execution would go by the small size of the input and give the work to very few tasks.
     """

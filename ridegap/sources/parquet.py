@@ -10,10 +10,9 @@ from ridegap import filesystem
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` and return a scan of it.
 
-    With ``partition_by``, each value gets a folder that can be read alone. Rows are rebalanced
-    first, so that a small value gets one file and a very common one is written by many tasks.
+    With ``partition_by``, each value gets a folder that can be read alone. Shuffle the rows by that
+    column first, or every task writes a file into every folder.
     """
     filesystem.require_replaceable(rows.sparkSession, path)
-    arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-    arranged.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
