@@ -70,6 +70,7 @@ def segment_between(start: str, end: str) -> Column:
 
 
 def segment_length(segment: str) -> Column:
+    """The distance between a segment's ends."""
     return F.expr(_length(segment))
 
 
@@ -79,6 +80,7 @@ def path_segments(path: str) -> Column:
 
 
 def path_length(path: str) -> Column:
+    """The total length of a path's segments."""
     return F.expr(f"aggregate({_segments(path)}, 0D, (total, s) -> total + {_length('s')})")
 
 

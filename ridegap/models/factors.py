@@ -79,6 +79,7 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
+        """The model that :meth:`save` wrote."""
         level, terms = spark.read.schema("level double, terms array<array<string>>").parquet(f"{path}/settings").first()
         reader = spark.read.schema("category bigint, effect double")
         tables = tuple(reader.parquet(f"{path}/term_{number}") for number in range(len(terms)))

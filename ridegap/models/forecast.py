@@ -1,8 +1,9 @@
 """Daily trips per destination for the coming weeks.
 
 Most destinations see too few trips a day to show a pattern of their own. So the forecast takes its
-level from the last four weeks of all destinations together, and divides that by each weekday's and
-each destination's share of the past, in which recent days weigh more.
+level from the last few weeks of all destinations together, and shares that out by weekday and by
+destination as in the past, in which recent days weigh more. One-day peaks, such as storms bring,
+are levelled first, since they say nothing about the weeks to come.
 """
 
 from __future__ import annotations
@@ -12,11 +13,23 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The level is the mean of this many days before the forecast starts.
-LEVEL_DAYS = 28
+# The level blends last week with the mean of this many weeks.
+LEVEL_WEEKS = 4
 
-# A day this long ago counts half as much towards a share as yesterday does.
-HALF_WEIGHT_DAYS = 120
+# Last week counts for half of the level if it has this many trips, and for more as its noise shrinks.
+HALF_TRUSTED_TRIPS = 10_000
+
+# A week this long ago counts half as much towards a share as last week does.
+HALF_WEIGHT_WEEKS = 17
+
+# A peak is a quarter above its weekday's usual trips, and by more than chance explains.
+_IS_PEAK = "trips > 1.25 * usual + 4 * sqrt(usual + 1)"
+
+# The level stays within this share of the plain mean of the recent weeks.
+_MOST_ADJUSTED = 0.25
+
+# Weights are whole numbers, which add up to the same total in any order.
+_RECENCY = f"ceil(1000 / (1 + pow((weeks_ago - 1) / {HALF_WEIGHT_WEEKS}, 2)))"
 
 
 def daily_demand(trips: DataFrame) -> DataFrame:
@@ -25,33 +38,52 @@ def daily_demand(trips: DataFrame) -> DataFrame:
     return dated.groupBy("do_location_id", "pickup_date").agg(F.count("*").alias("trip_count"))
 
 
+def _weekday_totals(past: DataFrame) -> DataFrame:
+    """``expected_trips`` to all destinations together on each weekday."""
+    weeks_around = Window.partitionBy("weekday_no").orderBy("weeks_ago").rowsBetween(-3, 3)
+    weekdays = (
+        past.groupBy("weekday_no", "weeks_ago")
+        .agg(F.sum("trip_count").alias("trips"))
+        .withColumn("usual", F.percentile("trips", 0.5).over(weeks_around))
+        .withColumn("levelled", F.expr(f"if({_IS_PEAK}, ceil(usual), trips)"))
+        .groupBy("weekday_no")
+        .agg(
+            F.expr(f"sum(levelled * {_RECENCY}) AS weight"),
+            F.expr("sum(if(weeks_ago = 1, levelled, 0)) AS last"),
+            F.expr(f"sum(if(weeks_ago <= {LEVEL_WEEKS}, levelled, 0)) / {LEVEL_WEEKS} AS recent"),
+            F.expr(f"sum(if(weeks_ago <= {LEVEL_WEEKS}, trips, 0)) / {LEVEL_WEEKS} AS observed"),
+        )
+    )
+    whole_week = (f"sum({name}) OVER () AS {name}" for name in ("last", "recent", "observed"))
+    blend = f"recent + (last - recent) * last / (last + {HALF_TRUSTED_TRIPS})"
+    level = f"least(greatest({blend}, {1 - _MOST_ADJUSTED}D * observed), {1 + _MOST_ADJUSTED}D * observed)"
+    shares = weekdays.selectExpr("weekday_no", "weight / sum(weight) OVER () AS share", *whole_week)
+    return shares.selectExpr("weekday_no", f"share * {level} AS expected_trips")
+
+
+def _destination_shares(past: DataFrame) -> DataFrame:
+    weights = past.groupBy("do_location_id").agg(F.expr(f"sum(trip_count * {_RECENCY}) AS weight"))
+    return weights.selectExpr("do_location_id", "weight / sum(weight) OVER () AS share")
+
+
 def forecast_demand(daily: DataFrame, first_day: datetime.date, days: int) -> DataFrame:
     """``forecast_trips`` for each destination with a past and each of ``days`` days from ``first_day``.
 
     Beside it are ``actual_trips``, and ``baseline_trips``, which repeats the last week of the past.
     Rows of ``daily`` from ``first_day`` on only fill ``actual_trips``.
     """
-    # Whole numbers add up to the same total in any order.
-    recency = f"ceil(1000 / (1 + pow(age / {HALF_WEIGHT_DAYS}, 2)))"
-    past = daily.withColumn("age", F.datediff(F.lit(first_day), "pickup_date")).filter("age > 0").selectExpr(
-        "*", f"trip_count * {recency} AS weight", "pmod(-age, 7) AS weekday_no"
-    )
-
-    def shares(key: str, name: str) -> DataFrame:
-        totals = past.groupBy(key).agg(F.sum("weight").alias("weight"))
-        return totals.select(key, (F.col("weight") / F.sum("weight").over(Window.partitionBy())).alias(name))
-
-    weekly_level = past.agg(F.expr(f"sum(if(age <= {LEVEL_DAYS}, trip_count, 0)) * 7 / {LEVEL_DAYS}")).scalar()
-    last_week = past.filter("age <= 7").selectExpr("do_location_id", "weekday_no", "trip_count AS baseline_trips")
+    day_no = F.datediff("pickup_date", F.lit(first_day))
+    past = daily.filter(day_no < 0).withColumns({"weeks_ago": -F.floor(day_no / 7), "weekday_no": F.pmod(day_no, 7)})
+    last_week = past.filter("weeks_ago = 1").selectExpr("do_location_id", "weekday_no", "trip_count AS baseline_trips")
     actual = daily.selectExpr("do_location_id", "pickup_date AS forecast_date", "trip_count AS actual_trips")
     return (
-        shares("do_location_id", "destination_share")
+        _destination_shares(past)
         .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumns({"forecast_date": F.date_add(F.lit(first_day), "day_no"), "weekday_no": F.col("day_no") % 7})
-        .join(shares("weekday_no", "weekday_share"), "weekday_no", "left")
+        .join(_weekday_totals(past), "weekday_no", "left")
         .join(last_week, ["do_location_id", "weekday_no"], "left")
         .join(actual, ["do_location_id", "forecast_date"], "left")
-        .withColumn("forecast_trips", weekly_level * F.col("weekday_share") * F.col("destination_share"))
+        .withColumn("forecast_trips", F.expr("expected_trips * share"))
         .select("do_location_id", "forecast_date", "actual_trips", "forecast_trips", "baseline_trips")
         .fillna(0)
     )

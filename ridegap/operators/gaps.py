@@ -52,6 +52,7 @@ def classify_by_bus(zones: DataFrame, route_counts: DataFrame, zone_id: str = "d
 
 
 def filter_transit_gap(zones: DataFrame) -> DataFrame:
+    """The classified zones that are gaps."""
     return zones.filter(F.col("transit_status") == labels.GAP)
 
 

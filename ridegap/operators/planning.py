@@ -54,7 +54,7 @@ def select_stop_sites(gap_zones: DataFrame, max_sites: int = 10, reach_ft: float
         picks.append(best.site)
 
     picked = constant(picks, "array<bigint>")
-    first_to_serve = F.get(F.array_intersect(picked, "sites"), 0)
+    first_to_serve = F.get(F.filter(picked, lambda site: F.array_contains("sites", site)), 0)
     totals = options.groupBy(first_to_serve.alias("location_id")).agg(
         F.count("*").alias("new_zone_count"), F.sum("trip_count").alias("new_trips")
     )

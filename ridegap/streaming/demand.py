@@ -47,6 +47,7 @@ class FixedCoverage:
 
     @classmethod
     def of(cls, study: Study) -> FixedCoverage:
+        """Work out and store a study's coverage."""
         route_counts = materialize(study.route_counts, "route-counts")
         return cls(study.origin_id, study.lookup, route_counts, materialize(study.station_coverage, "stations"))
 

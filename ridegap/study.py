@@ -42,14 +42,17 @@ class Study:
 
     @cached_property
     def lookup(self) -> DataFrame:
+        """The zone list."""
         return self.inputs.lookup()
 
     @cached_property
     def polygons(self) -> DataFrame:
+        """The boundary map, in the plane."""
         return self.inputs.polygons()
 
     @cached_property
     def zone_index(self) -> ZoneIndex:
+        """The map, arranged for spatial joins."""
         return ZoneIndex(self.polygons)
 
     @cached_property
@@ -66,6 +69,7 @@ class Study:
 
     @cached_property
     def valid_trips(self) -> DataFrame:
+        """The trips that count as demand."""
         return trips.valid_trips(self.all_trips)
 
     @cached_property
@@ -92,10 +96,12 @@ class Study:
 
     @cached_property
     def stop_zones(self) -> DataFrame:
+        """Each stop with the zone that it lies in."""
         return self.zone_index.join_points_zones(self.stop_points).select(*STOP, "location_id", "location_type")
 
     @cached_property
     def station_counts(self) -> DataFrame:
+        """Stations per zone of the map. Repeated station rows count each time."""
         stations = stops.make_points(stops.filter_stations(self.inputs.gtfs("stops")))
         return coverage.station_counts(self.zone_index.join_points_polygons(stations))
 
@@ -108,14 +114,17 @@ class Study:
 
     @cached_property
     def segments(self) -> DataFrame:
+        """The straight parts of all shapes."""
         return shapes.shape_segments(self.inputs.gtfs("shapes"))
 
     @cached_property
     def shape_owners(self) -> DataFrame:
+        """The route that each shape belongs to."""
         return shapes.shape_owner(self.inputs.gtfs("trips"))
 
     @cached_property
     def shape_lines(self) -> DataFrame:
+        """Each shape as one line, with its route."""
         return shapes.attach_shape_route(shapes.build_polylines(self.inputs.gtfs("shapes")), self.shape_owners)
 
     @cached_property
@@ -130,10 +139,12 @@ class Study:
 
     @cached_property
     def origin_routes(self) -> DataFrame:
+        """The routes that meet the origin."""
         return coverage.routes_touching_zone(self.routes, self.origin_id)
 
     @cached_property
     def named_origin_routes(self) -> DataFrame:
+        """Those routes with their names."""
         return coverage.attach_route_names(self.origin_routes, self.inputs.gtfs("routes"))
 
     @cached_property
@@ -168,18 +179,22 @@ class Study:
 
     @cached_property
     def hourly_departures(self) -> DataFrame:
+        """Working-day departures per route, direction and hour."""
         return headways.weekday_trips(self.departures, self.inputs.gtfs("calendar"), self.weekday)
 
     @cached_property
     def direction_headways(self) -> DataFrame:
+        """Peak and off-peak headways per route and direction."""
         return headways.pick_direction(headways.period_headway(self.hourly_departures, self.peak_hours))
 
     @cached_property
     def route_headways(self) -> DataFrame:
+        """The headways of the direction that stands for each route."""
         return headways.nest_headway(self.direction_headways)
 
     @cached_property
     def weekday_calls(self) -> DataFrame:
+        """The timed calls of the trips that run on a working day."""
         gtfs = self.inputs.gtfs
         return schedule.calls_on(gtfs("stop_times"), gtfs("trips"), gtfs("calendar"), self.weekday)
 

@@ -23,6 +23,7 @@ from tests.builders import table, trips
 from tests.comparison import assert_rows, sql_rows
 
 FORECAST_FROM = predictions.FORECAST_FROM
+DAILY = "do_location_id bigint, pickup_date date, trip_count bigint"
 
 
 def places_off(ordered: list[float], estimate: float, fraction: str) -> int:
@@ -179,7 +180,8 @@ def test_forecast_beats_repeating_last_week(spark, city_dir):
     for row in sql_rows(city_dir, daily):
         counts[row["do_location_id"], (row["day"] - FORECAST_FROM).days] += 1
     known = {zone for zone, day in counts if day < 0}
-    recent = sum(count for (_, day), count in counts.items() if -28 <= day < 0)
+    recent, last = (sum(count for (_, day), count in counts.items() if -span <= day < 0) for span in (28, 7))
+    trust = last / (last + forecast.HALF_TRUSTED_TRIPS)
 
     rows = predictions.destination_demand_forecast(spark, city_dir).collect()
     cells = {(row.do_location_id, (row.forecast_date - FORECAST_FROM).days): row for row in rows}
@@ -187,13 +189,25 @@ def test_forecast_beats_repeating_last_week(spark, city_dir):
     assert all(row.actual_trips == counts[cell] and row.forecast_trips >= 0 for cell, row in cells.items())
     repeating = sum((counts[zone, day] - counts[zone, day % 7 - 7]) ** 2 for zone, day in cells)
     assert sum((row.actual_trips - row.forecast_trips) ** 2 for row in rows) <= repeating
-    assert sum(row.forecast_trips for row in rows) == pytest.approx(recent)
+    assert sum(row.forecast_trips for row in rows) == pytest.approx(trust * 4 * last + (1 - trust) * recent)
+
+
+def test_past_storms_do_not_spoil_the_forecast_of_a_large_city(spark):
+    rng, offsets = np.random.default_rng(1), np.arange(-337, 28)
+    season = 1 - 0.08 * np.cos((offsets - 40) * 2 * np.pi / 365)
+    usual = 50_000 * season * np.array([1.05, 1.15, 0.6, 1.45, 1.25, 0.75, 0.75])[offsets % 7]
+    storms = np.where(np.isin(offsets, [-130, -60, -19, -12]), 2.5, 1)
+    counts = rng.poisson(np.outer(usual * storms, [0.15] + [0.017] * 50))
+    dates = [FORECAST_FROM + timedelta(int(offset)) for offset in offsets]
+    rows = [(zone, dates[day], count) for (day, zone), count in np.ndenumerate(counts)]
+    days = forecast.forecast_demand(table(spark, DAILY, rows), FORECAST_FROM, 28).toPandas()
+    model, baseline = (((days.actual_trips - days[name]) ** 2).sum() for name in ("forecast_trips", "baseline_trips"))
+    assert model <= 1.1 * baseline
 
 
 def test_the_future_does_not_influence_the_forecast(spark):
-    schema = "do_location_id bigint, pickup_date date, trip_count bigint"
     past = [(1, FORECAST_FROM - timedelta(weeks=weeks), 3) for weeks in range(1, 5)]
-    daily = table(spark, schema, [*past, (1, FORECAST_FROM, 1000), (2, date(2028, 1, 1), 1000)])
+    daily = table(spark, DAILY, [*past, (1, FORECAST_FROM, 1000), (2, date(2028, 1, 1), 1000)])
     days = forecast.forecast_demand(daily, FORECAST_FROM, 7).drop("forecast_date")
     assert_rows(days, [(1, 1000, 3.0, 3)] + [(1, 0, 0.0, 0)] * 6)
 
