@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from ridegap import defaults
 from ridegap.errors import MalformedInputError, MissingColumnError
 from ridegap.jobs import boundaries, bus, candidates, demand, feeds, full_study, maps, subway, trips
+from ridegap.jobs.tables import build_tables
 from ridegap.operators.spatial import ZoneIndex
 from ridegap.operators.trips import cut_fraction
 from ridegap.plans.catalog import PLANS
@@ -192,6 +193,11 @@ def _stream(
     return stream.result()
 
 
+def _build_tables(spark, data_dir, lookup, gtfs, stops, zones, output, zones_srid=None):
+    """Store the published files as the Parquet tables that the ready-made analyses read."""
+    return build_tables(PublishedFiles(spark, data_dir, lookup, zones, zones_srid, gtfs, stops), output)
+
+
 def _analyse(spark, name, tables, output=None):
     """Run a ready-made analysis over a folder of Parquet tables."""
     result = PLANS[name](spark, tables)
@@ -215,6 +221,7 @@ _COMMANDS = {
     "ingest-boundaries": _ingest_boundaries,
     "merge-boundaries": _merge_boundaries,
     "stream": _stream,
+    "build-tables": _build_tables,
     "analyse": _analyse,
 }
 

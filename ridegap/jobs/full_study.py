@@ -14,7 +14,6 @@ from ridegap.jobs.reporting import log
 from ridegap.operators import gaps, trips
 from ridegap.session import run_together
 from ridegap.sources.delimited import scan_result_csv
-from ridegap.sources.inputs import REQUIRED_GTFS_COLUMNS
 from ridegap.study import Study
 
 # Written into a stage's folder last. It records the stage's settings and the files it wrote.
@@ -40,14 +39,6 @@ def _run_stage(spark: SparkSession, folder: str, settings: list, write: Callable
     return receipt
 
 
-def check_inputs(study: Study) -> None:
-    """Fail if any input or column that the study needs is missing."""
-    study.inputs.check_trips()
-    study.inputs.check_zones()
-    for table in REQUIRED_GTFS_COLUMNS:
-        study.inputs.check_gtfs(table)
-
-
 def run(
     study: Study,
     output_dir: str,
@@ -62,7 +53,7 @@ def run(
         paths. Turn it off if the files at those paths have changed.
     """
     cut = trips.cut_fraction(outlier_pct)
-    check_inputs(study)
+    study.inputs.check_all()
 
     def stage(name: str, settings: list, write: Callable[[str], object]) -> str:
         return _run_stage(study.spark, f"{output_dir}/{name}", [repr(study), *settings], write, resume)

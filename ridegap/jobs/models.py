@@ -1,14 +1,15 @@
-"""Jobs that fit a model, apply it and log how well it does."""
+"""Jobs that fit a model, apply it and report how well it does."""
 
 from __future__ import annotations
 
 import datetime
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegap.jobs.reporting import log, report_totals
+from ridegap.jobs.reporting import log, log_report, report_totals
 from ridegap.models import forecast, gravity
 from ridegap.models.factors import FactorModel
 from ridegap.models.rides import RideTask
@@ -17,10 +18,17 @@ from ridegap.study import Study
 from ridegap.workspace import materialize
 
 
-def train_and_score(task: RideTask, test_from: datetime.date, model_dir: str) -> DataFrame:
+class ModelRun(NamedTuple):
+    """A model's predictions, and the figures about it that the job has also logged."""
+
+    rows: DataFrame
+    report: dict
+
+
+def train_and_score(task: RideTask, test_from: datetime.date, model_dir: str) -> ModelRun:
     """Learn from rides picked up before ``test_from``, save the model, and score later rides with the saved one.
 
-    The median absolute error is logged beside that of always predicting the training median.
+    The median absolute error is reported beside that of always predicting the training median.
     """
     cutoff = F.lit(test_from).cast("timestamp_ntz")
     training = task.rides.filter(F.col("pickup_datetime") < cutoff)
@@ -34,27 +42,26 @@ def train_and_score(task: RideTask, test_from: datetime.date, model_dir: str) ->
     scored = model.predict(task.rides.filter(F.col("pickup_datetime") >= cutoff), task.prediction)
     errors = estimate_medians(
         scored, model=f"abs({task.label} - {task.prediction})", baseline=f"abs({task.label} - {baseline}D)"
-    ).first()
-    log.info("median absolute error of %s: model=%s, baseline=%s", task.prediction, errors.model, errors.baseline)
-    return scored.select(*task.shown, task.prediction)
+    )
+    report = log_report(f"median absolute error of {task.prediction}", errors.first().asDict())
+    return ModelRun(scored.select(*task.shown, task.prediction), report)
 
 
-def forecast_destinations(study: Study, first_day: datetime.date, days: int = 28) -> DataFrame:
-    """Forecast the origin's daily trips per destination; log the error beside that of repeating last week."""
+def forecast_destinations(study: Study, first_day: datetime.date, days: int = 28) -> ModelRun:
+    """Forecast the origin's daily trips per destination; report the error beside that of repeating last week."""
     daily = materialize(forecast.daily_demand(study.origin_trips), "daily-demand")
     rows = materialize(forecast.forecast_demand(daily, first_day, days), "forecast")
-    report_totals(
+    report = report_totals(
         rows,
         "squared error of the forecast",
         model="sum(pow(actual_trips - forecast_trips, 2))",
         baseline="sum(pow(actual_trips - baseline_trips, 2))",
     )
-    return rows.drop("baseline_trips")
+    return ModelRun(rows.drop("baseline_trips"), report)
 
 
-def explain_flows(study: Study) -> DataFrame:
-    """Fit the gravity model, log its coefficients, and set every zone pair's trips against it."""
+def explain_flows(study: Study) -> ModelRun:
+    """Fit the gravity model, report its coefficients, and set every zone pair's trips against it."""
     matrix = materialize(gravity.flow_matrix(study.valid_trips, study.centroids), "flow-matrix")
     model = gravity.fit_gravity(matrix)
-    log.info("fitted %s", model)
-    return gravity.expected_flows(matrix, model)
+    return ModelRun(gravity.expected_flows(matrix, model), log_report("gravity coefficients", model._asdict()))

@@ -24,8 +24,13 @@ def report_rejects(rows: DataFrame, what: str, path: str | None = None, strict:
     return count
 
 
+def log_report(what: str, figures: dict) -> dict:
+    """Log named figures on one line, and return them."""
+    log.info("%s: %s", what, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    return figures
+
+
 def report_totals(rows: DataFrame, what: str, **measures: str) -> dict:
     """Compute, log and return SQL aggregates over a stored result."""
-    totals = rows.selectExpr(*(f"{measure} AS {name}" for name, measure in measures.items())).first().asDict()
-    log.info("%s: %s", what, ", ".join(f"{name}={value}" for name, value in totals.items()))
-    return totals
+    totals = rows.selectExpr(*(f"{measure} AS {name}" for name, measure in measures.items()))
+    return log_report(what, totals.first().asDict())

@@ -18,26 +18,26 @@ FORECAST_FROM = datetime.date(2025, 12, 4)
 def fare_model(spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM) -> DataFrame:
     """Later trips with the fare that earlier ones predict: the price that a new route competes with."""
     task = rides.fare_task(Study.of_tables(spark, data_dir).valid_trips)
-    return models.train_and_score(task, test_from, scratch_folder(spark, "fare-model"))
+    return models.train_and_score(task, test_from, scratch_folder(spark, "fare-model")).rows
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM) -> DataFrame:
     """Later trips with the minutes that earlier ones predict: the running time of a new route."""
     study = Study.of_tables(spark, data_dir)
     task = rides.duration_task(study.valid_trips, study.centroids)
-    return models.train_and_score(task, test_from, scratch_folder(spark, "duration-model"))
+    return models.train_and_score(task, test_from, scratch_folder(spark, "duration-model")).rows
 
 
 def destination_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: datetime.date = FORECAST_FROM
 ) -> DataFrame:
     """Four weeks of daily airport trips per destination as forecast, beside what happened."""
-    return models.forecast_destinations(Study.of_tables(spark, data_dir), first_day)
+    return models.forecast_destinations(Study.of_tables(spark, data_dir), first_day).rows
 
 
 def gravity_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between zones against what their sizes and distance explain, to find unusual demand."""
-    return models.explain_flows(Study.of_tables(spark, data_dir))
+    return models.explain_flows(Study.of_tables(spark, data_dir)).rows
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

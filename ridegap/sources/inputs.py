@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,32 +23,46 @@ REQUIRED_GTFS_COLUMNS = {
 }
 
 
-class Inputs(Protocol):
+class Inputs(ABC):
     """The tables of one city. Each is opened only when it is asked for."""
 
     spark: SparkSession
 
+    @abstractmethod
     def raw_trips(self) -> dict[str, DataFrame]:
         """Taxi trips by service, each in its own schema."""
 
+    @abstractmethod
     def lookup(self) -> DataFrame:
         """The zone list: ``location_id, zone, borough``."""
 
+    @abstractmethod
     def polygons(self) -> DataFrame:
         """The boundary map in the plane: ``objectid, location_id, zone, borough, geometry``."""
 
+    @abstractmethod
     def gtfs(self, table: str) -> DataFrame:
         """One timetable table of all feeds, as text, with the feed in ``gtfs_source``."""
 
+    @abstractmethod
     def check_trips(self) -> None:
         """Fail unless there are trip files and each has the required columns."""
 
+    @abstractmethod
     def check_zones(self) -> None:
         """Fail unless the zone list and the boundary map exist and have the required columns."""
 
+    @abstractmethod
     def check_gtfs(self, table: str) -> None:
         """Fail unless the timetable table exists and has the required columns."""
 
+    def check_all(self) -> None:
+        """Fail if any input or column that a whole study needs is missing."""
+        self.check_trips()
+        self.check_zones()
+        for table in REQUIRED_GTFS_COLUMNS:
+            self.check_gtfs(table)
+
 
 @dataclass(frozen=True)
 class TableFolder(Inputs):

@@ -161,9 +161,11 @@ def test_an_impossible_outlier_cut_is_a_usage_error(run, capsys):
     assert "at least 0 and below 50" in capsys.readouterr().err
 
 
-def test_a_ready_made_analysis_can_be_stored(spark, run, village_dir, tmp_path):
-    run(f"analyse --name origin_ranking --tables {village_dir} --output out/ranking")
-    assert spark.read.parquet(str(tmp_path / "ranking")).filter("demand_rank = 1").first().pu_location_id == 132
+def test_analyses_run_on_tables_built_from_the_published_files(spark, run, tmp_path):
+    files = "--data-dir in/trips --lookup in/trips/taxi_zone_lookup.csv --gtfs in/bus --stops in/rail/stops.txt"
+    run(f"build-tables {files} --zones in/zones --output out/tables")
+    run("analyse --name gap_study_run --tables out/tables --output out/totals")
+    assert_rows(spark.read.parquet(str(tmp_path / "totals")), [TOTALS])
 
 
 def test_a_study_checks_all_inputs_before_it_writes(spark, town, tmp_path):

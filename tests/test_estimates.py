@@ -6,7 +6,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from statistics import median
 
@@ -19,7 +19,7 @@ from ridegap.models import clustering, forecast, gravity, rides
 from ridegap.operators import sketches
 from ridegap.plans import coverage, demand, predictions, proposals
 from ridegap.study import Study
-from tests.builders import table, trips
+from tests.builders import NOON, table, trips
 from tests.comparison import assert_rows, sql_rows
 
 FORECAST_FROM = predictions.FORECAST_FROM
@@ -170,7 +170,18 @@ def test_later_fares_do_not_influence_predictions(spark, village_dir, tmp_path):
         model_jobs.train_and_score(rides.fare_task(rows), predictions.TEST_FROM, str(tmp_path / name))
         for name, rows in (("real", real), ("altered", altered))
     )
-    assert_rows(first.drop("fare_amount"), second.drop("fare_amount").collect())
+    assert_rows(first.rows.drop("fare_amount"), second.rows.drop("fare_amount").collect())
+
+
+def test_the_saved_model_predicts_for_unseen_rides_and_its_errors_are_reported(spark, tmp_path):
+    later = datetime(2025, 11, 1)
+    earlier_rides = [(NOON, "yellow", 1, 1.0, 10.0)] * 60 + [(NOON, "yellow", 2, 9.0, 50.0)] * 40
+    later_rides = [(later, "yellow", 2, 9.0, 50.0)] * 2 + [(later, None, None, 1e9, 10.0), (None, None, 1, 1.0, 5.0)]
+    columns = "pickup_datetime operator pu_location_id trip_distance fare_amount"
+    task = rides.fare_task(trips(spark, columns, earlier_rides + later_rides))
+    run = model_jobs.train_and_score(task, later.date(), str(tmp_path))
+    assert sorted(row.predicted_fare for row in run.rows.collect()) == pytest.approx([10, 50, 50], rel=0.01)
+    assert run.report == pytest.approx({"model": 0, "baseline": 40}, abs=0.1)
 
 
 def test_forecast_beats_repeating_last_week(spark, city_dir):
