@@ -1,9 +1,9 @@
 """Plane geometry as column expressions.
 
 A *vertex* is ``struct<x, y>`` and a *path* is an array of vertices. A *geometry* is an array of
-pieces, each an array of rings with the shell first. A *segment* is ``struct<x1, y1, x2, y2>``; a
-polygon *edge* is a segment that also carries the ``objectid``, ``piece`` and ``ring`` it belongs
-to. Arguments are column names or SQL expressions.
+pieces, each an array of rings with the shell first. A *segment* has ``x1, y1, x2, y2``, as the
+fields of a struct or as the columns of an aliased table. A polygon *edge* is a segment that also
+has the ``objectid``, ``piece`` and ``ring`` it belongs to. Arguments are names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -64,11 +64,6 @@ def distance(x1: str, y1: str, x2: str, y2: str) -> Column:
     return F.expr(_distance(x1, y1, x2, y2))
 
 
-def segment_between(start: str, end: str) -> Column:
-    """The segment from one vertex to another."""
-    return F.expr(f"named_struct('x1', {start}.x, 'y1', {start}.y, 'x2', {end}.x, 'y2', {end}.y)")
-
-
 def segment_length(segment: str) -> Column:
     """The distance between a segment's ends."""
     return F.expr(_length(segment))

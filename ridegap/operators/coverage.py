@@ -112,7 +112,8 @@ def route_zone_lengths(segments: DataFrame, owners: DataFrame, index: ZoneIndex)
         return on_routes(per_shape, owners).groupBy(*ROUTE, *keys).agg(F.sum("length_ft").alias(name))
 
     inside = per_route(index.lengths_in_zones(segments, SHAPE), "length_ft", "location_id")
-    overall = per_route(segments.groupBy(*SHAPE).agg(F.sum(segment_length("segment")).alias("length_ft")), "total_ft")
+    whole_shapes = segments.alias("segment").groupBy(*SHAPE).agg(F.sum(segment_length("segment")).alias("length_ft"))
+    overall = per_route(whole_shapes, "total_ft")
     return (
         inside.filter(F.col("length_ft") >= MIN_LENGTH_FT)
         .join(overall, ROUTE)

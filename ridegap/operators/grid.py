@@ -39,7 +39,7 @@ class Grid:
 
     @classmethod
     def over(cls, edges: DataFrame, cell_size: float | None = None) -> Grid:
-        """Measure a table of ``edge`` rows, in one small aggregation."""
+        """Measure a table of edges aliased ``edge``, in one small aggregation."""
         extent = (F.expr(f"{end}(edge.{axis}1)") for axis in "xy" for end in ("min", "max"))
         measures = edges.agg(F.count("*"), F.sum(segment_length("edge")), *extent).first()
         count, length, *bounds = (value or 0 for value in measures)

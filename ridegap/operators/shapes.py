@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegap.functions.geometry import path_length, path_segments, segment_between
+from ridegap.functions.geometry import path_length, path_segments
 from ridegap.functions.parsing import is_digits
 from ridegap.functions.projection import is_usable_position, to_plane
 from ridegap.operators.keys import ROUTE, SHAPE
@@ -48,7 +48,7 @@ def build_polylines(shapes: DataFrame) -> DataFrame:
 
 
 def shape_segments(shapes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row per ``segment`` of the lines of :func:`build_polylines`, without gathering any line.
+    """The segments ``x1, y1, x2, y2`` of the lines of :func:`build_polylines`, without gathering any line.
 
     A shape is cut into blocks of sequence numbers, so a huge one is spread over many tasks, and
     copies of a vertex collapse before the shuffle. Only the blocks' end points meet, to be joined
@@ -61,7 +61,7 @@ def shape_segments(shapes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     within = (
         blocks.filter("vertex_count >= 2")
         .withColumn("path", F.sort_array("vertices"))
-        .select(*SHAPE, F.explode(path_segments("path")).alias("segment"), F.lit(False).alias("is_start"))
+        .select(*SHAPE, F.inline(path_segments("path")), F.lit(False).alias("is_start"))
     )
 
     in_order = Window.partitionBy(*SHAPE).orderBy("block")
@@ -69,10 +69,9 @@ def shape_segments(shapes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     between = (
         ends.withColumns({"previous": F.lag("tail").over(in_order), "next_block": F.lead("block").over(in_order)})
         .filter("vertex_count >= 2 OR previous IS NOT NULL OR next_block IS NOT NULL")
-        .select(
-            *SHAPE,
-            segment_between("coalesce(previous, head)", "head").alias("segment"),
-            F.isnull("previous").alias("is_start"),
+        .withColumn("start", F.coalesce("previous", "head"))
+        .selectExpr(
+            *SHAPE, "start.x AS x1", "start.y AS y1", "head.x AS x2", "head.y AS y2", "previous IS NULL AS is_start"
         )
     )
     return within.unionByName(between)

@@ -23,6 +23,8 @@ MAX_BROADCAST_EDGES = 1_000_000
 # A computed point this near to a boundary, in feet, lies on it.
 _SLACK = 1e-7
 
+_EDGE_LIST = "collect_list(struct(x1, y1, x2, y2, objectid, piece, ring)) AS edges"
+
 
 def _unless_in_core(in_core: Column, otherwise: Column) -> Column:
     return F.when(F.expr("x > core_west AND x < core_east"), in_core).otherwise(otherwise)
@@ -61,15 +63,15 @@ class ZoneIndex:
     def join_lines_zones(self, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per line and polygon that share any point: ``keys, location_id, objectid``.
 
-        ``segments`` holds each line's ``segment`` rows, with ``is_start`` on its first. A line
+        ``segments`` holds each line's rows ``x1, y1, x2, y2``, with ``is_start`` on its first. A line
         that touches no edge of a polygon is wholly inside or outside it, so one point decides.
         """
         touching = (
-            self._look_up(self._grid.cells_along(segments, "segment"), self._edge_cells, CELL)
+            self._look_up(self._grid.cells_along(segments.alias("segment"), "segment"), self._edge_cells, CELL)
             .filter(geometry.segments_meet("segment", "edge"))
-            .select(*keys, "location_id", "edge.objectid")
+            .select(*keys, "location_id", "objectid")
         )
-        starts = segments.filter("is_start").selectExpr(*keys, "segment.x1 AS x", "segment.y1 AS y")
+        starts = segments.filter("is_start").selectExpr(*keys, "x1 AS x", "y1 AS y")
         return touching.unionByName(self.join_points_polygons(starts).drop("x", "y")).distinct()
 
     def lengths_in_zones(self, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,12 +97,11 @@ class ZoneIndex:
         The *core* is the part around the strip's middle that no edge enters. All its points lie in
         the same polygons, so that most points need no test of their own.
         """
-        heights = "edge.y1, edge.y2"
-        each_strip = self._grid.each_strip_y(f"least({heights}) - {_SLACK}D", f"greatest({heights}) + {_SLACK}D")
+        each_strip = self._grid.each_strip_y(f"least(y1, y2) - {_SLACK}D", f"greatest(y1, y2) + {_SLACK}D")
         strips = self._edges.withColumn("strip_y", each_strip).groupBy("location_id", "strip_y").agg(
-            F.collect_list("edge").alias("edges"),
-            F.expr(f"min(least(edge.x1, edge.x2)) - {_SLACK}D").alias("west"),
-            F.expr(f"max(greatest(edge.x1, edge.x2)) + {_SLACK}D").alias("east"),
+            F.expr(_EDGE_LIST),
+            F.expr(f"min(least(x1, x2)) - {_SLACK}D").alias("west"),
+            F.expr(f"max(greatest(x1, x2)) + {_SLACK}D").alias("east"),
         )
         middle_x, middle_y = "((west + east) / 2)", f"((strip_y + 0.5D) * {self._grid.strip_height}D)"
         west_ends = f"transform(edges, e -> if(least(e.x1, e.x2) <= {middle_x}, greatest(e.x1, e.x2), west))"
@@ -128,19 +129,19 @@ class ZoneIndex:
 
         No part crosses a boundary, so its midpoint tells which zones it lies in.
         """
-        edges = self._edge_cells.groupBy(*CELL).agg(F.collect_list("edge").alias("edges"))
-        moving = segments.filter("segment.x1 != segment.x2 OR segment.y1 != segment.y2")
+        edges = self._edge_cells.groupBy(*CELL).agg(F.expr(_EDGE_LIST))
+        moving = segments.filter("x1 != x2 OR y1 != y2").alias("segment")
         inner_cuts = "coalesce(sort_array(filter(crossings, t -> t > enters AND t < leaves)), array())"
         return (
             self._look_up(self._grid.clip_to_cells(moving, "segment"), edges, CELL, "left")
             .withColumn("crossings", geometry.crossing_fractions("segment", "edges"))
             .withColumn("cuts", F.expr(f"concat(array(enters), {inner_cuts}, array(leaves))"))
-            .selectExpr(*keys, "segment", "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (t0, t1)")
+            .selectExpr("*", "inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS (t0, t1)")
             .filter("t1 > t0")
             .select(
                 *keys,
-                F.expr("segment.x1 + (segment.x2 - segment.x1) * (t0 + t1) / 2").alias("x"),
-                F.expr("segment.y1 + (segment.y2 - segment.y1) * (t0 + t1) / 2").alias("y"),
+                F.expr("x1 + (x2 - x1) * (t0 + t1) / 2").alias("x"),
+                F.expr("y1 + (y2 - y1) * (t0 + t1) / 2").alias("y"),
                 (geometry.segment_length("segment") * F.expr("t1 - t0")).alias("length_ft"),
             )
         )

@@ -33,7 +33,7 @@ def _without_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _zone_spans(polygons: DataFrame, radius: float, lines_across: int) -> DataFrame:
     """``location_id, y, west, east``: the stretches of the sample lines that lie in each zone."""
-    edges = polygon_edges(polygons).select("location_id", "edge.*")
+    edges = polygon_edges(polygons)
     spans = [F.expr(f"sum(abs({axis}2 - {axis}1)) / 2 AS {name}") for axis, name in (("x", "width"), ("y", "height"))]
     zones = edges.groupBy("location_id").agg(*spans).join(zone_centroids(polygons), "location_id")
     spacing = f"greatest(least(area_sq_ft / width, {2 * radius}D) / {lines_across}, height / {_MOST_LINES})"

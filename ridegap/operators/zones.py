@@ -25,10 +25,9 @@ def polygon_rings(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def polygon_edges(polygons: DataFrame) -> DataFrame:
-    """One row per ``edge`` of every ring, with its zone's ``location_id``."""
+    """One row per edge of every ring, aliased ``edge``: ``location_id, objectid, piece, ring, x1, y1, x2, y2``."""
     rings = polygon_rings(polygons, ["location_id", "objectid"])
-    segments = rings.select("location_id", "objectid", "piece", "ring", F.inline(path_segments("vertices")))
-    return segments.selectExpr("location_id", "struct(x1, y1, x2, y2, objectid, piece, ring) AS edge")
+    return rings.select("location_id", "objectid", "piece", "ring", F.inline(path_segments("vertices"))).alias("edge")
 
 
 def zone_centroids(polygons: DataFrame, keys: Sequence[str] = ("location_id",)) -> DataFrame:
@@ -60,8 +59,8 @@ def dissolve_zone(polygons: DataFrame, keys: Sequence[str] = ("location_id",)) -
 
 def border_links(polygons: DataFrame) -> DataFrame:
     """Links ``source, target`` that join up all zones sharing an edge. A corner is not enough."""
-    borders = polygon_edges(polygons).filter("edge.x1 != edge.x2 OR edge.y1 != edge.y2").selectExpr(
-        "location_id", "sort_array(array(array(edge.x1, edge.y1), array(edge.x2, edge.y2))) AS border"
+    borders = polygon_edges(polygons).filter("x1 != x2 OR y1 != y2").selectExpr(
+        "location_id", "sort_array(array(array(x1, y1), array(x2, y2))) AS border"
     )
     lowest_zone = F.min("location_id").over(Window.partitionBy("border"))
     return borders.select(F.col("location_id").alias("source"), lowest_zone.alias("target"))

@@ -14,7 +14,7 @@ from ridegap.operators import shapes, zones
 from ridegap.operators.grid import Grid
 from ridegap.operators.spatial import ZoneIndex
 from tests.builders import box, gtfs, polygons, project, table
-from tests.comparison import assert_rows, assert_same_rows
+from tests.comparison import assert_rows
 
 # A square with a hole and a notch in its north side, and an island.
 NOTCHED = [(0, 0), (0, 10), (4, 10), (4, 7), (6, 7), (6, 10), (10, 10), (10, 0), (0, 0)]
@@ -31,8 +31,8 @@ every_index = pytest.mark.parametrize("options", INDEXES.values(), ids=INDEXES)
 
 
 def segments(spark, paths: dict):
-    rows = [(name, (*a, *b), n == 0) for name, path in paths.items() for n, (a, b) in enumerate(pairwise(path))]
-    return table(spark, "name string, segment struct<x1:double,y1:double,x2:double,y2:double>, is_start boolean", rows)
+    rows = [(name, *a, *b, n == 0) for name, path in paths.items() for n, (a, b) in enumerate(pairwise(path))]
+    return table(spark, "name string, x1 double, y1 double, x2 double, y2 double, is_start boolean", rows)
 
 
 def cross(origin, a, b):
@@ -208,15 +208,9 @@ def test_lines_follow_the_numeric_order_of_their_vertices(shape_rows):
 
 @pytest.mark.parametrize("block_size", [1, 3, shapes.BLOCK_SIZE])
 def test_segments_do_not_depend_on_the_block_size(shape_rows, block_size):
-    rows = shapes.shape_segments(shape_rows, block_size).collect()
-    assert_same_rows(
-        [(row.shape_id, *row.segment) for row in rows if not row.is_start],
-        [(name, *a, *b) for name, line in LINES.items() for a, b in pairwise(line) if a != b],
-    )
-    assert_same_rows(
-        [(row.shape_id, *row.segment) for row in rows if row.is_start],
-        [(name, *line[0], *line[0]) for name, line in LINES.items()],
-    )
+    rows = shapes.shape_segments(shape_rows, block_size).drop("gtfs_source")
+    moving = [(name, *a, *b, False) for name, line in LINES.items() for a, b in pairwise(line) if a != b]
+    assert_rows(rows, moving + [(name, *line[0], *line[0], True) for name, line in LINES.items()])
 
 
 def test_the_lowest_trip_id_owns_a_shape_even_without_a_route(spark):
