@@ -14,6 +14,9 @@ from ridegap.sources import schemas
 # RFC 4180 quoting, with spaces kept as part of a value.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# True of a line of text, in the column ``value``, that ends inside a quoted field.
+LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
 # Spark reads a quoted empty text as null unless some other text is declared to mean null.
 _UNUSED_NULL_TEXT = "\x00"
 
@@ -23,7 +26,10 @@ def _text_as_null(rows: DataFrame, null_value: str | None) -> DataFrame:
 
 
 def _scan_text_columns(spark: SparkSession, path: str, what: str, required: Sequence[str]) -> DataFrame:
-    rows = spark.read.csv(filesystem.find(spark, path, what), header=True, multiLine=True, **DIALECT)
+    """A file's columns as text, under lower-case names. Many tasks read it, unless a value spans lines."""
+    paths = filesystem.find(spark, path, what)
+    spans_lines = not spark.read.text(paths).filter(LEAVES_QUOTE_OPEN).isEmpty()
+    rows = spark.read.csv(paths, header=True, multiLine=spans_lines, **DIALECT)
     rows = rows.toDF(*(name.strip().lower() for name in rows.columns))
     schemas.require_columns(rows.columns, required, path)
     return rows

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridegap import filesystem
 from ridegap.functions.parsing import unescape_path
 from ridegap.sources import schemas
-from ridegap.sources.delimited import DIALECT
+from ridegap.sources.delimited import DIALECT, LEAVES_QUOTE_OPEN
 from ridegap.workspace import materialize
 
 # FEED/TABLE.txt, which is a file or a folder of part files that each start with a header.
@@ -25,8 +25,6 @@ _FEED_FILE = r"/([^/]+)/([a-z_]+)\.txt(?:/[^/]+)?$"
 # Every header names one of these columns. Other lines seldom do, so few are left to find the first among.
 _MAY_BE_HEADER = "file_block_start = 0 AND (contains(value, '_id') OR contains(value, 'agency_name'))"
 
-_LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-
 
 class FeedFolders:
     """Many feeds, read as one table of text per GTFS file name.
@@ -47,10 +45,10 @@ class FeedFolders:
     @cached_property
     def _files(self) -> DataFrame:
         """Per file: its feed, its table, its ``header`` fields and their ``names``, and ``spans_lines``."""
-        telling = self._lines.filter(f"{_MAY_BE_HEADER} OR {_LEAVES_QUOTE_OPEN}")
+        telling = self._lines.filter(f"{_MAY_BE_HEADER} OR {LEAVES_QUOTE_OPEN}")
         files = telling.withColumn("line_no", F.monotonically_increasing_id()).groupBy("file_path").agg(
             F.expr(f"min_by(value, line_no) FILTER (WHERE {_MAY_BE_HEADER}) AS first_line"),
-            F.expr(f"any({_LEAVES_QUOTE_OPEN}) AS spans_lines"),
+            F.expr(f"any({LEAVES_QUOTE_OPEN}) AS spans_lines"),
         )
         fields = """transform(split(replace(first_line, '"'), ','), field -> nullif(field, ''))"""
         described = files.withColumn("header", F.expr(fields)).select(

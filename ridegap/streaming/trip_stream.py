@@ -12,10 +12,7 @@ from ridegap import filesystem
 from ridegap.errors import MalformedInputError
 from ridegap.operators.trips import union_trips
 from ridegap.sources.stored_table import StoredTable
-from ridegap.sources.trips import FAMILIES, name_source_file
-
-# Matches one of the characters that are special in a glob pattern.
-_GLOB_CHARACTER = r"[\{\}\[\]\*\?\\]"
+from ridegap.sources.trips import FAMILIES, check_trip_files, name_source_file
 
 
 @dataclass(frozen=True)
@@ -51,11 +48,16 @@ class TripStream:
             raw[family.service] = name_source_file(reader.parquet(family.pattern(self.trip_dir)), family)
         return union_trips(raw)
 
-    def _check_file_names(self) -> None:
-        """Spark's file source reads a batch's other files twice if one has a glob character in its name."""
+    def _check_new_files(self, checked: set[filesystem.Entry]) -> None:
+        """Fail on a file that would be read wrongly without notice. Sound files are added to ``checked``."""
         for family in FAMILIES:
-            for file in filesystem.glob(self.spark, f"{self.trip_dir}/{family.file_prefix}*{_GLOB_CHARACTER}*.parquet"):
-                raise MalformedInputError(f"a streamed file's name may not hold a bracket or a wildcard: {file.path}")
+            files = [file for file in filesystem.glob(self.spark, family.pattern(self.trip_dir)) if file not in checked]
+            for file in files:
+                # Spark's file source reads a batch's other files twice if one name holds a glob character.
+                if file.pattern != file.path:
+                    raise MalformedInputError(f"a streamed file's path may not hold a bracket or wildcard: {file.path}")
+            check_trip_files(self.spark, {family: files})
+            checked.update(files)
 
     def feed(
         self, rows: DataFrame, mode: str, table: StoredTable, commit: Callable[[DataFrame, dict], None]
@@ -67,10 +69,11 @@ class TripStream:
         checkpoint = f"{self.store_dir}/checkpoint"
         if table.exists and not filesystem.exists(self.spark, f"{checkpoint}/offsets/*"):
             raise FileNotFoundError(f"{checkpoint} is gone, so there is no telling which files the table holds")
-        self._check_file_names()
+        checked: set[filesystem.Entry] = set()
+        self._check_new_files(checked)
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
-            self._check_file_names()
+            self._check_new_files(checked)
             if batch_id > table.progress.get("batch_id", -1):
                 commit(batch, {"batch_id": batch_id})
             elif mode != "append":

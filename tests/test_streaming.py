@@ -6,10 +6,11 @@ import math
 import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ridegap.errors import MalformedInputError
+from ridegap.errors import MalformedInputError, MissingColumnError
 from ridegap.sources.inputs import PublishedFiles
 from ridegap.sources.stored_table import StoredTable
 from ridegap.streaming import demand, ingest
@@ -115,6 +116,17 @@ def test_a_file_name_that_would_double_a_batch_is_refused(stream, tmp_path, char
         demand.follow_hourly_pickups(stream)
 
 
+def test_a_file_without_a_required_column_is_refused_before_it_is_taken_in(stream, tmp_path):
+    name = "yellow_tripdata_2025-03.parquet"
+    write_trip_file(tmp_path / "landing", name, [RESENT])
+    pq.write_table(pq.read_table(tmp_path / "landing" / name).drop_columns("fare_amount"), tmp_path / "landing" / name)
+    with pytest.raises(MissingColumnError, match="fare_amount"):
+        demand.follow_hourly_pickups(stream)
+    write_trip_file(tmp_path / "landing", name, [RESENT])
+    demand.follow_hourly_pickups(stream).awaitTermination()
+    assert_rows(stream.result(), [(132, SKIPPED_HOUR, 1, 1, 10.0)])
+
+
 def test_a_table_without_its_saved_progress_is_refused(spark, stream):
     StoredTable(spark, stream.table_dir).replace(spark.range(1), {"batch_id": 5})
     with pytest.raises(FileNotFoundError, match="checkpoint"):
