@@ -36,7 +36,7 @@ def _assign(points: DataFrame, centers: Centers) -> DataFrame:
 
 
 def _add_seeds(points: DataFrame, centers: Centers, count: int) -> Centers:
-    """Fill up to ``count`` centres, each time with the point that is served worst."""
+    """Fill up to ``count`` centres, each time with the point that is served worst, or first the busiest."""
     while len(centers) < count:
         apart = _assign(points, centers).filter("NOT squared_distance <=> 0")
         worst = apart.orderBy(F.expr("-trip_count * coalesce(squared_distance, 1)"), "features").first()

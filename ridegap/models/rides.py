@@ -31,16 +31,16 @@ def _time_features() -> dict[str, Column]:
 
 def fare_task(trips: DataFrame) -> RideTask:
     """Predict a valid trip's fare from its distance, operator, time of day and zones."""
-    rides = trips.select(*TRIP_COLUMNS).withColumns(
-        _time_features() | {"distance_band": F.expr("floor(ln(trip_distance) * 12)")}
-    )
+    # A band of distances is about 9 percent wide, and a range is four bands.
+    band = F.floor(F.ln("trip_distance") * 12)
+    features = _time_features() | {"distance_band": band, "distance_range": F.shiftright(band, 2)}
+    rides = trips.select(*TRIP_COLUMNS).withColumns(features)
     terms = (
         Term(("distance_band",), prior=0.1, clip=3.0),
         Term(("service_type", "operator", "distance_range"), prior=3, clip=0.5),
         Term(("service_type", "is_weekend", "pickup_hour"), prior=10, clip=0.25),
         Term(("service_type", "pu_location_id", "do_location_id"), prior=8, clip=0.2),
     )
-    rides = rides.withColumn("distance_range", F.shiftright("distance_band", 2))
     return RideTask(rides, "fare_amount", "predicted_fare", terms, TRIP_COLUMNS)
 
 
@@ -52,6 +52,7 @@ def duration_task(trips: DataFrame, centroids: DataFrame) -> RideTask:
     for end in ("pu", "do"):
         places = centers.selectExpr(f"location_id AS {end}_location_id", f"x AS {end}_x", f"y AS {end}_y")
         rides = rides.join(places, f"{end}_location_id", "left")
+    # Bands widen from a sixth of a mile at one mile to half a mile at ten. Unmapped zones share the null band.
     band = F.floor(F.sqrt(distance("pu_x", "pu_y", "do_x", "do_y")) / 6)
     rides = rides.select(*shown, band.alias("distance_band")).withColumns(_time_features())
     terms = (

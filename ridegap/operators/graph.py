@@ -29,9 +29,11 @@ def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
     if not ends:
         return
     links = np.concatenate(ends, axis=1)
+    # Multiplying by an odd number, with overflow, shuffles the ids in the same way in every task.
     multiplier = np.random.default_rng(seed).integers(2**62, 2**63) | 1
     ranks, first, positions = np.unique(links.ravel() * multiplier, return_index=True, return_inverse=True)
     nodes, positions = links.ravel()[first], positions.reshape(2, -1)
+    # Union-find on arrays: hang each tree under the lowest one it is linked to, then flatten the trees.
     roots = np.arange(len(nodes))
     while (roots[positions[0]] != roots[positions[1]]).any():
         linked = roots[positions]
@@ -74,6 +76,7 @@ def attach_component(rows: DataFrame, node: str, links: DataFrame, links_per_tas
             break
         links = _distinct_links(_follow(_follow(links, "source", passes[-1]), "target", passes[-1]))
 
+    # Chaining the passes from the last to the first keeps all but the final join small.
     labelled = rows.withColumn("component", F.col(node))
     if not passes:
         return labelled

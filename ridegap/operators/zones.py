@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap.functions.geometry import path_segments, ring_moments
+from ridegap.workspace import materialize
+
+# What identifies a release, in the order in which releases supersede one another.
+_RELEASE = ["modified_at", "file_path"]
 
 
 def polygon_rings(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,12 +75,12 @@ def newest_outlines(features: DataFrame) -> DataFrame:
 
     Features that belong to no release, and so have no date, are the oldest.
     """
-    dated = features.withColumn("release", F.struct("modified_at", "file_path"))
-    newest = dated.groupBy("location_id").agg(F.max("release").alias("release"))
+    dated = features.withColumn("release", F.struct(*_RELEASE))
+    newest = materialize(dated.groupBy("location_id").agg(F.max("release").alias("release")), "newest-releases")
     return dated.join(newest, ["location_id", "release"], "left_semi").select(*features.columns)
 
 
 def upsert_outlines(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The map after a delivery. Neither arrival order nor repeated delivery changes it."""
-    others = stored.join(delivered.select("file_path").distinct(), "file_path", "left_anti")
+    others = stored.join(delivered.select(*_RELEASE).distinct(), _RELEASE, "left_anti")
     return newest_outlines(delivered.unionByName(others))

@@ -168,6 +168,14 @@ def test_the_newest_release_wins_in_any_order(spark, tmp_path, order):
     )
 
 
+def test_a_late_older_edition_of_the_same_file_replaces_nothing(spark, tmp_path):
+    newer = file_table(spark, shapefile_set("zones", [[box(0, 0, 3, 1)]] * 2, [1, 2]))
+    older = file_table(spark, shapefile_set("zones", [[box(0, 0, 2, 1)]], [1]), datetime(2024, 1, 1))
+    for edition in (newer, older):
+        stored = jobs.upsert_releases(edition, polygons(spark, []), str(tmp_path))
+    assert_rows(jobs.describe_map(stored), [(zone, "zones.shp", NOON, 1, 3.0) for zone in (1, 2)])
+
+
 @pytest.fixture(scope="module")
 def sample_files(city_dir) -> dict[str, bytes]:
     return {row["file_path"]: row["content"] for row in pq.read_table(f"{city_dir}/boundary_files.parquet").to_pylist()}
