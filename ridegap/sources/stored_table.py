@@ -52,20 +52,17 @@ class StoredTable:
         """What the writer recorded with its last commit, such as the input it has taken in."""
         return self._commit["progress"]
 
-    def read(self) -> DataFrame:
-        """The rows of the last commit."""
+    def read(self, beside: DataFrame | None = None) -> DataFrame:
+        """The rows of the last commit, or only those of the partitions that the rows ``beside`` fall into."""
         if not self.exists:
             raise FileNotFoundError(f"nothing is stored at {self._path}")
-        return self._read(self._commit["folders"], StructType.fromJson(self._commit["schema"]))
+        partitions = self._commit["folders"] if beside is None else self._partitions_of(beside)
+        return self._read(partitions, StructType.fromJson(self._commit["schema"]))
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, self._commit["folders"], progress)
 
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        return self._read(self._partitions_of(rows), rows.schema)
-
     def in_stored_partition(self) -> Column:
         """Whether a row falls into a partition that holds rows already."""
         return F.expr(self._commit["partitioning"]).isin([int(value) for value in self._commit["folders"]])

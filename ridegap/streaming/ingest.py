@@ -29,10 +29,14 @@ def follow_trips(stream: TripStream) -> StreamingQuery:
     table = StoredTable(stream.spark, stream.table_dir, by_month("pickup_datetime"))
 
     def insert(arrived: DataFrame, progress: dict) -> None:
+        if not table.exists:
+            table.append(arrived.distinct(), progress)
+            return
         row_hash = F.xxhash64(*arrived.columns)
-        late = arrived.filter(table.in_stored_partition())
-        with materialized(late.select(row_hash.alias("late_hash")).distinct(), "late-trips") as hashes:
-            suspects = table.read_beside(late).join(hashes, row_hash == F.col("late_hash"), "left_semi")
+        keys = arrived.filter(table.in_stored_partition()).select("pickup_datetime", row_hash.alias("late_hash"))
+        with materialized(keys.distinct(), "late-trips") as late:
+            hashes = late.select("late_hash")
+            suspects = table.read(beside=late).join(hashes, row_hash == F.col("late_hash"), "left_semi")
             table.append(_unseen(arrived, suspects), progress)
 
     return stream.feed(stream.trips().drop("source_file"), "append", table, insert)
