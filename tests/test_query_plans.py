@@ -59,7 +59,8 @@ def test_a_trip_with_most_of_the_calls_is_split_over_tasks(spark, study, capsys)
     calls = schedule.calls_on(stop_times, gtfs("trips"), gtfs("calendar"), "monday")
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     settings = {f"spark.sql.adaptive.{name}": "64k" for name in sizes}
-    with overridden(spark, settings | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+    settings |= {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false", "spark.sql.files.minPartitionNum": "8"}
+    with overridden(spark, settings):
         assert "skew=true" in executed_plan(schedule.departure_gaps(calls), capsys)
 
 
