@@ -68,9 +68,8 @@ def attach_component(rows: DataFrame, node: str, links: DataFrame, links_per_tas
         tasks = math.ceil(links.count() / links_per_task)
         if tasks == 0:
             break
-        found = links.repartition(tasks, "source", "target").mapInArrow(
-            partial(_local_roots, seed=seed), "node bigint, root bigint, root_rank bigint"
-        )
+        dealt = links.coalesce(1) if tasks == 1 else links.repartition(tasks, "source", "target")
+        found = dealt.mapInArrow(partial(_local_roots, seed=seed), "node bigint, root bigint, root_rank bigint")
         passes.append(materialize(found.groupBy("node").agg(F.min_by("root", "root_rank").alias("root")), "roots"))
         if tasks == 1:
             break
