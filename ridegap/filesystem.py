@@ -93,6 +93,13 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not replaced, because {entry.name} in it is no part of a result")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full name, with its file system."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
