@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ridegap.llm.arrays import GOLDEN, Ragged, hash_words, ranges
 from ridegap.llm.batches import add_columns, text_or_empty
 from ridegap.llm.bm25 import BlockMaxIndex, weigh_terms
+from ridegap.llm.sieve import drop_few
 from ridegap.workspace import materialize
 
 _LEAK = "item_id bigint, score double, question_overlap double, answer_overlap double"
@@ -156,8 +157,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with all their columns, in whose text :func:`find_leaks` found nothing."""
-    leaked = leaks.select("text_hash")
-    return docs.join(leaked, _text_hash() == leaked["text_hash"], "left_anti")
+    return drop_few(docs, _text_hash(), leaks.select("text_hash"))
 
 
 def as_completion_items(benchmark: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ridegap.llm.arrays import Ragged, ranges
 from ridegap.llm.batches import add_columns, text_or_empty
+from ridegap.llm.sieve import drop_few, join_few
 from ridegap.llm.superminhash import band_keys, shingle_sets
 from ridegap.operators.balance import skew_safe_join, spread
 from ridegap.operators.graph import attach_component
@@ -169,7 +170,7 @@ def _exhaustive_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _near_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links that connect the same distinct sets as all their similar candidate pairs do."""
-    seated = texts.join(materialize(_neighbourhoods(sets), "seats"), "key").drop("key").distinct()
+    seated = join_few(texts, materialize(_neighbourhoods(sets), "seats"), "key").drop("key").distinct()
     members = materialize(_sketch(seated, similarity), "members")
     hub = F.max(F.struct("reach", "set_digest"))["set_digest"].alias("hub")
     sizes = members.groupBy("neighbourhood").agg(_block_count(similarity), hub)
@@ -218,10 +219,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     groups = group_near_duplicates(docs, similarity).filter("doc_id IS NOT NULL")
     surplus = materialize(groups.groupBy("doc_id", "kept").count().filter("count > 1 OR NOT kept"), "surplus")
-    single = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    single = drop_few(docs, F.col("doc_id").cast("bigint"), surplus.select("doc_id"))
     repeated = surplus.filter("kept").select("doc_id")
     if repeated.isEmpty():
         return single
-    rows = docs.select("doc_id", text_or_empty("text").alias("text"), F.struct("*").alias("row"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"), F.struct("*").alias("row"))
     first = F.min_by("row", F.struct("text", F.col("row").cast("string"))).alias("row")
-    return single.union(skew_safe_join(rows, repeated, ["doc_id"]).groupBy("doc_id").agg(first).select("row.*"))
+    return single.union(join_few(rows, repeated, "doc_id").groupBy("doc_id").agg(first).select("row.*"))
