@@ -21,7 +21,7 @@ def bounded_sample(rows: DataFrame, limit: int, by: str | None = None) -> DataFr
     counts = rows.filter(label.isNotNull()).groupBy(label).count().take(MOST_CLASSES + 1)
     if len(counts) > MOST_CLASSES:
         raise ValueError(f"{by} has more than {MOST_CLASSES} values, which is too many for a class label")
-    if not counts:
+    if not counts or not limit:
         return rows.limit(0)
     shares = F.create_map(*(F.lit(part) for name, count in counts for part in (name, limit / len(counts) / count)))
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(2**53)) / 2**53 / F.try_element_at(shares, label)
