@@ -20,8 +20,8 @@ _ROW_SIZE = 256
 
 
 def text_or_empty(name: str) -> Column:
-    """A text column with nulls as empty texts and malformed bytes as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+    """A text column with nulls as empty texts."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def spare_name() -> str:
@@ -29,12 +29,21 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def well_formed(texts: pa.Array) -> pa.Array:
+    """Texts without nulls, with U+FFFD for bytes that are not UTF-8. Arrow checks that far quicker than the JVM."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([data.decode(errors="replace") for data in texts.cast(pa.binary()).to_pylist()])
+    return texts.cast(pa.string())
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists without nulls into slices of about ``size`` bytes or elements. Rows stay whole."""
     is_list = pa.types.is_list(values.type)
     sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
     for start, end in runs(sizes.to_numpy() + _ROW_SIZE, size):
-        yield values[start:end] if is_list else values[start:end].cast(pa.string())
+        yield values[start:end] if is_list else well_formed(values[start:end])
 
 
 def add_columns(

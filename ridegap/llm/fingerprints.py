@@ -33,9 +33,9 @@ def _digest(level: bytes, children: Iterable[bytes]) -> bytes:
     return sha256(level + b"".join(children)).digest()
 
 
-def _build(text: str) -> dict:
+def _build(data: bytes) -> dict:
     groups = [[]]
-    for match in _PARAGRAPH.finditer(text):
+    for match in _PARAGRAPH.finditer(data.decode(errors="replace")):
         paragraph = match[0]
         digest = _digest(b"P", [paragraph.encode()])
         groups[-1].append((digest, *match.span()))
@@ -101,7 +101,7 @@ def merkle_tree(text: str) -> Column:
     Paragraphs carry their place in code points from 0, end exclusive. A null text has the tree of
     the empty text, which has a root and no sections.
     """
-    return _in_python(_build, _TREE, text_or_empty(text))
+    return _in_python(_build, _TREE, text_or_empty(text).cast("binary"))
 
 
 def compare_trees(old: Column, new: Column) -> Column:

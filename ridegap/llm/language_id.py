@@ -128,16 +128,16 @@ def _calibrate(model: LanguageClassifier, snippets: list[Example], precision: fl
 
 
 def train_language_classifier(
-    docs: DataFrame, sample_rows: int = 8000, sample_chars: int = 1000, steps: int = 16_000, precision: float = 0.98
+    docs: DataFrame, sample_rows: int = 8000, sample_bytes: int = 1000, steps: int = 16_000, precision: float = 0.98
 ) -> LanguageClassifier:
     """Fit a model to the ``text`` and ``lang`` of a sample, in which each language has an equal share.
 
-    The sample is one excerpt of up to ``sample_chars`` characters from each of up to ``sample_rows``
+    The sample is one excerpt of up to ``sample_bytes`` bytes from each of up to ``sample_rows``
     distinct rows; a fifth of it is set aside for calibration. Rows without a language or a letter
     are ignored. If the labels are too noisy for ``precision``, the threshold is 0.5. The result
     depends neither on the order of rows nor on other columns.
     """
-    labelled = docs.select(F.col("lang").cast("string"), excerpt(text_or_empty("text"), sample_chars).alias("text"))
+    labelled = docs.select(F.col("lang").cast("string"), excerpt(text_or_empty("text"), sample_bytes).alias("text"))
     sample = bounded_sample(labelled, sample_rows, by="lang").filter(F.col("text").rlike(r"\p{L}")).toArrow()
     names = sample["lang"].to_pylist()
     languages = tuple(sorted(set(names)))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.llm.arrays import Ragged
-from ridegap.llm.batches import add_columns, slices, spare_name, text_or_empty
+from ridegap.llm.batches import add_columns, slices, spare_name, text_or_empty, well_formed
 from ridegap.llm.gru import END, Network
 from ridegap.llm.training import Adam, bounded_sample, excerpt
 from ridegap.workspace import materialize
@@ -30,7 +30,7 @@ from ridegap.workspace import materialize
 _END_WORD = ""
 _RARE = END + 1
 _SLICE_BYTES = 6 << 20
-_WARM_UP_CHARS = 2000
+_WARM_UP_BYTES = 2000
 _WARM_UP_RATE, _RATE = 0.02, 0.004
 _VALUES_PER_ROW = 256
 _AVERAGED_AT_ONCE = 4096
@@ -96,9 +96,9 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 def _warm_up(network: Network, lexicon: _Lexicon, texts: DataFrame, rows: int) -> None:
     """Fit to a sample first, so that all tasks start in one basin and the mean of their results makes sense."""
-    sample = bounded_sample(texts.select(excerpt(F.col("text"), _WARM_UP_CHARS).alias("text")), rows).toArrow()
+    sample = bounded_sample(texts.select(excerpt(F.col("text"), _WARM_UP_BYTES).alias("text")), rows).toArrow()
     if len(sample):
-        symbols = lexicon.symbol_stream(sample["text"].combine_chunks().cast(pa.string()))
+        symbols = lexicon.symbol_stream(well_formed(sample["text"].combine_chunks()))
         network.learn(symbols, Adam(network.parameters), _WARM_UP_RATE)
 
 

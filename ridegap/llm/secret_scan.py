@@ -21,7 +21,7 @@ from ridegap.llm.training import bounded_sample, excerpt, sigmoid
 from ridegap.workspace import materialize
 
 MODEL_KIND = "model"
-_TRAINING_VALUE_CHARS = 400
+_TRAINING_VALUE_BYTES = 400
 
 
 class _Pattern(NamedTuple):
@@ -138,7 +138,7 @@ def train_secret_classifier(
     """
     rows = findings.select(
         F.right(text_or_empty("before"), F.lit(CHARS_BEFORE)).alias("before"),
-        excerpt(text_or_empty("value"), _TRAINING_VALUE_CHARS).alias("value"),
+        excerpt(text_or_empty("value"), _TRAINING_VALUE_BYTES).alias("value"),
         F.left(text_or_empty("after"), F.lit(CHARS_AFTER)).alias("after"),
         F.col("is_secret").cast("boolean"),
     )

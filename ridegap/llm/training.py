@@ -29,9 +29,9 @@ def bounded_sample(rows: DataFrame, limit: int, by: str | None = None) -> DataFr
 
 
 def excerpt(text: Column, length: int) -> Column:
-    """A stretch of at most ``length`` characters, from a place that the text's hash picks."""
-    places = F.greatest(F.length(text) - length + 1, F.lit(1))
-    return F.substring(text, F.pmod(F.hash(text), places) + 1, length)
+    """A stretch of at most ``length`` bytes, from a place that the text's hash picks. Its ends may cut a character."""
+    places = F.greatest(F.octet_length(text) - length + 1, F.lit(1))
+    return F.substring(text.cast("binary"), F.pmod(F.xxhash64(text), places).cast("int") + 1, length).cast("string")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -76,7 +76,7 @@ def _page_record(page: dict, date: str) -> bytes:
 
 def _train_dictionary(pages: DataFrame, date: str, sample_pages: int) -> bytes:
     """A dictionary for records like these. It is empty if the pages are too few to learn one from."""
-    short = excerpt(F.col("payload"), _DICTIONARY_PAGE_BYTES)
+    short = excerpt(F.col("payload"), _DICTIONARY_PAGE_BYTES).cast("binary")
     sample = bounded_sample(pages.withColumn("payload", short), sample_pages).toArrow().to_pylist()
     records = [_page_record(page, date) for page in sample]
     try:
@@ -127,7 +127,7 @@ def write_archives(
         raise FileExistsError(f"{folder} is not empty")
     folder = filesystem.make_folder(spark, folder)
     payload = text_or_empty("html").cast("binary").alias("payload")
-    rows = pages.select(F.col("page_id").cast("bigint"), text_or_empty("url").alias("url"), payload)
+    rows = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload)
     dictionary = _train_dictionary(rows, date, dictionary_pages)
 
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
