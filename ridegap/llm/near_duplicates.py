@@ -29,9 +29,6 @@ from ridegap.operators.balance import skew_safe_join, spread
 from ridegap.operators.graph import attach_component
 from ridegap.workspace import materialize
 
-# What a document counts for beside its shingles, so that a tile of short texts is bounded too.
-_ROW_SHINGLES = 250
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -39,14 +36,15 @@ class Similarity:
 
     Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity
     of ``min_percent`` or more. A pair at exactly 80 % shares none of 40 bands of 6 values about 5
-    times in a million, and a pair at 85 % less than once in 100 million. ``block_shingles`` bounds
-    a task's memory and does not change the result.
+    times in a million, and a pair at 85 % less than once in 100 million. A tile holds two blocks of
+    about ``block_rows`` texts and ``block_shingles`` shingles at most; neither changes the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     bands: int = 40
     band_size: int = 6
+    block_rows: int = 100
     block_shingles: int = 1_000_000
 
 
@@ -112,7 +110,8 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
 
 
 def _block_count(similarity: Similarity) -> Column:
-    return F.ceil(F.sum(F.col("n_shingles") + _ROW_SHINGLES) / similarity.block_shingles).alias("blocks")
+    by_rows, by_shingles = F.count("*") / similarity.block_rows, F.sum("n_shingles") / similarity.block_shingles
+    return F.ceil(F.greatest(by_rows, by_shingles)).alias("blocks")
 
 
 def _block(seed: int) -> Column:
