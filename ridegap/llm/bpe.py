@@ -213,6 +213,13 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     return _encode_distinct(parts, partial(_encode_chunks, vocabulary))
 
 
+def _decode_lists(spellings: pa.Array, lists: pa.ListArray) -> list[str]:
+    ids = lists.flatten().fill_null(_NO_TOKEN).to_numpy()
+    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings)))).fill_null(b"")
+    spelled = pc.binary_join(Ragged.of_sizes(tokens, lists.value_lengths().to_numpy()).to_arrow(), b"")
+    return [data.decode(errors="replace") for data in spelled.to_pylist()]
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text. No token is put before or after it.
 
@@ -232,13 +239,17 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD.
     """
-    unknown = len(vocabulary.spellings)
-    spellings = pa.array([*vocabulary.spellings, b""], pa.binary())
+    spellings = pa.array(vocabulary.spellings, pa.binary())
+    lists = F.coalesce(F.col(token_ids), F.array())
+    return add_columns(docs, lists, lambda part: [_decode_lists(spellings, part)], "decoded string")
+
 
-    def compute(lists: pa.ListArray) -> list:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        spelled = pc.binary_join(Ragged.of_sizes(tokens, lists.value_lengths().to_numpy()).to_arrow(), b"")
-        return [[data.decode(errors="replace") for data in spelled.to_pylist()]]
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one step, so that a task needs one Python worker rather than two."""
+    spellings = pa.array(vocabulary.spellings, pa.binary())
+
+    def compute(texts: pa.Array) -> list:
+        token_ids = encode_texts(vocabulary, texts)
+        return [token_ids, _decode_lists(spellings, token_ids)]
 
-    return add_columns(docs, F.coalesce(F.col(token_ids), F.array()), compute, "decoded string")
+    return add_columns(docs, text_or_empty(text), compute, "token_ids array<int>, decoded string", _TRIE_TEXT_BYTES)

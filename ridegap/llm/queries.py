@@ -34,9 +34,7 @@ def _held_out(folds: int) -> Column:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the text that they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded.drop("text"), vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), bpe.load_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
