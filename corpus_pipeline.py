@@ -55,8 +55,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether the ids decode to the text. Null has no tokens."""
-    vocabulary = bpe.load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select(COLUMNS), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs.select(COLUMNS), bpe.load_vocabulary())
     round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
     return decoded.select(*COLUMNS, "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), round_trips)
 
