@@ -68,7 +68,8 @@ def test_verification_and_odd_rows(spark):
     items += [(None, question, None), (4, None, None), (5, "what is", "")]
     reworded = " ".join("other" if place == 10 else word for place, word in enumerate(question.split()))
     clean = [(1, "What is six times nine? Fifty-four."), (2, None), (3, ""), (None, "forty two"), (6, "fine")]
-    leaking = [*[(None, "What is six times nine? Forty-two.")] * 2, (5, reworded), (6, f"{prose(rng, 90_000)} {answer}")]
+    leaking = [*[(None, "What is six times nine? Forty-two.")] * 2, (5, reworded)]
+    leaking.append((6, f"{prose(rng, 90_000)} {answer}"))
     docs = with_clashing_columns(documents(spark, clean + leaking)).withColumnRenamed("form", "text_hash")
     leaks = find_leaks(docs, with_clashing_columns(table(spark, ITEMS, items)))
     expected = [(None, 1, 1.0, 1.0), (5, 2, 0.95, 0.0), (5, None, 0.95, None), (6, 2, 0.0, 1.0)]

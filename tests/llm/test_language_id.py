@@ -50,7 +50,8 @@ def test_odd_rows_and_whole_texts(spark, model):
     rows = [(1, None), (2, ""), (None, "12 !? 😀"), (4, mostly_last, "aa"), *[(5, "überung schkeit")] * 2]
     found = identify_language(with_clashing_columns(documents(spark, rows)), model)
     expected = [(doc_id, "und", False, True) for doc_id in (1, 2, None)] + [(4, "cc", True, False)]
-    assert_rows(found.selectExpr("doc_id", "lang_pred", "score > 0", "rejected"), expected + [(5, "bb", True, False)] * 2)
+    expected += [(5, "bb", True, False)] * 2
+    assert_rows(found.selectExpr("doc_id", "lang_pred", "score > 0", "rejected"), expected)
     assert model.languages == tuple(SYLLABLES)
     assert identify_language(documents(spark, []), model).collect() == []
 

@@ -67,7 +67,8 @@ def test_averaged_copies_learn_the_order_of_words(spark, monkeypatch):
     counting = [" ".join(f"w{(start + step) % 12}" for step in range(150 + start % 97)) for start in range(1500)]
     model = train_language_model(documents(spark, list(enumerate(counting))).repartition(5))
     shuffled = " ".join(random.Random(4).sample(counting[0].split(), 150))
-    ordered, jumbled = score_documents(documents(spark, [(1, counting[0]), (2, shuffled)]), model).sort("doc_id").collect()
+    scored = score_documents(documents(spark, [(1, counting[0]), (2, shuffled)]), model)
+    ordered, jumbled = scored.orderBy("doc_id").collect()
     assert ordered.base_score == pytest.approx(jumbled.base_score)
     assert ordered.score > 0.5 * ordered.base_score and jumbled.score < jumbled.base_score
 

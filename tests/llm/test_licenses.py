@@ -53,7 +53,8 @@ def test_only_an_entire_text_paragraph_or_line_matches(spark):
 
 def test_a_catalogue_can_be_read_from_files_and_may_tie_or_be_empty(spark, tmp_path):
     known = read_licenses(write_files(tmp_path, {"B.txt": "Do it.", "A.txt": "do it", "Blank.txt": "..."}))
-    assert scan(spark, ["DO IT", "x\ndo it", "", MIT], known) == [(["A", "B"], True), (["A", "B"], False), *[([], False)] * 2]
+    expected = [(["A", "B"], True), (["A", "B"], False), ([], False), ([], False)]
+    assert scan(spark, ["DO IT", "x\ndo it", "", MIT], known) == expected
     assert scan(spark, [MIT], []) == scan(spark, [MIT], [KnownLicense("X", "other")]) == [([], False)]
 
 

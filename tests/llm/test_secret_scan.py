@@ -87,9 +87,11 @@ def test_all_spans_of_the_rules_stay(model, text):
 
 def test_the_network_adds_what_the_rules_miss_and_heeds_the_context(model):
     key = "q8ZrT2mXw9Lk4VbN7sYc1HdF"
-    secrets = {f"use ghp_{key} now": f"ghp_{key}", f"Authorization: Bearer {key}": key, "db://me:Tr0ub4dor9@h.io": "Tr0ub4dor9"}
-    harmless = ["card 4929173650284417 was used", "id: 6f1c2a9e-04b7-4c1d-9a3e-77d2b5c8e901", "see docs/setup/page-2.html"]
-    (found,) = model.scan(pa.array([*secrets, *harmless, f"data:image/png;base64,{key}{key}"]))
+    secrets = {f"use ghp_{key} now": f"ghp_{key}", f"Authorization: Bearer {key}": key}
+    secrets["db://me:Tr0ub4dor9@h.io"] = "Tr0ub4dor9"
+    harmless = ["card 4929173650284417 was used", "id: 6f1c2a9e-04b7-4c1d-9a3e-77d2b5c8e901"]
+    harmless += ["see docs/setup/page-2.html", f"data:image/png;base64,{key}{key}"]
+    (found,) = model.scan(pa.array([*secrets, *harmless]))
     assert [[text[start:end] for _, start, end, _ in spans] for text, spans in zip(secrets, found)] == [
         [value] for value in secrets.values()
     ]
@@ -106,14 +108,16 @@ def test_odd_rows_are_scanned_whole_and_redacted(spark, model):
         (f"{long} passwd: hunter22", f"{long} passwd: [SECRET]"),
         *[(HEX * 5000, "[SECRET]")] * 2,
     ]
-    found = secret_scan.find_secrets(with_clashing_columns(documents(spark, [(None, text) for text, _ in cases])), model)
+    docs = with_clashing_columns(documents(spark, [(None, text) for text, _ in cases]))
+    found = secret_scan.find_secrets(docs, model)
     assert_rows(found.select("text", secret_scan.redact(F.col("text"), F.col("secrets"))), cases)
     assert secret_scan.find_secrets(documents(spark, []), model).collect() == []
 
 
 def test_training_needs_both_classes(spark):
+    only_secrets = table(spark, FINDING_SCHEMA, [(None, str(number), None, True) for number in range(9)])
     with pytest.raises(ValueError, match="at least five"):
-        secret_scan.train_secret_classifier(table(spark, FINDING_SCHEMA, [(None, str(n), None, True) for n in range(9)]))
+        secret_scan.train_secret_classifier(only_secrets)
 
 
 def test_the_report_lists_the_spans_of_the_rules_and_leaves_other_documents_alone(spark, city_dir):

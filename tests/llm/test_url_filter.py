@@ -69,7 +69,8 @@ def test_the_trees_judge_unseen_urls(spark, model):
 
 def test_odd_rows_all_get_a_verdict_and_rules_overrule_the_trees(spark, model):
     urls = [None, "", "://", "http://a.junk.example/x", "http://a.junk.example/x", "http://b/" + "é1" * 100_000]
-    rows = with_clashing_columns(table(spark, "url string, features int, probability int", [(url, 1, 2) for url in urls]))
+    schema = "url string, features int, probability int"
+    rows = with_clashing_columns(table(spark, schema, [(url, 1, 2) for url in urls]))
     judged = url_filter.judge_urls(rows, model, [Rule("allow", "junk.example")]).collect()
     assert sorted(row.url or "" for row in judged) == sorted(url or "" for url in urls)
     assert all(row.verdict in ("allow", "block") and 0 <= row.block_probability <= 1 for row in judged)

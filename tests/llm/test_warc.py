@@ -74,7 +74,8 @@ def test_an_archive_cut_off_anywhere_keeps_its_whole_records():
 
 def test_a_strict_read_fails_on_a_bad_record(spark, tmp_path):
     folder = write_files(tmp_path, {"a.warc.zst": frame(SOUND) + b"not a frame", "empty.warc.zst": b"", "other": b"x"})
-    assert_rows(warc.read_archives(spark, folder).select("offset", "payload"), [(0, b"hello"), (len(frame(SOUND)), None)])
+    records = warc.read_archives(spark, folder).select("offset", "payload")
+    assert_rows(records, [(0, b"hello"), (len(frame(SOUND)), None)])
     with pytest.raises(PythonException, match="no Zstandard frame"):
         warc.read_archives(spark, folder, strict=True).collect()
 
@@ -110,5 +111,6 @@ def test_enough_pages_get_a_dictionary_and_none_get_no_file(spark, village_dir,
 
 def test_the_report_matches_its_definition(spark, village_dir, tmp_path):
     pages = queries.read_table(spark, village_dir, "pages")
-    pages.union(pages.selectExpr("page_id * 7 + 1000", "url", "html").limit(9)).write.parquet(f"{tmp_path}/pages.parquet")
+    copies = pages.selectExpr("page_id * 7 + 1000", "url", "html").limit(9)
+    pages.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
     assert_matches_sql(queries.warc_round_trip(spark, str(tmp_path)), str(tmp_path), sql.ARCHIVED_PAGES)
