@@ -1,28 +1,26 @@
 """The share of each zone's area that lies within walking distance of a station.
 
-Each zone is sampled by evenly spaced horizontal lines. Along a line, the stretches inside the zone
-and the stretches near a station are exact, so the only error comes from the spacing.
+Each zone is cut into horizontal bands, and each band is sampled by the line through its middle.
+Along a line, the stretches inside the zone and the stretches near a station are exact. No band
+holds a vertex, so the zone's area is exact too, and no piece is missed however thin it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap.operators.balance import spread
 from ridegap.operators.zones import polygon_edges, zone_centroids
 from ridegap.workspace import materialize
 
-# Lines across a zone's typical thickness, and at least as many across a station's circle.
+# Lines across each piece of a zone, and at least as many across a station's circle.
 LINES_ACROSS = 64
 
-# A slanting sliver has almost no thickness, yet this many lines sample it well.
-_MOST_LINES = 20_000
-
-_LINE = ["location_id", "y"]
-_SPAN = ["location_id", "y", "west"]
+_LINE = ["location_id", "line_no", "y", "band_height"]
+_SPAN = [*_LINE, "west"]
 
 
 def _without_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,18 +29,37 @@ def _without_overlap(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return intervals.withColumn("low", F.greatest("low", F.max("high").over(earlier))).filter("high > low")
 
 
+def _band_borders(edges: DataFrame, radius: float, lines_across: int) -> DataFrame:
+    """``location_id, y, line_no``: the heights of all vertices, and more so that no edge moves far within a band."""
+    piece = Window.partitionBy("location_id", "objectid", "piece")
+
+    def steps(axis: str) -> Column:
+        extent = F.max(f"{axis}1").over(piece) - F.min(f"{axis}1").over(piece)
+        longest = F.least(extent, F.lit(2 * radius)) / lines_across
+        return F.ceil(F.try_divide(F.expr(f"abs({axis}2 - {axis}1)"), longest))
+
+    # Between vertices, borders lie on multiples of a power of two, so that neighbouring edges share them.
+    rising = edges.withColumn("steps", F.greatest(steps("x"), steps("y"))).filter("y1 != y2")
+    spaced = rising.withColumn("step", F.expr("pow(2, floor(log2(abs(y2 - y1) / steps)))"))
+    multiples = "sequence(ceil(least(y1, y2) / step), floor(greatest(y1, y2) / step))"
+    heights = f"concat(array(y1, y2), if(steps > 1, transform({multiples}, n -> n * step), array()))"
+    borders = spaced.selectExpr("location_id", f"explode({heights}) AS y").distinct()
+    return borders.withColumn("line_no", F.row_number().over(Window.partitionBy("location_id").orderBy("y")))
+
+
 def _zone_spans(polygons: DataFrame, radius: float, lines_across: int) -> DataFrame:
-    """``location_id, y, west, east``: the stretches of the sample lines that lie in each zone."""
-    edges = polygon_edges(polygons)
-    spans = [F.expr(f"sum(abs({axis}2 - {axis}1)) / 2 AS {name}") for axis, name in (("x", "width"), ("y", "height"))]
-    zones = edges.groupBy("location_id").agg(*spans).join(zone_centroids(polygons), "location_id")
-    spacing = f"greatest(least(area_sq_ft / width, {2 * radius}D) / {lines_across}, height / {_MOST_LINES})"
-    spacings = zones.filter("area_sq_ft > 0").selectExpr("location_id", f"{spacing} AS spacing")
+    """The stretches ``west, east`` of the sample lines that lie in each zone."""
+    with_area = zone_centroids(polygons).filter("area_sq_ft > 0")
+    edges = polygon_edges(polygons).join(with_area, "location_id", "left_semi")
+    borders = materialize(_band_borders(edges, radius, lines_across), "band-borders")
+    height = F.lead("y").over(Window.partitionBy("location_id").orderBy("y")) - F.col("y")
+    lines = borders.withColumn("band_height", height).withColumn("y", F.expr("y + band_height / 2"))
+    for end in ("y1", "y2"):
+        edges = edges.join(borders.toDF("location_id", end, f"{end}_no"), ["location_id", end])
     crossings = (
-        edges.join(spacings, "location_id")
-        .withColumn("line_no", F.expr("explode(sequence(floor(y1 / spacing), floor(y2 / spacing)))"))
-        .withColumn("y", F.expr("(line_no + 0.5D) * spacing"))
-        .filter("(y1 > y) != (y2 > y)")
+        edges.filter("y1 != y2")
+        .withColumn("line_no", F.expr("explode(sequence(least(y1_no, y2_no), greatest(y1_no, y2_no) - 1))"))
+        .join(lines, ["location_id", "line_no"])
         .withColumn("low", F.expr("x1 + (x2 - x1) * try_divide(y - y1, y2 - y1)"))
     )
     eastwards = Window.partitionBy(*_LINE, "objectid", "piece").orderBy("low")
@@ -83,7 +100,8 @@ def covered_share(
 ) -> DataFrame:
     """``location_id, covered_share`` for each zone with an area. Ground near several stations counts once."""
     spans = materialize(_zone_spans(polygons, radius, lines_across), "zone-spans")
-    lengths = spans.selectExpr("location_id", "east - west AS sampled", "0D AS covered").unionByName(
-        _covered_stretches(spans, stations, radius).selectExpr("location_id", "0D AS sampled", "high - low AS covered")
+    covered = _covered_stretches(spans, stations, radius)
+    areas = spans.selectExpr("location_id", "(east - west) * band_height AS sampled", "0D AS covered").unionByName(
+        covered.selectExpr("location_id", "0D AS sampled", "(high - low) * band_height AS covered")
     )
-    return lengths.groupBy("location_id").agg(F.expr("least(sum(covered) / sum(sampled), 1D) AS covered_share"))
+    return areas.groupBy("location_id").agg(F.expr("least(sum(covered) / sum(sampled), 1D) AS covered_share"))

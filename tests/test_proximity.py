@@ -117,3 +117,17 @@ def test_walking_share_agrees_with_point_sampling(spark, city_dir):
         nearby = stations[np.hypot(*(stations - [x1[0], y1[0]]).T) < np.ptp(x1) + np.ptp(y1) + 1320]
         covered = (np.hypot(x[inside] - nearby[:, 0], y[inside] - nearby[:, 1]) <= 1320).any(axis=1)
         assert shares[zone["location_id"]] == pytest.approx(covered.mean(), abs=0.01)
+
+
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        [[box(-1000, 10, 1000, 12)], [box(50_000, 0, 50_000.04, 100_000)]],
+        [[[(-1000, 0), (-1000, 2), (999.96, 2), (999.96, 100_002), (1000, 100_002), (1000, 0), (-1000, 0)]]],
+    ],
+    ids=["two pieces", "one bent piece"],
+)
+def test_a_thin_strip_counts_beside_a_very_tall_one(spark, pieces):
+    stations = table(spark, "x double, y double", [(0, 0)])
+    share = walkshed.covered_share(polygons(spark, [(1, pieces)]), stations, 1320.0).first().covered_share
+    assert share == pytest.approx(0.5, abs=0.01)
