@@ -1,21 +1,20 @@
 """New routes from the origin through gap zones, within a limit on their running time.
 
-This is an orienteering problem, which has no fast exact solution. Each route is the best of several
-drafts that start from different zones and grow by greedy insertion. Spark scores all insertions of
-a step in one aggregation; only the drafts' own stops leave the cluster.
+This is an orienteering problem, which has no fast exact solution. Each route is the best of many
+drafts, one from every site within reach, that grow by greedy insertion. A draft is a row, and one
+expression grows it to its end. It sees the open sites as an array, which the map bounds.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegap import defaults
-from ridegap.functions.constants import constant
 from ridegap.functions.geometry import distance
+from ridegap.operators.balance import spread
 from ridegap.operators.keys import STOP, TRIP
 from ridegap.operators.sketches import estimate_medians
 from ridegap.workspace import materialize
@@ -23,10 +22,8 @@ from ridegap.workspace import materialize
 # Assumed where the timetable gives no speed: 10 miles an hour.
 FALLBACK_FEET_PER_MIN = 10 * defaults.FEET_PER_MILE / 60
 
-_DRAFTS = """array<struct<
-    location_ids:array<bigint>,
-    minutes:double,
-    legs:array<struct<start:struct<x:double,y:double>,finish:struct<x:double,y:double>>>>>"""
+_SITE = "struct<location_id:bigint,trip_count:bigint,x:double,y:double>"
+_DRAFT = f"struct<stops:array<{_SITE}>,minutes:double,is_full:boolean>"
 
 
 def scheduled_speed(calls: DataFrame, stop_points: DataFrame) -> float:
@@ -61,23 +58,12 @@ def site_stops(zones: DataFrame, existing_stops: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Draft:
-    stops: tuple[Row, ...]
-    minutes: float = 0.0
-
-    def with_stop(self, stop: Row) -> _Draft:
-        before, behind = self.stops[: stop.after + 1], self.stops[stop.after + 1 :]
-        return _Draft((*before, stop, *behind), self.minutes + stop.added_minutes)
+def _feet(start: Column, finish: Column) -> Column:
+    return F.hypot(finish["x"] - start["x"], finish["y"] - start["y"])
 
-    @property
-    def location_ids(self) -> list[int]:
-        return [stop.location_id for stop in self.stops]
 
-    def as_record(self) -> dict:
-        places = [{"x": stop.x, "y": stop.y} for stop in self.stops]
-        legs = [{"start": start, "finish": finish} for start, finish in zip_longest(places, places[1:])]
-        return {"location_ids": self.location_ids, "minutes": self.minutes, "legs": legs}
+def _draft(stops: Column, minutes: Column, is_full: bool = False) -> Column:
+    return F.struct(stops, minutes, F.lit(is_full)).cast(_DRAFT)
 
 
 @dataclass(frozen=True)
@@ -86,14 +72,12 @@ class RouteDesigner:
 
     :param max_minutes: the longest running time from the origin to a route's last stop.
     :param dwell_minutes: the time lost at each stop.
-    :param starts: one draft starts empty, and this many from the busiest zones within reach.
     """
 
     feet_per_min: float
     max_routes: int = 3
     max_minutes: float = 75.0
     dwell_minutes: float = 1.0
-    starts: int = 12
 
     def design(self, sites: DataFrame, origin_id: int) -> DataFrame:
         """One row per stop of each proposed route. No zone is served twice.
@@ -105,47 +89,60 @@ class RouteDesigner:
         """
         trips = F.when(F.col("location_id") == origin_id, 0).otherwise(F.col("trip_count"))
         sites = materialize(sites.withColumn("trip_count", trips), "stop-sites")
-        origin = sites.filter(F.col("location_id") == origin_id).first()
-        routes: list[list[int]] = []
-        while origin is not None and len(routes) < self.max_routes:
-            taken = F.flatten(constant(routes, "array<array<bigint>>"))
-            best = self._best_route(sites.filter(~F.array_contains(taken, F.col("location_id"))), origin)
-            if len(best.stops) == 1:
-                break
-            routes.append(best.location_ids)
-        return self._timetable(sites, routes)
-
-    def _insertions(self, sites: DataFrame, drafts: list[_Draft]) -> DataFrame:
-        """Every way to put a site ``after`` a stop of a draft that keeps the draft within its time."""
-        start, finish = ("leg.start.x", "leg.start.y"), ("leg.finish.x", "leg.finish.y")
-        rejoin = distance("x", "y", *finish) - distance(*start, *finish)
-        detour = distance(*start, "x", "y") + F.coalesce(rejoin, F.lit(0.0))
-        records = constant([draft.as_record() for draft in drafts], _DRAFTS)
-        return (
-            sites.select("*", F.posexplode(records).alias("draft_no", "draft"))
-            .filter("NOT array_contains(draft.location_ids, location_id)")
-            .selectExpr("*", "posexplode(draft.legs) AS (after, leg)")
-            .withColumn("added_minutes", detour / self.feet_per_min + self.dwell_minutes)
-            .filter(F.expr("draft.minutes + added_minutes") <= self.max_minutes)
-            .select("draft_no", "location_id", "trip_count", "x", "y", "after", "added_minutes")
-        )
-
-    def _best_route(self, sites: DataFrame, origin: Row) -> _Draft:
-        empty = _Draft((origin,))
-        busiest = self._insertions(sites, [empty]).orderBy(F.desc("trip_count"), "location_id").take(self.starts)
-        drafts = [empty, *map(empty.with_stop, busiest)]
-        most_trips_per_minute = F.expr("min_by(struct(*), struct(added_minutes / trip_count, location_id, after))")
-        while additions := self._insertions(sites, drafts).groupBy("draft_no").agg(most_trips_per_minute).collect():
-            for number, stop in additions:
-                drafts[number] = drafts[number].with_stop(stop)
-        return max(drafts, key=lambda draft: (sum(stop.trip_count for stop in draft.stops), -draft.minutes))
-
-    def _timetable(self, sites: DataFrame, routes: list[list[int]]) -> DataFrame:
+        site = F.struct("location_id", "trip_count", "x", "y").cast(_SITE)
+        origin = sites.filter(F.col("location_id") == origin_id).select(site).scalar()
+        placed = sites.select("location_id", site.alias("site"), origin.alias("origin"))
+        direct = placed.withColumn("minutes", self._minutes(_feet(F.col("origin"), F.col("site"))))
+        is_open = (F.col("location_id") != origin_id) & (F.col("minutes") <= self.max_minutes)
+        open_sites = materialize(direct.filter(is_open), "open-sites")
+
+        stops = sites.selectExpr("0L AS route_no", "0L AS stop_no", "location_id").limit(0)
+        for route_no in range(1, self.max_routes + 1):
+            best = self._best_route(open_sites.join(stops, "location_id", "left_anti"))
+            stops = stops.union(materialize(best.select(F.lit(route_no), F.posexplode("location_ids")), "route"))
+        return self._timetable(sites, stops)
+
+    def _minutes(self, feet: Column) -> Column:
+        return feet / self.feet_per_min + self.dwell_minutes
+
+    def _with_next_stop(self, draft: Column, sites: Column) -> Column:
+        """The draft with the insertion that wins most trips per minute and keeps within the time, or marked full."""
+        stops = draft["stops"]
+
+        def insertions(site: Column) -> Column:
+            def after(start: Column, place: Column) -> Column:
+                finish = F.get(stops, place + 1)
+                rejoin = F.coalesce(_feet(site, finish) - _feet(start, finish), F.lit(0.0))
+                added = self._minutes(_feet(start, site) + rejoin)
+                cost = F.try_divide(added, site["trip_count"])
+                return F.struct(cost.alias("cost"), site.alias("site"), place.alias("place"), added.alias("added"))
+
+            return F.transform(stops, after)
+
+        def insert(grown: Column, best: Column) -> Column:
+            return _draft(F.array_insert(stops, best["place"] + 2, best["site"]), grown["minutes"] + best["added"])
+
+        options = F.flatten(F.transform(F.filter(sites, lambda site: ~F.array_contains(stops, site)), insertions))
+        in_time = F.filter(options, lambda option: draft["minutes"] + option["added"] <= self.max_minutes)
+        best_if_any = F.array_compact(F.array(F.array_min(in_time)))
+        return F.aggregate(best_if_any, _draft(stops, draft["minutes"], is_full=True), insert)
+
+    def _best_route(self, open_sites: DataFrame) -> DataFrame:
+        """``location_ids`` of the draft with most trips, and of those the quickest. Null if there is none."""
+
+        def grow(draft: Column, _: Column) -> Column:
+            return F.when(draft["is_full"], draft).otherwise(self._with_next_stop(draft, F.col("sites")))
+
+        seeds = spread(open_sites.withColumn("sites", open_sites.agg(F.collect_list("site")).scalar()), "location_id")
+        first_leg = _draft(F.array("origin", "site"), F.col("minutes"))
+        drafts = seeds.select(F.aggregate("sites", first_leg, grow).alias("d"))
+        merit = "-aggregate(d.stops.trip_count, 0L, (sum, trips) -> sum + trips), d.minutes"
+        return drafts.selectExpr(f"min(struct({merit}, d.stops.location_id AS ids)).ids AS location_ids")
+
+    def _timetable(self, sites: DataFrame, stops: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("route_no").orderBy("stop_no")
         legs = (
-            sites.select("*", F.posexplode(constant(routes, "array<array<bigint>>")).alias("index", "route"))
-            .selectExpr("index + 1L AS route_no", "array_position(route, location_id) - 1 AS stop_no", *sites.columns)
-            .filter("stop_no >= 0")
+            stops.join(sites, "location_id")
             .withColumn("previous", F.lag(F.struct("x", "y")).over(so_far))
             .withColumn("leg_ft", F.coalesce(distance("previous.x", "previous.y", "x", "y"), F.lit(0.0)))
         )

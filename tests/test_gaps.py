@@ -192,3 +192,11 @@ def test_designed_routes_keep_their_budget_and_serve_each_gap_once(spark, city_d
         assert all(a.elapsed_min < b.elapsed_min <= 75 for a, b in pairwise([start, *stops]))
         assert stops[-1].cumulative_trips == sum(riders[stop.location_id] for stop in stops)
         assert stops[-1].path == [(stop.x, stop.y) for stop in (start, *stops)]
+
+
+def test_the_best_route_may_start_from_a_quiet_zone(spark):
+    busy = [(zone, 20, 18.9 * math.cos(zone / 3), 18.9 * math.sin(zone / 3)) for zone in range(14)]
+    quiet = [(zone, 9, 8, -13) for zone in range(20, 24)]
+    zones = table(spark, GAP_ZONES, [(132, 0, 0, 0), *busy, *quiet])
+    route = route_design.RouteDesigner(feet_per_min=1, max_routes=1, max_minutes=20).design(zones, 132)
+    assert sorted(stop.location_id for stop in route.collect()) == [20, 21, 22, 23, 132]
