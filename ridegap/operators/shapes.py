@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,17 @@ from ridegap.functions.geometry import path_length, path_segments
 from ridegap.functions.parsing import is_digits
 from ridegap.functions.projection import is_usable_position, to_plane
 from ridegap.operators.keys import ROUTE, SHAPE
+from ridegap.workspace import materialize
+
+NUMBER_COLUMNS = ("shape_pt_sequence", "shape_pt_lon", "shape_pt_lat")
 
-# Sequence numbers per block of a shape. See shape_segments.
-BLOCK_SIZE = 4096
+# The most rows of a shape that are gathered in one place. See shape_segments.
+BLOCK_SIZE = 50_000
 
+# Sequences beyond a BIGINT all count as the last one, and are told apart by their length and digits.
+_SEQUENCE = "try_cast(shape_pt_sequence AS BIGINT)"
 _LAST_SEQUENCE = 2**63 - 1
+_DIGITS = "trim(LEADING '0' FROM trim(shape_pt_sequence))"
 _PATH = "CAST(arrays_zip(vertices.x, vertices.y) AS array<struct<x:double,y:double>>)"
 
 
@@ -31,11 +39,13 @@ def _vertices(shapes: DataFrame) -> DataFrame:
     """One row per vertex. ``vertex`` sorts in path order: by sequence, then longitude and latitude."""
     numbers = shapes.filter(is_vertex()).selectExpr(
         *SHAPE,
-        f"coalesce(try_cast(shape_pt_sequence AS BIGINT), {_LAST_SEQUENCE}) AS sequence",
+        f"coalesce({_SEQUENCE}, {_LAST_SEQUENCE}) AS sequence",
+        f"if({_SEQUENCE} IS NULL, format_string('%010d%s', length({_DIGITS}), {_DIGITS}), NULL) AS beyond",
         "try_cast(shape_pt_lon AS DOUBLE) AS lon",
         "try_cast(shape_pt_lat AS DOUBLE) AS lat",
     )
-    return numbers.withColumns(to_plane("lon", "lat")).selectExpr(*SHAPE, "struct(sequence, lon, lat, x, y) AS vertex")
+    projected = numbers.withColumns(to_plane("lon", "lat"))
+    return projected.selectExpr(*SHAPE, "struct(sequence, beyond, lon, lat, x, y) AS vertex")
 
 
 def build_polylines(shapes: DataFrame) -> DataFrame:
@@ -47,34 +57,41 @@ def build_polylines(shapes: DataFrame) -> DataFrame:
     return lines.select(*SHAPE, "vertex_count", path_length("line").alias("length_ft"), "line")
 
 
+def _whole_shapes(vertices: DataFrame) -> DataFrame:
+    """Each line as one block of distinct ``vertices``, with no ``previous`` vertex."""
+    whole = vertices.groupBy(*SHAPE).agg(F.count("*").alias("rows"), F.collect_set("vertex").alias("vertices"))
+    return whole.filter("rows >= 2").select(*SHAPE, "vertices", F.lit(None).alias("previous"))
+
+
+def _cut_shapes(vertices: DataFrame, block_count: int) -> DataFrame:
+    """Lines in blocks of about equal size, each with the ``previous`` vertex. A range shuffle measures the borders."""
+    lines = vertices.groupBy(*SHAPE).count().filter("count >= 2")
+    dealt = vertices.distinct().repartitionByRange(block_count, *SHAPE, "vertex")
+    numbered = materialize(dealt.withColumn("block", F.spark_partition_id()), "shape-blocks")
+    blocks = numbered.groupBy(*SHAPE, "block")
+    previous = F.lag(F.max("vertex")).over(Window.partitionBy(*SHAPE).orderBy("block")).alias("previous")
+    links = blocks.agg(previous).join(lines, SHAPE, "left_semi")
+    return blocks.agg(F.collect_set("vertex").alias("vertices")).join(links, [*SHAPE, "block"]).drop("block")
+
+
 def shape_segments(shapes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The segments ``x1, y1, x2, y2`` of the lines of :func:`build_polylines`, without gathering any line.
+    """The segments ``x1, y1, x2, y2`` of the lines of :func:`build_polylines`, without gathering a huge line.
 
-    A shape is cut into blocks of sequence numbers, so a huge one is spread over many tasks, and
-    copies of a vertex collapse before the shuffle. Only the blocks' end points meet, to be joined
-    up. Each line also gets a segment of zero length at its first vertex, marked ``is_start``.
+    Shapes are counted first. One of more than ``block_size`` rows is cut into blocks, however it is
+    numbered, and only their end points meet. Copies of a vertex collapse before the shuffle. Each
+    line also gets a segment of zero length at its first vertex, marked ``is_start``.
     """
-    block = F.expr(f"vertex.sequence DIV {block_size}").alias("block")
-    blocks = _vertices(shapes).groupBy(*SHAPE, block).agg(
-        F.count("*").alias("vertex_count"), F.collect_set("vertex").alias("vertices")
-    )
-    within = (
-        blocks.filter("vertex_count >= 2")
-        .withColumn("path", F.sort_array("vertices"))
-        .select(*SHAPE, F.inline(path_segments("path")), F.lit(False).alias("is_start"))
-    )
-
-    in_order = Window.partitionBy(*SHAPE).orderBy("block")
-    ends = blocks.withColumns({"head": F.array_min("vertices"), "tail": F.array_max("vertices")})
-    between = (
-        ends.withColumns({"previous": F.lag("tail").over(in_order), "next_block": F.lead("block").over(in_order)})
-        .filter("vertex_count >= 2 OR previous IS NOT NULL OR next_block IS NOT NULL")
-        .withColumn("start", F.coalesce("previous", "head"))
-        .selectExpr(
-            *SHAPE, "start.x AS x1", "start.y AS y1", "head.x AS x2", "head.y AS y2", "previous IS NULL AS is_start"
-        )
-    )
-    return within.unionByName(between)
+    large = shapes.groupBy(*SHAPE).count().filter(F.col("count") > block_size)
+    large_rows = large.agg(F.sum("count")).first()[0]
+    if large_rows:
+        large = materialize(large, "large-shapes")
+        cut = _cut_shapes(_vertices(shapes.join(large, SHAPE, "left_semi")), math.ceil(large_rows / block_size))
+        blocks = cut.unionByName(_whole_shapes(_vertices(shapes.join(large, SHAPE, "left_anti"))))
+    else:
+        blocks = _whole_shapes(_vertices(shapes))
+    path = F.array_prepend(F.sort_array("vertices"), F.coalesce("previous", F.array_min("vertices")))
+    segments = blocks.withColumn("path", path).select(*SHAPE, "previous", F.posexplode(path_segments("path")))
+    return segments.selectExpr(*SHAPE, "col.*", "pos = 0 AND previous IS NULL AS is_start")
 
 
 def shape_owner(trips: DataFrame) -> DataFrame:

@@ -217,3 +217,20 @@ def test_the_lowest_trip_id_owns_a_shape_even_without_a_route(spark):
     runs = [("9", "late", "shared"), ("10", "early", "shared"), ("1", None, "orphan"), ("2", "r", "orphan")]
     owners = shapes.shape_owner(gtfs(spark, "trips", "trip_id route_id shape_id", runs))
     assert_rows(owners.select("shape_id", "route_id"), [("shared", "early"), ("orphan", None)])
+
+
+SHAPE_COLUMNS = "shape_id shape_pt_sequence shape_pt_lon shape_pt_lat"
+
+
+def test_sequences_of_any_length_keep_their_order(spark):
+    sequences = ["7", str(2**63 - 1), str(2**63), " 00" + "1" * 20, "2" * 20, "1" + "0" * 50]
+    rows = gtfs(spark, "shapes", SHAPE_COLUMNS, [("s", text, f"-74.{n}", "40.5") for n, text in enumerate(sequences)])
+    assert_rows(shapes.build_polylines(rows).select("line"), [([project(-74 - n / 10, 40.5) for n in range(6)],)])
+
+
+@pytest.mark.parametrize("step", [0, 10**6])
+def test_a_large_shape_is_cut_evenly_however_it_is_numbered(spark, step):
+    rows = gtfs(spark, "shapes", SHAPE_COLUMNS, [("s", str(n * step), f"-73.{9999 - n}", "40.5") for n in range(2000)])
+    sizes = [len(block.vertices) for block in shapes._cut_shapes(shapes._vertices(rows), 10).collect()]
+    assert len(sizes) == 10 and max(sizes) <= 300
+    assert_rows(shapes.shape_segments(rows, block_size=200), shapes.shape_segments(rows).collect())
