@@ -2,8 +2,8 @@
 
 Spark's exact percentiles hold a whole group in one task's memory, and a ranking window sorts it
 in one task. Here a first pass builds a coarse histogram per group, which shows the bucket that
-holds each wanted place. A second pass counts the distinct values of those buckets alone. Both
-passes aggregate before they shuffle.
+holds each wanted place. While such a bucket is large, a further pass narrows it by a finer
+histogram. The last pass counts the distinct values that are left. All aggregate before they shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from ridegap.workspace import materialize
 
 # Keeps the order of values. A bucket is about 6 percent wide, so all doubles fit in 23,000.
 _BUCKET = "floor(sign(value) * log1p(abs(value)) * 16)"
+_SLICE = "coalesce(floor(try_divide(value - low, high - low) * 1024), 0)"
+
+# The most values that one task ranks.
+VALUES_PER_TASK = 1_000_000
 
 
 class Quantile(NamedTuple):
@@ -29,7 +33,23 @@ class Quantile(NamedTuple):
     fraction: Fraction
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
+def _histogram(values: DataFrame, group: Sequence[str], cell: str) -> DataFrame:
+    """Per cell of each group: its ``size``, its ``least`` and ``most`` value, and the values ``before`` it."""
+    measures = (F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("most"))
+    before = F.sum("size").over(Window.partitionBy(*group).orderBy(cell)) - F.col("size")
+    return values.groupBy(*group, cell).agg(*measures).withColumn("before", before)
+
+
+def _targets(histogram: DataFrame, bucket: Sequence[str], places: Mapping[str, str]) -> DataFrame:
+    """The ranges ``low, high`` that hold a wanted place, with their ``value_count`` and that place within them."""
+    within = (f"if({at} - before BETWEEN 1 AND size, {at} - before, NULL) AS {name}" for name, at in places.items())
+    ranges = histogram.selectExpr(*bucket, "least AS low", "most AS high", "size AS value_count", *within)
+    return materialize(ranges.dropna(how="all", subset=list(places)), "quantile-buckets")
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
     """One row per group, with a column for each wanted quantile.
 
     Keys and values may not be null, nor values NaN.
@@ -38,26 +58,24 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Q
     values = rows.selectExpr(*keys, f"posexplode(array({', '.join(columns)})) AS (measure, value)")
     values = values.withColumn("bucket", F.expr(_BUCKET))
     series, bucket = [*keys, "measure"], [*keys, "measure", "bucket"]
+    target = [*bucket, "low", *wanted]
 
-    in_series = Window.partitionBy(*series).orderBy("bucket")
-    whole_series = in_series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = values.groupBy(*bucket).agg(F.count("*").alias("size"))
-    histogram = histogram.withColumns(
-        {"before": F.sum("size").over(in_series) - F.col("size"), "total": F.sum("size").over(whole_series)}
-    )
-
-    def place_in_bucket(quantile: Quantile) -> str:
+    def place(quantile: Quantile) -> str:
         numerator, denominator = quantile.fraction.as_integer_ratio()
-        place = f"greatest((CAST(total AS DECIMAL(19)) * {numerator} + {denominator - 1}) DIV {denominator}, 1)"
-        holds_it = f"measure = {columns.index(quantile.column)} AND {place} - before BETWEEN 1 AND size"
-        return f"if({holds_it}, {place} - before, NULL)"
+        rounded_up = f"(CAST(total AS DECIMAL(19)) * {numerator} + {denominator - 1}) DIV {denominator}"
+        return f"if(measure = {columns.index(quantile.column)}, greatest({rounded_up}, 1), NULL)"
+
+    def inside(targets: DataFrame) -> DataFrame:
+        return skew_safe_join(values, targets, bucket).filter("value BETWEEN low AND high")
 
-    places = histogram.selectExpr(*bucket, *(f"{place_in_bucket(q)} AS {name}" for name, q in wanted.items()))
-    targets = materialize(places.dropna(how="all", subset=list(wanted)), "quantile-buckets")
+    coarse = _histogram(values, series, "bucket").withColumn("total", F.sum("size").over(Window.partitionBy(*series)))
+    targets = _targets(coarse, bucket, {name: place(quantile) for name, quantile in wanted.items()})
+    while targets.filter(f"value_count > {values_per_task} AND low < high").head():
+        finer = _histogram(inside(targets).withColumn("slice", F.expr(_SLICE)), target, "slice")
+        targets = _targets(finer, bucket, {name: name for name in wanted})
 
-    near_places = skew_safe_join(values, targets, bucket)
-    counts = near_places.groupBy(*bucket, *wanted, "value").agg(F.count("*").alias("size"))
-    ranked = counts.withColumn("through", F.sum("size").over(Window.partitionBy(*bucket).orderBy("value")))
+    counts = inside(targets).groupBy(*target, "value").agg(F.count("*").alias("size"))
+    ranked = counts.withColumn("through", F.sum("size").over(Window.partitionBy(*bucket, "low").orderBy("value")))
     return ranked.groupBy(*keys).agg(
         *(F.expr(f"min(value) FILTER (WHERE through >= {name}) AS {name}") for name in wanted)
     )

@@ -6,10 +6,11 @@ import math
 import random
 from datetime import date, datetime
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 
-from ridegap.operators import audits, demand
+from ridegap.operators import audits, demand, quantiles
 from ridegap.operators import trips as cleaning
 from ridegap.operators.quantiles import Quantile, exact_quantiles
 from ridegap.sources import schemas
@@ -112,3 +113,13 @@ def test_zone_audit_takes_null_as_a_name_of_its_own(spark):
             (5, False, 0, 0, 1, False),
         ],
     )
+
+
+def test_a_bucket_of_many_unrounded_values_is_narrowed_before_it_is_ranked(spark):
+    fares = sorted([10 + n * 1e-9 for n in range(4000)] + [10.2] * 900 + [10.1 + n / 1e4 for n in range(100)])
+    rows = table(spark, "zone int, fare double", [(1, fare) for fare in fares] + [(2, 5.0)])
+    wanted = {f"q{n}": Quantile("fare", Fraction(n, 10)) for n in (1, 5, 9)}
+    with mock.patch.object(quantiles, "materialize", wraps=quantiles.materialize) as stored:
+        found = exact_quantiles(rows, ["zone"], wanted, values_per_task=50)
+    assert sorted(found.collect()) == [(1, fares[499], fares[2499], fares[4499]), (2, 5.0, 5.0, 5.0)]
+    assert all(row.value_count <= 50 or row.low == row.high for row in stored.call_args.args[0].collect())
