@@ -21,12 +21,14 @@ def headway_minutes(trips: Column, hours: Column) -> Column:
     return F.when(hours > 0, F.rint(hours * 600 / trips) / 10)
 
 
-def attach_departure(trips: DataFrame, first_departures: DataFrame) -> DataFrame:
+def attach_departure(trips: DataFrame, first_departures: DataFrame, all_trips: DataFrame | None = None) -> DataFrame:
     """Trips that have a route, a direction and stop times, with their ``departure_hour``.
 
-    A feed that gives no direction at all runs in direction ``0``.
+    A feed that gives no direction at all runs in direction ``0``. If ``trips`` are only some of a
+    feed's, ``all_trips`` decide that.
     """
-    feeds = trips.groupBy("gtfs_source").agg(F.expr("if(count(direction_id) = 0, '0', NULL) AS default_direction"))
+    default = F.expr("if(count(direction_id) = 0, '0', NULL) AS default_direction")
+    feeds = (trips if all_trips is None else all_trips).groupBy("gtfs_source").agg(default)
     directed = skew_safe_join(trips, feeds, ["gtfs_source"]).selectExpr(
         *TRIP, "route_id", "service_id", "coalesce(direction_id, default_direction) AS direction_id"
     )

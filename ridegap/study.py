@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridegap import defaults
 from ridegap.operators import coverage, demand, gaps, headways, schedule, shapes, stops, trips, zones
-from ridegap.operators.keys import SHAPE, STOP
+from ridegap.operators.keys import ROUTE, SHAPE, STOP, TRIP
 from ridegap.operators.spatial import ZoneIndex
 from ridegap.sources.inputs import Inputs, TableFolder
+from ridegap.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -162,15 +164,24 @@ class Study:
     def route_documents(self) -> DataFrame:
         """The origin's routes with their names, zones and headways."""
         nested = coverage.with_zone_ids(coverage.nest_zones(self.route_polygons, self.polygons))
-        return coverage.route_documents(
-            coverage.routes_touching_zone(nested, self.origin_id),
-            self.inputs.gtfs("routes"),
-            self.inputs.gtfs("agency"),
-            self.route_headways,
-        )
+        routes = materialize(coverage.routes_touching_zone(nested, self.origin_id), "origin-routes")
+        by_route = headways.nest_headway(self.headways_of(self.hourly_departures_of(routes)))
+        return coverage.route_documents(routes, self.inputs.gtfs("routes"), self.inputs.gtfs("agency"), by_route)
 
     # Timetables
 
+    def hourly_departures_of(self, routes: DataFrame) -> DataFrame:
+        """:attr:`hourly_departures` of some routes. The stop times of all others are dropped as they are read."""
+        gtfs = self.inputs.gtfs
+        own_trips = materialize(gtfs("trips").join(routes, ROUTE, "left_semi"), "route-trips")
+        first = schedule.first_departure(gtfs("stop_times").join(own_trips, TRIP, "left_semi"))
+        departures = headways.attach_departure(own_trips, first, gtfs("trips"))
+        return headways.weekday_trips(departures, gtfs("calendar"), self.weekday)
+
+    def headways_of(self, hours: DataFrame) -> DataFrame:
+        """Peak and off-peak headways per route and direction, from hourly departures."""
+        return headways.pick_direction(headways.period_headway(hours, self.peak_hours))
+
     @cached_property
     def departures(self) -> DataFrame:
         """Scheduled trips with their route, direction and hour."""
@@ -184,8 +195,8 @@ class Study:
 
     @cached_property
     def direction_headways(self) -> DataFrame:
-        """Peak and off-peak headways per route and direction."""
-        return headways.pick_direction(headways.period_headway(self.hourly_departures, self.peak_hours))
+        """The headways of all routes and directions."""
+        return self.headways_of(self.hourly_departures)
 
     @cached_property
     def route_headways(self) -> DataFrame:
@@ -206,6 +217,14 @@ class Study:
         classified = gaps.classify_zones(named, self.route_counts, self.station_coverage, zone_id)
         return gaps.exclude_pseudo_zones(gaps.filter_transit_gap(classified)).select(*named.columns)
 
+    @cached_property
+    def gap_trips(self) -> DataFrame:
+        """Valid trips between the origin and a real gap, in either direction."""
+        unserved = self.real_gaps(gaps.two_way_demand(self.valid_trips, self.origin_id), "location_id")
+        far_end = F.expr(f"if(pu_location_id = {self.origin_id}, do_location_id, pu_location_id)")
+        touching = self.city_trips.filter(f"pu_location_id = {self.origin_id} OR do_location_id = {self.origin_id}")
+        return touching.join(materialize(unserved, "gaps"), far_end == F.col("location_id"), "left_semi")
+
     @cached_property
     def transit_status(self) -> DataFrame:
         """The origin's destinations with their demand, coverage and class."""

@@ -78,3 +78,10 @@ def test_a_trip_with_most_of_the_calls_is_split_over_tasks(spark, study, capsys)
 )
 def test_joins_are_equi_joins_that_stay_in_the_jvm(spark, village_dir, capsys, name):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", executed_plan(PLANS[name](spark, village_dir), capsys))
+
+
+def test_only_the_origins_routes_get_a_first_departure(study, capsys):
+    plan = executed_plan(study.route_documents, capsys).splitlines()
+    aggregate = max(n for n, line in enumerate(plan) if "partial_min(" in line and "departure_time" in line)
+    scan = next(n for n, line in enumerate(plan) if n > aggregate and "gtfs_stop_times" in line)
+    assert any("LeftSemi" in line for line in plan[aggregate:scan])

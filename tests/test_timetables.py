@@ -129,3 +129,11 @@ def test_route_names_and_agencies_fall_back_to_ids(spark):
         documents.select("route_name", "route_long_name", "agency"),
         [("One", "Long", "Beta"), ("2", "", "Only One"), ("3", "", "ghost"), ("4", "", "")],
     )
+
+
+def test_directions_on_other_routes_still_rule_out_the_default_direction(spark):
+    runs = [("a", "1", "r", None), ("a", "2", "other", "1"), ("b", "1", "r", None)]
+    trips = gtfs(spark, "trips", "gtfs_source trip_id route_id direction_id", runs)
+    first = table(spark, "gtfs_source string, trip_id string, departure_hour int", [(*run[:2], 8) for run in runs])
+    departures = headways.attach_departure(trips.filter("route_id = 'r'"), first, all_trips=trips)
+    assert_rows(departures.select("gtfs_source", "direction_id"), [("b", "0")])
