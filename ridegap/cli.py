@@ -43,7 +43,7 @@ _OPTIONS = {
     "data_dir": {"help": "folder of monthly trip files"},
     "lookup": {"help": "the zone list, as CSV"},
     "zones": {"help": "zone boundaries: a shapefile, a GeoJSON file or a folder of them"},
-    "zones_srid": {"type": int, "help": "EPSG code, 2263 or 4326, of shapefiles whose .prj names none"},
+    "zones_srid": {"type": int, "help": "EPSG code, 2263 or 4326, of shapefiles whose .prj does not tell it"},
     "gtfs": {"nargs": "+", "help": "folders of GTFS feeds, or glob patterns for them"},
     "stops": {"help": "the subway's stops.txt"},
     "releases": {"help": "folder of boundary releases"},
