@@ -39,70 +39,97 @@ class FeedFolders:
         self._spark = spark
         self._paths = sorted({path for folder in folders for path in filesystem.find(spark, folder, "feed folder")})
         self._lines = spark.read.text(self._paths, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path", "_metadata.file_block_start", "value"
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "value"
         )
 
     @cached_property
     def _files(self) -> DataFrame:
-        """Per file: its feed, its table, its ``header`` fields and their ``names``, and ``spans_lines``."""
+        """Per file: its feed, its table, its size, its ``first_line``, and whether a value ``spans_lines``."""
         telling = self._lines.filter(f"{_MAY_BE_HEADER} OR {LEAVES_QUOTE_OPEN}")
-        files = telling.withColumn("line_no", F.monotonically_increasing_id()).groupBy("file_path").agg(
+        files = telling.withColumn("line_no", F.monotonically_increasing_id()).groupBy("file_path", "file_size").agg(
             F.expr(f"min_by(value, line_no) FILTER (WHERE {_MAY_BE_HEADER}) AS first_line"),
             F.expr(f"any({LEAVES_QUOTE_OPEN}) AS spans_lines"),
         )
-        fields = """transform(split(replace(first_line, '"'), ','), field -> nullif(field, ''))"""
-        described = files.withColumn("header", F.expr(fields)).select(
+        described = files.select(
             "*",
             unescape_path(F.regexp_extract("file_path", _FEED_FILE, 1)).alias("gtfs_source"),
             F.regexp_extract("file_path", _FEED_FILE, 2).alias("table_name"),
-            F.expr("transform(header, name -> trim(name))").alias("names"),
         )
-        return materialize(described.filter("header IS NOT NULL"), "feed-files")
+        return materialize(described.filter("first_line IS NOT NULL"), "feed-files")
 
     @cached_property
     def _tables(self) -> dict[str, Row]:
-        """Per table that any feed has: the ``width`` of its widest file, and its ``multiline_files``."""
-        tables = self._files.groupBy("table_name").agg(
-            F.max(F.size("names")).alias("width"),
-            F.expr("collect_list(file_path) FILTER (WHERE spans_lines) AS multiline_files"),
+        """Per table that any feed has: a ``width`` for all its headers, and the largest size of a multi-line file."""
+        tables = self._files.filter(F.col("table_name").isin(*schemas.GTFS_COLUMNS)).groupBy("table_name").agg(
+            F.expr("max(size(split(first_line, ','))) AS width"),
+            F.expr("max(file_size) FILTER (WHERE spans_lines) AS multiline_size"),
         )
         return {table.table_name: table for table in tables.collect()}
 
+    def _slots(self, table: str) -> list[str]:
+        return [f"c{index}" for index in range(self._tables[table].width if table in self._tables else 1)]
+
+    def _positional(self, table: str) -> str:
+        return ", ".join(f"{slot} string" for slot in self._slots(table))
+
+    def _with_fields(self, rows: DataFrame, line: str, table: str) -> DataFrame:
+        """Replace a column of CSV lines by ``fields``. Headers and rows both come through here, so they agree."""
+        parsed = rows.select("*", F.inline(F.array(F.from_csv(line, self._positional(table), DIALECT))))
+        return parsed.select(*rows.drop(line).columns, F.array(*self._slots(table)).alias("fields"))
+
+    def _headers(self, table: str) -> DataFrame:
+        """The files of a table, with their ``header`` fields and the column ``names`` that those spell."""
+        files = self._with_fields(self._files.filter(F.col("table_name") == table), "first_line", table)
+        names = F.transform("fields", lambda field: F.btrim(field, F.lit(' "')))
+        return files.withColumn("names", names).withColumnRenamed("fields", "header")
+
     def _records(self, table: str) -> DataFrame:
-        """``file_path`` and ``fields``, by position, of every record of a table, headers included."""
-        found = self._tables.get(table, Row(width=1, multiline_files=[]))
-        slots = [f"c{index}" for index in range(found.width)]
-        positional = ", ".join(f"{slot} string" for slot in slots)
-        is_multiline = F.col("file_path").isin(found.multiline_files)
-
-        lines = self._lines.filter(f"contains(file_path, '/{table}.txt') AND trim(value) != ''").filter(~is_multiline)
-        records = lines.select("file_path", F.inline(F.array(F.from_csv("value", positional, DIALECT))))
-        if found.multiline_files:
-            reader = self._spark.read.schema(positional).options(multiLine=True, recursiveFileLookup=True, **DIALECT)
-            records = records.union(reader.csv(self._paths).select("_metadata.file_path", *slots).filter(is_multiline))
-        return records.select("file_path", F.array(*slots).alias("fields"))
+        """``file_path`` and ``fields`` of every record, headers included, as read with and without ``spans_lines``.
+
+        The join with the files keeps the reading that suits each. Only files that may need it are read whole.
+        """
+        is_of_table = F.col("file_path").contains(f"/{table}.txt")
+        lines = self._lines.filter(is_of_table).filter("trim(value) != ''").select("file_path", "value")
+        records = self._with_fields(lines, "value", table).withColumn("spans_lines", F.lit(False))
+        if table in self._tables and (largest := self._tables[table].multiline_size):
+            reader = self._spark.read.schema(self._positional(table)).options(recursiveFileLookup=True, **DIALECT)
+            files = reader.csv(self._paths, multiLine=True).filter(F.col("_metadata.file_size") <= largest)
+            whole = files.select("_metadata.file_path", F.array(*self._slots(table)), F.lit(True))
+            records = records.union(whole.filter(is_of_table))
+        return records
 
     def names(self) -> DataFrame:
         """``gtfs_source`` of every feed that has a file, even one without rows."""
         return self._files.select("gtfs_source").distinct()
 
-    def require(self, table: str, columns: Sequence[str]) -> None:
-        """Fail if no feed has the file, or if any copy of it lacks one of the columns."""
+    def require(self, table: str, columns: Sequence[str], in_any: Sequence[str] = ()) -> None:
+        """Fail if no feed has the file, if any copy lacks one of ``columns``, or if all lack one of ``in_any``."""
         if table not in self._tables:
             raise FileNotFoundError(f"none of the feeds has a {table}.txt with a header")
+        headers = self._headers(table)
         is_lacking = F.size(F.array_except(F.lit(list(columns)), "names")) > 0
-        for file in self._files.filter((F.col("table_name") == table) & is_lacking).take(1):
-            schemas.require_columns(file.names, columns, file.file_path)
+        for file in headers.filter(is_lacking).take(1):
+            schemas.require_columns(filter(None, file.names), columns, file.file_path)
+        present = [name for name in in_any if headers.filter(F.array_contains("names", name)).head()]
+        schemas.require_columns(present, in_any, f"every {table}.txt")
+
+    def require_together(self, tables: Sequence[str]) -> None:
+        """Fail if a feed has some of these files but not all."""
+        feeds = self._files.filter(F.col("table_name").isin(*tables)).groupBy("gtfs_source")
+        absent = F.array_except(F.lit(list(tables)), F.collect_set("table_name")).alias("absent")
+        for feed, names in feeds.agg(absent).filter("size(absent) > 0").take(1):
+            raise FileNotFoundError(f"feed {feed} has no {' or '.join(f'{name}.txt' for name in names)}")
 
     def table(self, table: str) -> DataFrame:
         """The rows of one file of all feeds. Empty fields and absent columns are null."""
         columns = schemas.GTFS_COLUMNS[table]
-        layouts = self._files.filter(F.col("table_name") == table).selectExpr(
+        layouts = self._headers(table).selectExpr(
             "file_path",
+            "spans_lines",
             "header",
             "gtfs_source",
             *(f"CAST(array_position(names, '{name}') AS INT) - 1 AS {name}_at" for name in columns),
         )
-        is_header = "fields[0] <=> header[0] AND slice(fields, 1, size(header)) <=> header"
-        rows = self._records(table).join(layouts, "file_path").filter(f"NOT ({is_header})")
+        is_header = "fields[0] <=> header[0] AND fields <=> header"
+        rows = self._records(table).join(layouts, ["file_path", "spans_lines"]).filter(f"NOT ({is_header})")
         return rows.selectExpr("gtfs_source", *(f"get(fields, {name}_at) AS {name}" for name in columns))

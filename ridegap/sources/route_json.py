@@ -9,26 +9,28 @@ from ridegap import filesystem
 from ridegap.sources import schemas
 
 
-def _read(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    return spark.read.schema(schemas.ROUTE_RESULT).json(path, multiLine=whole_files, mode="FAILFAST")
-
-
 def write_route_json(routes: DataFrame, path: str) -> DataFrame:
     """Replace a folder by UTF-8 documents, one per line and in route order; return a scan of it."""
     filesystem.require_replaceable(routes.sparkSession, path)
     ordered = routes.orderBy("gtfs_source", "route_id")
     ordered.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
-    return _read(routes.sparkSession, path, whole_files=False)
+    return routes.sparkSession.read.schema(schemas.ROUTE_RESULT).json(path, mode="FAILFAST")
 
 
 def scan_route_json(spark: SparkSession, path: str) -> DataFrame:
     """Route documents from files that each hold one document per line, or one JSON array."""
-    file_path = F.col("_metadata.file_path")
-    lines = spark.read.text(filesystem.find(spark, path, "route documents"))
-    opening_an_array = lines.filter(F.col("value").rlike(r"^\s*\[")).select(file_path).distinct()
-    array_files = [row.file_path for row in opening_an_array.collect()]
-    by_line = _read(spark, path, whole_files=False)
-    if not array_files:
-        return by_line
-    in_array = file_path.isin(array_files)
-    return by_line.filter(~in_array).unionByName(_read(spark, path, whole_files=True).filter(in_array))
+    paths = filesystem.find(spark, path, "route documents")
+
+    def texts(whole_files: bool) -> DataFrame:
+        rows = spark.read.text(paths, wholetext=whole_files)
+        return rows.select("_metadata.file_path", "_metadata.file_size", "value")
+
+    lines = texts(whole_files=False)
+    array_files = lines.filter(F.col("value").rlike(r"^\s*\[")).select("file_path", "file_size")
+    largest = array_files.agg(F.max("file_size")).first()[0]
+    if largest is None:
+        return spark.read.schema(schemas.ROUTE_RESULT).json(paths, mode="FAILFAST")
+    arrays = texts(whole_files=True).filter(F.col("file_size") <= largest).join(array_files, "file_path", "left_semi")
+    singles = lines.filter("trim(value) != ''").join(array_files, "file_path", "left_anti")
+    documents = F.from_json("value", f"array<struct<{schemas.ROUTE_RESULT}>>", {"mode": "FAILFAST"})
+    return arrays.union(singles).select(F.inline(documents))
