@@ -7,24 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegap import defaults
-from ridegap.jobs.reporting import report_rejects, report_totals
+from ridegap.jobs.reporting import report_rejects, report_totals, require_numbers
 from ridegap.operators import coverage, shapes
-from ridegap.sources.inputs import PublishedFiles
+from ridegap.sources.inputs import BUS_TABLES, PublishedFiles
 from ridegap.sources.parquet import write_table
 from ridegap.sources.route_json import write_route_json
 from ridegap.study import Study
 
 
 def check_shapes(study: Study, rejects_dir: str | None = None, strict: bool = False) -> int:
-    """Report the shape rows that are no vertices."""
-    malformed = shapes.malformed_shape_rows(study.inputs.gtfs("shapes"))
-    return report_rejects(malformed, "malformed shape rows", rejects_dir, strict)
+    """Report the shape rows that are no vertices. A strict run that keeps no rejects stops at the first bad number."""
+    rows, what = study.inputs.gtfs("shapes"), "malformed shape rows"
+    if strict and rejects_dir is None:
+        require_numbers(rows, shapes.NUMBER_COLUMNS, what)
+    return report_rejects(shapes.malformed_shape_rows(rows), what, rejects_dir, strict)
 
 
 def publish(study: Study, output_dir: str, strict: bool = False, rejects_dir: str | None = None) -> DataFrame:
     """Write one JSON document per route of the origin."""
+    study.inputs.check_gtfs(BUS_TABLES)
+    documents = study.route_documents
     check_shapes(study, rejects_dir, strict)
-    routes = write_route_json(study.route_documents, output_dir)
+    routes = write_route_json(documents, output_dir)
     report_totals(routes, f"bus routes that touch zone {study.origin_id}", routes="count(*)")
     return routes
 
@@ -40,11 +44,10 @@ def run(
 ) -> DataFrame:
     """:func:`publish` for feed folders and a boundary file. Agency and calendar files are optional."""
     files = PublishedFiles(spark, feed_dirs=feed_dirs, zones_path=zones_path, zones_srid=zones_srid)
-    for table in ("trips", "shapes"):
-        files.check_gtfs(table)
     return publish(Study(files, origin_id), output_dir, strict)
 
 
 def publish_pairs(study: Study, output_dir: str) -> DataFrame:
     """Write the zones of all routes, whether or not they touch the origin, for other jobs to reuse."""
+    study.inputs.check_gtfs(["trips", "shapes"])
     return write_table(coverage.route_zone_pairs(study.route_polygons), output_dir)

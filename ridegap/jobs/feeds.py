@@ -15,7 +15,7 @@ from ridegap.session import run_together
 from ridegap.sources.gtfs import FeedFolders
 from ridegap.sources.inputs import Inputs
 from ridegap.sources.parquet import write_table
-from ridegap.sources.stored_table import StoredTable, by_hash
+from ridegap.sources.stored_table import StoredTable, by_value
 from ridegap.workspace import materialize
 
 
@@ -49,21 +49,21 @@ def merge_route_zones(
     index: ZoneIndex,
     store_dir: str,
     delivered: DataFrame | None = None,
-    buckets: int = 16,
 ) -> DataFrame:
     """Replace the stored routes and zones of the feeds delivered, and return the whole stored table.
 
+    Each feed is stored apart, so a run neither reads nor rewrites any other.
+
     :param trips: the trips of the delivered feeds; ``shape_rows`` holds their shapes.
     :param delivered: the feeds' names in ``gtfs_source``. It is needed only to withdraw a feed,
         by delivering it without any trip or shape.
-    :param buckets: the number of parts in a new table. A run rewrites only those of its feeds.
     """
     met = index.join_lines_zones(shapes.shape_segments(shape_rows), SHAPE)
     pairs = coverage.route_zone_pairs(shapes.on_routes(met, shapes.shape_owner(trips)))
     names = trips.select("gtfs_source").union(shape_rows.select("gtfs_source"))
     if delivered is not None:
         names = names.union(delivered.select("gtfs_source"))
-    table = StoredTable(trips.sparkSession, store_dir, by_hash("gtfs_source", buckets))
+    table = StoredTable(trips.sparkSession, store_dir, by_value("gtfs_source"))
     table.replace_groups(pairs, materialize(names.distinct(), "feeds"))
     return table.read()
 

@@ -14,11 +14,18 @@ from ridegap.jobs.reporting import log
 from ridegap.operators import gaps, trips
 from ridegap.session import run_together
 from ridegap.sources.delimited import scan_result_csv
+from ridegap.sources.inputs import BUS_TABLES, OPTIONAL_BUS_TABLES
 from ridegap.study import Study
 
-# Written into a stage's folder last. It records the stage's settings and the files it wrote.
+# Written into a stage's folder last. It records the stage's settings, its input files and the files it wrote.
 RECEIPT = "_FINISHED"
 
+_STAGE_INPUTS = {
+    "demand": ("taxi_trips", "lookup"),
+    "routes": ("polygons", *BUS_TABLES, *OPTIONAL_BUS_TABLES),
+    "stations": ("polygons", "lookup", "stops"),
+}
+
 
 def _receipt(spark: SparkSession, folder: str, settings: list) -> str:
     files = {file.name: file.size for file in filesystem.glob(spark, f"{folder}/part-*")}
@@ -49,14 +56,15 @@ def run(
 ) -> DataFrame:
     """Write ``demand``, ``routes``, ``stations`` and ``candidates``, and return one row of control totals.
 
-    :param resume: keep the stages that an earlier run finished with the same settings and input
-        paths. Turn it off if the files at those paths have changed.
+    :param resume: keep the stages that an earlier run finished with the same settings, from input
+        files with the same names, sizes and dates.
     """
     cut = trips.cut_fraction(outlier_pct)
     study.inputs.check_all()
 
     def stage(name: str, settings: list, write: Callable[[str], object]) -> str:
-        return _run_stage(study.spark, f"{output_dir}/{name}", [repr(study), *settings], write, resume)
+        edition = study.inputs.edition(_STAGE_INPUTS[name]) if name in _STAGE_INPUTS else None
+        return _run_stage(study.spark, f"{output_dir}/{name}", [repr(study), edition, *settings], write, resume)
 
     independent_stages = [
         partial(stage, "demand", [str(cut)], partial(demand.publish, study, outlier_pct=outlier_pct)),

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridegap.errors import MalformedInputError
+from ridegap.functions.parsing import cast_strict
 from ridegap.sources.parquet import write_table
 
 log = logging.getLogger("ridegap")
@@ -24,6 +28,16 @@ def report_rejects(rows: DataFrame, what: str, path: str | None = None, strict:
     return count
 
 
+def require_numbers(rows: DataFrame, columns: Sequence[str], what: str) -> None:
+    """Stop at the first text in these columns that is no number, without reading on to count the others."""
+    try:
+        rows.agg(*(F.max(cast_strict(F.col(name))) for name in columns)).collect()
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise MalformedInputError(f"at least 1 {what}; {error.getMessageParameters()['errorMessage']}") from None
+
+
 def log_report(what: str, figures: dict) -> dict:
     """Log named figures on one line, and return them."""
     log.info("%s: %s", what, ", ".join(f"{name}={value}" for name, value in figures.items()))

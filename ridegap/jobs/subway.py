@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegap.jobs.reporting import report_rejects, report_totals
+from ridegap.jobs.reporting import report_rejects, report_totals, require_numbers
 from ridegap.operators import stops
 from ridegap.sources.delimited import write_csv
 from ridegap.sources.inputs import PublishedFiles
@@ -13,8 +13,11 @@ from ridegap.study import Study
 
 def publish(study: Study, output_dir: str, strict: bool = False, rejects_dir: str | None = None) -> DataFrame:
     """Write every listed zone with its stations as one CSV, in zone order."""
-    stations = stops.filter_stations(study.inputs.gtfs("stops"))
-    report_rejects(stops.unplaced_stops(stations), "stations with malformed coordinates", rejects_dir, strict)
+    study.inputs.check_gtfs(["stops"])
+    stations, what = stops.filter_stations(study.inputs.gtfs("stops")), "stations with malformed coordinates"
+    if strict and rejects_dir is None:
+        require_numbers(stations, stops.NUMBER_COLUMNS, what)
+    report_rejects(stops.unplaced_stops(stations), what, rejects_dir, strict)
     zones = write_csv(study.station_coverage, output_dir, ["location_id"])
     report_totals(
         zones,

@@ -2,26 +2,48 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegap import filesystem
 from ridegap.functions.constants import constant
-from ridegap.jobs.reporting import log
+from ridegap.jobs.reporting import log, report_rejects
 from ridegap.operators import audits, demand, trips
 from ridegap.sources.parquet import write_table
-from ridegap.sources.stored_table import StoredTable, by_hash
-from ridegap.sources.trips import check_trip_files, find_trip_files, read_trip_files
+from ridegap.sources.stored_table import StoredTable, by_value
+from ridegap.sources.trips import FAMILIES, file_layouts, find_trip_files, read_trip_files
 from ridegap.study import Study
+from ridegap.workspace import materialize
 
-_CONTRIBUTION_BUCKETS = 16
+# Beside the files taken in, the totals record which commit of the contributions they add up.
+_SUMMED_COMMIT = "contributions"
 
 
 def ingest(study: Study, output_dir: str) -> DataFrame:
     """Replace the stored trip table by all rows of both services, in their common columns."""
-    study.inputs.check_trips()
     return write_table(study.all_trips.select(*trips.TRIP_COLUMNS), output_dir)
 
 
+def store_raw(spark: SparkSession, trip_dir: str, output_dir: str) -> DataFrame:
+    """Pool each family's files into one table with all their rows and columns, and describe each file's columns."""
+    files = find_trip_files(spark, trip_dir)
+    layouts, raw = file_layouts(spark, files), read_trip_files(spark, files, by_path=True)
+    reports = []
+    for family in filter(files.get, FAMILIES):
+        stored = write_table(raw[family.service], f"{output_dir}/{family.file_prefix}.parquet")
+        report = audits.describe_columns(stored, {file.name: layouts[file] for file in files[family]})
+        reports.append(report.selectExpr(f"'{family.service}' AS service_type", "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def reconcile_refunds(study: Study, unmatched_dir: str) -> DataFrame:
+    """Store the refunds that cancel no charge, and return each zone pair's demand net of copies and refunds."""
+    tallies = materialize(audits.tally_refunds(study.all_trips), "refunds")
+    report_rejects(audits.unmatched_refunds(tallies), "refunds that match no charge", unmatched_dir)
+    return audits.net_demand(tallies)
+
+
 def audit(study: Study, quarantine_dir: str) -> DataFrame:
     """Store the rows that are not valid, with their file and reason, and return the report per file."""
     write_table(audits.invalid_trips(study.all_trips), quarantine_dir)
@@ -46,9 +68,10 @@ def _edition(spark: SparkSession, file: filesystem.Entry) -> list[int]:
 def merge_files(spark: SparkSession, trip_dir: str, store_dir: str) -> DataFrame:
     """Bring the stored totals per zone pair up to date with the files in ``trip_dir``, and return them.
 
-    Only new and republished files are read. What each file contributes is stored apart, so a new
-    edition replaces the old one. The record of files taken in is committed together with the
-    totals, last; a run that stops earlier is simply done again.
+    Only new and republished files are read. What each file contributes is stored apart, and the
+    totals change by the difference between its editions. They are summed afresh only if taking
+    back a huge amount would leave a rounding error. The record of files taken in is committed
+    together with the totals, last; a run that stops earlier is simply done again.
     """
     totals = StoredTable(spark, f"{store_dir}/totals")
     found = find_trip_files(spark, trip_dir)
@@ -59,12 +82,18 @@ def merge_files(spark: SparkSession, trip_dir: str, store_dir: str) -> DataFrame
         return totals.read()
 
     delivery = {family: [file for file in files if file.name in fresh] for family, files in found.items()}
-    check_trip_files(spark, delivery)
     raw = read_trip_files(spark, delivery, by_path=True)
-    contributions = StoredTable(spark, f"{store_dir}/contributions", by_hash("source_file", _CONTRIBUTION_BUCKETS))
-    contributions.replace_groups(
-        demand.file_contributions(trips.valid_trips(trips.union_trips(raw))),
-        spark.tvf.explode(constant(list(fresh), "array<string>")).toDF("source_file"),
-    )
-    totals.replace(demand.sum_contributions(contributions.read()), progress=totals.progress | fresh)
+    names = spark.tvf.explode(constant(list(fresh), "array<string>")).toDF("source_file")
+    contributions = StoredTable(spark, f"{store_dir}/contributions", by_value("source_file"))
+    contributions.go_back_to(totals.progress.get(_SUMMED_COMMIT, contributions.number if totals.exists else 0))
+
+    def of_delivery(sign: int) -> DataFrame:
+        return demand.as_totals(contributions.read(beside=names).join(names, "source_file", "left_semi"), sign)
+
+    earlier = [totals.read(), of_delivery(-1)] if totals.exists else []
+    contributions.replace_groups(demand.file_contributions(trips.valid_trips(trips.union_trips(raw))), names)
+    summed = demand.sum_totals(reduce(DataFrame.unionByName, earlier, of_delivery(1)))
+    if fresh.keys() & totals.progress.keys() and summed.filter("NOT is_precise").head():
+        summed = demand.sum_totals(demand.as_totals(contributions.read()))
+    totals.replace(summed.drop("is_precise"), totals.progress | fresh | {_SUMMED_COMMIT: contributions.number})
     return totals.read()

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
+from ridegap.functions.constants import constant
+from ridegap.operators.keys import ZONE_PAIR
 from ridegap.operators.trips import rejection_reason
 
 _MISFILED = """
@@ -40,6 +45,64 @@ def invalid_trips(trips: DataFrame) -> DataFrame:
     return trips.withColumn("reason", rejection_reason()).filter("reason IS NOT NULL")
 
 
+def describe_columns(raw: DataFrame, layouts: Mapping[str, Mapping[str, DataType]]) -> DataFrame:
+    """Per ``source_file`` and other column: its type here and in that file, its nulls, and its finite values' sum."""
+    profiles = []
+    for field in raw.drop("source_file").schema:
+        values = raw[f"`{field.name}`"]
+        number = (values if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
+        profile = F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("stored_type"),
+            F.count_if(values.isNull()).alias("null_count"),
+            F.sum(F.when(F.abs(number) < float("inf"), number)).alias("value_sum"),
+        )
+        profiles.append(profile)
+    per_file = raw.groupBy("source_file").agg(F.count("*").alias("row_count"), F.array(*profiles).alias("profiles"))
+
+    key = ["source_file", "column_name"]
+    listed = [[file, name, kind.simpleString()] for file, layout in layouts.items() for name, kind in layout.items()]
+    in_files = raw.sparkSession.tvf.explode(constant(listed, "array<array<string>>"))
+    file_types = in_files.selectExpr("col[0]", "col[1]", "col[2]").toDF(*key, "file_type")
+    described = per_file.select("source_file", "row_count", F.inline("profiles")).join(file_types, key, "left")
+    return described.select(*key, "stored_type", "file_type", "row_count", "null_count", "value_sum")
+
+
+def tally_refunds(trips: DataFrame) -> DataFrame:
+    """Totals per zone pair for :func:`net_demand`, and a row for each of the :func:`unmatched_refunds`.
+
+    Rows that agree in everything but their file are one trip. A refund is a trip with a negative
+    fare, and cancels the trip that differs only in the fare's sign. Grouping without that sign
+    brings a trip, its copies and its refunds together in one shuffle.
+    """
+    unsigned = trips.withColumns({"is_refund": F.expr("fare_amount < 0"), "fare_amount": F.abs("fare_amount")})
+    identity = trips.drop("source_file").columns
+    met = unsigned.filter("fare_amount > 0").groupBy(*identity).agg(
+        F.expr("count_if(NOT is_refund) AS charges"), F.expr("any(is_refund) AS is_refunded")
+    )
+    refund = F.struct(*identity).withField("fare_amount", -F.col("fare_amount"))
+    is_unmatched = F.col("charges") == 0
+    relevant = met.filter(is_unmatched | rejection_reason().isNull())
+    return relevant.groupBy(*ZONE_PAIR, F.when(is_unmatched, refund).alias("unmatched")).agg(
+        F.sum("charges").alias("valid_rows"),
+        F.expr("sum(charges - 1) AS repeated_rows"),
+        F.expr("count_if(is_refunded) AS refunded_trips"),
+        F.expr("count_if(NOT is_refunded) AS net_trips"),
+        F.expr("sum(if(is_refunded, fare_amount, 0)) AS refunded_fare"),
+        F.expr("sum(if(is_refunded, 0, fare_amount)) AS net_fare"),
+    )
+
+
+def unmatched_refunds(tallies: DataFrame) -> DataFrame:
+    """Each distinct refund that cancels no charge."""
+    return tallies.filter("unmatched IS NOT NULL").select("unmatched.*")
+
+
+def net_demand(tallies: DataFrame) -> DataFrame:
+    """Each zone pair's valid rows, split into copies, refunded trips and the trips that remain, with their fares."""
+    return tallies.filter("unmatched IS NULL AND pu_location_id IS NOT NULL").drop("unmatched")
+
+
 def audit_zone_ids(trips: DataFrame, lookup: DataFrame, polygons: DataFrame) -> DataFrame:
     """Every zone id that occurs anywhere, and how trips, the zone list and the map each know it."""
     trip_ends = trips.selectExpr("posexplode(array(pu_location_id, do_location_id)) AS (end_no, location_id)")

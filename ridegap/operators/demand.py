@@ -16,6 +16,8 @@ from ridegap.operators.sketches import FINE_ACCURACY
 
 DESTINATION = ("do_location_id",)
 
+_SUMS = ("trip_count", "total_distance_mi", "total_fare")
+
 
 def _measures() -> list[Column]:
     return [
@@ -111,9 +113,14 @@ def file_contributions(trips: DataFrame) -> DataFrame:
     return by_file.drop("avg_distance_mi", "avg_fare")
 
 
-def sum_contributions(contributions: DataFrame) -> DataFrame:
-    """Totals per zone pair over all files, with the number of files that add to them."""
-    return contributions.groupBy(*ZONE_PAIR).agg(
-        *(F.sum(name).alias(name) for name in ("trip_count", "total_distance_mi", "total_fare")),
-        F.count("*").alias("file_count"),
-    )
+def as_totals(contributions: DataFrame, sign: int = 1) -> DataFrame:
+    """Contributions as rows for :func:`sum_totals`. With a ``sign`` of -1 they take themselves back."""
+    amounts = (f"{sign} * {name} AS {name}" for name in _SUMS)
+    return contributions.selectExpr(*ZONE_PAIR, *amounts, f"{sign}L AS file_count")
+
+
+def sum_totals(totals: DataFrame) -> DataFrame:
+    """Totals per zone pair that still has a file. ``is_precise`` is false if a withdrawn amount dwarfs the rest."""
+    is_precise = " AND ".join(f"coalesce(nanvl(sum({name}), NULL) > -1e-4 * min({name}), false)" for name in _SUMS)
+    sums = (F.sum(name).alias(name) for name in (*_SUMS, "file_count"))
+    return totals.groupBy(*ZONE_PAIR).agg(*sums, F.expr(is_precise).alias("is_precise")).filter("file_count > 0")

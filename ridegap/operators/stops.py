@@ -9,6 +9,8 @@ from ridegap.functions.projection import is_usable_position, to_plane
 from ridegap.operators.keys import STOP
 from ridegap.sources.schemas import STATION_TYPE
 
+NUMBER_COLUMNS = ("stop_lon", "stop_lat")
+
 
 def has_position() -> Column:
     """Whether a stop's coordinates can be projected."""

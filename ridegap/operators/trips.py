@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridegap.functions.clock import minutes_between
 from ridegap.functions.labels import decode_operator
-from ridegap.operators.keys import ORIGIN_SERVICE
+from ridegap.operators.keys import ORIGIN_SERVICE, ZONE_PAIR
 from ridegap.operators.quantiles import Quantile, exact_quantiles
 
 # The columns that both services share.
@@ -37,10 +37,17 @@ _COMPLETE = """
 _POSITIVE = "trip_distance > 0 AND fare_amount > 0"
 
 
+def _with_zone_ids(raw: DataFrame) -> DataFrame:
+    """Zone ids as whole numbers, whatever type the files gave them."""
+    renamed = raw.withColumnsRenamed(_ZONE_COLUMNS)
+    odd = [name for name, kind in renamed.dtypes if name in ZONE_PAIR and kind != "bigint"]
+    return renamed.withColumns({name: F.col(name).try_cast("bigint") for name in odd}) if odd else renamed
+
+
 def normalize_yellow(raw: DataFrame) -> DataFrame:
     """Street-hail trips under the common column names."""
     names = {"tpep_pickup_datetime": "pickup_datetime", "tpep_dropoff_datetime": "dropoff_datetime"}
-    return raw.withColumnsRenamed(_ZONE_COLUMNS | names).selectExpr(
+    return _with_zone_ids(raw).withColumnsRenamed(names).selectExpr(
         "'yellow' AS service_type", "'yellow' AS operator", "*"
     )
 
@@ -53,7 +60,7 @@ def normalize_hvfhv(raw: DataFrame) -> DataFrame:
         "tips": "tip_amount",
         "tolls": "tolls_amount",
     }
-    return raw.withColumnsRenamed(_ZONE_COLUMNS | names).select(
+    return _with_zone_ids(raw).withColumnsRenamed(names).select(
         F.lit("hvfhv").alias("service_type"), decode_operator("hvfhs_license_num").alias("operator"), "*"
     )
 

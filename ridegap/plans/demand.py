@@ -42,6 +42,11 @@ def trip_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_jobs.audit(Study.of_tables(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
+def trip_refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone pair, how far repeated rows and refunded trips inflate the demand that cleaning keeps."""
+    return trip_jobs.reconcile_refunds(Study.of_tables(spark, data_dir), scratch_folder(spark, "unmatched-refunds"))
+
+
 def zone_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone ids across trips, the zone list and the map, to show demand that has no name or no place."""
     study = Study.of_tables(spark, data_dir)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegap.errors import MalformedInputError
 from ridegap.functions import parsing
-from ridegap.operators import coverage, feeds, headways, schedule, shapes
+from ridegap.jobs.reporting import require_numbers
+from ridegap.operators import coverage, feeds, headways, schedule, shapes, stops
 from ridegap.operators.keys import ROUTE, SHAPE, TRIP
 from ridegap.sources.inputs import TableFolder
 from ridegap.study import Study
@@ -30,10 +34,20 @@ def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of each shape row that passes as a vertex. It fails if one is malformed after all."""
-    vertices = TableFolder(spark, data_dir).gtfs("shapes").filter(shapes.is_vertex())
-    numbers = (parsing.cast_strict(F.col(f"shape_pt_{name}")).alias(name) for name in ("sequence", "lon", "lat"))
-    return vertices.select(*SHAPE, *numbers)
+    """Each numeric column of shapes and stations: its values, and whether a strict run gets through all of them."""
+    tables = TableFolder(spark, data_dir)
+
+    def attempt(rows: DataFrame, name: str) -> DataFrame:
+        try:
+            require_numbers(rows, [name], "malformed rows")
+            passes = True
+        except MalformedInputError:
+            passes = False
+        return rows.selectExpr(f"'{name}' AS column_name", f"count({name}) AS value_count", f"{passes} AS passes")
+
+    stations = stops.filter_stations(tables.gtfs("stops"))
+    attempts = [attempt(tables.gtfs("shapes"), name) for name in shapes.NUMBER_COLUMNS]
+    return reduce(DataFrame.union, attempts + [attempt(stations, name) for name in stops.NUMBER_COLUMNS])
 
 
 def gtfs_hour(spark: SparkSession, data_dir: str) -> DataFrame:

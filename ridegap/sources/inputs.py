@@ -5,26 +5,34 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegap import filesystem
+from ridegap.session import run_together
 from ridegap.sources import boundaries, delimited, schemas, trips
 from ridegap.sources.gtfs import FeedFolders
 
 # Timetable columns without which the coverage jobs would silently find nothing.
 REQUIRED_GTFS_COLUMNS = {
     "routes": ("route_id",),
-    "trips": ("trip_id", "route_id"),
+    "trips": ("trip_id", "route_id", "service_id", "shape_id"),
     "stop_times": ("trip_id", "departure_time", "stop_sequence"),
     "shapes": schemas.GTFS_COLUMNS["shapes"],
-    "stops": ("stop_id", "stop_lat", "stop_lon"),
+    "stops": ("stop_id", "stop_lat", "stop_lon", "location_type"),
 }
+# The files that every bus feed must have, and those that it may lack.
+BUS_TABLES = ("trips", "shapes", "stop_times", "routes")
+OPTIONAL_BUS_TABLES = ("agency", "calendar")
 
 
 class Inputs(ABC):
-    """The tables of one city. Each is opened only when it is asked for."""
+    """The tables of one city. Each is opened only when it is asked for.
+
+    A declared schema reads an absent column as null, which would give a believable but false result.
+    So opening a table fails if it lacks a required column. Only feed folders wait for :meth:`check_gtfs`.
+    """
 
     spark: SparkSession
 
@@ -45,23 +53,25 @@ class Inputs(ABC):
         """One timetable table of all feeds, as text, with the feed in ``gtfs_source``."""
 
     @abstractmethod
-    def check_trips(self) -> None:
-        """Fail unless there are trip files and each has the required columns."""
-
-    @abstractmethod
-    def check_zones(self) -> None:
-        """Fail unless the zone list and the boundary map exist and have the required columns."""
+    def paths(self, name: str) -> list[str]:
+        """The files, folders or glob patterns of ``taxi_trips``, ``lookup``, ``polygons`` or a timetable table."""
 
-    @abstractmethod
-    def check_gtfs(self, table: str) -> None:
-        """Fail unless the timetable table exists and has the required columns."""
+    def check_gtfs(self, tables: Sequence[str]) -> None:
+        """Fail unless these timetable tables exist and have the required columns."""
+        run_together(self.spark, (partial(self.gtfs, table) for table in tables))
 
     def check_all(self) -> None:
         """Fail if any input or column that a whole study needs is missing."""
-        self.check_trips()
-        self.check_zones()
-        for table in REQUIRED_GTFS_COLUMNS:
-            self.check_gtfs(table)
+        run_together(self.spark, (self.raw_trips, self.lookup, self.polygons))
+        self.check_gtfs(BUS_TABLES)
+        self.check_gtfs(["stops"])
+
+    def edition(self, names: Sequence[str]) -> list[int]:
+        """A digest of the names, sizes and dates of the files behind some inputs. No file is opened."""
+        patterns = {pattern for name in names for pattern in self.paths(name)}
+        found = {entry.pattern for pattern in patterns for entry in filesystem.glob(self.spark, pattern)}
+        files = self.spark.read.load(sorted(found), "binaryFile", recursiveFileLookup=True)
+        return list(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 
 @dataclass(frozen=True)
@@ -70,16 +80,18 @@ class TableFolder(Inputs):
 
     spark: SparkSession = field(repr=False)
     folder: str
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
-
-    def _check(self, name: str, columns: Sequence[str]) -> None:
-        paths = filesystem.find(self.spark, self._path(name), f"table {name}")
-        schemas.require_columns(self.spark.read.parquet(*paths).columns, columns, self._path(name))
+    def _table(self, name: str, schema: str, required: Sequence[str] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*filesystem.find(self.spark, self._path(name), f"table {name}"))
+        if name not in self._checked:
+            stored = self.spark.read.parquet(self._path(name))
+            schemas.require_columns(stored.columns, required or rows.columns, self._path(name))
+            self._checked.add(name)
+        return rows
 
     def raw_trips(self) -> dict[str, DataFrame]:
         return trips.scan_trips(self.spark, self.folder)
@@ -92,23 +104,18 @@ class TableFolder(Inputs):
 
     def gtfs(self, table: str) -> DataFrame:
         name, schema = f"gtfs_{table}", schemas.gtfs_schema(table)
-        if table in REQUIRED_GTFS_COLUMNS or filesystem.exists(self.spark, self._path(name)):
-            return self._table(name, schema)
-        return self.spark.createDataFrame([], schema)
+        if table in OPTIONAL_BUS_TABLES and not filesystem.exists(self.spark, self._path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self._table(name, schema, ("gtfs_source", *REQUIRED_GTFS_COLUMNS.get(table, ())))
 
     def boundary_files(self) -> DataFrame:
         """Raw boundary releases: ``file_path, modified_at, content``."""
         return self._table("boundary_files", schemas.BOUNDARY_FILES)
 
-    def check_trips(self) -> None:
-        trips.check_trip_files(self.spark, trips.find_trip_files(self.spark, self.folder))
-
-    def check_zones(self) -> None:
-        self._check("zone_lookup", ("locationid", "zone", "borough"))
-        self._check("zone_polygons", ("objectid", "locationid", "zone", "borough", "geometry"))
-
-    def check_gtfs(self, table: str) -> None:
-        self._check(f"gtfs_{table}", ("gtfs_source", *REQUIRED_GTFS_COLUMNS[table]))
+    def paths(self, name: str) -> list[str]:
+        if name == "taxi_trips":
+            return [family.pattern(self.folder) for family in trips.FAMILIES]
+        return [self._path(f"gtfs_{name}" if name in schemas.GTFS_COLUMNS else f"zone_{name}")]
 
 
 @dataclass(frozen=True)
@@ -118,7 +125,7 @@ class PublishedFiles(Inputs):
     :param trip_dir: folder of monthly trip files.
     :param lookup_path: the zone list, as CSV.
     :param zones_path: a shapefile, a GeoJSON file or a folder of them.
-    :param zones_srid: the coordinate system of shapefiles that name no EPSG code.
+    :param zones_srid: the coordinate system of shapefiles that neither name nor describe a known one.
     :param feed_dirs: folders of GTFS feeds, or glob patterns for them.
     :param stops_path: the subway's stop list. If it is given, stations in the other feeds do not count.
     """
@@ -163,15 +170,23 @@ class PublishedFiles(Inputs):
         others = self._feeds.table(table).join(stops.select("gtfs_source").distinct(), "gtfs_source", "left_anti")
         return stops.unionByName(others.filter(f"NOT location_type <=> '{schemas.STATION_TYPE}'"))
 
-    def check_trips(self) -> None:
-        trips.check_trip_files(self.spark, trips.find_trip_files(self.spark, self._given("trip_dir")))
-
-    def check_zones(self) -> None:
-        self.lookup()
-        self.polygons()
-
-    def check_gtfs(self, table: str) -> None:
-        if table == "stops" and self.stops_path is not None:
-            delimited.scan_gtfs_stops(self.spark, self.stops_path)
-        else:
-            self._feeds.require(table, REQUIRED_GTFS_COLUMNS[table])
+    def paths(self, name: str) -> list[str]:
+        if name == "taxi_trips":
+            return [family.pattern(self._given("trip_dir")) for family in trips.FAMILIES]
+        if name == "lookup":
+            return [self._given("lookup_path")]
+        if name == "polygons":
+            return [boundaries.with_companions(self._given("zones_path"))]
+        return [self.stops_path] if name == "stops" and self.stops_path else list(self.feed_dirs)
+
+    def check_gtfs(self, tables: Sequence[str]) -> None:
+        """Also fail if a feed has only some of the files. A bus feed's stop list need not tell stations apart."""
+        for table in tables:
+            if table != "stops":
+                self._feeds.require(table, REQUIRED_GTFS_COLUMNS[table])
+            elif self.stops_path is None:
+                self._feeds.require(table, ("stop_id", "stop_lat", "stop_lon"), in_any=["location_type"])
+            else:
+                delimited.scan_gtfs_stops(self.spark, self.stops_path)
+        if len(tables) > 1:
+            self._feeds.require_together(tables)

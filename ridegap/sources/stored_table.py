@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,21 +19,24 @@ from pyspark.sql.types import StructType
 
 from ridegap import filesystem
 
+# An append rewrites a partition that has this many folders, so that the commit's list stays short.
+MOST_FOLDERS = 16
 
-def by_hash(column: str, buckets: int) -> str:
-    """A partitioning that spreads the values of a column over a fixed number of buckets."""
-    return f"pmod(xxhash64({column}), {buckets})"
 
+def by_value(column: str) -> str:
+    """A partitioning that keeps each value of a column apart."""
+    return f"xxhash64({column})"
 
-def by_month(column: str) -> str:
-    """A partitioning by calendar month, with null times in a partition of their own."""
-    return f"coalesce(year({column}) * 100 + month({column}), 0)"
+
+def by_day(column: str) -> str:
+    """A partitioning by calendar day, with null times in a partition of their own."""
+    return f"coalesce(year({column}) * 10000L + month({column}) * 100 + day({column}), 0)"
 
 
 class StoredTable:
     """A table that is replaced whole, or partition by partition.
 
-    :param partitioning: an integer SQL expression over the table's columns, with few distinct values.
+    :param partitioning: an integer SQL expression over the table's columns. The commit lists its values.
         It is fixed by the first commit, so readers and later runs may leave it out.
     """
 
@@ -40,8 +44,25 @@ class StoredTable:
         self._spark = spark
         self._path = path
         self._commit = {"number": 0, "partitioning": partitioning, "folders": {}, "progress": {}}
-        for latest in filesystem.glob(spark, f"{path}/commits/*.json")[-1:]:
-            self._commit = json.loads(filesystem.read_text(spark, latest.path))
+        if number := self._last_number():
+            self._commit = self._load(number)
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self._path}/commits/{number:012}.json"
+
+    def _load(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self._spark, self._commit_path(number)))
+
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not filesystem.exists(self._spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect(range(1, beyond), False, key=is_free)
 
     @property
     def exists(self) -> bool:
@@ -59,6 +80,15 @@ class StoredTable:
         partitions = self._commit["folders"] if beside is None else self._partitions_of(beside)
         return self._read(partitions, StructType.fromJson(self._commit["schema"]))
 
+    @property
+    def number(self) -> int:
+        """The number of the last commit, or 0."""
+        return self._commit["number"]
+
+    def go_back_to(self, number: int) -> None:
+        """Let reads and the next change start from the rows of an earlier commit."""
+        self._commit = self._commit | {"folders": self._load(number)["folders"] if number else {}}
+
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, self._commit["folders"], progress)
@@ -68,8 +98,9 @@ class StoredTable:
         return F.expr(self._commit["partitioning"]).isin([int(value) for value in self._commit["folders"]])
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """Add rows. Nothing is rewritten."""
-        self._write(rows, (), progress)
+        """Add rows. Only partitions that earlier appends have scattered over many folders are rewritten."""
+        scattered = [value for value, folders in self._commit["folders"].items() if len(folders) >= MOST_FOLDERS]
+        self._write(rows.union(self._read(scattered, rows.schema)) if scattered else rows, scattered, progress)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], progress: dict | None = None

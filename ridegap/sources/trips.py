@@ -1,13 +1,19 @@
-"""Monthly Parquet files of street-hail and ride-hail trips."""
+"""Monthly Parquet files of street-hail and ride-hail trips.
+
+Publishers add columns and change their types and spelling from month to month. So each file's own
+schema is read first, and files are brought to one schema that loses no column.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridegap import filesystem
 from ridegap.functions.parsing import unescape_path
@@ -44,6 +50,8 @@ HVFHV = TripFamily(
 FAMILIES = (YELLOW, HVFHV)
 
 TripFiles = Mapping[TripFamily, Sequence[filesystem.Entry]]
+# The type of each column of a file, by lower-case name.
+Layout = dict[str, T.DataType]
 
 
 def find_trip_files(spark: SparkSession, folder: str) -> TripFiles:
@@ -55,13 +63,42 @@ def find_trip_files(spark: SparkSession, folder: str) -> TripFiles:
     return found
 
 
-def check_trip_files(spark: SparkSession, files: TripFiles) -> None:
-    """Fail if a file lacks a required column, which a declared schema would read as all null."""
+def _widened(kind: T.DataType) -> T.DataType:
+    """The type that a column is read as. All times are wall-clock times."""
+    if isinstance(kind, T.IntegralType):
+        return T.LongType()
+    return {T.FloatType(): T.DoubleType(), T.TimestampType(): T.TimestampNTZType()}.get(kind, kind)
+
+
+def file_layouts(spark: SparkSession, files: TripFiles) -> dict[filesystem.Entry, Layout]:
+    """Each file's columns. A file without a required one is an error: its trips would vanish without notice."""
+
+    def layout(family: TripFamily, file: filesystem.Entry) -> tuple[filesystem.Entry, Layout]:
+        schema = spark.read.parquet(file.pattern).schema
+        schemas.require_columns(schema.names, family.required_columns, file.path)
+        return file, {field.name.lower(): _widened(field.dataType) for field in schema}
+
+    return dict(run_together(spark, (partial(layout, family, file) for family in files for file in files[family])))
+
+
+def _common_layout(family: TripFamily, layouts: Iterable[Layout]) -> Layout:
+    """The declared columns and then all others. Mixed numbers become doubles, and other mixtures text."""
+    found = defaultdict(set)
+    for layout in layouts:
+        for name, kind in layout.items():
+            found[name].add(kind)
+    common = {field.name: field.dataType for field in T.StructType.fromDDL(family.schema)}
+    for name, kinds in found.items():
+        mixed = T.DoubleType() if all(isinstance(kind, T.NumericType) for kind in kinds) else T.StringType()
+        common[name] = kinds.pop() if len(kinds) == 1 else mixed
+    return common
 
-    def check(family: TripFamily, file: filesystem.Entry) -> None:
-        schemas.require_columns(spark.read.parquet(file.pattern).columns, family.required_columns, file.path)
 
-    run_together(spark, (partial(check, family, file) for family in files for file in files[family]))
+def _read_alike(spark: SparkSession, files: Sequence[filesystem.Entry], layout: Layout, common: Layout) -> DataFrame:
+    schema = T.StructType([T.StructField(name, kind) for name, kind in (common | layout).items()])
+    rows = spark.read.schema(schema).parquet(*(file.pattern for file in files))
+    casts = {name: rows[f"`{name}`"].cast(common[name]) for name in layout if layout[name] != common[name]}
+    return rows.withColumns(casts) if casts else rows
 
 
 def name_source_file(raw: DataFrame, family: TripFamily, by_path: bool = False) -> DataFrame:
@@ -76,11 +113,15 @@ def name_source_file(raw: DataFrame, family: TripFamily, by_path: bool = False)
 
 
 def read_trip_files(spark: SparkSession, files: TripFiles, by_path: bool = False) -> dict[str, DataFrame]:
-    """Raw trips by service. The declared schemas widen 32-bit ids and ignore extra columns."""
-    raw = {}
+    """Raw trips by service, with every column of any file under its lower-case name. Absent ones are null."""
+    layouts, raw = file_layouts(spark, files), {}
     for family in filter(files.get, files):
-        rows = spark.read.schema(family.schema).parquet(*(file.pattern for file in files[family]))
-        raw[family.service] = name_source_file(rows, family, by_path)
+        alike = defaultdict(list)
+        for file in files[family]:
+            alike[tuple(layouts[file].items())].append(file)
+        common = _common_layout(family, map(dict, alike))
+        parts = (_read_alike(spark, group, dict(layout), common) for layout, group in alike.items())
+        raw[family.service] = reduce(DataFrame.union, (name_source_file(part, family, by_path) for part in parts))
     return raw
 
 

@@ -14,7 +14,7 @@ from ridegap import defaults
 from ridegap.operators import demand, gaps
 from ridegap.operators.trips import filter_origin, valid_trips
 from ridegap.session import overridden
-from ridegap.sources.stored_table import StoredTable, by_month
+from ridegap.sources.stored_table import StoredTable, by_day
 from ridegap.streaming.trip_stream import TripStream
 from ridegap.study import Study
 from ridegap.workspace import materialize, materialized
@@ -70,8 +70,8 @@ def _add_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def follow_hourly_pickups(stream: TripStream) -> StreamingQuery:
-    """Keep the trips and fares of every zone and hour current. A batch rewrites only the months it touches."""
-    table = StoredTable(stream.spark, stream.table_dir, by_month("window_start"))
+    """Keep the trips and fares of every zone and hour current. A batch rewrites only the days it touches."""
+    table = StoredTable(stream.spark, stream.table_dir, by_day("window_start"))
 
     def upsert(trips: DataFrame, progress: dict) -> None:
         with materialized(demand.hourly_pickups(trips), "hours") as hours:

@@ -2,16 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, StructType
 
-from ridegap.operators.trips import rejection_reason
-from ridegap.sources.stored_table import StoredTable, by_month
+from ridegap.operators.trips import rejection_reason, union_trips
+from ridegap.sources.stored_table import StoredTable, by_day
+from ridegap.sources.trips import FAMILIES
 from ridegap.streaming.trip_stream import TripStream
 from ridegap.workspace import materialized
 
 
+def _in_declared_schema(raw: DataFrame, declared: StructType) -> DataFrame:
+    """Raw trips in one fixed schema, without loss, so that equal trips are equal whatever their files looked like.
+
+    ``other_values`` is a JSON object of the non-null values that no declared column holds as they are.
+    """
+    fitted = {field.name: raw[field.name].try_cast(field.dataType) for field in declared}
+    others = []
+    for field in sorted(raw.schema, key=lambda field: field.name):
+        value = raw[f"`{field.name}`"]
+        text = value.cast("string")
+        if field.dataType == DoubleType():
+            text = F.when(value == value.try_cast("bigint"), value.try_cast("bigint").cast("string")).otherwise(text)
+        if field.name not in fitted:
+            others.append(text.alias(field.name))
+        elif field.dataType != declared[field.name].dataType:
+            is_kept = fitted[field.name].try_cast(field.dataType).eqNullSafe(value)
+            others.append(F.when(~is_kept, text).alias(field.name))
+    other_values = F.to_json(F.struct(*others), {"ignoreNullFields": "true"}).alias("other_values")
+    return raw.select(*(column.alias(name) for name, column in fitted.items()), other_values)
+
+
+def _storable(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """A batch's trips with the columns of both families, and a ``row_hash`` of all of them."""
+    fixed = {}
+    for family in FAMILIES:
+        rows = raw[family.service] if family.service in raw else spark.read.schema(family.schema).parquet()
+        fixed[family.service] = _in_declared_schema(rows, StructType.fromDDL(family.schema))
+    trips = union_trips(fixed).drop("source_file")
+    return trips.withColumn("row_hash", F.xxhash64(*trips.columns))
+
+
 def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each arrived row that is not stored. Unlike ``subtract``, it merges copies before its one shuffle."""
     both = arrived.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
@@ -22,24 +57,22 @@ def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 def follow_trips(stream: TripStream) -> StreamingQuery:
     """Add the trips of each batch that are not stored yet.
 
-    A trip has no id, so two rows are the same trip if they agree in everything but their file.
-    Copies share a pickup month, so only a batch's rows in stored months can be stored already.
-    Their hashes pick the few stored rows that have to be shuffled for an exact comparison.
+    A trip has no id, so two rows are the same trip if they agree in every column but their file,
+    declared or not. Copies share a pickup day, so only the stored days that a batch has rows in are
+    opened. The stored hashes pick the few rows that have to be shuffled for an exact comparison.
     """
-    table = StoredTable(stream.spark, stream.table_dir, by_month("pickup_datetime"))
+    table = StoredTable(stream.spark, stream.table_dir, by_day("pickup_datetime"))
 
-    def insert(arrived: DataFrame, progress: dict) -> None:
+    def insert(batch: DataFrame, progress: dict) -> None:
+        arrived = _storable(stream.spark, stream.whole_rows(batch))
         if not table.exists:
             table.append(arrived.distinct(), progress)
             return
-        row_hash = F.xxhash64(*arrived.columns)
-        keys = arrived.filter(table.in_stored_partition()).select("pickup_datetime", row_hash.alias("late_hash"))
+        keys = arrived.filter(table.in_stored_partition()).select("pickup_datetime", "row_hash")
         with materialized(keys.distinct(), "late-trips") as late:
-            hashes = late.select("late_hash")
-            suspects = table.read(beside=late).join(hashes, row_hash == F.col("late_hash"), "left_semi")
-            table.append(_unseen(arrived, suspects), progress)
+            table.append(_unseen(arrived, table.read(beside=late).join(late, "row_hash", "left_semi")), progress)
 
-    return stream.feed(stream.trips().drop("source_file"), "append", table, insert)
+    return stream.feed(stream.trips().select("source_file"), "append", table, insert)
 
 
 def trips_per_day(stored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from ridegap import filesystem
 from ridegap.errors import MalformedInputError
 from ridegap.operators.trips import union_trips
 from ridegap.sources.stored_table import StoredTable
-from ridegap.sources.trips import FAMILIES, check_trip_files, name_source_file
+from ridegap.sources.trips import FAMILIES, file_layouts, name_source_file, read_trip_files
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class TripStream:
         return f"{self.store_dir}/table"
 
     def trips(self) -> DataFrame:
-        """The rows of both families as they arrive. A family may have no files yet."""
+        """The declared columns of both families' rows as they arrive. A family may have no files yet."""
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         options = {"maxFileAge": "36500d"}
         if self.files_per_batch is not None:
@@ -45,19 +45,27 @@ class TripStream:
         raw = {}
         for family in FAMILIES:
             reader = self.spark.readStream.schema(family.schema).options(**options)
-            raw[family.service] = name_source_file(reader.parquet(family.pattern(self.trip_dir)), family)
+            raw[family.service] = name_source_file(reader.parquet(family.pattern(self.trip_dir)), family, by_path=True)
         return union_trips(raw)
 
-    def _check_new_files(self, checked: set[filesystem.Entry]) -> None:
-        """Fail on a file that would be read wrongly without notice. Sound files are added to ``checked``."""
+    def whole_rows(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """The raw trips, by service, of a batch's ``source_file`` values, with the columns that nobody declared."""
+        names = [name for (name,) in batch.select("source_file").distinct().collect()]
+        found = [file for name in names for file in filesystem.glob(self.spark, f"{self.trip_dir}/{name}")]
+        files = {family: [file for file in found if file.name.startswith(family.file_prefix)] for family in FAMILIES}
+        return read_trip_files(self.spark, files)
+
+    def _check_new_files(self, checked: dict[str, list[int]]) -> None:
+        """Fail on a file that would be read wrongly without notice. ``checked`` gets each sound one's size and date."""
         for family in FAMILIES:
-            files = [file for file in filesystem.glob(self.spark, family.pattern(self.trip_dir)) if file not in checked]
+            listed = filesystem.glob(self.spark, family.pattern(self.trip_dir))
+            files = [file for file in listed if checked.get(file.name) != [file.size, file.modified_ms]]
             for file in files:
                 # Spark's file source reads a batch's other files twice if one name holds a glob character.
                 if file.pattern != file.path:
                     raise MalformedInputError(f"a streamed file's path may not hold a bracket or wildcard: {file.path}")
-            check_trip_files(self.spark, {family: files})
-            checked.update(files)
+            file_layouts(self.spark, {family: files})
+            checked.update({file.name: [file.size, file.modified_ms] for file in files})
 
     def feed(
         self, rows: DataFrame, mode: str, table: StoredTable, commit: Callable[[DataFrame, dict], None]
@@ -65,17 +73,18 @@ class TripStream:
         """Start calling ``commit(batch, progress)``, which must store both in one commit to ``table``.
 
         After a stop Spark repeats its last batch. The stored batch number shows whether it is in already.
+        The files checked so far are stored too, so a restart opens none of them again.
         """
         checkpoint = f"{self.store_dir}/checkpoint"
         if table.exists and not filesystem.exists(self.spark, f"{checkpoint}/offsets/*"):
             raise FileNotFoundError(f"{checkpoint} is gone, so there is no telling which files the table holds")
-        checked: set[filesystem.Entry] = set()
+        checked = dict(table.progress.get("checked", {}))
         self._check_new_files(checked)
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
             self._check_new_files(checked)
             if batch_id > table.progress.get("batch_id", -1):
-                commit(batch, {"batch_id": batch_id})
+                commit(batch, {"batch_id": batch_id, "checked": dict(checked)})
             elif mode != "append":
                 # Spark saves a batch's streaming state only as its rows are read.
                 batch.write.format("noop").mode("overwrite").save()

@@ -111,7 +111,7 @@ def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
-def write_trip_file(folder: Path, name: str, rows: list[tuple], id_type: pa.DataType = pa.int64()) -> None:
+def write_trip_file(folder: Path, name: str, rows: list[tuple], id_type: pa.DataType = pa.int64(), **more) -> None:
     """A monthly trip file, in its family's own columns, from ``(pickup, origin, destination, miles, fare)``."""
     pickups, origins, destinations, miles, fares = ([row[index] for row in rows] for index in range(5))
     yellow = name.startswith("yellow")
@@ -124,4 +124,4 @@ def write_trip_file(folder: Path, name: str, rows: list[tuple], id_type: pa.Data
         "store_and_fwd_flag" if yellow else "hvfhs_license_num": pa.array(["HV0003"] * len(rows), pa.string()),
     }
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), folder / name)
+    pq.write_table(pa.table(columns | more), folder / name)

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ridegap import cli
-from ridegap.jobs import full_study
+from ridegap.errors import MissingColumnError
+from ridegap.jobs import bus, full_study, subway
+from ridegap.plans.gaps import transit_gap_candidates
 from ridegap.sources.inputs import PublishedFiles
 from ridegap.study import Study
 from tests.builders import NOON, box, geojson_bytes, write_files, write_trip_file
@@ -37,7 +41,7 @@ def town(tmp_path_factory) -> Path:
             "trips/taxi_zone_lookup.csv": '"LocationID","Borough","Zone","service_zone"\n132,West,Airport,x\n'
             '1,West,One,x\n2,East,Two,x\n3,East,Three,x\n4,N/A,"Żalmów, ""Old"" Wharf ",x\n265,N/A,Outside of NYC,x\n',
             "bus/routes.txt": "route_short_name,route_id\nQ3,r\n",
-            "bus/trips.txt": "route_id,trip_id,shape_id\nr,1,s\nr,2,s\n",
+            "bus/trips.txt": "route_id,trip_id,shape_id,service_id\nr,1,s,daily\nr,2,s,daily\n",
             "bus/stop_times.txt": "trip_id,stop_sequence,departure_time\n1,1,08:00:00\n2,1,08:30:00\n",
             "bus/shapes.txt": "shape_id,shape_pt_lon,shape_pt_lat,shape_pt_sequence\n"
             "s,-73.95,40.65,1\ns,n/a,40.65,2\ns,-73.75,40.65,3\n",
@@ -193,3 +197,71 @@ def test_a_restarted_study_redoes_only_what_is_unfinished_or_out_of_date(spark,
     parts()["stations"][0].write_text("location_id")
     assert redone(study) == ["stations", "candidates"]
     assert redone(town_study(spark, town, origin_id=77), (0, 0, 0, 0, 6, 2, 3, 5, 0, 0)) == list(STAGES)
+
+
+def test_a_repeated_study_redoes_the_stages_whose_input_files_changed(spark, town, tmp_path):
+    copy, output = shutil.copytree(town, tmp_path / "town"), tmp_path / "out"
+
+    def redone(totals: tuple) -> set[str]:
+        before = set(output.glob("*/part-*"))
+        assert_rows(full_study.run(town_study(spark, copy), str(output)), [totals])
+        return {part.parent.name for part in set(output.glob("*/part-*")) - before}
+
+    assert redone(TOTALS) == set(STAGES)
+    write_trip_file(copy / "trips", "yellow_tripdata_2025-04.parquet", [(NOON, 132, 4, 2.0, 10.0)])
+    assert redone((5, 16, *TOTALS[2:])) == {"demand", "candidates"}
+    assert redone((5, 16, *TOTALS[2:])) == set()
+    write_files(copy, {"bus/agency.txt": "agency_name\nTown Buses\n"})
+    assert redone((5, 16, *TOTALS[2:])) == {"routes", "candidates"}
+
+
+NEEDED_TIMETABLE_COLUMNS = {
+    "trips": "trip_id route_id service_id shape_id",
+    "shapes": "shape_id shape_pt_lon shape_pt_lat shape_pt_sequence",
+    "stop_times": "trip_id departure_time stop_sequence",
+    "routes": "route_id",
+    "stops": "stop_id stop_lon stop_lat location_type",
+}
+NEEDED_TABLE_COLUMNS = {f"gtfs_{name}": f"gtfs_source {names}" for name, names in NEEDED_TIMETABLE_COLUMNS.items()} | {
+    "yellow_tripdata": "tpep_pickup_datetime pulocationid dolocationid trip_distance fare_amount",
+    "fhvhv_tripdata": "hvfhs_license_num pickup_datetime pulocationid dolocationid trip_miles base_passenger_fare",
+    "zone_lookup": "locationid zone borough",
+    "zone_polygons": "objectid locationid geometry",
+}
+
+
+@pytest.mark.parametrize("name", NEEDED_TIMETABLE_COLUMNS)
+def test_each_missing_column_or_file_of_a_feed_is_named_before_anything_is_written(spark, town, tmp_path, name):
+    file, job = (f"rail/{name}.txt", subway.publish) if name == "stops" else (f"bus/{name}.txt", bus.publish)
+    copy = shutil.copytree(town, tmp_path / "town", ignore=shutil.ignore_patterns(f"{name}.txt"))
+    with pytest.raises(FileNotFoundError, match=f"{name}.txt"):
+        full_study.run(town_study(spark, copy), str(tmp_path / "out"))
+    for column in NEEDED_TIMETABLE_COLUMNS[name].split():
+        (copy / file).write_text((town / file).read_text().replace(column, "other_id"))
+        with pytest.raises(MissingColumnError, match=f"{name}.txt lacks the column.* {column}"):
+            job(town_study(spark, copy), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_one_feed_without_its_stop_times_stops_the_bus_job(spark, town, tmp_path):
+    partial = shutil.copytree(town / "bus", tmp_path / "partial", ignore=shutil.ignore_patterns("stop_times.txt"))
+    with pytest.raises(FileNotFoundError, match="feed partial has no stop_times.txt"):
+        bus.run(spark, [f"{town}/bus", str(partial)], f"{town}/zones", str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("name", NEEDED_TABLE_COLUMNS)
+def test_each_missing_column_of_a_table_is_named_before_anything_is_written(spark, village_dir, tmp_path, name):
+    for other in NEEDED_TABLE_COLUMNS.keys() - {name}:
+        (tmp_path / f"{other}.parquet").symlink_to(f"{village_dir}/{other}.parquet")
+    if not name.endswith("tripdata"):
+        with pytest.raises(FileNotFoundError, match=name):
+            full_study.run(Study.of_tables(spark, str(tmp_path)), str(tmp_path / "out"))
+    rows = pq.read_table(f"{village_dir}/{name}.parquet")
+    for column in NEEDED_TABLE_COLUMNS[name].split():
+        pq.write_table(rows.drop_columns(column), tmp_path / f"{name}.parquet")
+        with pytest.raises(MissingColumnError, match=f"{name}.parquet lacks the column.* {column}"):
+            full_study.run(Study.of_tables(spark, str(tmp_path)), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    if name not in ("gtfs_stop_times", "gtfs_routes"):
+        with pytest.raises(MissingColumnError):
+            transit_gap_candidates(spark, str(tmp_path))

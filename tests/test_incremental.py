@@ -10,7 +10,7 @@ from ridegap import filesystem, workspace
 from ridegap.jobs import feeds
 from ridegap.jobs import trips as trip_jobs
 from ridegap.operators.spatial import ZoneIndex
-from ridegap.sources.stored_table import StoredTable
+from ridegap.sources.stored_table import MOST_FOLDERS, StoredTable
 from tests.builders import NOON, box, gtfs, polygons, table, write_trip_file
 from tests.comparison import assert_rows
 from tests.faults import Stopped, stop_at_commit
@@ -71,13 +71,15 @@ def test_a_delivered_feed_replaces_its_pairs_even_with_none(spark, tmp_path):
         runs = gtfs(spark, "trips", "gtfs_source route_id trip_id shape_id", [(*line[:2], "t", "s") for line in lines])
         vertices = [(feed, "s", n, lon, f"40.{n}") for feed, _, lon in lines for n in "56"]
         shapes = gtfs(spark, "shapes", "gtfs_source shape_id shape_pt_sequence shape_pt_lon shape_pt_lat", vertices)
-        return feeds.merge_route_zones(runs, shapes, index, str(tmp_path), buckets=2)
+        return feeds.merge_route_zones(runs, shapes, index, str(tmp_path))
 
-    deliver(("moved", "r", "-74.1"), ("gone", "r", "-74.1"), ("steady", "r", "-74.1"))
+    before = deliver(("moved", "r", "-74.1"), ("gone", "r", "-74.1"), ("steady", "r", "-74.1")).inputFiles()
     changes = [("moved", "r", "-73.9"), ("gone", "r", "10"), ("added", "q", "-73.9")]
     with stop_at_commit(1), pytest.raises(Stopped):
         deliver(*changes)
     assert_rows(deliver(*changes), [("moved", "r", 2, 1), ("steady", "r", 1, 1), ("added", "q", 2, 1)])
+    many = deliver(*((f"feed {number}", "r", "-74.1") for number in range(40))).inputFiles()
+    assert len(many) == 43 and len(set(before) & set(many)) == 1
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -99,3 +101,32 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_root(session)
+
+
+def test_appends_keep_a_partition_in_few_folders(spark, tmp_path):
+    for number in range(MOST_FOLDERS + 2):
+        StoredTable(spark, str(tmp_path)).append(spark.range(number, number + 1, numPartitions=1))
+    stored = StoredTable(spark, str(tmp_path)).read()
+    assert (stored.count(), len(stored.inputFiles())) == (MOST_FOLDERS + 2, 2)
+
+
+def test_a_delivered_file_neither_reads_nor_rewrites_what_other_files_contributed(spark, tmp_path):
+    def deliver(folder: str, month: int, fare: float):
+        write_trip_file(tmp_path / folder, f"yellow_tripdata_{month}.parquet", [(NOON, 1, 2, 1.0, fare)])
+        return trip_jobs.merge_files(spark, str(tmp_path / folder), str(tmp_path / "store"))
+
+    deliver("first", 1, 10.0)
+    # The first file's contribution is spoilt on purpose, so that reading it would fail.
+    (contribution,) = (tmp_path / "store/contributions").rglob("part-*.parquet")
+    contribution.write_bytes(b"spoilt")
+    assert_rows(deliver("second", 2, 5.0), [(1, 2, 2, 2.0, 15.0, 2)])
+    assert_rows(deliver("third", 2, 7.0), [(1, 2, 2, 2.0, 17.0, 2)])
+
+
+@pytest.mark.parametrize("huge", [1e20, float("inf")])
+def test_taking_back_a_huge_fare_leaves_no_trace(spark, tmp_path, huge):
+    write_trip_file(tmp_path, "yellow_tripdata_1.parquet", [(NOON, 1, 2, 1.0, 10.0)])
+    for fare in (huge, 5.0):
+        write_trip_file(tmp_path, "yellow_tripdata_2.parquet", [(NOON, 1, 2, 1.0, fare)])
+        totals = trip_jobs.merge_files(spark, str(tmp_path), str(tmp_path / "store"))
+    assert_rows(totals, [(1, 2, 2, 2.0, 15.0, 2)])

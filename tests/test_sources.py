@@ -163,3 +163,46 @@ def test_route_documents_read_the_same_from_lines_and_arrays(spark, tmp_path):
     arrays = {"in dented.json": json.dumps(documents[6:8], indent=2), "flat.json": json.dumps(documents[8:])}
     write_files(tmp_path, arrays)
     assert_same_rows(records(route_json.scan_route_json(spark, str(tmp_path))), documents)
+
+
+def test_a_padded_and_quoted_header_adds_no_row(spark, tmp_path):
+    text = 'route_id, "route_long_name","a, b",route_type\n1,Ferry,x,3\n'
+    routes = FeedFolders(spark, [write_files(tmp_path, {"a/routes.txt": text})]).table("routes")
+    assert_rows(routes.select("route_id", "route_long_name", "route_type"), [("1", "Ferry", "3")])
+
+
+def test_trip_files_of_differing_schemas_lose_no_column(spark, tmp_path):
+    ride = (NOON, 1, 2, 3.0, 4.0)
+    write_trip_file(tmp_path, "yellow_tripdata_1.parquet", [ride] * 3, VendorID=[1, 2, 2], passenger_count=[1.5] * 3)
+    write_trip_file(tmp_path, "yellow_tripdata_2.parquet", [ride], pa.float64(), passenger_count=[2])
+    report = trip_jobs.store_raw(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(
+        report.filter("column_name IN ('vendorid', 'passenger_count')").drop("service_type", "source_file"),
+        [
+            ("passenger_count", "double", "double", 3, 0, 4.5),
+            ("passenger_count", "double", "bigint", 1, 0, 2.0),
+            ("vendorid", "bigint", "bigint", 3, 0, 5.0),
+            ("vendorid", "bigint", None, 1, 1, None),
+        ],
+    )
+    study = trip_study(spark, tmp_path)
+    assert_rows(trip_jobs.audit(study, str(tmp_path / "bad")).select("row_count", "repeated_rows"), [(3, 1), (1, 0)])
+    assert dict(study.all_trips.dtypes)["pu_location_id"] == "bigint"
+
+
+def test_the_quarantine_holds_each_invalid_row_with_its_file_and_reason(spark, tmp_path):
+    name = "fhvhv_tripdata_2025-03.parquet"
+    rides = [(NOON, 1, 2, 3.0, 4.0), (NOON, 2, None, 3.0, -4.0), (NOON, 3, 2, float("nan"), 4.0)]
+    write_trip_file(tmp_path, name, [*rides, *[(NOON, 4, 2, 3.0, 0.0)] * 2])
+    trip_jobs.audit(trip_study(spark, tmp_path), str(tmp_path / "bad"))
+    stored = spark.read.parquet(str(tmp_path / "bad")).select("pu_location_id", "source_file", "reason")
+    assert_rows(stored, [(2, name, "incomplete"), (3, name, "incomplete"), *[(4, name, "not_positive")] * 2])
+
+
+def test_a_refund_cancels_only_its_own_charge(spark, tmp_path):
+    charge, refund, other = (NOON, 1, 2, 3.0, 10.0), (NOON, 1, 2, 3.0, -10.0), (NOON, 1, 2, 3.0, 7.0)
+    write_trip_file(tmp_path, "yellow_tripdata_1.parquet", [charge, charge, charge, other], VendorID=[1, 1, 2, None])
+    write_trip_file(tmp_path, "yellow_tripdata_2.parquet", [refund] * 4, VendorID=[1, 1, 3, 3])
+    net = trip_jobs.reconcile_refunds(trip_study(spark, tmp_path), str(tmp_path / "out"))
+    assert_rows(net, [(1, 2, 4, 1, 1, 2, 10.0, 17.0)])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("vendorid", "fare_amount"), [(3, -10.0)])

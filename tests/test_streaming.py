@@ -131,3 +131,34 @@ def test_a_table_without_its_saved_progress_is_refused(spark, stream):
     StoredTable(spark, stream.table_dir).replace(spark.range(1), {"batch_id": 5})
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         demand.follow_hourly_pickups(stream)
+
+
+def test_trips_are_told_apart_by_any_column_whatever_its_type(stream, tmp_path):
+    files = [
+        {"passenger_count": [1, 1, 1], "VendorID": [1, 2, None]},
+        {"passenger_count": [1.0, 1.5, math.nan], "vendorid": [2.0, 2.0, 2.0], "fee": [None, None, 0.5]},
+        {"passenger_count": [1, 2, 2]},
+    ]
+    for number, columns in enumerate(files):
+        write_trip_file(tmp_path / "landing", f"yellow_tripdata_{number}.parquet", [RESENT] * 3, **columns)
+    ingest.follow_trips(stream).awaitTermination()
+    assert stream.result().count() == 3 + 2 + 1
+
+
+@pytest.mark.parametrize("follow", [ingest.follow_trips, demand.follow_hourly_pickups])
+def test_a_late_row_touches_one_day_and_a_restart_opens_no_old_file(stream, tmp_path, follow):
+    rides = [(JUNE.replace(day=day), 132, 1, 2.0, 10.0) for day in (1, 2)]
+    write_trip_file(tmp_path / "landing", "yellow_tripdata_1.parquet", rides)
+    follow(stream).awaitTermination()
+
+    # The old file and the other day are spoilt on purpose, so that opening either would fail.
+    (other_day,) = (tmp_path / "store").rglob("part=20250602/part-*.parquet")
+    for file in (other_day, tmp_path / "landing/yellow_tripdata_1.parquet"):
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    write_trip_file(tmp_path / "landing", "yellow_tripdata_2.parquet", [(JUNE, 7, 1, 2.0, 10.0)])
+    before = set(stream.result().inputFiles())
+    follow(stream).awaitTermination()
+    changed = before ^ set(stream.result().inputFiles())
+    assert changed and all("part=20250601" in file for file in changed)
