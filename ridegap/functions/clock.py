@@ -30,6 +30,11 @@ def epoch_hour(time: str) -> Column:
     return epoch_day(time).cast("bigint") * 24 + F.hour(time)
 
 
+def epoch_micros(time: str) -> Column:
+    """The microseconds from 1970-01-01 to the time."""
+    return F.expr(f"({time} - TIMESTAMP_NTZ'1970-01-01') DIV INTERVAL '0.000001' SECOND")
+
+
 def day_of_week(time: str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.expr(f"weekday(CAST({time} AS DATE)) + 1")

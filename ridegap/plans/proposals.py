@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.models import clustering
-from ridegap.operators import planning, route_design, schedule
+from ridegap.operators import planning, route_design, schedule, shuttles
 from ridegap.study import Study
 from ridegap.workspace import materialize
 
@@ -37,3 +37,8 @@ def new_route_design(spark: SparkSession, data_dir: str) -> DataFrame:
     origin = study.centroids.filter(is_origin).join(study.lookup.drop("borough"), "location_id", "left")
     zones = study.gap_zones.filter(~is_origin).unionByName(origin, allowMissingColumns=True)
     return route_design.RouteDesigner(speed).design(route_design.site_stops(zones, existing), study.origin_id)
+
+
+def direct_shuttle_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxi trips between the airport and each gap, replayed as buses of 40 seats that wait 30 minutes at most."""
+    return shuttles.shuttle_loads(Study.of_tables(spark, data_dir).gap_trips)
