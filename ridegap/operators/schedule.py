@@ -64,6 +64,17 @@ def departure_gaps(calls: DataFrame) -> DataFrame:
     )
 
 
+def service_periods(calendar: DataFrame) -> DataFrame:
+    """Each service with sound dates: its ``first_day`` and ``last_day``, and whether it ``runs`` on each weekday."""
+    periods = calendar.distinct().select(
+        *SERVICE,
+        F.array(*(F.col(day) == "1" for day in WEEKDAYS)).alias("runs"),
+        service_date(F.col("start_date")).alias("first_day"),
+        service_date(F.col("end_date")).alias("last_day"),
+    )
+    return periods.filter("first_day <= last_day")
+
+
 def daily_service(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     """The number of trips, and of services, that each route runs on each date.
 
@@ -74,14 +85,8 @@ def daily_service(trips: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy(*ROUTE, "service_id")
         .agg(F.count_distinct("trip_id").alias("trip_count"))
     )
-    periods = calendar.distinct().select(
-        *SERVICE,
-        F.array(*(F.col(day) == "1" for day in WEEKDAYS)).alias("runs"),
-        service_date(F.col("start_date")).alias("first_day"),
-        service_date(F.col("end_date")).alias("last_day"),
-    )
     first, last = "unix_date(first_day)", "unix_date(last_day)"
-    blocks = trip_counts.join(periods.filter("first_day <= last_day"), SERVICE).withColumn(
+    blocks = trip_counts.join(service_periods(calendar), SERVICE).withColumn(
         "block", F.expr(f"explode(sequence(floor({first} / {_BLOCK_DAYS}), floor({last} / {_BLOCK_DAYS})))")
     )
     days = f"sequence(greatest({first}, block * {_BLOCK_DAYS}), least({last}, (block + 1) * {_BLOCK_DAYS} - 1))"

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.jobs import bus, subway
-from ridegap.operators import coverage, layers, network, schedule, sketches, stops, trips
+from ridegap.operators import alternatives, coverage, layers, network, schedule, sketches, stops, trips
 from ridegap.sources.route_json import scan_route_json, write_route_json
 from ridegap.study import Study
-from ridegap.workspace import scratch_folder
+from ridegap.workspace import materialize, scratch_folder
 
 _EIGHT_IN_THE_MORNING = 8 * 3600
 
@@ -57,9 +57,9 @@ def route_parallel_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_demand_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport taxi trips against airport buses by zone and hour, to find hours without a bus."""
     study = Study.of_tables(spark, data_dir)
-    return network.demand_and_supply(
-        study.origin_trips, study.origin_routes, study.hourly_departures, study.direction_headways
-    )
+    routes = materialize(study.origin_routes, "origin-routes")
+    hours = materialize(study.hourly_departures_of(routes), "hours")
+    return network.demand_and_supply(study.origin_trips, routes, hours, study.headways_of(hours))
 
 
 def taxi_bus_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,14 @@ def taxi_bus_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.compare_travel_times(trips.timed_rides(study.origin_trips), bus_times)
 
 
+def taxi_trip_bus_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone pair, the taxi rides that had a direct bus within half an hour, and those that it would have beaten."""
+    study = Study.of_tables(spark, data_dir)
+    gtfs = study.inputs.gtfs
+    legs = alternatives.direct_legs(schedule.timed_calls(gtfs("stop_times")), study.stop_zones, gtfs("trips"))
+    return alternatives.match_rides(trips.timed_rides(study.city_trips), legs, gtfs("calendar"))
+
+
 def fewest_bus_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buses it takes to reach each listed zone from the airport, beside its taxi trips."""
     study = Study.of_tables(spark, data_dir)
