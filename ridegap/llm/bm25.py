@@ -7,9 +7,7 @@ The block-max test can then be made for many queries at once, and cursors enter
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -51,9 +49,11 @@ class BlockMaxIndex:
         distinct, numbers = np.unique(terms.values, return_inverse=True)
         order = np.argsort(numbers, kind="stable")
         self.terms = pd.Index(distinct)
-        self.entries, self.weights = terms.owners[order], weights[order]
-        self.block_count = len(terms.sizes) // block_entries + 1
-        keys, starts = np.unique(numbers[order] * self.block_count + self.entries // block_entries, return_index=True)
+        self.block_entries, self.block_count = block_entries, len(terms.sizes) // block_entries + 1
+        # All lists are one ascending array of term and entry, so that one search moves any number of cursors.
+        self.postings = (numbers * self.block_count * block_entries + terms.owners)[order]
+        self.weights = weights[order]
+        keys, starts = np.unique(self.postings // block_entries, return_index=True)
         self.blocks = Ragged.of_sizes(keys % self.block_count, np.bincount(keys // self.block_count))
         self.block_starts = np.append(starts, len(order))
         self.block_maxima = np.maximum.reduceat(self.weights, starts)
@@ -75,30 +75,33 @@ class BlockMaxIndex:
             cells = np.repeat(np.arange(last - first) * self.block_count, costs[first:last])
             cells += self.blocks.values[touched]
             is_live = np.bincount(cells, self.block_maxima[touched]) >= threshold - _ROUNDING
-            live = np.flatnonzero(is_live[cells])
-            live = live[np.argsort(cells[live], kind="stable")]
-            live_cells, sizes = np.unique(cells[live], return_counts=True)
-            for cell, blocks in zip(live_cells.tolist(), Ragged.of_sizes(touched[live], sizes).rows()):
-                for entry, score in self._pivot_through(blocks, threshold):
-                    yield first + cell // self.block_count, entry, score
-
-    def _pivot_through(self, blocks: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """WAND over one query's posting lists within one block, with the block's maxima as upper bounds."""
-        sizes = self.block_starts[blocks + 1] - self.block_starts[blocks]
-        postings, ends = ranges(self.block_starts[blocks], sizes), np.cumsum(sizes).tolist()
-        entries, weights = self.entries[postings].tolist(), self.weights[postings].tolist()
-        bounds = self.block_maxima[blocks].tolist()
-        cursors = [(entries[at], at, end, bound) for at, end, bound in zip([0, *ends], ends, bounds)]
-        while True:
-            cursors.sort()
-            needed = bisect_left(list(accumulate(cursor[3] for cursor in cursors)), threshold - _ROUNDING)
-            if needed == len(cursors):
-                return
-            pivot = cursors[needed][0]
-            if cursors[0][0] == pivot:
-                score = sum(weights[at] for entry, at, _, _ in cursors if entry == pivot)
-                if score >= threshold - _ROUNDING:
-                    yield pivot, score
-                pivot += 1
-            moved = ((bisect_left(entries, pivot, at, end), end, bound) for _, at, end, bound in cursors)
-            cursors = [(entries[at], at, end, bound) for at, end, bound in moved if at < end]
+            live_cells, live = np.flatnonzero(is_live), np.flatnonzero(is_live[cells])
+            for walk, place, score in self._pivot(touched[live], (np.cumsum(is_live) - 1)[cells[live]], threshold):
+                query, block = divmod(int(live_cells[walk]), self.block_count)
+                yield first + query, block * self.block_entries + place, score
+
+    def _pivot(self, blocks: np.ndarray, walks: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+        """WAND with block maxima as bounds. Gives ``walk, place in the block, score`` of each hit.
+
+        A walk is one query's cursors within one block, and all walks take their steps together. The
+        pivot is the first entry at which the bounds of the cursors up to there reach the threshold.
+        It is scored if no cursor lies before it; otherwise those cursors skip to it.
+        """
+        at, ends, bounds = self.block_starts[blocks], self.block_starts[blocks + 1], self.block_maxima[blocks]
+        width = self.block_entries
+        while len(at):
+            places, count = self.postings[at] % width, walks.max() + 1
+            bound_at = np.bincount(walks * width + places, bounds, count * width).reshape(count, width)
+            is_enough = bound_at.cumsum(axis=1) >= threshold - _ROUNDING
+            pivots = np.where(is_enough[:, -1], is_enough.argmax(axis=1), width)
+            is_scored = (bound_at > 0).argmax(axis=1) == pivots
+            scoring = np.flatnonzero(is_scored[walks] & (places == pivots[walks]))
+            scores = np.bincount(walks[scoring], self.weights[at[scoring]], count)
+            hits = np.flatnonzero(is_scored & (scores >= threshold - _ROUNDING))
+            yield from zip(hits.tolist(), pivots[hits].tolist(), scores[hits].tolist())
+
+            targets = (pivots + is_scored)[walks]
+            behind = np.flatnonzero((places < targets) & (targets < width))
+            at[behind] = np.searchsorted(self.postings, self.postings[at[behind]] + (targets - places)[behind])
+            going = np.flatnonzero((at < ends) & (targets < width))
+            at, ends, bounds, walks = at[going], ends[going], bounds[going], walks[going]
