@@ -23,7 +23,7 @@ def publish(study: Study, output_dir: str, outlier_pct: float = 0.0, exact_media
     """Write the origin's destinations as one CSV, most trips first.
 
     :param outlier_pct: the percent of each service's trips to cut from both ends of distance and fare.
-    :param exact_median: spend two more passes on an exact median fare rather than a sketched one.
+    :param exact_median: spend one more pass on an exact median fare rather than a sketched one.
     """
     trimming = trips.cut_fraction(outlier_pct) > 0
     kept = study.origin_trips.select("service_type", *ZONE_PAIR, "trip_distance", "fare_amount")

@@ -16,6 +16,7 @@ from ridegap.operators.sketches import FINE_ACCURACY
 
 DESTINATION = ("do_location_id",)
 
+_MEDIAN = {"fare_median": Quantile("fare_amount", Fraction(1, 2))}
 _SUMS = ("trip_count", "total_distance_mi", "total_fare")
 
 
@@ -36,13 +37,22 @@ def destination_stats(trips: DataFrame, keys: Sequence[str] = DESTINATION) -> Da
 
 def median_fare(trips: DataFrame, keys: Sequence[str] = DESTINATION) -> DataFrame:
     """The exact ``fare_median`` per group. Of two middle fares it is the lower, never their mean."""
-    return exact_quantiles(trips, keys, {"fare_median": Quantile("fare_amount", Fraction(1, 2))})
+    return exact_quantiles(trips, keys, _MEDIAN)
 
 
 def stats_with_median(trips: DataFrame, keys: Sequence[str] = DESTINATION, exact: bool = False) -> DataFrame:
-    """:func:`destination_stats` with ``fare_median``: a sketch in the same pass, or exact in two more."""
+    """:func:`destination_stats` with ``fare_median``: a sketch in the same pass, or exact in one more."""
     if exact:
-        return destination_stats(trips, keys).join(median_fare(trips, keys), list(keys))
+        amounts = dict(zip(_SUMS, (F.lit(1), F.col("trip_distance"), F.col("fare_amount"))))
+        return exact_quantiles(trips.withColumns(amounts), keys, _MEDIAN, _SUMS).selectExpr(
+            *keys,
+            "trip_count",
+            "total_distance_mi / trip_count AS avg_distance_mi",
+            "total_distance_mi",
+            "total_fare / trip_count AS avg_fare",
+            "total_fare",
+            "fare_median",
+        )
     median = F.percentile_approx("fare_amount", 0.5, FINE_ACCURACY)
     return trips.groupBy(*keys).agg(*_measures(), median.alias("fare_median"))
 

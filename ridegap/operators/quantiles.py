@@ -33,11 +33,12 @@ class Quantile(NamedTuple):
     fraction: Fraction
 
 
-def _histogram(values: DataFrame, group: Sequence[str], cell: str) -> DataFrame:
+def _histogram(values: DataFrame, group: Sequence[str], cell: str, sums: Sequence[str] = ()) -> DataFrame:
     """Per cell of each group: its ``size``, its ``least`` and ``most`` value, and the values ``before`` it."""
     measures = (F.count("*").alias("size"), F.min("value").alias("least"), F.max("value").alias("most"))
     before = F.sum("size").over(Window.partitionBy(*group).orderBy(cell)) - F.col("size")
-    return values.groupBy(*group, cell).agg(*measures).withColumn("before", before)
+    cells = values.groupBy(*group, cell).agg(*measures, *(F.sum(name).alias(name) for name in sums))
+    return cells.withColumn("before", before)
 
 
 def _targets(histogram: DataFrame, bucket: Sequence[str], places: Mapping[str, str]) -> DataFrame:
@@ -48,14 +49,18 @@ def _targets(histogram: DataFrame, bucket: Sequence[str], places: Mapping[str, s
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], values_per_task: int = VALUES_PER_TASK
+    rows: DataFrame,
+    keys: Sequence[str],
+    wanted: Mapping[str, Quantile],
+    sums: Sequence[str] = (),
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
-    """One row per group, with a column for each wanted quantile.
+    """One row per group, with a column for each wanted quantile, and with the ``sums`` of some columns.
 
-    Keys and values may not be null, nor values NaN.
+    The sums come from the first pass. Keys and values may not be null, nor values NaN.
     """
     columns = list(dict.fromkeys(quantile.column for quantile in wanted.values()))
-    values = rows.selectExpr(*keys, f"posexplode(array({', '.join(columns)})) AS (measure, value)")
+    values = rows.selectExpr(*keys, *sums, f"posexplode(array({', '.join(columns)})) AS (measure, value)")
     values = values.withColumn("bucket", F.expr(_BUCKET))
     series, bucket = [*keys, "measure"], [*keys, "measure", "bucket"]
     target = [*bucket, "low", *wanted]
@@ -68,14 +73,16 @@ def exact_quantiles(
     def inside(targets: DataFrame) -> DataFrame:
         return skew_safe_join(values, targets, bucket).filter("value BETWEEN low AND high")
 
-    coarse = _histogram(values, series, "bucket").withColumn("total", F.sum("size").over(Window.partitionBy(*series)))
-    targets = _targets(coarse, bucket, {name: place(quantile) for name, quantile in wanted.items()})
+    totals = {name: F.sum(name).over(Window.partitionBy(*series)) for name in ("total", *sums)}
+    coarse = _histogram(values, series, "bucket", sums).withColumn("total", F.col("size")).withColumns(totals)
+    summed = _targets(coarse, [*bucket, *sums], {name: place(quantile) for name, quantile in wanted.items()})
+    targets = summed.drop(*sums)
     while targets.filter(f"value_count > {values_per_task} AND low < high").head():
         finer = _histogram(inside(targets).withColumn("slice", F.expr(_SLICE)), target, "slice")
         targets = _targets(finer, bucket, {name: name for name in wanted})
 
     counts = inside(targets).groupBy(*target, "value").agg(F.count("*").alias("size"))
     ranked = counts.withColumn("through", F.sum("size").over(Window.partitionBy(*bucket, "low").orderBy("value")))
-    return ranked.groupBy(*keys).agg(
-        *(F.expr(f"min(value) FILTER (WHERE through >= {name}) AS {name}") for name in wanted)
-    )
+    reached = ranked.selectExpr(*keys, *(f"if(through >= {name}, value, NULL) AS {name}" for name in wanted))
+    both = reached.unionByName(summed.select(*keys, *sums), allowMissingColumns=True) if sums else reached
+    return both.groupBy(*keys).agg(*(F.min(name).alias(name) for name in (*wanted, *sums)))
