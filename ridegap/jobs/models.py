@@ -31,7 +31,8 @@ def train_and_score(task: RideTask, test_from: datetime.date, model_dir: str) ->
     The median absolute error is reported beside that of always predicting the training median.
     """
     cutoff = F.lit(test_from).cast("timestamp_ntz")
-    training = task.rides.filter(F.col("pickup_datetime") < cutoff)
+    used = dict.fromkeys([task.label, *(name for term in task.terms for name in term.columns)])
+    training = materialize(task.rides.filter(F.col("pickup_datetime") < cutoff).select(*used), "training")
     median = estimate_medians(training, median=task.label).first().median
     if median is None:
         log.warning("there are no rides before %s to learn from", test_from)
