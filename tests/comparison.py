@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -61,8 +62,14 @@ def assert_rows(rows: DataFrame, expected: list[tuple]) -> None:
     assert_same_rows(rows.collect(), expected)
 
 
+def _comparable(rows: pa.Table) -> list[dict]:
+    """Rows with times as numbers, since Python's own times end with the year 9999."""
+    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in rows.columns]
+    return pa.table(columns, rows.column_names).to_pylist(maps_as_pydicts="strict")
+
+
 def assert_matches_sql(rows: DataFrame, data_dir: str, query: str) -> None:
     """Check a result's column names, types and rows against a self-contained DuckDB query."""
     expected = run_sql(data_dir, query)
     assert rows.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
-    assert_same_rows(records(rows), expected.to_pylist(maps_as_pydicts="strict"))
+    assert_same_rows(_comparable(rows.toArrow()), _comparable(expected))
