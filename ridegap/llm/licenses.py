@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridegap.llm.batches import text_or_empty
 from ridegap.llm.license_texts import KnownLicense, default_licenses
+from ridegap.operators.balance import skew_safe_join
 from ridegap.workspace import materialize
 
 # Spellings that mean the same in a licence, as stems: the variant, and what it is read as.
@@ -94,17 +95,12 @@ def scan_licenses(docs: DataFrame, known: Sequence[KnownLicense] | None = None)
     part_digests = F.when(has_cue, F.transform(parts, lambda part: F.sha2(canonical(part), 256))).otherwise(F.array())
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).withColumn("form", canonical(F.col("text")))
     hashed = texts.select("doc_id", F.sha2("form", 256).alias("canonical_digest"), part_digests.alias("parts"))
-    units = hashed.withColumn("layout", F.xxhash64("parts")).select(
-        "doc_id",
-        "canonical_digest",
-        "layout",
-        F.posexplode(F.array_prepend("parts", F.col("canonical_digest"))).alias("place", "digest"),
+    hashed = materialize(hashed, "digests").withColumn("layout", F.xxhash64("canonical_digest", "parts"))
+
+    listed = hashed.select("layout", F.explode("parts").alias("digest")).join(digests, "digest")
+    in_parts = listed.groupBy("layout").agg(F.flatten(F.collect_set("license_ids")).alias("part_ids"))
+    whole = hashed.join(digests, F.col("canonical_digest") == F.col("digest"), "left")
+    found = F.array_sort(F.array_distinct(F.flatten(F.array_compact(F.array("license_ids", "part_ids")))))
+    return skew_safe_join(whole, in_parts, ["layout"], "left").select(
+        "doc_id", "canonical_digest", found.alias("licenses"), F.col("license_ids").isNotNull().alias("is_license_text")
     )
-
-    matched = units.join(digests, "digest", "left").filter("place = 0 OR license_ids IS NOT NULL")
-    found = matched.groupBy("doc_id", "canonical_digest", "layout").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("license_ids")))).alias("licenses"),
-        F.expr("any(place = 0 AND license_ids IS NOT NULL) AS is_license_text"),
-        F.expr("count_if(place = 0) AS copies"),
-    )
-    return found.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "layout")
