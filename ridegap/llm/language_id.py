@@ -128,14 +128,14 @@ def _calibrate(model: LanguageClassifier, snippets: list[Example], precision: fl
 
 
 def train_language_classifier(
-    docs: DataFrame, sample_rows: int = 8000, sample_bytes: int = 1000, steps: int = 16_000, precision: float = 0.98
+    docs: DataFrame, sample_rows: int = 8000, sample_bytes: int = 1000, steps: int = 4000, precision: float = 0.98
 ) -> LanguageClassifier:
     """Fit a model to the ``text`` and ``lang`` of a sample, in which each language has an equal share.
 
     The sample is one excerpt of up to ``sample_bytes`` bytes from each of up to ``sample_rows``
-    distinct rows; a fifth of it is set aside for calibration. Rows without a language or a letter
-    are ignored. If the labels are too noisy for ``precision``, the threshold is 0.5. The result
-    depends neither on the order of rows nor on other columns.
+    distinct rows; a fifth of it is set aside for calibration. Descent takes ``steps`` per language.
+    Rows without a language or a letter are ignored. If the labels are too noisy for ``precision``,
+    the threshold is 0.5. The result depends neither on the order of rows nor on other columns.
     """
     labelled = docs.select(F.col("lang").cast("string"), excerpt(text_or_empty("text"), sample_bytes).alias("text"))
     sample = bounded_sample(labelled, sample_rows, by="lang").filter(F.col("text").rlike(r"\p{L}")).toArrow()
@@ -151,9 +151,9 @@ def train_language_classifier(
     examples = sorted(zip(features, map(languages.index, names)), key=lambda example: example[1])
     labels = np.array([label for _, label in examples])
     is_aside = (np.arange(len(labels)) - np.searchsorted(labels, labels)) % 5 == 4
-    _descend(model, [examples[number] for number in np.flatnonzero(~is_aside)], steps, rng)
+    _descend(model, [examples[number] for number in np.flatnonzero(~is_aside)], steps * len(languages), rng)
     aside = [examples[number] for number in np.flatnonzero(is_aside)] or examples
-    return _calibrate(model, list(_snippets(aside, len(languages), steps // 4 + 1, rng)), precision)
+    return _calibrate(model, list(_snippets(aside, len(languages), steps, rng)), precision)
 
 
 def identify_language(docs: DataFrame, model: LanguageClassifier, text: str = "text") -> DataFrame:
