@@ -36,8 +36,9 @@ class Similarity:
 
     Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity
     of ``min_percent`` or more. A pair at exactly 80 % shares none of 40 bands of 6 values about 5
-    times in a million, and a pair at 85 % less than once in 100 million. A tile holds two blocks of
-    about ``block_rows`` texts and ``block_shingles`` shingles at most; neither changes the result.
+    times in a million, and a pair at 85 % less than once in 100 million; a lower threshold needs
+    shorter bands. A tile holds two blocks of about ``block_rows`` texts and ``block_shingles``
+    shingles at most. Neither bound changes the result.
     """
 
     shingle_words: int = 5

@@ -42,7 +42,8 @@ _ROWS_AT_ONCE = 256
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
+    """Arrow's file system for one of Hadoop's paths, which are not escaped and call S3 ``s3a``."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
 
 
 def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
