@@ -8,11 +8,14 @@ stage does with nulls and repeated rows is in its docstring.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegap.llm import bpe, decontamination, language_id, near_duplicates, secret_scan
 from ridegap.llm.queries import read_table
+from ridegap.session import build_session
 from ridegap.workspace import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
