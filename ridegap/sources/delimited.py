@@ -14,8 +14,10 @@ from ridegap.sources import schemas
 # RFC 4180 quoting, with spaces kept as part of a value.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# True of a line of text, in the column ``value``, that ends inside a quoted field.
-LEAVES_QUOTE_OPEN = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+# True of a line of text, in the column ``value``, that ends inside a quoted field. Only a quote at
+# a field's start opens one.
+_QUOTED = '"(?:[^"]++|"")*+'
+LEAVES_QUOTE_OPEN = f"""(contains(value, '"') AND value RLIKE '^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}$')"""
 
 # Spark reads a quoted empty text as null unless some other text is declared to mean null.
 _UNUSED_NULL_TEXT = "\x00"

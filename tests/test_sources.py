@@ -206,3 +206,10 @@ def test_a_refund_cancels_only_its_own_charge(spark, tmp_path):
     net = trip_jobs.reconcile_refunds(trip_study(spark, tmp_path), str(tmp_path / "out"))
     assert_rows(net, [(1, 2, 4, 1, 1, 2, 10.0, 17.0)])
     assert_rows(spark.read.parquet(str(tmp_path / "out")).select("vendorid", "fare_amount"), [(3, -10.0)])
+
+
+def test_only_a_quote_that_opens_a_field_makes_a_file_unsplittable(spark):
+    whole = ["a,b", '6" Wheels,x', '"a, ""b""",c', '"",""', '"a"b"c,', '"x",' * 20_000]
+    cut = ['a,"b', '"a"",', '"a","', 'a"b,"c']
+    lines = table(spark, "value string", [(line,) for line in whole + cut])
+    assert [row.value for row in lines.filter(delimited.LEAVES_QUOTE_OPEN).collect()] == cut
