@@ -13,7 +13,7 @@ from ridegap.operators.keys import SHAPE
 from ridegap.operators.spatial import ZoneIndex
 from ridegap.session import run_together
 from ridegap.sources.gtfs import FeedFolders
-from ridegap.sources.inputs import Inputs
+from ridegap.sources.inputs import REQUIRED_GTFS_COLUMNS, Inputs
 from ridegap.sources.parquet import write_table
 from ridegap.sources.stored_table import StoredTable, by_value
 from ridegap.workspace import materialize
@@ -69,6 +69,8 @@ def merge_route_zones(
 
 
 def merge_feed_folders(spark: SparkSession, feed_dirs: Sequence[str], index: ZoneIndex, store_dir: str) -> DataFrame:
-    """:func:`merge_route_zones` for the folders of republished feeds."""
+    """:func:`merge_route_zones` for republished feed folders. A missing column is an error, not a withdrawal."""
     folders = FeedFolders(spark, feed_dirs)
+    for table in filter(folders.has, ("trips", "shapes")):
+        folders.require(table, REQUIRED_GTFS_COLUMNS[table])
     return merge_route_zones(folders.table("trips"), folders.table("shapes"), index, store_dir, folders.names())

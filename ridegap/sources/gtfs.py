@@ -67,7 +67,7 @@ class FeedFolders:
         return {table.table_name: table for table in tables.collect()}
 
     def _slots(self, table: str) -> list[str]:
-        return [f"c{index}" for index in range(self._tables[table].width if table in self._tables else 1)]
+        return [f"c{index}" for index in range(self._tables[table].width if self.has(table) else 1)]
 
     def _positional(self, table: str) -> str:
         return ", ".join(f"{slot} string" for slot in self._slots(table))
@@ -91,7 +91,7 @@ class FeedFolders:
         is_of_table = F.col("file_path").contains(f"/{table}.txt")
         lines = self._lines.filter(is_of_table).filter("trim(value) != ''").select("file_path", "value")
         records = self._with_fields(lines, "value", table).withColumn("spans_lines", F.lit(False))
-        if table in self._tables and (largest := self._tables[table].multiline_size):
+        if self.has(table) and (largest := self._tables[table].multiline_size):
             reader = self._spark.read.schema(self._positional(table)).options(recursiveFileLookup=True, **DIALECT)
             files = reader.csv(self._paths, multiLine=True).filter(F.col("_metadata.file_size") <= largest)
             whole = files.select("_metadata.file_path", F.array(*self._slots(table)), F.lit(True))
@@ -102,9 +102,13 @@ class FeedFolders:
         """``gtfs_source`` of every feed that has a file, even one without rows."""
         return self._files.select("gtfs_source").distinct()
 
+    def has(self, table: str) -> bool:
+        """Whether any feed has this file, with a header."""
+        return table in self._tables
+
     def require(self, table: str, columns: Sequence[str], in_any: Sequence[str] = ()) -> None:
         """Fail if no feed has the file, if any copy lacks one of ``columns``, or if all lack one of ``in_any``."""
-        if table not in self._tables:
+        if not self.has(table):
             raise FileNotFoundError(f"none of the feeds has a {table}.txt with a header")
         headers = self._headers(table)
         is_lacking = F.size(F.array_except(F.lit(list(columns)), "names")) > 0
