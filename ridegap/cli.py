@@ -16,6 +16,7 @@ from ridegap import defaults
 from ridegap.errors import MalformedInputError, MissingColumnError
 from ridegap.jobs import boundaries, bus, candidates, demand, feeds, full_study, maps, subway, trips
 from ridegap.jobs.tables import build_tables
+from ridegap.operators.shuttles import ShuttleRules, shuttle_loads
 from ridegap.operators.spatial import ZoneIndex
 from ridegap.operators.trips import cut_fraction
 from ridegap.plans.catalog import PLANS
@@ -56,8 +57,10 @@ _OPTIONS = {
     "store": {"help": "folder in which the job keeps its table from run to run"},
     "origin_id": {"type": int, "help": "the zone to study (default %(default)s)"},
     "outlier_pct": {"type": _outlier_percent, "help": "percent to cut from each end (default %(default)s)"},
-    "exact_median": {"action": "store_true", "help": "compute the median fare exactly, in two more passes"},
+    "exact_median": {"action": "store_true", "help": "compute the median fare exactly, in one more pass"},
     "top_n": {"type": int, "help": "length of the candidate list (default %(default)s)"},
+    "seats": {"type": int, "help": "riders per bus (default %(default)s)"},
+    "max_wait_min": {"type": int, "help": "longest wait of a bus's first rider (default %(default)s)"},
     "strict": {"action": "store_true", "help": "stop on malformed input instead of leaving it out"},
     "redo": {"action": "store_true", "help": "also run the stages that an earlier run finished"},
     "file_format": {"choices": ("shapefile", "geojson"), "help": "which of the releases to read"},
@@ -122,6 +125,17 @@ def _ingest_trips(spark, data_dir, output):
     return trips.ingest(Study(PublishedFiles(spark, data_dir)), output)
 
 
+def _store_raw_trips(spark, data_dir, output):
+    """Store each family of trip files with all its columns, and report how the files differ."""
+    return write_table(trips.store_raw(spark, data_dir, output), f"{output}/report")
+
+
+def _reconcile_refunds(spark, data_dir, output):
+    """Demand per zone pair net of repeated and refunded trips, and the refunds that match no charge."""
+    net = trips.reconcile_refunds(Study(PublishedFiles(spark, data_dir)), f"{output}/unmatched")
+    return write_table(net, f"{output}/demand")
+
+
 def _audit_trips(spark, data_dir, output):
     """Report on the quality of each trip file, and store the rows that are not valid."""
     return write_table(trips.audit(Study(PublishedFiles(spark, data_dir)), f"{output}/quarantine"), f"{output}/report")
@@ -160,6 +174,12 @@ def _ingest_boundaries(spark, releases, file_format, output, zones_srid=None, st
     return boundaries.ingest_shapefiles(files, output, zones_srid)
 
 
+def _locate_boundaries(spark, releases, output):
+    """The coordinate system and extent of each shapefile set, and the sets that cannot be placed."""
+    placed = boundaries.locate_shapefiles(scan_boundary_files(spark, releases), f"{output}/unplaced")
+    return write_table(placed, f"{output}/sets")
+
+
 def _merge_boundaries(spark, releases, zones, store, zones_srid=None):
     """Give each zone of the stored map its newest outline."""
     files, base_map = scan_boundary_files(spark, releases), scan_zone_map(spark, zones, zones_srid)
@@ -198,6 +218,12 @@ def _build_tables(spark, data_dir, lookup, gtfs, stops, zones, output, zones_sri
     return build_tables(PublishedFiles(spark, data_dir, lookup, zones, zones_srid, gtfs, stops), output)
 
 
+def _shuttles(spark, tables, output, origin_id=defaults.ORIGIN_ID, seats=40, max_wait_min=30):
+    """The taxi trips between the origin and each gap, replayed as direct buses."""
+    riders = Study.of_tables(spark, tables, origin_id).gap_trips
+    return write_table(shuttle_loads(riders, ShuttleRules(seats, max_wait_min)), output)
+
+
 def _analyse(spark, name, tables, output=None):
     """Run a ready-made analysis over a folder of Parquet tables."""
     result = PLANS[name](spark, tables)
@@ -212,6 +238,8 @@ _COMMANDS = {
     "map": _map,
     "study": _study,
     "ingest-trips": _ingest_trips,
+    "store-raw-trips": _store_raw_trips,
+    "reconcile-refunds": _reconcile_refunds,
     "audit-trips": _audit_trips,
     "trim-trips": _trim_trips,
     "merge-trips": _merge_trips,
@@ -219,9 +247,11 @@ _COMMANDS = {
     "validate-feeds": _validate_feeds,
     "merge-feeds": _merge_feeds,
     "ingest-boundaries": _ingest_boundaries,
+    "locate-boundaries": _locate_boundaries,
     "merge-boundaries": _merge_boundaries,
     "stream": _stream,
     "build-tables": _build_tables,
+    "shuttles": _shuttles,
     "analyse": _analyse,
 }
 

@@ -144,6 +144,9 @@ def test_bad_input_stops_a_job_before_it_writes(run, tmp_path, capsys, line, mes
     [
         ("ingest-trips --data-dir in/trips --output out/x", "Uber"),
         ("audit-trips --data-dir in/trips --output out/x", "yellow_tripdata_2025-03.parquet"),
+        ("store-raw-trips --data-dir in/trips --output out/x", "timestamp_ntz"),
+        ("reconcile-refunds --data-dir in/trips --output out/x", "20.0"),
+        ("locate-boundaries --releases in/zones --output out/x", "feature_count"),
         ("trim-trips --data-dir in/trips --output out/x", "Uber"),
         ("merge-trips --data-dir in/trips --store out/x", "50.0"),
         ("ingest-feeds --gtfs in/bus --output out/x", "bus::r"),
@@ -170,6 +173,9 @@ def test_analyses_run_on_tables_built_from_the_published_files(spark, run, tmp_p
     run(f"build-tables {files} --zones in/zones --output out/tables")
     run("analyse --name gap_study_run --tables out/tables --output out/totals")
     assert_rows(spark.read.parquet(str(tmp_path / "totals")), [TOTALS])
+    run("shuttles --tables out/tables --seats 3 --max-wait-min 5 --output out/buses")
+    buses = spark.read.parquet(str(tmp_path / "buses"))
+    assert_rows(buses, [(132, 4, 1, NOON, 3, 0.0, 30.0), (132, 4, 2, NOON.replace(minute=5), 1, 5.0, 10.0)])
 
 
 def test_a_study_checks_all_inputs_before_it_writes(spark, town, tmp_path):
