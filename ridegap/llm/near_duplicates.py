@@ -14,6 +14,7 @@ where a task verifies the pairs that are not yet connected and returns only a sp
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from ridegap.operators.balance import skew_safe_join, spread
 from ridegap.operators.graph import attach_component
 from ridegap.workspace import materialize
 
+# A shingle that more texts of one slice have is common.
+_RARE_TEXTS = 3
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -127,22 +131,36 @@ def _overlapping_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return placed.withColumn("component", F.col("doc_id"))
 
 
-def _may_link_further(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out members with too few shingles in other components for a link, as when they only share boilerplate."""
+def _rare_and_common(texts: pa.Array, similarity: Similarity) -> list:
+    """Each text's shingles that are rare among ``texts``, and the common ones that it is the first to have."""
+    sets = shingle_sets(texts, similarity.shingle_words)
+    sets = Ragged(sets.values.view(np.int64), sets.offsets)
+    _, firsts, numbers, counts = np.unique(sets.values, return_index=True, return_inverse=True, return_counts=True)
+    is_rare, is_first = counts[numbers] <= _RARE_TEXTS, firsts[numbers] == np.arange(len(numbers))
+    return [sets.keep(is_rare).to_arrow(), sets.keep(is_first & ~is_rare).to_arrow()]
 
-    def compute(part: pa.Array) -> list:
-        sets = shingle_sets(part, similarity.shingle_words)
-        return [Ragged(sets.values.view(np.int64), sets.offsets).to_arrow()]
 
-    is_contested = F.expr("min(component) != max(component) AS contested")
-    open_places = materialize(members.groupBy("neighbourhood").agg(is_contested).filter("contested"), "open")
+def _may_link_further(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out members with so many shingles that no other component has that they can gain no link.
+
+    This settles texts that only share boilerplate. A common shingle is simply taken to be shared,
+    which can only keep more members, and so becomes one row per task rather than one per text.
+    """
+    differs = "min(component) != max(component)"
+    open_places = materialize(members.groupBy("neighbourhood").agg(F.expr(f"{differs} AS open")).filter("open"), "open")
     members = members.join(open_places, "neighbourhood", "left_semi")
-    listed = add_columns(members, F.col("text"), compute, "shingles array<bigint>")
-    shingles = listed.select("doc_id", "n_shingles", "component", F.explode("shingles").alias("shingle"))
-    contested = materialize(shingles.groupBy("shingle").agg(is_contested).filter("contested"), "contested")
-    counts = shingles.join(contested, "shingle", "left_semi").distinct().groupBy("doc_id", "n_shingles").count()
-    hopeful = counts.filter(100 * F.col("count") >= similarity.min_percent * F.col("n_shingles"))
-    return members.join(hopeful, ["doc_id", "n_shingles"], "left_semi")
+    split = partial(_rare_and_common, similarity=similarity)
+    listed = add_columns(members, F.col("text"), split, "rare array<bigint>, common array<bigint>")
+    listed = materialize(listed.select("set_digest", "n_shingles", "component", "rare", "common"), "shingles")
+
+    rare = listed.withColumn("shingle", F.explode("rare"))
+    seen = rare.select("shingle", "component").union(listed.select(F.explode("common"), F.lit(None)))
+    shared = seen.groupBy("shingle").agg(F.expr(f"any(component IS NULL) OR {differs} AS shared")).filter("shared")
+    own = rare.join(materialize(shared, "shared"), "shingle", "left_anti").groupBy("set_digest", "n_shingles")
+    hopeless = own.agg(F.count_distinct("shingle").alias("own")).filter(
+        100 * (F.col("n_shingles") - F.col("own")) < similarity.min_percent * F.col("n_shingles")
+    )
+    return members.join(hopeless, "set_digest", "left_anti")
 
 
 def _exhaustive_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:

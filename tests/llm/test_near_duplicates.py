@@ -97,7 +97,7 @@ def test_a_large_group_of_near_copies_is_spread_over_small_tiles(spark, monkeypa
 
     monkeypatch.setattr(near_duplicates, "_verify", measured)
     docs = documents(spark, [(number, " ".join(edited(rng, base, 1))) for number in range(1500)])
-    assert group_near_duplicates(docs, Similarity(block_shingles=20_000)).filter("kept").count() == 1
+    assert group_near_duplicates(docs, Similarity(block_rows=45)).filter("kept").count() == 1
     assert max(tile_sizes) < 150 and sum(tile_sizes) < 3 * 1500
 
 
@@ -128,3 +128,11 @@ def test_the_report_matches_brute_force(spark, village_dir):
     docs = pq.read_table(f"{village_dir}/documents.parquet").to_pydict()
     expected = brute_force(list(zip(docs["doc_id"], docs["text"])), 2)
     assert_rows(queries.near_duplicate_groups(spark, village_dir), expected)
+
+
+def test_texts_that_only_share_boilerplate_are_not_compared_block_by_block(spark, monkeypatch):
+    rng = random.Random(6)
+    boilerplate = prose(rng, 150)
+    docs = documents(spark, [(number, f"{boilerplate} {prose(rng, 50)}") for number in range(600)])
+    monkeypatch.delattr(near_duplicates, "_exhaustive_tiles")
+    assert group_near_duplicates(docs).filter("kept").count() == 600
