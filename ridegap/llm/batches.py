@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from ridegap.llm.arrays import runs
 
 SLICE_SIZE = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts for beside its own size, so that a slice of short rows is bounded too.
 _ROW_SIZE = 256
 
@@ -42,10 +44,20 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists without nulls into slices of about ``size`` bytes or elements. Rows stay whole."""
     is_list = pa.types.is_list(values.type)
     sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    for start, end in runs(sizes.to_numpy() + _ROW_SIZE, size):
+    costs = sizes.to_numpy().astype(int) + _ROW_SIZE
+    for start, end in runs(costs, costs.sum() // max(round(costs.sum() / size), 1) + 1):
         yield values[start:end] if is_list else well_formed(values[start:end])
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python :data:`BATCH_BYTES` at a time, unless the session names a size of its own.
+
+    The default is eight times that, and a task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def add_columns(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -54,6 +66,7 @@ def add_columns(
     Only ``source`` leaves the JVM, and nothing is shuffled. Spark sends whatever ``compute`` refers
     to, such as a model, to every executor, so its size must have a bound.
     """
+    limit_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.llm.arrays import Ragged
-from ridegap.llm.batches import add_columns, slices, spare_name, text_or_empty, well_formed
+from ridegap.llm.batches import BATCH_BYTES, add_columns, limit_batches, slices, spare_name, text_or_empty, well_formed
 from ridegap.llm.gru import END, Network
 from ridegap.llm.training import Adam, bounded_sample, excerpt
 from ridegap.workspace import materialize
@@ -29,7 +29,6 @@ from ridegap.workspace import materialize
 # The end of a document is spelt as the one word that no text has.
 _END_WORD = ""
 _RARE = END + 1
-_SLICE_BYTES = 6 << 20
 _WARM_UP_BYTES = 2000
 _WARM_UP_RATE, _RATE = 0.02, 0.004
 _VALUES_PER_ROW = 256
@@ -80,7 +79,7 @@ class LanguageModel:
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 2 * _SLICE_BYTES):
+            for part in slices(batch["text"], BATCH_BYTES):
                 yield pa.record_batch(_tokenize(part).values.value_counts().flatten(), ["word", "count"])
 
     return texts.mapInArrow(count, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
@@ -116,7 +115,7 @@ def _train_pass(network: Network, lexicon: _Lexicon, texts: DataFrame) -> Networ
         copy = network.with_values(network.flattened())
         optimizer, tokens = Adam(copy.parameters), 0
         for batch in batches:
-            for symbols in map(lexicon.symbol_stream, slices(batch["text"], _SLICE_BYTES)):
+            for symbols in map(lexicon.symbol_stream, slices(batch["text"], BATCH_BYTES)):
                 copy.learn(symbols, optimizer, _RATE)
                 tokens += len(symbols)
         if tokens:
@@ -154,6 +153,7 @@ def train_language_model(
     ``lexicon_words`` words and rarer ones are joined in, so that bound changes no score. A null text
     is an empty document, repeated rows count again, and words tied in count rank by spelling.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(text_or_empty("text").alias("text"))
     counts = materialize(_count_words(texts), "word-counts")
     is_end = F.col("word") == _END_WORD
@@ -199,7 +199,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row, others, known, weight = (spare_name() for _ in range(4))
     schema = f"n_tokens bigint, n_known bigint, base_score double, score double, {others} array<string>"
     compute = partial(_score_slice, model.network, model.lexicon, model.rare_mass)
-    scored = add_columns(docs, text_or_empty("text"), compute, schema, _SLICE_BYTES).drop("text")
+    scored = add_columns(docs, text_or_empty("text"), compute, schema, BATCH_BYTES).drop("text")
     # The row numbers are stored before they are used, so a repeated task cannot change them.
     scored = materialize(scored.withColumn(row, F.monotonically_increasing_id()), "scored")
 
