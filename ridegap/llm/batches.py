@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -26,9 +25,10 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def spare_name() -> str:
-    """A column name that no input has."""
-    return f"_{uuid.uuid4().hex}"
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that none of the rows' own has."""
+    name = f"_{name}"
+    return spare_name(rows, name) if name in map(str.lower, rows.columns) else name
 
 
 def well_formed(texts: pa.Array) -> pa.Array:
@@ -77,6 +77,6 @@ def add_columns(
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 
     # Behind a generator the function runs once, even if both a filter and a projection use its result.
-    result = spare_name()
+    result = spare_name(rows, "computed")
     computed = rows.withColumn(result, F.explode_outer(F.array(F.arrow_udf(compute_slices, struct)(source))))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)

@@ -196,7 +196,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     recurrent one. A null, empty or blank text has one token, its end. Each row is scored by itself,
     whatever its other columns hold. If the model saw no document, no token is known.
     """
-    row, others, known, weight = (spare_name() for _ in range(4))
+    row, others, known, weight = (spare_name(docs, name) for name in ("row", "others", "known", "weight"))
     schema = f"n_tokens bigint, n_known bigint, base_score double, score double, {others} array<string>"
     compute = partial(_score_slice, model.network, model.lexicon, model.rare_mass)
     scored = add_columns(docs, text_or_empty("text"), compute, schema, BATCH_BYTES).drop("text")

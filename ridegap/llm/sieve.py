@@ -29,7 +29,7 @@ def _mask(key: Column) -> Column:
 
 def _sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the one column of ``keys``, which has its type, and those whose key is not."""
-    word, bits, listed = spare_name(), spare_name(), keys[0]
+    word, bits, listed = spare_name(rows, "word"), spare_name(rows, "bits"), keys[0]
     bloom = keys.groupBy(_word(listed).alias(word)).agg(F.bit_or(_mask(listed)).alias(bits))
     joined = rows.join(F.broadcast(bloom), _word(key) == F.col(word), "left")
     passes = F.col(bits).bitwiseAND(_mask(key)).eqNullSafe(_mask(key))
@@ -45,5 +45,5 @@ def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
 def drop_few(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose key is null or not in the one column of ``keys``. They are read twice rather than shuffled."""
     suspects, others = _sift(rows, key, keys)
-    listed = spare_name()
+    listed = spare_name(rows, "key")
     return others.union(suspects.join(keys.toDF(listed).hint("merge"), key == F.col(listed), "left_anti"))

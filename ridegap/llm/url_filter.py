@@ -107,7 +107,7 @@ def _suffix_statistics(labelled: DataFrame) -> DataFrame:
 
 
 def _with_features(urls: DataFrame, suffixes: DataFrame, name: str) -> DataFrame:
-    key, by_fold = spare_name(), spare_name()
+    key, by_fold = spare_name(urls, "suffix"), spare_name(urls, "by_fold")
     rows = urls.withColumn(name, F.array())
     for labels in _SUFFIX_LABELS:
         rows = rows.withColumn(key, _suffix(labels)).join(suffixes.toDF(key, by_fold), key, "left")
@@ -152,7 +152,7 @@ def judge_urls(urls: DataFrame, model: UrlClassifier, rules: Sequence[Rule] = ()
     if model.trees is None:
         scored = urls.withColumn("block_probability", F.lit(0.0))
     else:
-        features, odds = spare_name(), spare_name()
+        features, odds = spare_name(urls, "features"), spare_name(urls, "odds")
         trees = model.trees.copy().setFeaturesCol(features).setProbabilityCol(odds)
         trees = trees.setRawPredictionCol("").setPredictionCol("")
         scored = trees.transform(_with_features(urls, model.suffixes, features))
