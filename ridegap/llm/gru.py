@@ -17,6 +17,8 @@ from ridegap.llm.training import Adam, Parameters, sigmoid
 END = 0
 _LANES = 256
 _WINDOW_STEPS = 24
+# A short stream gets fewer lanes, so that it still gives this many updates.
+_FEWEST_WINDOWS = 50
 _SCORED_AT_ONCE = 1 << 13
 _LARGEST_GRADIENT_NORM = 1.0
 
@@ -169,7 +171,7 @@ class Network:
 
     def learn(self, tokens: np.ndarray, optimizer: Adam, rate: float) -> None:
         """One pass of truncated backpropagation through documents laid end to end, dealt over parallel lanes."""
-        lanes = min(_LANES, len(tokens) // _WINDOW_STEPS + 1)
+        lanes = min(_LANES, len(tokens) // (_WINDOW_STEPS * _FEWEST_WINDOWS) + 1)
         shape = (lanes, -(-len(tokens) // lanes))
         inputs, targets = (np.resize(stream, shape).T.astype(int, order="C") for stream in (np.roll(tokens, 1), tokens))
         state = np.zeros((self.hidden, lanes), np.float32)
