@@ -1,4 +1,4 @@
-"""Made-up labelled findings, from which a secret classifier can learn before anyone has reviewed real ones.
+"""Made-up labelled findings, from which a secret classifier can learn before anyone has labelled real ones.
 
 Every value here is drawn at random. None is a real credential.
 """

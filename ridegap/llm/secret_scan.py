@@ -164,7 +164,7 @@ def _self_evident_findings(texts: pa.Array) -> list:
 
 
 def starter_findings(docs: DataFrame, corpus_rows: int = 2000) -> DataFrame:
-    """Labelled findings for a corpus that has no reviewed ones: invented examples, and its own clear cases.
+    """Labelled findings for a corpus that has none of its own: invented examples, and its clear cases.
 
     Of the latter there are at most ``corpus_rows``: long keys that a rule names are secrets, and
     bare numbers in running text are not.

@@ -2,7 +2,7 @@
 
 A Bloom filter of the keys sifts the rows where they are read. It has a fixed largest size, so it
 can always be broadcast. With far more keys than it has room for, it merely lets more rows through
-to the exact join. That join always shuffles, so the keys themselves never reach the driver.
+to the exact join. That join always shuffles, so the keys themselves are never gathered in one place.
 """
 
 from __future__ import annotations
