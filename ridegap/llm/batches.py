@@ -75,6 +75,7 @@ def add_columns(
             for part in slices(batch, slice_size):
                 columns = [pa.array(values, field.type) for values, field in zip(compute(part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Behind a generator the function runs once, even if both a filter and a projection use its result.
     result = spare_name(rows, "computed")

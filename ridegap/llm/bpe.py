@@ -36,7 +36,7 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _NO_TOKEN = -1
-_TRIE_TEXT_BYTES = 4 << 20
+_TRIE_TEXT_BYTES = 2 << 20
 _REMEMBERED_PAIRS = 1 << 17
 
 
