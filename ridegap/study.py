@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from ridegap import defaults
 from ridegap.operators import coverage, demand, gaps, headways, schedule, shapes, stops, trips, zones
 from ridegap.operators.keys import ROUTE, SHAPE, STOP, TRIP
 from ridegap.operators.spatial import ZoneIndex
+from ridegap.session import run_together
 from ridegap.sources.inputs import Inputs, TableFolder
 from ridegap.workspace import materialize
 
@@ -40,6 +41,10 @@ class Study:
     def spark(self) -> SparkSession:
         return self.inputs.spark
 
+    def _side_by_side(self, *tables: str) -> list:
+        """Independent tables, built at once, so that the small jobs which check and measure their inputs overlap."""
+        return run_together(self.spark, (partial(getattr, self, table) for table in tables))
+
     # Zones
 
     @cached_property
@@ -132,7 +137,8 @@ class Study:
     @cached_property
     def route_polygons(self) -> DataFrame:
         """One row for each shape of a route and each polygon that it meets."""
-        return shapes.on_routes(self.zone_index.join_lines_zones(self.segments, SHAPE), self.shape_owners)
+        index, segments, owners = self._side_by_side("zone_index", "segments", "shape_owners")
+        return shapes.on_routes(index.join_lines_zones(segments, SHAPE), owners)
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -228,7 +234,8 @@ class Study:
     @cached_property
     def transit_status(self) -> DataFrame:
         """The origin's destinations with their demand, coverage and class."""
-        return gaps.classify_zones(self.demand.select(*gaps.DEMAND_COLUMNS), self.route_counts, self.station_coverage)
+        destinations, route_counts = self._side_by_side("demand", "route_counts")
+        return gaps.classify_zones(destinations.select(*gaps.DEMAND_COLUMNS), route_counts, self.station_coverage)
 
     @cached_property
     def bus_status(self) -> DataFrame:
