@@ -89,9 +89,14 @@ def shape_segments(shapes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
         blocks = cut.unionByName(_whole_shapes(_vertices(shapes.join(large, SHAPE, "left_anti"))))
     else:
         blocks = _whole_shapes(_vertices(shapes))
-    path = F.array_prepend(F.sort_array("vertices"), F.coalesce("previous", F.array_min("vertices")))
-    segments = blocks.withColumn("path", path).select(*SHAPE, "previous", F.posexplode(path_segments("path")))
-    return segments.selectExpr(*SHAPE, "col.*", "pos = 0 AND previous IS NULL AS is_start")
+
+    paths = blocks.withColumn("path", F.sort_array("vertices"))
+    within = paths.select(*SHAPE, F.inline(path_segments("path")), F.lit(False).alias("is_start"))
+    heads = blocks.withColumn("head", F.array_min("vertices")).withColumn("start", F.coalesce("previous", "head"))
+    leading_in = heads.selectExpr(
+        *SHAPE, "start.x AS x1", "start.y AS y1", "head.x AS x2", "head.y AS y2", "previous IS NULL AS is_start"
+    )
+    return within.unionByName(leading_in)
 
 
 def shape_owner(trips: DataFrame) -> DataFrame:
