@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegap.llm.batches import add_columns, text_or_empty
+from ridegap.llm.batches import add_columns, spare_name, text_or_empty
 from ridegap.llm.char_cnn import CHARS_AFTER, CHARS_BEFORE, CharNetwork, InContext
 from ridegap.llm.secret_examples import FINDING_SCHEMA, invented_findings
 from ridegap.llm.training import bounded_sample, excerpt, sigmoid
@@ -196,3 +196,29 @@ def redact(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
 
     start = F.struct(F.lit("").alias("head"), F.lit(0).alias("end")).cast("struct<head string, end int>")
     return F.aggregate(secrets, start, cover, lambda done: F.concat(done["head"], F.substr(text, done["end"] + 1)))
+
+
+def _cover(text: str, findings: list[tuple], mark: str) -> str:
+    gaps, covered_to = [], 0
+    for _, start, end, _ in findings:
+        if start >= covered_to:
+            gaps.append(text[covered_to:start])
+        covered_to = max(covered_to, end)
+    return mark.join([*gaps, text[covered_to:]])
+
+
+def redact_secrets(docs: DataFrame, model: SecretClassifier, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """Put one ``mark`` in place of each run of overlapping spans of :func:`find_secrets`, and add ``n_secrets``.
+
+    A text without secrets, null or not, stays as it is and does not come back from Python. The
+    cost is in proportion to a text's length, however many secrets it holds.
+    """
+
+    def compute(texts: pa.Array) -> list:
+        (findings,) = model.scan(texts)
+        covered = [_cover(texts[row].as_py(), found, mark) if found else None for row, found in enumerate(findings)]
+        return [covered, list(map(len, findings))]
+
+    redacted = spare_name(docs, "redacted")
+    scanned = add_columns(docs, text_or_empty(text), compute, f"{redacted} string, n_secrets bigint")
+    return scanned.withColumn(text, F.coalesce(redacted, text)).drop(redacted)

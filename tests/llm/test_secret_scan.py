@@ -109,9 +109,17 @@ def test_odd_rows_are_scanned_whole_and_redacted(spark, model):
         *[(HEX * 5000, "[SECRET]")] * 2,
     ]
     docs = with_clashing_columns(documents(spark, [(None, text) for text, _ in cases]))
-    found = secret_scan.find_secrets(docs, model)
-    assert_rows(found.select("text", secret_scan.redact(F.col("text"), F.col("secrets"))), cases)
+    found = secret_scan.find_secrets(docs.withColumn("_redacted", F.col("text")), model)
+    redacted = secret_scan.redact_secrets(found, model)
+    assert_rows(redacted.filter("n_secrets = size(secrets)").select("_redacted", "text"), cases)
     assert secret_scan.find_secrets(documents(spark, []), model).collect() == []
+    assert secret_scan.redact_secrets(documents(spark, []), model).collect() == []
+
+
+def test_a_long_list_of_keys_is_redacted_to_its_end(spark, model):
+    docs = documents(spark, [(1, f"é {HEX}\n" * 30_000)])
+    redacted = secret_scan.redact_secrets(docs, model, mark="*")
+    assert_rows(redacted.select("text", "n_secrets"), [("é *\n" * 30_000, 30_000)])
 
 
 def test_training_needs_both_classes(spark):
