@@ -49,11 +49,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by ``[SECRET]`` and recount ``n_chars``. All rows stay; those without one are unchanged."""
     docs = docs.select(COLUMNS)
-    found = secret_scan.find_secrets(docs, secret_scan.train_secret_classifier(secret_scan.starter_findings(docs)))
-    has_secrets = F.size("secrets") > 0
-    text = F.when(has_secrets, secret_scan.redact(F.col("text"), F.col("secrets"))).otherwise(F.col("text"))
-    n_chars = F.when(has_secrets, F.length("text")).otherwise(F.col("n_chars"))
-    return found.withColumn("text", text).withColumn("n_chars", n_chars).select(COLUMNS)
+    model = secret_scan.train_secret_classifier(secret_scan.starter_findings(docs))
+    n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return secret_scan.redact_secrets(docs, model).withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
