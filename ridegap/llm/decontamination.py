@@ -67,6 +67,14 @@ def _overlap(part: np.ndarray, text: np.ndarray, run_words: int) -> float | None
     return float(np.mean(np.convolve(np.isin(run_hashes(part), run_hashes(text)), np.ones(width)) > 0))
 
 
+def _around(words: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
+    """The words within ``reach`` of any of the ascending ``places``, with a 0 for each stretch that is left out."""
+    starts, ends = np.maximum(places - reach, 0), np.minimum(places + reach, len(words))
+    starts[1:] = np.maximum(starts[1:], ends[:-1])
+    positions = ranges(starts, ends - starts)
+    return np.insert(words[positions], np.flatnonzero(np.diff(positions) > 1) + 1, 0)
+
+
 class _Shard:
     """Some of the items, with the index of their pieces."""
 
@@ -95,8 +103,7 @@ class _Shard:
         for (row, item), hits in retrieved.items():
             places, scores = zip(*hits)
             parts = [part.row(item) for part in self.parts]
-            margin = 2 * stride + sum(map(len, parts))
-            nearby = words.row(row)[max(min(places) - margin, 0) : max(places) + 2 * stride + margin]
+            nearby = _around(words.row(row), np.unique(places) + stride, 3 * stride + sum(map(len, parts)))
             overlaps = [_overlap(part, nearby, self.rules.run_words) for part in parts]
             if self._has_leaked(parts, overlaps):
                 leaks[row].append((self.item_ids[item], round(max(scores), 6), *overlaps))

@@ -79,6 +79,22 @@ def test_verification_and_odd_rows(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_words_far_from_every_retrieving_passage_are_no_evidence(spark):
+    rng = random.Random(4)
+    question, filler = "what is six times nine minus twelve", prose(rng, 1000)
+    far, near = f"{question} {filler} forty two {filler} {question}", f"{question} {filler} {question} forty two"
+    leaks = find_leaks(documents(spark, [(1, far), (2, near)]), table(spark, ITEMS, [(7, question, "forty two")]))
+    assert_rows(leaks.select("doc_id", "item_id"), [(2, 7)])
+
+
+def test_a_text_that_holds_the_whole_benchmark_twice_leaks_each_item_once(spark):
+    rng = random.Random(5)
+    items = [(number, prose(rng, 30), prose(rng, 5)) for number in range(1500)]
+    dump = " ".join(f"{question} {answer}" for _, question, answer in items * 2)
+    leaks = find_leaks(documents(spark, [(1, dump)]), table(spark, ITEMS, items))
+    assert_rows(leaks.select("item_id", "question_overlap", "answer_overlap"), [(item[0], 1.0, 1.0) for item in items])
+
+
 def test_empty_tables_have_no_leaks(spark):
     docs, items = documents(spark, [(1, "a b c d e")]), table(spark, ITEMS, [(1, "a b c d", "e")])
     assert find_leaks(docs.limit(0), items).collect() == []
