@@ -18,22 +18,23 @@ from ridegap.llm.batches import spare_name
 FILTER_WORDS = 1 << 21
 
 
-def _word(key: Column) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(key), 24), F.lit(FILTER_WORDS))
+def _word(hashed: Column) -> Column:
+    return F.pmod(F.shiftright(hashed, 24), F.lit(FILTER_WORDS))
 
 
-def _mask(key: Column) -> Column:
-    places = (F.pmod(F.shiftright(F.xxhash64(key), shift), F.lit(64)).cast("int") for shift in (0, 6, 12))
+def _mask(hashed: Column) -> Column:
+    places = (F.pmod(F.shiftright(hashed, shift), F.lit(64)).cast("int") for shift in (0, 6, 12))
     return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
 
 
 def _sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the one column of ``keys``, which has its type, and those whose key is not."""
-    word, bits, listed = spare_name(rows, "word"), spare_name(rows, "bits"), keys[0]
+    word, bits, hashed = (spare_name(rows, name) for name in ("word", "bits", "hashed"))
+    listed, own = F.xxhash64(keys[0]), F.col(hashed)
     bloom = keys.groupBy(_word(listed).alias(word)).agg(F.bit_or(_mask(listed)).alias(bits))
-    joined = rows.join(F.broadcast(bloom), _word(key) == F.col(word), "left")
-    passes = F.col(bits).bitwiseAND(_mask(key)).eqNullSafe(_mask(key))
-    return joined.filter(passes).drop(word, bits), joined.filter(~passes).drop(word, bits)
+    joined = rows.withColumn(hashed, F.xxhash64(key)).join(F.broadcast(bloom), _word(own) == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(_mask(own)).eqNullSafe(_mask(own))
+    return joined.filter(passes).drop(word, bits, hashed), joined.filter(~passes).drop(word, bits, hashed)
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:

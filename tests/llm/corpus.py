@@ -21,7 +21,7 @@ SYLLABLES = {
 
 # Names that operators use for results or for steps on the way.
 CLASHING = "score count key row word form kept rule host digest payload tree secrets token_ids component parts".split()
-CLASHING += "_computed __COMPUTED _word _bits _key _row _others _suffix _features".split()
+CLASHING += "_computed __COMPUTED _word _bits _hashed _key _row _others _suffix _features".split()
 
 
 def words(rng: random.Random, count: int, lang: str = "aa") -> list[str]:
