@@ -22,9 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridegap import filesystem
-from ridegap.llm.batches import text_or_empty
+from ridegap.llm.batches import limit_batches, text_or_empty
+from ridegap.llm.sieve import drop_few
 from ridegap.llm.training import bounded_sample, excerpt
 from ridegap.llm.warc_format import ArchiveError, dictionary_frame, format_record, read_records
+from ridegap.operators.balance import skew_safe_join
 from ridegap.workspace import materialize
 
 RECORD_SCHEMA = (
@@ -53,7 +55,7 @@ def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
 
 def _page_record(page: dict, date: str) -> bytes:
     payload, original = page["payload"], page.get("original")
-    digest = sha256(payload).hexdigest()
+    digest, size = (sha256(payload).hexdigest(), len(payload)) if original is None else (page["digest"], page["size"])
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest),
@@ -63,8 +65,8 @@ def _page_record(page: dict, date: str) -> bytes:
         "Content-Type": "application/http; msgtype=response",
         PAGE_ID: page["page_id"],
     }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    if original is None or original == page["page_id"]:
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size
+    if original is None:
         return format_record(fields, head + payload)
     fields |= {
         "WARC-Type": "revisit",
@@ -108,6 +110,25 @@ def _write_partition(
     yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [records]})
 
 
+def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """The pages, where each revisit has its ``original``, ``digest`` and ``size`` in place of its payload.
+
+    Copies meet only as digests. Pages whose payload is stored are not shuffled, and the others are
+    dealt by id, so a payload that most pages share does not gather them in one task.
+    """
+    digest, size = F.sha2("payload", 256), F.length("payload")
+    listed = pages.filter(size >= min_bytes).select("page_id", "url", digest.alias("digest"), size.alias("size"))
+    listed = materialize(listed, "digests")
+    payloads = listed.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
+    repeated = skew_safe_join(listed, payloads.filter("pages > 1 AND original IS NOT NULL").drop("pages"), ["digest"])
+    revisits = materialize(repeated.filter("NOT page_id <=> original"), "revisits")
+    if revisits.isEmpty():
+        return pages
+    keys = revisits.select(F.concat_ws(" ", "digest", "page_id").alias("key"))
+    responses = drop_few(pages, F.concat_ws(" ", digest, "page_id"), keys)
+    return responses.unionByName(revisits, allowMissingColumns=True)
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -127,14 +148,11 @@ def write_archives(
     if filesystem.exists(spark, f"{folder}/[!._]*"):
         raise FileExistsError(f"{folder} is not empty")
     folder = filesystem.make_folder(spark, folder)
+    limit_batches(spark)
     payload = text_or_empty("html").cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload)
     dictionary = _train_dictionary(rows, date, dictionary_pages)
-
-    rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    sizable = rows.filter(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    repeated = sizable.agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).filter("pages > 1")
-    marked = rows.join(materialize(repeated.drop("pages"), "originals"), "digest", "left").drop("digest")
+    marked = _with_revisits(rows, min_revisit_bytes)
     write = partial(_write_partition, folder=folder, dictionary=dictionary, date=date)
     return materialize(marked.mapInArrow(write, "archive string, records bigint"), "archives")
 

@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 
 from ridegap.llm import queries, sql, warc
 from ridegap.llm.warc_format import dictionary_frame, format_record, read_records
+from ridegap.session import overridden
 from tests.builders import table, write_files
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpus import PAGES, prose, with_clashing_columns
@@ -114,3 +115,20 @@ def test_the_report_matches_its_definition(spark, village_dir, tmp_path):
     copies = pages.selectExpr("page_id * 7 + 1000", "url", "html").limit(9)
     pages.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
     assert_matches_sql(queries.warc_round_trip(spark, str(tmp_path)), str(tmp_path), sql.ARCHIVED_PAGES)
+
+
+def test_a_payload_that_a_third_of_the_pages_share_is_stored_once_and_the_rest_is_not_shuffled(spark, tmp_path):
+    pages = spark.range(3000, numPartitions=4).selectExpr(
+        "id AS page_id", "concat('a:', id) AS url", "repeat(md5(string(if(id % 3 = 1, 1, id))), 4) AS html"
+    )
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warc.write_archives(pages, str(tmp_path))
+    records = warc.read_archives(spark, str(tmp_path), strict=True).collect()
+    assert sorted(int(record.headers["page-id"]) for record in records) == list(range(3000))
+    revisits = [record for record in records if record.record_type == "revisit"]
+    assert len(revisits) == 999
+    stated = {(record.headers["refers-to-page-id"], record.http_headers["content-length"]) for record in revisits}
+    assert stated == {("1", "128")}
+    responses = [record for record in records if record.record_type == "response"]
+    places = {(record.archive, int(record.headers["page-id"]) // 750) for record in responses}
+    assert len(places) == len({archive for archive, _ in places}) == 4
