@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ridegap.llm.batches import text_or_empty
+from ridegap.llm.batches import limit_batches, text_or_empty
+from ridegap.llm.sieve import join_few
+from ridegap.workspace import materialize
 
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
 _ROWS_AT_ONCE = 256
@@ -118,3 +120,34 @@ def compare_trees(old: Column, new: Column) -> Column:
 def add_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add each whole text's ``tree`` (see :func:`merkle_tree`) and its root as ``fingerprint``."""
     return docs.withColumn("tree", merkle_tree(text)).withColumn("fingerprint", F.col("tree.root"))
+
+
+def _roots(docs: DataFrame, name: str) -> DataFrame:
+    roots = docs.select("doc_id", merkle_tree("text")["root"].alias(name))
+    return roots.groupBy("doc_id").agg(F.min(name).alias(name))
+
+
+def _trees(docs: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    trees = join_few(docs, wanted, "doc_id").select("doc_id", merkle_tree("text").alias(name))
+    return materialize(trees.groupBy("doc_id").agg(F.min(name).alias(name)), "trees")
+
+
+def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How each document changed between two versions of a corpus with ``doc_id`` and ``text``.
+
+    One row for each id: ``change`` (added, removed, edited or unchanged), ``old_fingerprint``,
+    ``new_fingerprint``, and for edited documents the ``difference`` of :func:`compare_trees`. All
+    documents meet as roots, and only edited ones are shuffled as texts and trees. Rows without an id
+    and other columns are ignored. Of rows that share an id, that with the lowest root counts.
+    """
+    limit_batches(old.sparkSession)
+    old, new = (docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id") for docs in (old, new))
+    before, after = F.col("old_fingerprint"), F.col("new_fingerprint")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(before == after, "unchanged")
+    roots = _roots(old, "old_fingerprint").join(_roots(new, "new_fingerprint"), "doc_id", "full")
+    changes = materialize(roots.select("doc_id", change.otherwise("edited").alias("change"), before, after), "changes")
+
+    edited = changes.filter("change = 'edited'").select("doc_id")
+    trees = _trees(old, edited, "old").join(_trees(new, edited, "new"), "doc_id")
+    differences = trees.select("doc_id", compare_trees(F.col("old"), F.col("new")).alias("difference"))
+    return changes.join(differences, "doc_id", "left")

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ridegap.llm.fingerprints import add_fingerprints, compare_trees, merkle_tree
+from ridegap.llm.fingerprints import add_fingerprints, compare_trees, locate_edits, merkle_tree
 from tests.builders import table
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -57,3 +57,20 @@ def test_likeness_by_hand(spark):
     assert compare(spark, list(cases)) == list(cases.values())
     trees = add_fingerprints(documents(spark, [(1, "a")]))
     assert trees.select(compare_trees(F.col("tree"), F.when(F.lit(False), F.col("tree")))).first()[0] is None
+
+
+def test_two_versions_of_a_corpus_are_compared_by_id(spark):
+    long = "".join(LINES)
+    old = [(1, "abc\nxyz\n"), *[(2, "same")] * 3, (3, None), (4, "gone"), (6, "a"), (6, "b"), (7, long), (None, "a")]
+    new = [*[(1, "abc\nuvw\n")] * 2, (2, "same"), (3, ""), (5, None), (6, "b"), (6, "a"), (7, long + "z"), (None, "b")]
+    changes = locate_edits(with_clashing_columns(documents(spark, old)), documents(spark, new)).collect()
+    assert sorted((row.doc_id, row.change, row.difference) for row in changes) == [
+        (1, "edited", (0.5, [(4, 8)], [(4, 8)])),
+        (2, "unchanged", None),
+        (3, "unchanged", None),
+        (4, "removed", None),
+        (5, "added", None),
+        (6, "unchanged", None),
+        (7, "edited", (1 - 1 / (2 * len(long) + 1), [], [(len(long), len(long) + 1)])),
+    ]
+    assert locate_edits(documents(spark, []), documents(spark, [])).collect() == []
