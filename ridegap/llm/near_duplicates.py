@@ -26,7 +26,7 @@ from ridegap.llm.arrays import Ragged, ranges
 from ridegap.llm.batches import add_columns, text_or_empty
 from ridegap.llm.sieve import drop_few, join_few
 from ridegap.llm.superminhash import band_keys, shingle_sets
-from ridegap.operators.balance import skew_safe_join, spread
+from ridegap.operators.balance import skew_safe_join
 from ridegap.operators.graph import attach_component
 from ridegap.workspace import materialize
 
@@ -93,9 +93,12 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links of all tiles. Tiles differ much in size, so they are dealt by measured ranges of a random order."""
     key = ["neighbourhood", "tile"]
-    rows = spread(tiles.select(*key, "doc_id", "component", "text", "buckets"), *key)
-    links = rows.groupBy(key).applyInArrow(lambda tile: _spanning_links(tile, similarity), "source long, target long")
+    rows = tiles.select(F.xxhash64(*key).alias("turn"), *key, "doc_id", "component", "text", "buckets")
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartitionByRange(tasks, "turn").groupBy("turn", *key)
+    links = dealt.applyInArrow(lambda tile: _spanning_links(tile, similarity), "source long, target long")
     return materialize(links, "verified")
 
 
