@@ -32,6 +32,7 @@ from ridegap.workspace import materialize
 
 # A shingle that more texts of one slice have is common.
 _RARE_TEXTS = 3
+_TILE = ("neighbourhood", "tile")
 
 
 @dataclass(frozen=True)
@@ -92,12 +93,14 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"source": pa.array(sources, pa.int64()), "target": pa.array(targets, pa.int64())})
 
 
-def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links of all tiles. Tiles differ much in size, so they are dealt by measured ranges of a random order."""
-    key = ["neighbourhood", "tile"]
-    rows = tiles.select(F.xxhash64(*key).alias("turn"), *key, "doc_id", "component", "text", "buckets")
+def _deal(tiles: DataFrame) -> DataFrame:
+    """Deal whole tiles to tasks. They differ much in size, so each task gets a measured range of a random ``turn``."""
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.repartitionByRange(tasks, "turn").groupBy("turn", *key)
+    return tiles.withColumn("turn", F.xxhash64(*_TILE)).repartitionByRange(tasks, "turn")
+
+
+def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    dealt = _deal(tiles.select(*_TILE, "doc_id", "component", "text", "buckets")).groupBy("turn", *_TILE)
     links = dealt.applyInArrow(lambda tile: _spanning_links(tile, similarity), "source long, target long")
     return materialize(links, "verified")
 

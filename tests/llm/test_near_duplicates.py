@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -101,6 +102,13 @@ def test_a_large_group_of_near_copies_is_spread_over_small_tiles(spark, monkeypa
     assert max(tile_sizes) < 150 and sum(tile_sizes) < 3 * 1500
 
 
+def test_tiles_stay_whole_and_large_ones_do_not_gather_in_a_task(spark):
+    tiles = spark.range(1400).selectExpr("0 AS neighbourhood", "if(id < 1200, id div 200, id) AS tile")
+    placed = near_duplicates._deal(tiles).selectExpr("tile", "spark_partition_id() AS task").collect()
+    assert len(placed) == 1400 and len(set(placed)) == 6 + 200
+    assert max(Counter(row.task for row in placed).values()) < 2 * 200
+
+
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     long = prose(random.Random(5), 90_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Word"), (6, "word "), (7, long), (8, long + " more")]
