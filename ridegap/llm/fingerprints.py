@@ -118,7 +118,11 @@ def compare_trees(old: Column, new: Column) -> Column:
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add each whole text's ``tree`` (see :func:`merkle_tree`) and its root as ``fingerprint``."""
+    """Add each whole text's ``tree`` (see :func:`merkle_tree`) and its root as ``fingerprint``.
+
+    A null text has the fingerprint of the empty one. Repeated rows stay, and other columns pass through.
+    """
+    limit_batches(docs.sparkSession)
     return docs.withColumn("tree", merkle_tree(text)).withColumn("fingerprint", F.col("tree.root"))
 
 
