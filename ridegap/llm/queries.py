@@ -79,7 +79,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of each document's secrets, with counts and a digest of those that the fixed rules find."""
+    """The spans of each document's secrets, with counts and a digest of the whole matches of the fixed rules."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = secret_scan.train_secret_classifier(secret_scan.starter_findings(docs))
 
@@ -89,7 +89,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return secret_scan.find_secrets(docs, model).select(
+    return secret_scan.find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.RULES),
         F.sha2(listed(of_kinds(*secret_scan.RULES)), 256).alias("base_sha256"),

@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,11 +35,14 @@ class _Pattern(NamedTuple):
     expression: str
     shortest: int
 
-    def spans(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
+    def spans(self, texts: pa.Array) -> Iterator[tuple[tuple[int, int, int], int]]:
+        """The row, start and end of each value, and where its whole match starts."""
         find = re.compile(self.expression, re.ASCII).finditer
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, self.hint)).to_pylist():
-            spans = (match.span("value") for match in find(texts[row].as_py()))
-            yield from ((row, start, end) for start, end in spans if end - start >= self.shortest)
+            for match in find(texts[row].as_py()):
+                start, end = match.span("value")
+                if end - start >= self.shortest:
+                    yield (row, start, end), match.start()
 
 
 # What is a secret whatever the network says: a value under a telling name, an access key id, a long hex number.
@@ -69,19 +73,20 @@ class _Candidate(NamedTuple):
     start: int
     end: int
     in_context: InContext
+    match_start: int
 
 
 def _candidates(texts: pa.Array) -> list[_Candidate]:
     """The rules' spans and all other candidates, by row, then start, then kind as listed, then longest first."""
-    found = [(span, kind) for kind, rule in RULES.items() for span in rule.spans(texts)]
-    others = {span for pattern in _CANDIDATES for span in pattern.spans(texts)} - {span for span, _ in found}
-    found += [(span, MODEL_KIND) for span in sorted(others, reverse=True)]
-    decoded = {row: texts[row].as_py() for row in {span[0] for span, _ in found}}
+    found = [(span, kind, match_start) for kind, rule in RULES.items() for span, match_start in rule.spans(texts)]
+    others = {span for pattern in _CANDIDATES for span, _ in pattern.spans(texts)} - {span for span, *_ in found}
+    found += [(span, MODEL_KIND, span[1]) for span in sorted(others, reverse=True)]
+    decoded = {row: texts[row].as_py() for row in {span[0] for span, *_ in found}}
     candidates = []
-    for (row, start, end), kind in sorted(found, key=lambda item: item[0][:2]):
+    for (row, start, end), kind, match_start in sorted(found, key=lambda item: item[0][:2]):
         text = decoded[row]
         in_context = (text[max(start - CHARS_BEFORE, 0) : start], text[start:end], text[end : end + CHARS_AFTER])
-        candidates.append(_Candidate(row, kind, start, end, in_context))
+        candidates.append(_Candidate(row, kind, start, end, in_context, match_start))
     return candidates
 
 
@@ -97,11 +102,14 @@ class SecretClassifier:
     def probabilities(self, strings: list[InContext]) -> np.ndarray:
         return sigmoid(self.slope * self.network.logits(strings) + self.shift)
 
-    def scan(self, texts: pa.Array) -> list:
+    def scan(self, texts: pa.Array, whole_matches: bool = False) -> list:
         candidates = _candidates(texts)
+        if whole_matches:
+            widened = (candidate._replace(start=candidate.match_start) for candidate in candidates)
+            candidates = sorted(widened, key=lambda found: (found.row, found.start, found.kind == MODEL_KIND))
         probabilities = self.probabilities([candidate.in_context for candidate in candidates])
         findings, covered_to = [[] for _ in range(len(texts))], [0] * len(texts)
-        for (row, kind, start, end, _), probability in zip(candidates, probabilities):
+        for (row, kind, start, end, *_), probability in zip(candidates, probabilities):
             if kind != MODEL_KIND or (probability >= self.threshold and end > covered_to[row]):
                 findings[row].append((kind, start, end, probability))
                 covered_to[row] = max(covered_to[row], end)
@@ -155,7 +163,7 @@ def train_secret_classifier(
 
 def _self_evident_findings(texts: pa.Array) -> list:
     findings = [[] for _ in range(len(texts))]
-    for row, kind, _, _, (before, value, after) in _candidates(texts):
+    for row, kind, _, _, (before, value, after), _ in _candidates(texts):
         if kind in ("assign", "access") and len(value) >= 16 and any(map(str.isdigit, value)):
             findings[row].append((before, value, after, True))
         elif kind == MODEL_KIND and value.isdigit() and not {":", "="} & set(before):
@@ -175,15 +183,20 @@ def starter_findings(docs: DataFrame, corpus_rows: int = 2000) -> DataFrame:
     return materialize(invented_findings(docs.sparkSession).union(own), "findings")
 
 
-def find_secrets(docs: DataFrame, model: SecretClassifier, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretClassifier, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, a list of ``kind, start, end, probability`` for each whole text.
 
     It holds every span of :data:`RULES`, and with kind ``model`` each other candidate that reaches the
     threshold and is not inside an earlier span. Positions count code points from 0, end exclusive.
     Spans are ordered by start, and tied ones by kind as listed. A null or empty text has none.
+
+    :param whole_matches: let a rule's span be all that the rule matches, so that an assignment starts
+        at its telling name. Otherwise it is the secret value alone.
     """
     schema = "secrets array<struct<kind string, start int, end int, probability double>>"
-    return add_columns(docs, text_or_empty(text), model.scan, schema)
+    return add_columns(docs, text_or_empty(text), partial(model.scan, whole_matches=whole_matches), schema)
 
 
 def _cover(text: str, findings: list[tuple], mark: str) -> str:

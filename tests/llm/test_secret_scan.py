@@ -32,9 +32,9 @@ PLAIN_RULES = (
 )
 
 
-def rule_spans(text: str) -> list[tuple]:
+def rule_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -85,6 +85,20 @@ def test_all_spans_of_the_rules_stay(model, text):
     assert [span[:3] for span in found if span[0] != "model"] == rule_spans(text)
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+def test_all_whole_matches_of_the_rules_stay(model, text):
+    ((found,),) = model.scan(pa.array([text]), whole_matches=True)
+    assert [span[:3] for span in found if span[0] != "model"] == rule_spans(text, whole_matches=True)
+
+
+def test_a_whole_assignment_starts_at_its_name(spark, model):
+    docs = documents(spark, [(1, f"😀 Token = '{HEX}' passwd=short"), (2, f"{HEX}apikey:hunter22")])
+    found = secret_scan.find_secrets(docs, model, whole_matches=True).select("doc_id", F.inline("secrets"))
+    expected = [(1, "assign", 2, 35), (1, "hex", 11, 35), (2, "hex", 0, 25), (2, "assign", 24, 39)]
+    assert_rows(found.filter("kind != 'model'").drop("probability"), expected)
+
+
 def test_the_network_adds_what_the_rules_miss_and_heeds_the_context(model):
     key = "q8ZrT2mXw9Lk4VbN7sYc1HdF"
     secrets = {f"use ghp_{key} now": f"ghp_{key}", f"Authorization: Bearer {key}": key}
@@ -131,7 +145,7 @@ def test_training_needs_both_classes(spark):
 def test_the_report_lists_the_spans_of_the_rules_and_leaves_other_documents_alone(spark, city_dir):
     expected = []
     for doc in pq.read_table(f"{city_dir}/documents.parquet").to_pylist():
-        spans = rule_spans(doc["text"])
+        spans = rule_spans(doc["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((doc["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed))
