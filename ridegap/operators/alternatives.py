@@ -1,60 +1,151 @@
 """The direct scheduled bus that each taxi rider could have taken.
 
-Rides and bus runs both grow, so they are never joined to each other. Runs are matched with the
-distinct zone pairs and half hours that have a ride, and reduced to the earliest arrival for each
-boarding second. The clock bounds that list, and each ride looks up just one.
+Rides and bus runs both grow, so they are never joined to each other, and no bus is repeated for the
+dates on which it runs. Both are shuffled once, by origin and band of the day, and sorted. A task
+holds the buses of one such band, and the rides stream past them and find theirs by binary search.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegap.functions.clock import epoch_micros
-from ridegap.operators.balance import skew_safe_join, spread
+from ridegap.operators.balance import deal, skew_safe_join, spread
 from ridegap.operators.keys import SERVICE, STOP, TRIP, ZONE_PAIR
 from ridegap.operators.schedule import service_periods
 from ridegap.workspace import materialize
 
-# The longest wait for a bus, and the length of a time slot. It divides a day.
+# Tasks receive this module's code with their work, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_WAIT_SECONDS = 1800
-_SLOTS_PER_DAY = 86_400 // MAX_WAIT_SECONDS
+
+_MICROS = 1_000_000
+_DAY = 86_400
+_BANDS_PER_DAY = 12
+_BAND = ["pu_location_id", "band"]
+_RIDE = [*ZONE_PAIR, "pickup", "dropoff"]
+_BATCHES_AT_ONCE = 32
+
+# What decides the days on which a leg can be boarded, each with a bound on the range of its values.
+_PERIOD = {"first_day": 1 << 22, "last_day": 1 << 22, "weekdays": 1 << 7, "days_late": 1 << 3}
+# Above any second of a timetable, so that ``number * _SPAN + second`` sorts by both.
+_SPAN = 1 << 20
+_NO_BUS = -1
 
 
 def direct_legs(calls: DataFrame, stop_zones: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per service and zone pair: each second at which a trip ``boards``, and when it first ``arrives`` afterwards.
+    """Per service: each second at which a trip ``boards`` in a zone, its later ``destinations`` and first ``arrivals``.
 
     A trip's calls are reduced to distinct zones and seconds, which the map and the clock bound.
     """
     placed = skew_safe_join(calls, materialize(stop_zones.select(*STOP, "location_id"), "stop-zones"), STOP)
-    visits = placed.groupBy(*TRIP, "location_id").agg(F.collect_set("second").alias("seconds"))
-    itineraries = visits.groupBy(*TRIP).agg(F.collect_list(F.struct("location_id", "seconds")).alias("zones"))
+    itineraries = placed.groupBy(*TRIP).agg(F.expr("sort_array(collect_set(struct(second, location_id))) AS visits"))
     return (
         spread(itineraries.join(trips.select(*TRIP, "service_id").distinct(), TRIP), *TRIP)
-        .selectExpr(*SERVICE, "zones", "inline(zones) AS (pu_location_id, departures)")
-        .selectExpr(*SERVICE, "pu_location_id", "departures", "inline(zones) AS (do_location_id, arrivals)")
-        .filter("pu_location_id != do_location_id")
-        .withColumn("boards", F.explode("departures"))
-        .selectExpr(*SERVICE, *ZONE_PAIR, "boards", "array_min(filter(arrivals, time -> time > boards)) AS arrives")
-        .filter("arrives IS NOT NULL")
+        .selectExpr(*SERVICE, "visits", "visits.location_id AS zones", "CAST(visits.second AS array<int>) AS seconds")
+        .selectExpr(*SERVICE, "zones", "seconds", "inline(visits) AS (boards, pu_location_id)")
+        .filter("boards < element_at(seconds, -1)")
+        .withColumn("passed", F.expr("size(seconds) + 1 - int(array_position(reverse(seconds), int(boards)))"))
+        .withColumn("ahead", F.expr("slice(zones, passed + 1, size(zones) - passed)"))
+        .withColumn("destinations", F.expr("array_remove(array_distinct(ahead), pu_location_id)"))
+        .withColumn("arrivals", F.expr("transform(destinations, z -> seconds[passed + array_position(ahead, z) - 1])"))
+        .select(*SERVICE, "pu_location_id", "boards", "destinations", "arrivals")
     )
 
 
-def _options(slots: DataFrame, legs: DataFrame, calendar: DataFrame) -> DataFrame:
-    """For each zone pair and slot, the buses that board in it or in the next, in microseconds since 1970."""
-    reach = f"explode(array(boards DIV {MAX_WAIT_SECONDS}, boards DIV {MAX_WAIT_SECONDS} - 1))"
-    dated = skew_safe_join(legs, service_periods(calendar), SERVICE).withColumn("service_slot", F.expr(reach))
-    offered = dated.withColumn("slot_of_day", F.pmod("service_slot", F.lit(_SLOTS_PER_DAY)))
-    asked = slots.withColumn("slot_of_day", F.pmod("slot", F.lit(_SLOTS_PER_DAY)))
-    running = (
-        offered.join(asked, [*ZONE_PAIR, "slot_of_day"])
-        .withColumn("day", F.expr(f"(slot - service_slot) DIV {_SLOTS_PER_DAY}"))
-        .withColumn("service_date", F.expr("date_from_unix_date(CAST(day AS INT))"))
-        .filter("service_date BETWEEN first_day AND last_day AND runs[weekday(service_date)]")
-        .withColumns({name: F.expr(f"(day * 86400 + {name}) * 1000000") for name in ("boards", "arrives")})
+def _legs_by_band(legs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each ``leg`` under the one or two bands whose riders can catch it, ``days_late`` after its service date."""
+    periods = service_periods(calendar).selectExpr(
+        *SERVICE,
+        "unix_date(first_day) AS first_day",
+        "unix_date(last_day) AS last_day",
+        "aggregate(reverse(runs), 0, (bits, running) -> 2 * bits + if(running, 1, 0)) AS weekdays",
     )
-    earliest = running.groupBy(*ZONE_PAIR, "slot", "boards").agg(F.min("arrives").alias("arrives"))
-    return earliest.groupBy(*ZONE_PAIR, "slot").agg(F.collect_list(F.struct("arrives", "boards")).alias("options"))
+    length = _DAY // _BANDS_PER_DAY
+    reach = f"explode(sequence(floor((boards - {MAX_WAIT_SECONDS}) / {length}), boards DIV {length}))"
+    return (
+        skew_safe_join(legs, materialize(periods, "periods"), SERVICE)
+        .withColumn("service_band", F.expr(reach))
+        .withColumn("days_late", F.floor(F.col("service_band") / _BANDS_PER_DAY))
+        .withColumn("band", F.pmod("service_band", F.lit(_BANDS_PER_DAY)))
+        .select(*_BAND, F.struct(*_PERIOD, "boards", "destinations", "arrivals").alias("leg"))
+    )
+
+
+def _timetables(legs: pa.RecordBatch, ride_days: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each set of days on which the same legs run: whether each leg does, and the positions of those days."""
+    periods = np.stack([legs[name].to_numpy() for name in _PERIOD])
+    codes = np.ravel_multi_index(periods, tuple(_PERIOD.values()), mode="wrap")
+    _, examples, period_of_leg = np.unique(codes, return_index=True, return_inverse=True)
+    first_day, last_day, weekdays, days_late = periods[:, examples]
+    days, day_of_ride = np.unique(ride_days, return_inverse=True)
+    dates = days[:, None] - days_late
+    # Day 0 was a Thursday, and the lowest bit stands for Monday.
+    runs = (first_day <= dates) & (dates <= last_day) & ((weekdays >> ((dates + 3) % 7)) % 2 == 1)
+    timetables, timetable_of_day = np.unique(runs, axis=0, return_inverse=True)
+    for number, running in enumerate(timetables):
+        yield running[period_of_leg], np.flatnonzero((timetable_of_day == number)[day_of_ride])
+
+
+def _least_between(keys: np.ndarray, buses: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """The least of the buses whose key is within each pair of bounds. Keys and lower bounds are sorted."""
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    keys, best = keys[firsts], np.append(np.minimum.reduceat(buses, firsts), _NO_BUS)
+    starts, ends = keys.searchsorted(lowest), keys.searchsorted(highest, "right")
+    return np.where(starts < ends, np.minimum.reduceat(best, np.column_stack([starts, ends]).ravel())[::2], _NO_BUS)
+
+
+def _take_buses(legs: pa.RecordBatch, rides: pa.RecordBatch) -> list[pa.Array]:
+    """When the bus of each ride arrives and when it boards, in microseconds since 1970. Null without a bus."""
+    destinations, owners = legs["destinations"].flatten(), legs["destinations"].value_parent_indices()
+    zones = pa.concat_arrays([destinations.cast(pa.int64()), rides["do_location_id"].cast(pa.int64())])
+    leg_zones, ride_zones = np.split(zones.dictionary_encode().indices.to_numpy().astype(int) * _SPAN, [len(owners)])
+    owners = owners.to_numpy()
+    midnight = legs["days_late"].to_numpy()[owners] * _DAY
+    boards = legs["boards"].to_numpy()[owners] - midnight
+    arrives = legs["arrivals"].flatten().to_numpy() - midnight
+    order = np.argsort(leg_zones + boards)
+    keys, buses, owners = (leg_zones + boards)[order], (arrives * _SPAN + boards)[order], owners[order]
+
+    days, times = np.divmod(rides["pickup"].to_numpy(), _DAY * _MICROS)
+    lowest, highest = ride_zones + (times + _MICROS - 1) // _MICROS, ride_zones + times // _MICROS + MAX_WAIT_SECONDS
+    queue, taken = np.argsort(lowest), np.empty(len(rides), int)
+    for running, places in _timetables(legs, days[queue]):
+        offered, asking = np.flatnonzero(running[owners]), queue[places]
+        taken[asking] = _least_between(keys[offered], buses[offered], lowest[asking], highest[asking])
+    return [pa.array((days * _DAY + second) * _MICROS, mask=taken == _NO_BUS) for second in np.divmod(taken, _SPAN)]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Batches cut wherever the origin, the band or the kind of row changes, each part after those three."""
+    for batch in batches:
+        keys = np.column_stack([*(batch[name] for name in _BAND), batch["boards"].is_null()])
+        borders = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *borders, len(batch)]):
+            yield keys[start].tolist(), batch[start:end]
+
+
+def _match_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ride with ``arrives`` and ``boards``, from rows in which the legs of a band come just before its rides."""
+    legs, legs_band = None, None
+    for (*band, is_ride), stretches in groupby(_stretches(batches), itemgetter(0)):
+        if not is_ride:
+            legs, legs_band = pa.concat_batches([part for _, part in stretches]), band
+            continue
+        for parts in batched((part.select(_RIDE) for _, part in stretches), _BATCHES_AT_ONCE):
+            rides = pa.concat_batches(parts)
+            times = _take_buses(legs, rides) if band == legs_band else [pa.nulls(len(rides), pa.int64())] * 2
+            yield pa.record_batch([*rides.columns, *times], [*_RIDE, "arrives", "boards"])
 
 
 def match_rides(rides: DataFrame, legs: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -65,15 +156,19 @@ def match_rides(rides: DataFrame, legs: DataFrame, calendar: DataFrame) -> DataF
     timed = rides.filter("pu_location_id != do_location_id").select(
         *ZONE_PAIR, epoch_micros("pickup_datetime").alias("pickup"), epoch_micros("dropoff_datetime").alias("dropoff")
     )
-    wait = MAX_WAIT_SECONDS * 1_000_000
-    slotted = timed.withColumn("slot", F.expr(f"(pickup - pmod(pickup, {wait})) DIV {wait}"))
-    options = _options(slotted.select(*ZONE_PAIR, "slot").distinct(), legs, calendar)
-    bus = F.expr(f"array_min(filter(options, option -> option.boards - pickup BETWEEN 0 AND {wait}))")
-    matched = skew_safe_join(slotted, options, [*ZONE_PAIR, "slot"], "left").withColumn("bus", bus)
-    return matched.groupBy(*ZONE_PAIR).agg(
+    day = _DAY * _MICROS
+    # A ride without a pickup time gets a band in which no bus runs.
+    banded = timed.withColumn("band", F.expr(f"coalesce(pmod(pickup, {day}) DIV {day // _BANDS_PER_DAY}, -1)"))
+    both = banded.unionByName(_legs_by_band(legs, calendar), allowMissingColumns=True)
+    ordered = deal(both, timed.count(), *_BAND).sortWithinPartitions(*_BAND, F.asc_nulls_first("pickup"))
+    # Spark is very slow to pass long runs of null lists to Arrow, so the rides get empty ones.
+    lists = {name: F.coalesce(name, F.array()) for name in ("destinations", "arrivals")}
+    flat = ordered.select(*_RIDE, "band", "leg.*").withColumns(lists)
+    schema = timed.selectExpr("*", "bigint(NULL) AS arrives", "bigint(NULL) AS boards").schema
+    return flat.mapInArrow(_match_sorted, schema).groupBy(*ZONE_PAIR).agg(
         F.count("*").alias("taxi_trips"),
-        F.count("bus").alias("matched_trips"),
-        F.expr("count_if(bus.arrives < dropoff) AS faster_trips"),
-        F.expr("avg(bus.boards - pickup) / 6e7 AS avg_wait_min"),
-        F.expr("avg(bus.arrives - bus.boards) / 6e7 AS avg_bus_min"),
+        F.count("boards").alias("matched_trips"),
+        F.expr("count_if(arrives < dropoff) AS faster_trips"),
+        F.expr("avg(boards - pickup) / 6e7 AS avg_wait_min"),
+        F.expr("avg(arrives - boards) / 6e7 AS avg_bus_min"),
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+
 
 def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, keys, how)``, in a form in which adaptive execution can split a hot key.
@@ -25,3 +28,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would go by the small size of the input and give the work to very few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def deal(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Like :func:`spread`, with more partitions if ``row_count`` would give each over :data:`ROWS_PER_TASK`.
+
+    What a task then sorts or aggregates does not grow with the table.
+    """
+    fewest = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(fewest, math.ceil(row_count / ROWS_PER_TASK)), *keys)
