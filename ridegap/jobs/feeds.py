@@ -52,7 +52,7 @@ def merge_route_zones(
 ) -> DataFrame:
     """Replace the stored routes and zones of the feeds delivered, and return the whole stored table.
 
-    Each feed is stored apart, so a run neither reads nor rewrites any other.
+    A run never rewrites another feed, and opens only the folders that hold the delivered ones.
 
     :param trips: the trips of the delivered feeds; ``shape_rows`` holds their shapes.
     :param delivered: the feeds' names in ``gtfs_source``. It is needed only to withdraw a feed,

@@ -9,10 +9,12 @@ Old folders are kept, and a table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from bisect import bisect
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,11 @@ from ridegap import filesystem
 # An append rewrites a partition that has this many folders, so that the commit's list stays short.
 MOST_FOLDERS = 16
 
+# A tiny file costs far more than its rows. So when more groups than this are replaced at once, about
+# this many partitions share each new folder.
+PARTITIONS_PER_FOLDER = 128
+_SHARED = "data/shared-"
+
 
 def by_value(column: str) -> str:
     """A partitioning that keeps each value of a column apart."""
@@ -110,10 +117,13 @@ class StoredTable:
         self._write(combine(self._read(partitions, changes.schema), changes), partitions, progress)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Replace all stored rows of each group in ``groups`` by its ``rows``, even if it has none."""
+        """Replace all stored rows of each group in ``groups`` by its ``rows``, even if it has none.
+
+        Other partitions are never rewritten, not even those that share a folder with a replaced one.
+        """
         partitions = self._partitions_of(groups)
         others = self._read(partitions, rows.schema).join(groups, groups.columns, "left_anti")
-        self._write(rows.unionByName(others), partitions, None)
+        self._write(rows.unionByName(others), partitions, None, math.ceil(len(partitions) / PARTITIONS_PER_FOLDER))
 
     def unused_folders(self) -> list[str]:
         """The folders that only older commits and stopped runs used. They may be removed while no job runs."""
@@ -124,21 +134,40 @@ class StoredTable:
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [str(value) for (value,) in rows.selectExpr(self._commit["partitioning"]).distinct().collect()]
 
-    def _read(self, partitions: Iterable[str], schema: StructType) -> DataFrame:
-        folders = self._commit["folders"]
-        paths = [f"{self._path}/{folder}" for value in partitions for folder in folders.get(value, ())]
-        return self._spark.read.schema(schema).parquet(*paths)
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{folder}" for folder in dict.fromkeys(folders)))
 
-    def _write(self, rows: DataFrame, replaced: Iterable[str], progress: dict | None) -> None:
-        data = f"data/{uuid.uuid4().hex}"
-        partitioned = rows.withColumn("part", F.expr(self._commit["partitioning"])).hint("rebalance", "part")
+    def _read(self, partitions: Iterable[str], schema: StructType) -> DataFrame:
+        listed = [(value, folder) for value in partitions for folder in self._commit["folders"].get(value, ())]
+        rows = self._scan((folder for _, folder in listed if not folder.startswith(_SHARED)), schema)
+        shared = [{"value": int(value), "folder": folder} for value, folder in listed if folder.startswith(_SHARED)]
+        if not shared:
+            return rows
+        # A shared folder also holds partitions that were not asked for, or that have been replaced since.
+        wanted = self._spark.createDataFrame(pa.Table.from_pylist(shared)).selectExpr("struct(value, folder) AS part")
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
+        place = F.expr(f"struct(bigint({self._commit['partitioning']}) AS value, {folder} AS folder)")
+        stored = self._scan((entry["folder"] for entry in shared), schema).withColumn("part", place)
+        return rows.unionByName(stored.join(wanted, "part", "left_semi").drop("part"))
+
+    def _store(self, rows: DataFrame, shared_folders: int) -> list[tuple[str, str]]:
+        """Write a folder per partition, or several ``shared_folders``, and return each partition with its folder."""
+        value, is_shared = F.expr(self._commit["partitioning"]), shared_folders > 1
+        data = f"{_SHARED if is_shared else 'data/'}{uuid.uuid4().hex}"
+        part = F.pmod(F.xxhash64(value), F.lit(shared_folders)) if is_shared else value
+        partitioned = rows.withColumn("part", part).hint("rebalance", "part")
         partitioned.write.parquet(f"{self._path}/{data}", partitionBy="part")
+        if is_shared:
+            placed = self._scan([data], rows.schema).select(value, part).distinct().collect()
+            return [(str(partition), f"{data}/part={number}") for partition, number in placed]
+        written = filesystem.glob(self._spark, f"{self._path}/{data}/part=*")
+        return [(folder.name.removeprefix("part="), f"{data}/{folder.name}") for folder in written]
 
+    def _write(self, rows: DataFrame, replaced: Iterable[str], progress: dict | None, shared_folders: int = 0) -> None:
         dropped = set(replaced)
         folders = {value: kept for value, kept in self._commit["folders"].items() if value not in dropped}
-        for written in filesystem.glob(self._spark, f"{self._path}/{data}/part=*"):
-            value = written.name.removeprefix("part=")
-            folders[value] = [*folders.get(value, ()), f"{data}/{written.name}"]
+        for value, folder in self._store(rows, shared_folders):
+            folders[value] = [*folders.get(value, ()), folder]
         commit = self._commit | {
             "number": self._commit["number"] + 1,
             "schema": rows.schema.jsonValue(),

@@ -82,6 +82,29 @@ def test_a_delivered_feed_replaces_its_pairs_even_with_none(spark, tmp_path):
     assert len(many) == 43 and len(set(before) & set(many)) == 1
 
 
+def test_many_groups_share_few_files_and_are_still_replaced_one_by_one(spark, tmp_path):
+    current = {}
+
+    def deliver(days: range, name: str | None) -> set[str]:
+        rows = table(spark, ROWS, [(day, name) for day in days if name])
+        groups = table(spark, "day bigint", [(day,) for day in days])
+        StoredTable(spark, str(tmp_path), "day").replace_groups(rows, groups)
+        current.update(dict.fromkeys(days, name))
+        stored = StoredTable(spark, str(tmp_path)).read()
+        assert_rows(stored, [row for row in current.items() if row[1]])
+        return set(stored.inputFiles())
+
+    first = deliver(range(300), "old")
+    assert len(first) == 3
+    assert first < deliver(range(1), "single")
+    with stop_at_commit(1), pytest.raises(Stopped):
+        deliver(range(200), "lost")
+    assert first < deliver(range(150, 400), "new")
+    assert not first & deliver(range(1, 160), None)
+    unused = StoredTable(spark, str(tmp_path)).unused_folders()
+    assert len(unused) == 5 and all(any(f.removeprefix("file:") in file for f in unused) for file in first)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     root = spark.conf.get(workspace.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     (folder,) = filesystem.glob(spark, root)
