@@ -12,7 +12,7 @@ from ridegap.operators import coverage, feeds, shapes, stops
 from ridegap.operators.keys import SHAPE
 from ridegap.operators.spatial import ZoneIndex
 from ridegap.session import run_together
-from ridegap.sources.gtfs import FeedFolders
+from ridegap.sources.gtfs import FeedFolders, many_small_files
 from ridegap.sources.inputs import REQUIRED_GTFS_COLUMNS, Inputs
 from ridegap.sources.parquet import write_table
 from ridegap.sources.stored_table import StoredTable, by_value
@@ -21,12 +21,13 @@ from ridegap.workspace import materialize
 
 def ingest(spark: SparkSession, feed_dirs: Sequence[str], output_dir: str) -> DataFrame:
     """Pool feed folders into six stored tables whose ids cannot collide, and return the load report."""
-    folders = FeedFolders(spark, feed_dirs)
-    writes = [
-        partial(write_table, feeds.namespace_ids(folders.table(table)), f"{output_dir}/{table}")
-        for table in feeds.ID_COLUMNS
-    ]
-    return feeds.load_report(dict(zip(feeds.ID_COLUMNS, run_together(spark, writes))))
+    with many_small_files(spark):
+        folders = FeedFolders(spark, feed_dirs)
+        writes = [
+            partial(write_table, feeds.namespace_ids(folders.table(table)), f"{output_dir}/{table}")
+            for table in feeds.ID_COLUMNS
+        ]
+        return feeds.load_report(dict(zip(feeds.ID_COLUMNS, run_together(spark, writes))))
 
 
 def validate(inputs: Inputs, problems_dir: str, strict: bool = False) -> DataFrame:
