@@ -9,33 +9,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from ridegap.functions.constants import constant
+from ridegap.operators.balance import deal
 from ridegap.operators.keys import ZONE_PAIR
-from ridegap.operators.trips import rejection_reason
+from ridegap.operators.trips import TRIP_COLUMNS, rejection_reason
+from ridegap.workspace import materialize
+
+_FILE = ["service_type", "source_file"]
 
 _MISFILED = """
     pickup_datetime IS NULL
     OR NOT contains(source_file, substring_index(CAST(CAST(pickup_datetime AS DATE) AS STRING), '-', 2))"""
 
 
+def _repeated_rows(trips: DataFrame) -> DataFrame:
+    """The file of each row that occurs more than once, and how many ``repeated_rows`` it has there.
+
+    Most rows are unique, and a hash shows that. Only those that share theirs are compared in all columns.
+    """
+    row_hash = F.xxhash64("source_file", *(name for name in TRIP_COLUMNS if name != "operator"))
+    hashes = deal(trips.select(row_hash.alias("shared_hash")), trips.count(), "shared_hash")
+    shared = materialize(hashes.groupBy("shared_hash").count().filter("count > 1").drop("count"), "shared-hashes")
+    suspects = trips.join(shared, row_hash == shared["shared_hash"], "left_semi")
+    distinct = suspects.groupBy(*trips.drop("operator").columns).agg(F.expr("count(*) - 1 AS repeated_rows"))
+    return distinct.filter("repeated_rows > 0").select(*_FILE, "repeated_rows")
+
+
 def audit_trip_files(trips: DataFrame) -> DataFrame:
     """Per file: its rows by verdict, those from another month, and those that repeat another row.
 
-    ``trips`` must still have all raw columns. Copies are counted before they are shuffled.
+    ``trips`` must still have all raw columns. Only rows that may be repeats are held or shuffled whole.
     """
-    distinct = trips.groupBy(*trips.drop("operator").columns).agg(F.count("*").alias("copies"))
     conditions = {
+        "row_count": "true",
         "incomplete_rows": "reason = 'incomplete'",
         "not_positive_rows": "reason = 'not_positive'",
         "valid_rows": "reason IS NULL",
         "misfiled_rows": _MISFILED,
     }
+    verdicts = trips.withColumn("reason", rejection_reason()).selectExpr(
+        *_FILE, *(f"{condition} AS {name}" for name, condition in conditions.items())
+    )
     return (
-        distinct.withColumn("reason", rejection_reason())
-        .groupBy("service_type", "source_file")
+        verdicts.unionByName(_repeated_rows(trips), allowMissingColumns=True)
+        .groupBy(*_FILE)
         .agg(
-            F.sum("copies").alias("row_count"),
-            *(F.expr(f"sum(if({condition}, copies, 0))").alias(name) for name, condition in conditions.items()),
-            F.expr("sum(copies - 1)").alias("repeated_rows"),
+            *(F.count_if(name).alias(name) for name in conditions),
+            F.expr("coalesce(sum(repeated_rows), 0) AS repeated_rows"),
         )
     )
 

@@ -16,6 +16,7 @@ from ridegap.operators.quantiles import Quantile, exact_quantiles
 from ridegap.sources import schemas
 from tests.builders import NOON, box, polygons, table, trips
 from tests.comparison import assert_rows
+from tests.metrics import measured
 
 LOOKUP = "location_id bigint, zone string, borough string"
 
@@ -99,6 +100,15 @@ def test_file_audit_compares_every_raw_column(spark):
     assert_rows(audits.audit_trip_files(everything), [("hvfhv", "f_2025-03", 6, 2, 1, 3, 2, 1)])
 
 
+def test_file_audit_gathers_only_rows_that_may_be_repeats(spark):
+    usual = {"source_file": "f_2025-03", "pickup_datetime": NOON, "dolocationid": 1, "base_passenger_fare": 9.0}
+    rows = [usual | {"trip_miles": float(miles)} for miles in range(5000)]
+    rows += [rows[1], rows[1], rows[2] | {"tips": 1.0}, rows[3] | {"source_file": "g"}, usual | {"trip_miles": -0.0}]
+    report = audits.audit_trip_files(cleaning.union_trips({"hvfhv": table(spark, schemas.HVFHV_TRIPS, rows)}))
+    assert measured(report, "shuffleRecordsWritten") < 500
+    assert_rows(report, [("hvfhv", "f_2025-03", 5004, 0, 2, 5002, 0, 3), ("hvfhv", "g", 1, 0, 0, 1, 1, 0)])
+
+
 def test_zone_audit_takes_null_as_a_name_of_its_own(spark):
     lookup = table(spark, LOOKUP, [(1, "Zone 1", "Town"), (2, "Zone 2", None), (3, None, None)])
     drawn = polygons(spark, [(zone, [[box(0, 0, 1, 1)]]) for zone in (1, 1, 2, 4)])
